@@ -1,15 +1,15 @@
 """The queries restated in DuckDB SQL, as an independent definition that the tests hold them to.
 
-A file whose first line is ``-- uses: a, b`` may read the results of ``a.sql`` and ``b.sql`` as tables.
-Statements leave out columns that hold the time of a load.
+A file whose first lines are ``-- uses: a, b`` may read the results of ``a.sql`` and ``b.sql`` as
+tables; ``c as a`` lets ``c.sql`` stand in for ``a.sql`` from there on. Statements leave out columns
+that hold the time of a load.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def has_statement(name: str) -> bool:
     """Whether there is a file ``<name>.sql``."""
@@ -18,14 +18,17 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The SQL of ``name`` as one statement, with everything that it uses as common table expressions."""
-    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
-
-
-def _with_dependencies(name: str) -> dict[str, str]:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    parts = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            parts |= _with_dependencies(used.strip())
-    return parts | {name: text}
+    tables: dict[str, str] = {}
+    _add_table(tables, name, name)
+    definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _add_table(tables: dict[str, str], file: str, table: str) -> None:
+    if table in tables:
+        return
+    text = files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
+    for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+        for used, alias in re.findall(r"(\w+)(?: as (\w+))?", line):
+            _add_table(tables, used, alias or used)
+    tables[table] = text
