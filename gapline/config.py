@@ -78,6 +78,7 @@ class ModelConfig:
     learning_rate: float = 0.05
     boosting_depth: int = 6
     boosting_min_leaf: int = 20
+    boosting_bins: int = 32
     direction_rounds: int = 300
     gap_rounds: int = 500
     holdout_share: float = 0.1

@@ -13,7 +13,7 @@ from gapline.config import FeatureConfig
 from gapline.features import inputs
 from gapline.features.bars import with_bar_features
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
-from gapline.features.names import TARGET
+from gapline.features.names import DIRECTION, TARGET
 from gapline.features.reports import EARLIER_EVENTS, with_earlier_events, with_report_features
 from gapline.functions.numeric import clipped_return
 from gapline.operators.timeline import same_day_join
@@ -49,7 +49,7 @@ def with_gap(bars: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFr
     return (
         bars.withColumns(neighbours)
         .withColumn(TARGET, clipped_return(F.col("next_open"), F.col("pre_close"), config.target_clip))
-        .withColumn("direction", (F.col(TARGET) > 0).cast("int"))
+        .withColumn(DIRECTION, (F.col(TARGET) > 0).cast("int"))
     )
 
 

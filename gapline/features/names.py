@@ -1,7 +1,8 @@
-"""Names of the target and of the 66 features, in the order in which the models take them."""
+"""Names of the labels and of the 66 features, in the order in which the models take them."""
 
 TARGET_KEY = "gap_1"
 TARGET = f"target_{TARGET_KEY}"
+DIRECTION = "direction"
 
 SURPRISE_FEATURES = (
     "eps_surprise_pct",

@@ -1,104 +1,198 @@
-"""Gradient-boosted trees that stop once a held-out part of train no longer improves.
+"""Histogram gradient boosting that stops once a held-out part of train no longer improves.
 
-MLlib's own early stopping gives up at the first round without a gain, which on noisy gaps can be
-the second. Here the holdout loss may stall for ``patience`` rounds. MLlib cannot resume a fit, so
-the round budget grows geometrically until the stop lies inside it.
+MLlib's boosting does not fit this job. It gives its first tree full weight whatever the learning rate,
+can only stop at the very first round without a gain, and runs one Spark job per level of every tree.
+
+Here the binned rows stay cached on the executors, and each pass tree-reduces fixed-size histograms.
+Several trees grow at once, each one level behind the other, so a single pass completes a round. The
+upper splits of a tree are thus chosen a few rounds early, which is harmless at a small learning rate;
+its last splits and its leaf values always use the current residuals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import TypeVar
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import islice
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
-from gapline.features.names import TARGET
-from gapline.ml.predictor import Predictor
-from gapline.ml.training_set import DIRECTION, TrainingSet
+from gapline.features.names import DIRECTION, TARGET
+from gapline.functions.numeric import sigmoid
+from gapline.ml import histograms
+from gapline.ml.histograms import Bins, Block, Tree, deepen, tree_sum
+from gapline.ml.preprocess import VECTOR
+from gapline.ml.training_set import TrainingSet
+from gapline.operators.reshape import small_table
+
+# Tasks carry the array code with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(histograms)
+
+_BLOCK_ROWS = 10_000
+_QUANTILE_ERROR = 0.001
+_HASH_BUCKETS = 1_000_000
 
-Boosted = TypeVar("Boosted", GBTClassificationModel, GBTRegressionModel)
+# A pass adds at most this many trees to the cached scores before they are cached anew.
+_RESCORE_EVERY = 20
 
-_BUDGET_GROWTH = 3
-_HASH_BUCKETS = 1_000_000
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """``start`` plus a sum of trees. With ``log_odds`` the sum becomes a probability."""
+
+    trees: Sequence[Tree]
+    start: float
+    log_odds: bool
+    name: str = "boosted"
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add column ``output`` to rows that have the input vector."""
+        trees = self.trees
+
+        @F.pandas_udf("double")
+        def sum_of_leaves(vectors: pd.Series) -> pd.Series:
+            return pd.Series(tree_sum(trees, np.stack(vectors)))
+
+        score = self.start + sum_of_leaves(vector_to_array(VECTOR))
+        return rows.withColumn(output, sigmoid(score) if self.log_odds else score)
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Write one row per tree to a new ``folder``, and return what ``load`` needs besides."""
+        lines = pa.Table.from_pylist([{"number": number, **tree._asdict()} for number, tree in enumerate(self.trees)])
+        spark.createDataFrame(lines).coalesce(1).write.parquet(folder)
+        return {"start": self.start, "log_odds": self.log_odds}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> BoostedTrees:
+        """Read back what ``save`` wrote and returned."""
+        lines = sorted(spark.read.parquet(folder).select("number", *Tree._fields).collect())
+        return cls([Tree(*map(np.array, arrays)) for _, *arrays in lines], **saved)
 
 
-def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Predictor:
+def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedTrees:
     """Boost on the log loss of the direction, without class weights."""
-    learner = GBTClassifier(labelCol=DIRECTION, maxIter=config.direction_rounds, stepSize=config.learning_rate)
-    model, _ = _fit_until_stalled(learner, GBTClassificationModel.evaluateEachIteration, train, config)
-    return Predictor("boosted", (model,))
+    model, _ = boost(train, DIRECTION, config.direction_rounds, config)
+    return model
 
 
-def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Predictor:
+def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedTrees:
     """Boost on the squared error of the gap."""
-    model, _ = _fit_until_stalled(_gap_learner(config), _squared_errors, train, config)
-    return Predictor("boosted", (model,))
+    model, _ = boost(train, TARGET, config.gap_rounds, config)
+    return model
 
 
 def gap_loss_trace(train: TrainingSet, config: ModelConfig = ModelConfig()) -> DataFrame:
-    """The boosted gap model's mean squared errors after each round, up to the one at which it stops."""
-    model, holdout_losses = _fit_until_stalled(_gap_learner(config), _squared_errors, train, config)
-    fit_losses = _squared_errors(model, hold_out(train.rows, config)[0])
-    best_round = 1 + holdout_losses.index(min(holdout_losses))
-    trace = [(no, *losses, no == best_round) for no, losses in enumerate(zip(fit_losses, holdout_losses), start=1)]
+    """The boosted gap model's mean squared errors after each round, with the best round marked."""
+    _, losses = boost(train, TARGET, config.gap_rounds, config)
+    best = int(losses[:, 1].argmin())
+    trace = [(index + 1, *pair, index == best) for index, pair in enumerate(losses.tolist())]
     schema = "round_no int, fit_loss double, holdout_loss double, is_best boolean"
-    return train.rows.sparkSession.createDataFrame(trace, schema)
-
-
-def hold_out(rows: DataFrame, config: ModelConfig) -> tuple[DataFrame, DataFrame]:
-    """The events to fit on and those held out. A seeded hash of the key draws them, so retries agree."""
-    draw = F.pmod(F.xxhash64("symbol", "date", F.lit(config.seed)), F.lit(_HASH_BUCKETS)) / _HASH_BUCKETS
-    return rows.where(draw >= config.holdout_share), rows.where(draw < config.holdout_share)
-
-
-def stalled_round(losses: Sequence[float], config: ModelConfig) -> int | None:
-    """The first round that ends ``patience`` rounds without a gain on the round before them."""
-    for end in range(config.patience + 1, len(losses) + 1):
-        start = end - config.patience
-        if min(losses[start:end]) >= losses[start - 1] - config.min_improvement:
-            return end
-    return None
-
-
-def _gap_learner(config: ModelConfig) -> GBTRegressor:
-    """MLlib fits each tree to twice the residual, so its step size is half the learning rate."""
-    return GBTRegressor(labelCol=TARGET, maxIter=config.gap_rounds, stepSize=config.learning_rate / 2)
-
-
-def _squared_errors(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    return model.evaluateEachIteration(rows, "squared")
-
-
-def _fit_until_stalled(
-    learner: GBTClassifier | GBTRegressor,
-    losses_by_round: Callable[[Boosted, DataFrame], Sequence[float]],
-    train: TrainingSet,
-    config: ModelConfig,
-) -> tuple[Boosted, list[float]]:
-    """The model up to the round at which it stalls, and its holdout losses."""
-    fitted_on, held_out = hold_out(train.rows, config)
-    if held_out.isEmpty():
-        raise ValueError(f"{train.size} train events are too few to hold any out for early stopping")
-    learner.setParams(maxDepth=config.boosting_depth, minInstancesPerNode=config.boosting_min_leaf, seed=config.seed)
-    max_rounds, budget = learner.getMaxIter(), 2 * config.patience
-    while True:
-        model = learner.setMaxIter(min(budget, max_rounds)).fit(fitted_on)
-        losses = list(losses_by_round(model, held_out))
-        if stop := stalled_round(losses, config):
-            return _first_rounds(train.rows.sparkSession, model, stop), losses[:stop]
-        if budget >= max_rounds:
-            return model, losses
-        budget *= _BUDGET_GROWTH
-
-
-def _first_rounds(spark: SparkSession, model: Boosted, rounds: int) -> Boosted:
-    """Cut a model short without fitting it again. The constructor for that is public on the JVM only."""
-    fitted, copy_of = model._java_obj, spark._jvm.java.util.Arrays.copyOf
-    construct = getattr(spark._jvm, fitted.getClass().getName())
-    shorter = type(model)(construct(model.uid, copy_of(fitted.trees(), rounds), copy_of(fitted.treeWeights(), rounds)))
-    shorter.set(shorter.labelCol, model.getLabelCol())
-    return shorter
+    return small_table(train.rows.sparkSession, trace, schema)
+
+
+def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> tuple[BoostedTrees, np.ndarray]:
+    """The model at the round where boosting stops, and each round's mean fitted and held-out loss."""
+    rows = train.rows.select(vector_to_array(VECTOR).alias("inputs"), label, is_held_out(config).alias("held_out"))
+    fitted = rows.where("NOT held_out")
+    n_fitted, mean, width = fitted.agg(F.count("*"), F.avg(label), F.max(F.size("inputs"))).first()
+    if not 0 < n_fitted < train.size:
+        raise ValueError(f"{train.size} train events are too few to hold some out for early stopping")
+
+    log_loss = label == DIRECTION
+    start = _log_odds(mean) if log_loss else mean
+    bins = _quantile_bins(fitted, width, config.boosting_bins)
+    blocks = _binned_blocks(rows, bins, start).persist(StorageLevel.MEMORY_AND_DISK)
+
+    trees, losses = [], []
+    rounds = _rounds(blocks, bins, log_loss, config)
+    try:
+        for tree, total_losses in islice(rounds, max_rounds):
+            trees.append(tree._replace(thresholds=bins.edges[tree.thresholds]))
+            losses.append(total_losses / (n_fitted, train.size - n_fitted))
+            if has_stalled([holdout for _, holdout in losses], config):
+                break
+    finally:
+        rounds.close()
+        blocks.unpersist()
+    return BoostedTrees(trees, start, log_loss), np.array(losses)
+
+
+def is_held_out(config: ModelConfig) -> Column:
+    """Whether an event is in the random holdout. A seeded hash of the key draws it, so retries agree."""
+    draw = F.pmod(F.xxhash64("symbol", "date", F.lit(config.seed)), F.lit(_HASH_BUCKETS))
+    return draw < config.holdout_share * _HASH_BUCKETS
+
+
+def has_stalled(losses: Sequence[float], config: ModelConfig) -> bool:
+    """Whether none of the last ``patience`` rounds gained on the round before them."""
+    if len(losses) <= config.patience:
+        return False
+    before, *recent = losses[-config.patience - 1 :]
+    return min(recent) >= before - config.min_improvement
+
+
+def _log_odds(share: float) -> float:
+    """Finite even when only one class occurs."""
+    return math.log(max(share, 1e-9) / max(1 - share, 1e-9))
+
+
+def _quantile_bins(rows: DataFrame, width: int, per_input: int) -> Bins:
+    columns = rows.selectExpr(*(f"inputs[{index}] AS input_{index}" for index in range(width)))
+    levels = [cut / per_input for cut in range(per_input)]
+    return Bins.from_quantiles(columns.approxQuantile(columns.columns, levels, _QUANTILE_ERROR))
+
+
+def _binned_blocks(rows: DataFrame, bins: Bins, start: float) -> RDD[Block]:
+    """An RDD, because the hundreds of passes need arrays cached as they are and a tree-shaped reduce."""
+
+    def pack(partition: Iterator[Row]) -> Iterator[Block]:
+        while batch := list(islice(partition, _BLOCK_ROWS)):
+            values, label, held_out = map(np.array, zip(*batch))
+            yield Block(bins.assign(values), label, held_out, np.full(len(batch), start))
+
+    return rows.rdd.mapPartitions(pack)
+
+
+def _rounds(blocks: RDD[Block], bins: Bins, log_loss: bool, config: ModelConfig) -> Iterator[tuple[Tree, np.ndarray]]:
+    """Endlessly, the next finished tree and the total losses after it, at one Spark job each."""
+    finished, growing = [], []
+    scored, n_scored = blocks, 0
+    try:
+        while True:
+            growing.append(Tree())
+            losses, *sums = _sum_blocks(scored, finished[n_scored:], growing, len(bins.edges), log_loss)
+            if finished:
+                yield finished[-1], losses
+            growing = [
+                deepen(tree, histogram, bins, config.boosting_min_leaf, config.learning_rate)
+                for tree, histogram in zip(growing, sums)
+            ]
+            if growing[0].depth == config.boosting_depth:
+                finished.append(growing.pop(0))
+            if len(finished) - n_scored == _RESCORE_EVERY:
+                if scored is not blocks:
+                    scored.unpersist()
+                scored, n_scored = _rescored(blocks, tuple(finished)), len(finished)
+    finally:
+        scored.unpersist()
+
+
+def _rescored(blocks: RDD[Block], trees: Sequence[Tree]) -> RDD[Block]:
+    """Always derived from the first blocks, so the lineage behind a lost partition stays short."""
+    return blocks.map(lambda block: block.advanced(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _sum_blocks(
+    blocks: RDD[Block], unscored: Sequence[Tree], growing: Sequence[Tree], n_bins: int, log_loss: bool
+) -> list[np.ndarray]:
+    sums = blocks.map(lambda block: block.advanced(unscored).sums(growing, n_bins, log_loss))
+    return sums.treeReduce(lambda ours, theirs: [a + b for a, b in zip(ours, theirs)])

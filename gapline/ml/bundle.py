@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapline.config import Config
 from gapline.features.names import TARGET, TARGET_KEY
-from gapline.ml.predictor import Predictor
+from gapline.ml.boosting import BoostedTrees
+from gapline.ml.predictor import MLlibPredictor, Predictor
 from gapline.ml.preprocess import VECTOR, Preprocessing
 from gapline.session import run_concurrently
 from gapline.sources.files import Manifests
 
 _ROLES = ("classifier", "regressor")
+_KINDS = {kind.__name__: kind for kind in (MLlibPredictor, BoostedTrees)}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class ModelBundle:
         models = f"models-{uuid.uuid4().hex}"
 
         def save_model(role: str) -> dict[str, Any]:
-            return getattr(self, role).save(spark, f"{folder}/{models}/{role}")
+            model = getattr(self, role)
+            return {"kind": type(model).__name__, "saved": model.save(spark, f"{folder}/{models}/{role}")}
 
         manifest = {
             "target_key": TARGET_KEY,
@@ -63,7 +66,8 @@ class ModelBundle:
         manifest = manifests.read(version)
 
         def load_model(role: str) -> Predictor:
-            return Predictor.load(spark, f"{folder}/{manifest['models']}/{role}", manifest[role])
+            entry = manifest[role]
+            return _KINDS[entry["kind"]].load(spark, f"{folder}/{manifest['models']}/{role}", entry["saved"])
 
         return cls(
             Preprocessing.from_dict(manifest["preprocessing"], manifest["feature_cols"]),

@@ -1,0 +1,113 @@
+"""The array arithmetic of histogram boosting: what a task sums over its rows, and how a sum becomes a split.
+
+Inputs are cut into bins, numbered consecutively over all inputs. A histogram holds, per tree node and
+bin, the row count and the sums of residual and curvature. Its size does not depend on the number of
+rows, and the histograms of two blocks simply add up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# A node of nearly certain predictions has too little curvature for a stable Newton step.
+_MIN_CURVATURE = 1e-3
+
+
+class Bins(NamedTuple):
+    """Per bin, the input that it belongs to and its inclusive upper edge. An input's last edge is infinite."""
+
+    inputs: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def from_quantiles(cls, quantiles: Sequence[Sequence[float]]) -> Bins:
+        """Bins that end at the distinct quantiles of each input."""
+        edges = [np.unique([*cuts, np.inf]) for cuts in quantiles]
+        return cls(np.repeat(np.arange(len(edges)), [len(cuts) for cuts in edges]), np.concatenate(edges))
+
+    def assign(self, values: np.ndarray) -> np.ndarray:
+        """The bin number of every cell of a rows-by-inputs matrix."""
+        own = (np.flatnonzero(self.inputs == index) for index in range(values.shape[1]))
+        numbers = [bins[np.searchsorted(self.edges[bins], column)] for bins, column in zip(own, values.T)]
+        return np.column_stack(numbers).astype(np.min_scalar_type(len(self.edges)))
+
+
+class Tree(NamedTuple):
+    """A complete binary tree with its splits in level order. A row goes right when it exceeds the threshold."""
+
+    inputs: np.ndarray = np.zeros(0, int)
+    thresholds: np.ndarray = np.zeros(0, int)
+    leaves: np.ndarray = np.zeros(1)
+
+    @property
+    def depth(self) -> int:
+        """The number of levels of splits."""
+        return len(self.inputs).bit_length()
+
+    def leaf_of(self, values: np.ndarray) -> np.ndarray:
+        """The number of the leaf that each row reaches."""
+        rows, node = np.arange(len(values)), np.zeros(len(values), int)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (values[rows, self.inputs[node]] > self.thresholds[node])
+        return node - len(self.inputs)
+
+
+def tree_sum(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+    """Per row, the sum of its leaves in all trees."""
+    return sum((tree.leaves[tree.leaf_of(values)] for tree in trees), np.zeros(len(values)))
+
+
+class Block(NamedTuple):
+    """Some rows of the training set: their bins, label, holdout flag and score so far."""
+
+    binned: np.ndarray
+    label: np.ndarray
+    held_out: np.ndarray
+    score: np.ndarray
+
+    def advanced(self, trees: Sequence[Tree]) -> Block:
+        """The block with ``trees`` added to its score."""
+        return self._replace(score=self.score + tree_sum(trees, self.binned))
+
+    def sums(self, growing: Sequence[Tree], n_bins: int, log_loss: bool) -> list[np.ndarray]:
+        """The total fitted and held-out loss, then each tree's histogram over the fitted rows of its leaves."""
+        if log_loss:
+            chance = np.exp(-np.logaddexp(0, -self.score))
+            residual, curvature = self.label - chance, chance * (1 - chance)
+            loss = np.logaddexp(0, self.score) - self.label * self.score
+        else:
+            residual, curvature = self.label - self.score, None
+            loss = residual**2
+
+        fitted = ~self.held_out
+        binned = self.binned[fitted]
+        residuals, curvatures = (x if x is None else x[fitted].repeat(binned.shape[1]) for x in (residual, curvature))
+
+        def histogram(tree: Tree) -> np.ndarray:
+            cells, size = (tree.leaf_of(binned)[:, None] * n_bins + binned).ravel(), len(tree.leaves) * n_bins
+            counts = np.bincount(cells, minlength=size)
+            weights = np.bincount(cells, curvatures, size) if log_loss else counts
+            return np.reshape([counts, np.bincount(cells, residuals, size), weights], (3, -1, n_bins))
+
+        return [np.bincount(self.held_out, loss, minlength=2), *map(histogram, growing)]
+
+
+def deepen(tree: Tree, histogram: np.ndarray, bins: Bins, min_leaf: int, learning_rate: float) -> Tree:
+    """Split every leaf where the loss falls most, and give the new leaves their shrunken Newton step.
+
+    A leaf without a useful split gets a threshold that no row exceeds.
+    """
+    running = histogram.cumsum(axis=2)
+    left = running - (running - histogram)[:, :, np.searchsorted(bins.inputs, bins.inputs)]
+    no_split = np.isinf(bins.edges).argmax()
+    count, residual, curvature = np.stack([left, left[:, :, [no_split]] - left], axis=1)
+
+    step = residual / np.maximum(curvature, _MIN_CURVATURE)
+    allowed = ((count >= min_leaf) & (curvature >= _MIN_CURVATURE)).all(axis=0)
+    allowed[:, no_split] = True
+    best = np.where(allowed, (step * residual).sum(axis=0), -np.inf).argmax(axis=1)
+    leaves = learning_rate * step[:, np.arange(len(best)), best].T.ravel()
+    return Tree(np.append(tree.inputs, bins.inputs[best]), np.append(tree.thresholds, best), leaves)

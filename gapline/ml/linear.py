@@ -14,24 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
-from gapline.features.names import TARGET
+from gapline.features.names import DIRECTION, TARGET
 from gapline.functions.numeric import sigmoid
-from gapline.ml.predictor import Predictor
+from gapline.ml.predictor import MLlibPredictor
 from gapline.ml.preprocess import VECTOR
-from gapline.ml.training_set import BALANCED_WEIGHT, DIRECTION, TrainingSet
+from gapline.ml.training_set import BALANCED_WEIGHT, TrainingSet
 
 # Newton's method stops once a step gains less than this share of the objective.
 _TOLERANCE = 1e-6
 _MIN_CURVATURE = 1e-9
 
 
-def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Predictor:
+def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> MLlibPredictor:
     """Minimize the squared errors on the gap plus ``ridge_penalty`` times the squared coefficients."""
     problem = train.rows.select(VECTOR, F.col(TARGET).alias("label"), F.lit(1.0).alias("weight"))
-    return Predictor("ridge", (_solve(problem, config.ridge_penalty * problem.agg(_penalty_scale()).first()[0]),))
+    (scale,) = problem.agg(_penalty_scale()).first()
+    return MLlibPredictor("ridge", [_solve(problem, config.ridge_penalty * scale)])
 
 
-def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Predictor:
+def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> MLlibPredictor:
     """Minimize the class-balanced log losses plus half ``logistic_penalty`` times the squared coefficients."""
     best, best_objective, model = None, math.inf, None
     for _ in range(config.logistic_max_iterations + 1):
@@ -45,7 +46,7 @@ def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Pre
             if gain <= _TOLERANCE * objective:
                 break
         model = _solve(problem, config.logistic_penalty * scale)
-    return Predictor("logistic", (best,), log_odds=True)
+    return MLlibPredictor("logistic", [best], log_odds=True)
 
 
 def _newton_problem(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapline.config import PreprocessConfig
-from gapline.features.names import TARGET
+from gapline.features.names import DIRECTION, TARGET
 from gapline.ml.preprocess import VECTOR, Preprocessing
 from gapline.session import materialize
 
-DIRECTION = "direction"
 BALANCED_WEIGHT = "balanced_weight"
 
 # Each pass of a learner ships its statistics from every partition, so tiny partitions only add overhead.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.functions.numeric import clip
+from gapline.operators.reshape import small_table
 
 # Correlations this close to zero are rounding noise.
 _NOISE = 1e-9
@@ -40,7 +41,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     measured = moments.withColumns(offsets).groupBy("pair").agg(F.sum("n").alias("n"), coefficient.alias("corr"))
 
     pairs = [(index, *pair) for index, pair in enumerate(combinations(names, 2))]
-    labels = rows.sparkSession.createDataFrame(pairs, "pair bigint, name_a string, name_b string")
+    labels = small_table(rows.sparkSession, pairs, "pair bigint, name_a string, name_b string")
     return labels.join(measured, "pair", "left").select(
         "name_a",
         "name_b",

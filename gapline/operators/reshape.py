@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,3 +33,10 @@ def one_row_each(spark: SparkSession, **labels: Sequence[str]) -> DataFrame:
     for name, values in labels.items():
         rows = rows.withColumn(name, F.explode(F.lit(list(values))))
     return rows.drop("id")
+
+
+def small_table(spark: SparkSession, lines: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few report lines as a DataFrame. Passing them through Arrow avoids starting Python workers."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(layout.names, line)) for line in lines]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapline.ingest.fundamentals import LINE_ORIGIN, bad_lines, fault_counts
+from gapline.operators.reshape import small_table
 from gapline.plans.load import load_time
 from gapline.schemas import FUNDAMENTALS, Table
 from gapline.sources.csv_exports import check_file, check_lines, file_name, good_records
@@ -107,7 +108,7 @@ def load_landed_exports(store: Store, lines: DataFrame) -> DataFrame:
 
     if newest_accepted is not None:
         _publish(store, {table: rows.where(F.col("export_date") == newest_accepted) for table, rows in checked.items()})
-    return store.spark.createDataFrame(report, _REPORT_SCHEMA)
+    return small_table(store.spark, report, _REPORT_SCHEMA)
 
 
 def read_landed_file(lines: DataFrame, table: Table) -> tuple[DataFrame, int]:

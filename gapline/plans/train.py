@@ -16,7 +16,7 @@ from gapline.evaluation.metrics import CLASSIFICATION, REGRESSION, rank_models,
 from gapline.evaluation.screening import target_correlations
 from gapline.evaluation.strategy import sweep_thresholds
 from gapline.features.events import REQUIRED_FOR_TRAINING, complete_cases, earnings_events, featured_events
-from gapline.features.names import TARGET
+from gapline.features.names import DIRECTION, TARGET
 from gapline.functions.aggregates import correlation
 from gapline.ml.boosting import fit_boosted_direction, fit_boosted_gap
 from gapline.ml.bundle import ModelBundle
@@ -25,8 +25,8 @@ from gapline.ml.linear import fit_logistic, fit_ridge
 from gapline.ml.predictor import Predictor
 from gapline.ml.preprocess import feature_names
 from gapline.ml.split import TRAIN, VALIDATION, event_dates, only, split_by_date
-from gapline.ml.training_set import DIRECTION, TrainingSet
-from gapline.operators.reshape import to_long
+from gapline.ml.training_set import TrainingSet
+from gapline.operators.reshape import small_table, to_long
 from gapline.session import materialize, run_concurrently
 from gapline.sources.tables import TableSource
 
@@ -112,7 +112,7 @@ def walk_forward(events: DataFrame, config: Config = Config()) -> DataFrame:
         return (year, train.size, *measured.first())
 
     schema = "test_year int, n_train bigint, n_test bigint, baseline_mae double, mae double, corr double"
-    return events.sparkSession.createDataFrame(run_concurrently(events.sparkSession, evaluate, test_years), schema)
+    return small_table(events.sparkSession, run_concurrently(events.sparkSession, evaluate, test_years), schema)
 
 
 def _predictions(vectors: DataFrame, models: Sequence[Predictor], output: str) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapline.features.names import TARGET
+from gapline.features.names import DIRECTION, TARGET
 from gapline.ml.boosting import fit_boosted_direction, fit_boosted_gap, gap_loss_trace
 from gapline.ml.bundle import ModelBundle
 from gapline.ml.forests import fit_forest_direction, fit_forest_gap
 from gapline.ml.linear import fit_logistic, fit_ridge
 from gapline.ml.predictor import Predictor
 from gapline.ml.split import TRAIN, only
-from gapline.ml.training_set import DIRECTION, TrainingSet
+from gapline.ml.training_set import TrainingSet
 from gapline.plans.train import fit_linear_bundle, split_events, train_and_save, walk_forward
 from gapline.session import scratch_folder
 from gapline.sources.tables import ParquetFolder

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapline.operators.reshape import small_table
 from gapline.operators.versions import latest
 from gapline.schemas import Table
 from gapline.session import run_concurrently, scratch_folder
@@ -123,6 +124,6 @@ class Transaction:
 
 def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], table.ddl)
+        return small_table(spark, [], table.ddl)
     rows = spark.read.schema(table.ddl).parquet(*(part.path for part in parts), recursiveFileLookup=True)
     return rows if len(parts) == 1 else latest(rows, table.key, table.newest_by)
