@@ -1,3 +1,10 @@
 """Spark jobs that load market data and model how prices gap around earnings reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks travel with them, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -68,17 +68,17 @@ class ModelConfig:
 
     A fully grown forest is as large as its training set, yet every executor needs a copy.
     ``forest_max_leaves`` bounds a tree by raising the leaf size above ``forest_min_leaf`` once
-    there are more train events than their product; ``None`` lifts the bound.
+    there are more train events than their product.
     """
 
     seed: int = 42
     logistic_penalty: float = 1.0
     logistic_max_iterations: int = 4000
     ridge_penalty: float = 10.0
+    bins_per_input: int = 32
     learning_rate: float = 0.05
     boosting_depth: int = 6
     boosting_min_leaf: int = 20
-    boosting_bins: int = 32
     direction_rounds: int = 300
     gap_rounds: int = 500
     holdout_share: float = 0.1
@@ -86,9 +86,9 @@ class ModelConfig:
     min_improvement: float = 1e-7
     direction_trees: int = 600
     gap_trees: int = 800
-    forest_depth: int = 30
+    forest_candidates: int = 24
     forest_min_leaf: int = 10
-    forest_max_leaves: int | None = 512
+    forest_max_leaves: int = 1024
 
 
 @dataclass(frozen=True)

@@ -1 +1 @@
-"""The date split, train-only preprocessing, the MLlib learners and saved model bundles."""
+"""The date split, train-only preprocessing, the learners and saved model bundles."""

@@ -3,88 +3,43 @@
 MLlib's boosting does not fit this job. It gives its first tree full weight whatever the learning rate,
 can only stop at the very first round without a gain, and runs one Spark job per level of every tree.
 
-Here the binned rows stay cached on the executors, and each pass tree-reduces fixed-size histograms.
-Several trees grow at once, each one level behind the other, so a single pass completes a round. The
-upper splits of a tree are thus chosen a few rounds early, which is harmless at a small learning rate;
-its last splits and its leaf values always use the current residuals.
+Here several trees grow at once, each one level behind the other, so a single pass completes a round.
+The upper splits of a tree are thus chosen a few rounds early, which is harmless at a small learning
+rate; its last splits and its leaf values always use the current residuals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import partial
 from itertools import islice
-from typing import Any
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, TARGET
-from gapline.functions.numeric import sigmoid
-from gapline.ml import histograms
-from gapline.ml.histograms import Bins, Block, Tree, deepen, tree_sum
-from gapline.ml.preprocess import VECTOR
 from gapline.ml.training_set import TrainingSet
+from gapline.ml.trees import Bins, Block, TreePredictor, Trees, cached_blocks
 from gapline.operators.reshape import small_table
 
-# Tasks carry the array code with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(histograms)
-
-_BLOCK_ROWS = 10_000
-_QUANTILE_ERROR = 0.001
 _HASH_BUCKETS = 1_000_000
 
 # A pass adds at most this many trees to the cached scores before they are cached anew.
 _RESCORE_EVERY = 20
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """``start`` plus a sum of trees. With ``log_odds`` the sum becomes a probability."""
-
-    trees: Sequence[Tree]
-    start: float
-    log_odds: bool
-    name: str = "boosted"
-
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add column ``output`` to rows that have the input vector."""
-        trees = self.trees
-
-        @F.pandas_udf("double")
-        def sum_of_leaves(vectors: pd.Series) -> pd.Series:
-            return pd.Series(tree_sum(trees, np.stack(vectors)))
-
-        score = self.start + sum_of_leaves(vector_to_array(VECTOR))
-        return rows.withColumn(output, sigmoid(score) if self.log_odds else score)
-
-    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        """Write one row per tree to a new ``folder``, and return what ``load`` needs besides."""
-        lines = pa.Table.from_pylist([{"number": number, **tree._asdict()} for number, tree in enumerate(self.trees)])
-        spark.createDataFrame(lines).coalesce(1).write.parquet(folder)
-        return {"start": self.start, "log_odds": self.log_odds}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> BoostedTrees:
-        """Read back what ``save`` wrote and returned."""
-        lines = sorted(spark.read.parquet(folder).select("number", *Tree._fields).collect())
-        return cls([Tree(*map(np.array, arrays)) for _, *arrays in lines], **saved)
-
-
-def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedTrees:
+def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> TreePredictor:
     """Boost on the log loss of the direction, without class weights."""
     model, _ = boost(train, DIRECTION, config.direction_rounds, config)
     return model
 
 
-def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedTrees:
+def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> TreePredictor:
     """Boost on the squared error of the gap."""
     model, _ = boost(train, TARGET, config.gap_rounds, config)
     return model
@@ -99,31 +54,27 @@ def gap_loss_trace(train: TrainingSet, config: ModelConfig = ModelConfig()) -> D
     return small_table(train.rows.sparkSession, trace, schema)
 
 
-def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> tuple[BoostedTrees, np.ndarray]:
+def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> tuple[TreePredictor, np.ndarray]:
     """The model at the round where boosting stops, and each round's mean fitted and held-out loss."""
-    rows = train.rows.select(vector_to_array(VECTOR).alias("inputs"), label, is_held_out(config).alias("held_out"))
-    fitted = rows.where("NOT held_out")
-    n_fitted, mean, width = fitted.agg(F.count("*"), F.avg(label), F.max(F.size("inputs"))).first()
+    is_fitted = ~is_held_out(config)
+    n_fitted, mean = train.rows.where(is_fitted).agg(F.count("*"), F.avg(label)).first()
     if not 0 < n_fitted < train.size:
         raise ValueError(f"{train.size} train events are too few to hold some out for early stopping")
-
     log_loss = label == DIRECTION
     start = _log_odds(mean) if log_loss else mean
-    bins = _quantile_bins(fitted, width, config.boosting_bins)
-    blocks = _binned_blocks(rows, bins, start).persist(StorageLevel.MEMORY_AND_DISK)
+    bins = Bins.fit(train.rows.where(is_fitted), config.bins_per_input)
 
     trees, losses = [], []
-    rounds = _rounds(blocks, bins, log_loss, config)
-    try:
+    with (
+        cached_blocks(train.rows, bins, label, weight=is_fitted) as blocks,
+        closing(_rounds(blocks, bins, start, log_loss, config)) as rounds,
+    ):
         for tree, total_losses in islice(rounds, max_rounds):
-            trees.append(tree._replace(thresholds=bins.edges[tree.thresholds]))
+            trees.append(tree.unbinned(bins))
             losses.append(total_losses / (n_fitted, train.size - n_fitted))
             if has_stalled([holdout for _, holdout in losses], config):
                 break
-    finally:
-        rounds.close()
-        blocks.unpersist()
-    return BoostedTrees(trees, start, log_loss), np.array(losses)
+    return TreePredictor("boosted", trees, offset=start, log_odds=log_loss), np.array(losses)
 
 
 def is_held_out(config: ModelConfig) -> Column:
@@ -145,54 +96,62 @@ def _log_odds(share: float) -> float:
     return math.log(max(share, 1e-9) / max(1 - share, 1e-9))
 
 
-def _quantile_bins(rows: DataFrame, width: int, per_input: int) -> Bins:
-    columns = rows.selectExpr(*(f"inputs[{index}] AS input_{index}" for index in range(width)))
-    levels = [cut / per_input for cut in range(per_input)]
-    return Bins.from_quantiles(columns.approxQuantile(columns.columns, levels, _QUANTILE_ERROR))
-
-
-def _binned_blocks(rows: DataFrame, bins: Bins, start: float) -> RDD[Block]:
-    """An RDD, because the hundreds of passes need arrays cached as they are and a tree-shaped reduce."""
-
-    def pack(partition: Iterator[Row]) -> Iterator[Block]:
-        while batch := list(islice(partition, _BLOCK_ROWS)):
-            values, label, held_out = map(np.array, zip(*batch))
-            yield Block(bins.assign(values), label, held_out, np.full(len(batch), start))
-
-    return rows.rdd.mapPartitions(pack)
-
-
-def _rounds(blocks: RDD[Block], bins: Bins, log_loss: bool, config: ModelConfig) -> Iterator[tuple[Tree, np.ndarray]]:
+def _rounds(
+    blocks: RDD[Block], bins: Bins, start: float, log_loss: bool, config: ModelConfig
+) -> Iterator[tuple[Trees, np.ndarray]]:
     """Endlessly, the next finished tree and the total losses after it, at one Spark job each."""
     finished, growing = [], []
-    scored, n_scored = blocks, 0
-    try:
-        while True:
-            growing.append(Tree())
-            losses, *sums = _sum_blocks(scored, finished[n_scored:], growing, len(bins.edges), log_loss)
-            if finished:
-                yield finished[-1], losses
-            growing = [
-                deepen(tree, histogram, bins, config.boosting_min_leaf, config.learning_rate)
-                for tree, histogram in zip(growing, sums)
-            ]
-            if growing[0].depth == config.boosting_depth:
-                finished.append(growing.pop(0))
-            if len(finished) - n_scored == _RESCORE_EVERY:
-                if scored is not blocks:
-                    scored.unpersist()
-                scored, n_scored = _rescored(blocks, tuple(finished)), len(finished)
-    finally:
-        scored.unpersist()
-
-
-def _rescored(blocks: RDD[Block], trees: Sequence[Tree]) -> RDD[Block]:
-    """Always derived from the first blocks, so the lineage behind a lost partition stays short."""
-    return blocks.map(lambda block: block.advanced(trees)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _sum_blocks(
-    blocks: RDD[Block], unscored: Sequence[Tree], growing: Sequence[Tree], n_bins: int, log_loss: bool
-) -> list[np.ndarray]:
-    sums = blocks.map(lambda block: block.advanced(unscored).sums(growing, n_bins, log_loss))
-    return sums.treeReduce(lambda ours, theirs: [a + b for a, b in zip(ours, theirs)])
+    while True:
+        # Scores always derive from the first blocks, so the lineage behind a lost partition stays short.
+        n_scored = len(finished)
+        scored = blocks.map(partial(_add_trees, finished[:], start)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            while len(finished) < n_scored + _RESCORE_EVERY:
+                growing.append(Trees.roots(1))
+                current = scored.map(partial(_add_trees, finished[n_scored:], 0.0))
+                sums = current.map(partial(_losses_and_histograms, growing, len(bins.edges), log_loss))
+                losses, *histograms = sums.treeReduce(lambda ours, theirs: list(map(np.add, ours, theirs)))
+                if finished:
+                    yield finished[-1], losses
+                growing = [_deepen(*pair, bins, config.boosting_min_leaf) for pair in zip(growing, histograms)]
+                if len(growing) == config.boosting_depth:
+                    finished.append(growing.pop(0).scaled(config.learning_rate))
+        finally:
+            scored.unpersist()
+
+
+def _add_trees(trees: Sequence[Trees], offset: float, block: Block) -> Block:
+    return block._replace(score=sum((tree.total(block.binned) for tree in trees), block.score + offset))
+
+
+def _losses_and_histograms(growing: Sequence[Trees], n_bins: int, log_loss: bool, block: Block) -> list[np.ndarray]:
+    """A block's fitted and held-out loss, then per tree its rows, residuals and curvature by leaf and bin."""
+    if log_loss:
+        chance = np.exp(-np.logaddexp(0, -block.score)) * np.ones_like(block.label)
+        residual, loss = block.label - chance, np.logaddexp(0, block.score) - block.label * block.score
+        amounts = [residual, chance * (1 - chance)]
+    else:
+        residual = block.label - block.score
+        amounts, loss = [residual], residual**2
+
+    fitted = block.weight > 0
+    binned = block.binned[fitted]
+    per_cell = [None, *(amount[fitted].repeat(binned.shape[1]) for amount in amounts)]
+
+    def histogram(tree: Trees) -> np.ndarray:
+        leaves = np.flatnonzero(tree.children == 0)
+        cells = (np.searchsorted(leaves, tree.leaves_of(binned)) * n_bins + binned).ravel()
+        return np.array([np.bincount(cells, amount, len(leaves) * n_bins).reshape(-1, n_bins) for amount in per_cell])
+
+    return [np.array([loss[fitted].sum(), loss[~fitted].sum()]), *map(histogram, growing)]
+
+
+def _deepen(tree: Trees, histogram: np.ndarray, bins: Bins, min_leaf: int) -> Trees:
+    """Split the leaves at their best bin. A leaf's value, residuals over curvature, is its Newton step."""
+    running = histogram.cumsum(axis=2)
+    before_input = (running - histogram)[:, :, np.searchsorted(bins.inputs, bins.inputs)]
+    cuts = np.r_[bins.catch_all, np.flatnonzero(np.isfinite(bins.edges))]
+    # Under squared loss no curvature is summed, as it equals the row count.
+    counts, residuals, *curvature = (running - before_input)[:, :, cuts]
+    left = np.array([counts, residuals, *(curvature or [counts])])
+    return tree.split(np.flatnonzero(tree.children == 0), np.broadcast_to(cuts, counts.shape), left, bins, min_leaf)

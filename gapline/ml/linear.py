@@ -8,15 +8,17 @@ the logistic model is fitted as a few reweighted ridge regressions, which is New
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, TARGET
 from gapline.functions.numeric import sigmoid
-from gapline.ml.predictor import MLlibPredictor
 from gapline.ml.preprocess import VECTOR
 from gapline.ml.training_set import BALANCED_WEIGHT, TrainingSet
 
@@ -25,14 +27,38 @@ _TOLERANCE = 1e-6
 _MIN_CURVATURE = 1e-9
 
 
-def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> MLlibPredictor:
+@dataclass(frozen=True)
+class LinearPredictor:
+    """A linear model. With ``log_odds`` its prediction becomes a probability."""
+
+    name: str
+    model: LinearRegressionModel
+    log_odds: bool = False
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add column ``output`` to rows that have the input vector."""
+        scored = self.model.transform(rows).withColumnRenamed(self.model.getPredictionCol(), output)
+        return scored.withColumn(output, sigmoid(F.col(output))) if self.log_odds else scored
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Write the model to a new ``folder``, and return what ``load`` needs besides."""
+        self.model.write().session(spark).save(folder)
+        return {"name": self.name, "log_odds": self.log_odds}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> LinearPredictor:
+        """Read back what ``save`` wrote and returned."""
+        return cls(model=LinearRegressionModel.read().session(spark).load(folder), **saved)
+
+
+def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> LinearPredictor:
     """Minimize the squared errors on the gap plus ``ridge_penalty`` times the squared coefficients."""
     problem = train.rows.select(VECTOR, F.col(TARGET).alias("label"), F.lit(1.0).alias("weight"))
     (scale,) = problem.agg(_penalty_scale()).first()
-    return MLlibPredictor("ridge", [_solve(problem, config.ridge_penalty * scale)])
+    return LinearPredictor("ridge", _solve(problem, config.ridge_penalty * scale))
 
 
-def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> MLlibPredictor:
+def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> LinearPredictor:
     """Minimize the class-balanced log losses plus half ``logistic_penalty`` times the squared coefficients."""
     best, best_objective, model = None, math.inf, None
     for _ in range(config.logistic_max_iterations + 1):
@@ -46,7 +72,7 @@ def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> MLl
             if gain <= _TOLERANCE * objective:
                 break
         model = _solve(problem, config.logistic_penalty * scale)
-    return MLlibPredictor("logistic", [best], log_odds=True)
+    return LinearPredictor("logistic", best, log_odds=True)
 
 
 def _newton_problem(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

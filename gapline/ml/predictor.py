@@ -1,19 +1,10 @@
-"""What a fitted model can do, and that interface for MLlib's models."""
+"""What every fitted model can do."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel, RegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gapline.functions.numeric import sigmoid
-from gapline.session import run_concurrently
-
-_MEMBER_KINDS = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel)}
 
 
 class Predictor(Protocol):
@@ -26,33 +17,3 @@ class Predictor(Protocol):
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Write the model to a new ``folder``, and return the JSON values that loading it needs besides."""
-
-
-@dataclass(frozen=True)
-class MLlibPredictor:
-    """The weighted mean of one or more MLlib models. With ``log_odds`` the mean becomes a probability."""
-
-    name: str
-    members: Sequence[RegressionModel]
-    weights: Sequence[int] = (1,)
-    log_odds: bool = False
-
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add column ``output`` to rows that have the input vector."""
-        votes = [f"_vote_{index}" for index in range(len(self.members))]
-        for member, vote in zip(self.members, votes):
-            rows = member.transform(rows).withColumnRenamed(member.getPredictionCol(), vote)
-        mean = sum(F.col(vote) * weight for vote, weight in zip(votes, self.weights)) / sum(self.weights)
-        return rows.withColumn(output, sigmoid(mean) if self.log_odds else mean).drop(*votes)
-
-    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        """Write the members under a new ``folder``, and return what ``load`` needs besides."""
-        run_concurrently(spark, lambda index: self.members[index].save(f"{folder}/{index}"), range(len(self.members)))
-        return vars(self) | {"members": [type(member).__name__ for member in self.members]}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> MLlibPredictor:
-        """Read back what ``save`` wrote and returned."""
-        kinds = [_MEMBER_KINDS[name] for name in saved["members"]]
-        members = run_concurrently(spark, lambda index: kinds[index].load(f"{folder}/{index}"), range(len(kinds)))
-        return cls(**{**saved, "members": members})

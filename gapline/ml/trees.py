@@ -1,0 +1,194 @@
+"""What boosting and forests share: binned rows, trees as arrays, and scoring with them.
+
+Both learners are data-parallel. The rows stay partitioned and cached on the executors; each Spark job
+sums a fixed number of statistics per candidate split and tree-reduces them. Only those sums and the
+trees, neither of which grows with the rows, ever leave a task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import islice
+from typing import Any, NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from gapline.functions.numeric import sigmoid
+from gapline.ml.preprocess import VECTOR
+
+_BLOCK_ROWS = 5_000
+_QUANTILE_ERROR = 0.001
+
+# A lighter node has no stable mean, and a smaller relative gain is rounding noise.
+_MIN_WEIGHT = 1e-3
+_MIN_GAIN = 1e-9
+
+
+class Bins(NamedTuple):
+    """Per bin, the input that it belongs to and its inclusive upper edge. An input's last edge is infinite."""
+
+    inputs: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, per_input: int) -> Bins:
+        """Cut every element of the input vector at its sketched quantiles."""
+        width = len(rows.select(VECTOR).first()[0])
+        arrays = rows.select(vector_to_array(VECTOR).alias("inputs"))
+        columns = arrays.selectExpr(*(f"inputs[{index}] AS input_{index}" for index in range(width)))
+        levels = [cut / per_input for cut in range(per_input)]
+        quantiles = columns.approxQuantile(columns.columns, levels, _QUANTILE_ERROR)
+        edges = [np.unique([*cuts, np.inf]) for cuts in quantiles]
+        return cls(np.repeat(np.arange(width), [len(cuts) for cuts in edges]), np.concatenate(edges))
+
+    @property
+    def catch_all(self) -> int:
+        """A bin that no value lies beyond, so that cutting there leaves a node whole."""
+        return int(np.isinf(self.edges).argmax())
+
+    def assign(self, values: np.ndarray) -> np.ndarray:
+        """The bin number of every cell of a rows-by-inputs matrix."""
+        own = (np.flatnonzero(self.inputs == index) for index in range(values.shape[1]))
+        numbers = [bins[np.searchsorted(self.edges[bins], column)] for bins, column in zip(own, values.T)]
+        return np.column_stack(numbers).astype(np.min_scalar_type(len(self.edges)))
+
+
+class Block(NamedTuple):
+    """Some rows of one partition: their bin numbers, label, weight and the model's score so far."""
+
+    binned: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    score: np.ndarray | float = 0.0
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame, bins: Bins, label: str, weight: Column) -> Iterator[RDD[Block]]:
+    """The rows as blocks. It takes an RDD to keep arrays cached as they are over hundreds of passes."""
+
+    def pack(partition: Iterator[Row]) -> Iterator[Block]:
+        while batch := list(islice(partition, _BLOCK_ROWS)):
+            values, labels, weights = (np.array(column, float) for column in zip(*batch))
+            yield Block(bins.assign(values), labels, weights)
+
+    blocks = rows.select(vector_to_array(VECTOR), label, weight).rdd.mapPartitions(pack)
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+class Trees(NamedTuple):
+    """Decision trees as arrays over their nodes, roots first.
+
+    A row goes to node ``children``, or to the one after it if its input exceeds the threshold. A leaf
+    has ``children`` 0. While the trees grow, thresholds are bin numbers.
+    """
+
+    inputs: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def roots(cls, count: int) -> Trees:
+        """Trees without any split."""
+        return cls(*np.zeros((3, count), np.int32), *np.zeros((2, count)))
+
+    @property
+    def n_trees(self) -> int:
+        """The number of nodes that are nobody's child."""
+        return len(self.children) - 2 * np.count_nonzero(self.children)
+
+    def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``matrix`` reaches, one column per tree."""
+        n_trees = self.n_trees
+        reached = np.tile(np.arange(n_trees), len(matrix))
+        moving = np.flatnonzero(self.children[reached])
+        while len(moving):
+            nodes = reached[moving]
+            nodes = self.children[nodes] + (matrix[moving // n_trees, self.inputs[nodes]] > self.thresholds[nodes])
+            reached[moving] = nodes
+            moving = moving[self.children[nodes] > 0]
+        return reached.reshape(-1, n_trees)
+
+    def total(self, matrix: np.ndarray) -> np.ndarray:
+        """Per row, the sum of its leaf values."""
+        return self.values[self.leaves_of(matrix)].sum(axis=1)
+
+    def split(self, leaves: np.ndarray, cuts: np.ndarray, left: np.ndarray, bins: Bins, min_leaf: int) -> Trees:
+        """Split each of ``leaves`` at the cut that lowers its weighted squared error most, if any does.
+
+        ``cuts`` has a row of bin numbers per leaf, starting with ``bins.catch_all``. ``left`` holds the
+        row count, weighted label sum and weight sum on the left of each cut.
+        """
+        counts, sums, weights = np.stack([left, left[:, :, :1] - left], axis=1)
+        means = sums / np.maximum(weights, _MIN_WEIGHT)
+        explained = (means * sums).sum(axis=0)
+        useful = ((counts >= min_leaf) & (weights >= _MIN_WEIGHT)).all(axis=0)
+        useful &= explained > explained[:, :1] * (1 + _MIN_GAIN)
+        chosen = np.flatnonzero(useful.any(axis=1))
+        best = np.where(useful, explained, -np.inf).argmax(axis=1)[chosen]
+
+        first_child, parents = len(self.children), leaves[chosen]
+        grown = Trees(*(np.pad(array, (0, 2 * len(chosen))) for array in self))
+        grown.children[parents] = first_child + 2 * np.arange(len(chosen))
+        grown.thresholds[parents] = cuts[chosen, best]
+        grown.inputs[parents] = bins.inputs[cuts[chosen, best]]
+        for target, sides in ((grown.values, means), (grown.sizes, counts)):
+            target[leaves] = sides[0, :, 0]
+            target[first_child:] = sides[:, chosen, best].T.ravel()
+        return grown
+
+    def scaled(self, factor: float) -> Trees:
+        """The trees with all values multiplied by ``factor``."""
+        return self._replace(values=self.values * factor)
+
+    def unbinned(self, bins: Bins) -> Trees:
+        """The trees with thresholds that apply to input values."""
+        return self._replace(thresholds=bins.edges[self.thresholds])
+
+
+@dataclass(frozen=True)
+class TreePredictor:
+    """The sum of all trees over ``divisor``, plus ``offset``. With ``log_odds`` that becomes a probability."""
+
+    name: str
+    groups: Sequence[Trees]
+    divisor: int = 1
+    offset: float = 0.0
+    log_odds: bool = False
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add column ``output`` to rows that have the input vector."""
+        # The settings bound a model's size: so many trees of so many levels or leaves.
+        shipped = rows.sparkSession.sparkContext.broadcast([tuple(trees) for trees in self.groups])
+
+        @F.pandas_udf("double")
+        def sum_of_leaves(vectors: pd.Series) -> pd.Series:
+            matrix = np.stack(vectors)
+            return pd.Series(sum(Trees(*arrays).total(matrix) for arrays in shipped.value))
+
+        score = sum_of_leaves(vector_to_array(VECTOR)) / self.divisor + self.offset
+        return rows.withColumn(output, sigmoid(score) if self.log_odds else score)
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Write one row of arrays per group to a new ``folder``, and return what ``load`` needs besides."""
+        lines = [{"number": number, **trees._asdict()} for number, trees in enumerate(self.groups)]
+        spark.createDataFrame(pa.Table.from_pylist(lines)).coalesce(1).write.parquet(folder)
+        return {name: value for name, value in vars(self).items() if name != "groups"}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> TreePredictor:
+        """Read back what ``save`` wrote and returned."""
+        lines = spark.read.parquet(folder).toArrow().sort_by("number").select(Trees._fields).to_pandas()
+        return cls(groups=[Trees(*arrays) for arrays in lines.itertuples(index=False)], **saved)
