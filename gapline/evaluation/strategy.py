@@ -18,6 +18,9 @@ from gapline.ml.split import VALIDATION
 _BOOK = ("split", "threshold")
 _VOLATILITY_FLOOR = 1e-12
 
+# Thresholds with the same positions must tie, in whatever order their returns were summed.
+_SHARPE_DECIMALS = 9
+
 
 def positions(scored: DataFrame, config: StrategyConfig = StrategyConfig()) -> DataFrame:
     """One row per event and ``threshold``: long when ``prob_up`` reaches it, else flat.
@@ -72,5 +75,5 @@ def sweep_thresholds(scored: DataFrame, config: StrategyConfig = StrategyConfig(
         )
     )
     # One row per split and threshold is left, so a single ordered window is safe.
-    best_first = Window.orderBy(F.col("split") != VALIDATION, F.desc_nulls_last("sharpe"), "threshold")
+    best_first = Window.orderBy(F.col("split") != VALIDATION, F.round("sharpe", _SHARPE_DECIMALS).desc(), "threshold")
     return statistics.withColumn("is_best", F.col("threshold") == F.first("threshold").over(best_first))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapline.functions.numeric import finite
+from gapline.operators.keys import key_counts
 from gapline.operators.reshape import stack, to_long
 from gapline.operators.versions import latest
 from gapline.schemas import DCF, FUNDAMENTALS, RATINGS, Table
@@ -19,25 +20,12 @@ LINE_ORIGIN = ("file_id", "line_no", "export_date")
 
 def fault_counts(checked: Mapping[Table, DataFrame], *by: str) -> DataFrame:
     """Per ``by`` and ``table_name``: ``n_lines``, ``n_bad``, and ``n_repeated`` good records beyond one per key."""
-    keyed = stack(
-        records.select(
-            *by,
-            F.lit(table.name).alias("table_name"),
-            *(F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in table.key),
-        )
+    is_good = F.col("reason").isNull()
+    good_keys = {
+        table.name: records.select(*by, *(F.when(is_good, F.col(name)).alias(name) for name in table.key))
         for table, records in checked.items()
-    )
-    is_bad, n = F.col("symbol").isNull(), F.col("count")
-    return (
-        keyed.groupBy(keyed.columns)
-        .count()
-        .groupBy(*by, "table_name")
-        .agg(
-            F.sum(n).alias("n_lines"),
-            F.sum(F.when(is_bad, n).otherwise(0)).alias("n_bad"),
-            F.sum(F.when(is_bad, 0).otherwise(n - 1)).alias("n_repeated"),
-        )
-    )
+    }
+    return key_counts(good_keys, "table_name", by).withColumnsRenamed({"n_rows": "n_lines", "n_missing_key": "n_bad"})
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

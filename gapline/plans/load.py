@@ -9,13 +9,16 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.ingest.listing import first_symbols, listed_names
 from gapline.ingest.prices import newest_deliveries
-from gapline.ingest.status import HISTORIES, REPORT_HISTORY, History, load_status, tally, with_load_flags
+from gapline.ingest.status import HISTORIES, REPORT_HISTORY, STATUSES, History, load_status, with_load_flags
+from gapline.operators.keys import key_counts
 from gapline.operators.reshape import stack
 from gapline.operators.versions import latest, upsert
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, STORED_TABLES, SYMBOLS, Table
@@ -27,6 +30,15 @@ from gapline.sources.tables import TableSource
 log = logging.getLogger(__name__)
 
 
+class ReloadCounts(NamedTuple):
+    """How many symbols got rows, had none or failed, and how many records were dropped for their date."""
+
+    ok: int
+    no_data: int
+    error: int
+    undated_records: int
+
+
 def load_time() -> Column:
     """The present UTC time as a constant, so that retried tasks and all tables of a load agree on it."""
     return F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
@@ -37,23 +49,26 @@ def load_symbols(store: Store, responses: DataFrame) -> DataFrame:
     return _upsert_table(store, SYMBOLS, listed_names(responses).withColumn("updated_at", load_time()))
 
 
-def reload_history(store: Store, responses: DataFrame, history: History, limit: int | None = None) -> DataFrame:
-    """Rebuild a history table for the store's symbols, and reset their load flag in the same commit.
+def reload_history(store: Store, responses: DataFrame, history: History, limit: int | None = None) -> ReloadCounts:
+    """Rebuild a history table for the store's symbols, and set their load flag anew in the same commit.
 
-    With ``limit``, only the first symbols are loaded and all others lose their rows. Returns the tally
-    of symbols that were ok, empty or failed, and of the records dropped for their date.
+    With ``limit``, only the first symbols are loaded and all others lose their rows and their flag.
     """
-    symbols, now = store.read(SYMBOLS), load_time()
-    chosen = first_symbols(symbols, limit)
-    if limit is not None:
-        # The chosen symbols are a leading range, so the scan can skip all other responses unparsed.
-        responses = responses.where(F.col("symbol") <= chosen.agg(F.max("symbol")).first()[0])
+    now = load_time()
     with store.transaction() as transaction:
-        transaction.replace(history.table, _landed_rows(responses, history, chosen, now))
+        symbols = transaction.read(SYMBOLS)
+        chosen = first_symbols(symbols, limit)
+        if limit is not None:
+            # The chosen symbols are a leading range, so the scan can skip all other responses unparsed.
+            responses = responses.where(F.col("symbol") <= chosen.agg(F.max("symbol")).first()[0])
+        transaction.replace({history.table: _landed_rows(responses, history, chosen, now)})
         statuses = materialize(load_status(chosen, responses, history, transaction.read(history.table)))
-        transaction.replace(SYMBOLS, with_load_flags(symbols, statuses, [history], now))
-    log.info("Reloaded %s in %s", history.table.name, store.root)
-    return tally(symbols, statuses, [history])
+        transaction.replace({SYMBOLS: with_load_flags(symbols, statuses, [history], now)})
+
+    per_status = (F.count_if(F.col("status") == status) for status in STATUSES)
+    counts = ReloadCounts(*statuses.agg(*per_status, F.zeroifnull(F.sum("n_undated"))).first())
+    log.info("Reloaded %s: %s", history.table.name, counts)
+    return counts
 
 
 def update_load_flags(store: Store, responses: DataFrame) -> DataFrame:
@@ -75,6 +90,21 @@ def upsert_prices(store: Store, feed: DataFrame) -> DataFrame:
     return _upsert_table(store, DAILY_PRICES, newest_deliveries(feed).drop("feed_id"))
 
 
+def import_tables(store: Store, source: TableSource) -> DataFrame:
+    """Copy all eight tables into ``store`` unless a key is missing or repeated. Returns the inventory."""
+    with store.transaction() as transaction:
+        transaction.replace({table: source.read(table) for table in STORED_TABLES})
+        if faults := key_faults(transaction, STORED_TABLES).where("n_missing_key + n_repeated > 0").collect():
+            raise ValueError(f"Import refused: {faults}")
+    return inventory(store)
+
+
+def key_faults(source: TableSource, tables: Iterable[Table]) -> DataFrame:
+    """Per table: its rows, those without a whole key, and those beyond the first of their key."""
+    keys = {table.name: source.read(table).select(*table.key) for table in tables}
+    return key_counts(keys, "table_name")
+
+
 def inventory(source: TableSource) -> DataFrame:
     """Per stored table: its rows, its distinct symbols, and its first and last date if it is dated."""
 

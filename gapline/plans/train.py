@@ -27,7 +27,9 @@ from gapline.ml.preprocess import feature_names
 from gapline.ml.split import TRAIN, VALIDATION, event_dates, only, split_by_date
 from gapline.ml.training_set import TrainingSet
 from gapline.operators.reshape import small_table, to_long
+from gapline.schemas import Table
 from gapline.session import materialize, run_concurrently
+from gapline.sources.store import Store
 from gapline.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
@@ -38,6 +40,25 @@ REGRESSORS = (fit_ridge, fit_boosted_gap, fit_forest_gap)
 # On equal validation scores the simpler model wins.
 _PRECEDENCE = ("logistic", "ridge", "boosted", "forest")
 
+MODEL_METRICS = Table(
+    name="model_metrics",
+    key=("task", "model", "split"),
+    columns={
+        **dict.fromkeys(("task", "model", "split"), "string"),
+        "n_events": "bigint",
+        **dict.fromkeys(("acc", "f1", "auc", "mae", "r2", "corr"), "double"),
+        "is_best": "boolean",
+        "best_threshold": "double",
+        "sharpe": "double",
+    },
+)
+
+FEATURE_CORRELATIONS = Table(
+    name="feature_correlations",
+    key=("feature",),
+    columns={"feature": "string", "n_pairs": "bigint", "corr": "double", "corr_rank": "int"},
+)
+
 
 @dataclass(frozen=True, eq=False)
 class TrainingRun:
@@ -71,7 +92,8 @@ def fit_linear_bundle(events: DataFrame, config: Config = Config()) -> ModelBund
 def train_and_save(source: TableSource, model_folder: str, config: Config = Config()) -> TrainingRun:
     """Fit all six candidates on the train split, and save the best of each task as it is.
 
-    Raises ``TooFewDatesError`` before anything is saved if the events cannot be split.
+    The metrics and feature correlations are kept beside the models, in the store ``reports``. Raises
+    ``TooFewDatesError`` before anything is saved if the events cannot be split.
     """
     events = split_events(source, config)
     spark, train_events = events.sparkSession, only(events, TRAIN)
@@ -89,8 +111,10 @@ def train_and_save(source: TableSource, model_folder: str, config: Config = Conf
     bundle.save(spark, model_folder)
     log.info("Saved %s, fitted on %d events, to %s", winners, train.size, model_folder)
 
+    reports = Store(spark, f"{model_folder}/reports")
     correlations = target_correlations(train_events, train.preprocessing.features)
-    return TrainingRun(bundle, _report(metrics, directions, bundle), correlations)
+    reports.replace({MODEL_METRICS: _report(metrics, directions, bundle), FEATURE_CORRELATIONS: correlations})
+    return TrainingRun(bundle, reports.read(MODEL_METRICS), reports.read(FEATURE_CORRELATIONS))
 
 
 def walk_forward(events: DataFrame, config: Config = Config()) -> DataFrame:
@@ -131,9 +155,5 @@ def _report(metrics: DataFrame, directions: DataFrame, bundle: ModelBundle) -> D
     is_classifier = F.col("task") == CLASSIFICATION
     is_best = F.col("model") == F.when(is_classifier, bundle.classifier.name).otherwise(bundle.regressor.name)
     was_swept = is_best & is_classifier & (F.col("split") == VALIDATION)
-    return metrics.select(
-        *("task", "model", "split", "n_events", "acc", "f1", "auc", "mae", "r2", "corr"),
-        is_best.alias("is_best"),
-        F.when(was_swept, best.threshold).alias("best_threshold"),
-        F.when(was_swept, best.sharpe).cast("double").alias("sharpe"),
-    )
+    swept = {"best_threshold": F.when(was_swept, best.threshold), "sharpe": F.when(was_swept, best.sharpe)}
+    return metrics.withColumns({"is_best": is_best, **swept})

@@ -4,3 +4,23 @@ Every public function of these modules takes ``(spark, data_dir)`` and returns a
 is only read: a job that writes does so in a new store in shared scratch space, which makes it a dry run
 of the same job in ``gapline.plans`` or ``gapline.streaming``.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

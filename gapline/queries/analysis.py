@@ -8,7 +8,8 @@ from gapline.analysis import feature_audits, price_audits, studies
 from gapline.features import inputs
 from gapline.features.events import panel
 from gapline.ingest.prices import hourly_bars
-from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, PRICE_FEED
+from gapline.plans.load import key_faults
+from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, PRICE_FEED, RAW_TABLES, STORED_TABLES
 from gapline.sources.tables import ParquetFolder
 
 
@@ -50,6 +51,11 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.gap_spread(ParquetFolder(spark, data_dir))
 
 
+def table_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored table and raw input that has rows, how many of them lack or repeat the primary key."""
+    return key_faults(ParquetFolder(spark, data_dir), STORED_TABLES + RAW_TABLES)
+
+
 def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the faulty bars that would distort price features and targets."""
     return price_audits.faulty_bars(inputs.bars(ParquetFolder(spark, data_dir).read(DAILY_PRICES)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 MONEY = "decimal(38,6)"
 
 
@@ -32,6 +34,10 @@ class Table:
         """The date in the key, or ``None`` for an undated table."""
         return next((name for name in self.key if self.columns[name] == "date"), None)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just this table's columns of ``rows``, in order and cast to their types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+
 
 SYMBOLS = Table(
     name="symbols",
@@ -85,7 +91,7 @@ EARNINGS_CALENDAR = Table(
     },
 )
 
-# The five fundamentals tables. Columns before loaded_at are the fields of the vendor's CSV exports, in file order.
+# The five fundamentals tables. The columns before loaded_at are the fields of a CSV export, in file order.
 DCF = Table(
     name="dcf",
     key=("symbol", "date"),
@@ -299,3 +305,5 @@ SCORING_REQUESTS = Table(
         "requested_at": "timestamp_ntz",
     },
 )
+
+RAW_TABLES = (PRICE_FEED, API_RESPONSES, CSV_LINES, SCORING_REQUESTS)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import json
-import re
+import threading
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -11,12 +12,14 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_MANIFEST_NAME = re.compile(r"manifest-(\d+)\.json")
+# HDFS refuses to rename onto an existing file. Where a file system allows it, this lock still keeps
+# the writers of one application apart.
+_PUBLISHING = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path. PySpark offers no public handle on either."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,12 +47,14 @@ class Manifests:
     folder: str
 
     def version(self) -> int:
-        """The number of the manifest in force, or 0 if there is none."""
-        file_system, location = _locate(self.spark, self.folder)
-        if not file_system.exists(location):
-            return 0
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return max((int(found[1]) for found in map(_MANIFEST_NAME.fullmatch, names) if found), default=0)
+        """The number of the manifest in force, or 0 if there is none.
+
+        The numbers have no holes, so a binary search spares listing a long-running stream's manifests.
+        """
+        limit = 1
+        while exists(self.spark, self._path(limit)):
+            limit *= 2
+        return bisect.bisect(range(1, limit), False, key=lambda number: not exists(self.spark, self._path(number)))
 
     def read(self, version: int) -> dict[str, Any]:
         """The content of one manifest."""
@@ -69,8 +74,12 @@ class Manifests:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if file_system.exists(location) or not file_system.rename(draft, location):
+        with _PUBLISHING:
+            if not file_system.exists(location) and file_system.rename(draft, location):
+                return
+        if file_system.exists(location):
             raise FileExistsError(f"Another writer published {self._path(version)} first")
+        raise OSError(f"Could not publish {self._path(version)}")
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/manifest-{version:08d}.json"

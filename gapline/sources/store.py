@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,15 @@ class Part(NamedTuple):
     generation: int = 0
 
 
+Contents = dict[str, list[Part]]
+
+
+class WriteConflictError(RuntimeError):
+    """Another job changed a table while this one was rewriting it. Nothing was published."""
+
+
 class Store:
-    """The tables under ``root``. Any number of jobs may read while one writes."""
+    """The tables under ``root``. Jobs may read at any time, and write different tables at the same time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -52,7 +59,7 @@ class Store:
 
     def parts(self, table: Table) -> list[Part]:
         """The folders that now make up ``table``, oldest first."""
-        return [Part(*part) for part in self._contents(self.version()).get(table.name, [])]
+        return self._contents(self.version()).get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``; none if it was never written."""
@@ -60,43 +67,53 @@ class Store:
 
     def adopt(self, source: ParquetFolder, tables: Iterable[Table]) -> Store:
         """Start ``tables`` from the files of ``source``. They are never changed, so no copy is needed."""
-        self._commit({table.name: [Part(qualified(self.spark, source.path(table)))] for table in tables})
+        with self.transaction() as transaction:
+            transaction.written = {table.name: [Part(qualified(self.spark, source.path(table)))] for table in tables}
         return self
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes, and publish them together if the block ends without an error."""
-        transaction = Transaction(self)
+        before = self._contents(self.version())
+        transaction = Transaction(self.spark, self.root, before)
         yield transaction
-        self._commit(transaction.written)
+        if transaction.written:
+            self._commit(transaction.written, before)
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Write the tables side by side and publish them together."""
+        """Make the given rows the whole of their tables, in one commit."""
         with self.transaction() as transaction:
-            run_concurrently(self.spark, lambda table: transaction.replace(table, tables[table]), tables)
+            transaction.replace(tables)
 
-    def _contents(self, version: int) -> dict[str, list[Part]]:
-        return self._manifests.read(version) if version else {}
+    def _contents(self, version: int) -> Contents:
+        listed = self._manifests.read(version) if version else {}
+        return {name: [Part(*part) for part in parts] for name, parts in listed.items()}
 
-    def _commit(self, changes: dict[str, list[Part]]) -> None:
-        version = self.version()
-        self._manifests.write(version + 1, self._contents(version) | changes)
+    def _commit(self, written: Contents, before: Contents) -> None:
+        while True:
+            version = self.version()
+            current = self._contents(version)
+            if changed := [name for name in written if current.get(name) != before.get(name)]:
+                raise WriteConflictError(f"Another job changed {changed} in {self.root}")
+            with suppress(FileExistsError):
+                return self._manifests.write(version + 1, current | written)
 
 
 class Transaction:
-    """Writes that no reader of the store sees yet."""
+    """A view of a store as it was at one moment, with writes that no other reader sees yet."""
 
-    def __init__(self, store: Store) -> None:
-        self._store = store
-        self.written: dict[str, list[Part]] = {}
+    def __init__(self, spark: SparkSession, root: str, before: Contents) -> None:
+        self._spark, self._root, self._before = spark, root, before
+        self.written: Contents = {}
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``, including this transaction's writes."""
-        return _read_parts(self._store.spark, table, self._parts(table))
+        return _read_parts(self._spark, table, self._parts(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.written[table.name] = [Part(self._write(table, rows))]
+    def replace(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Make the given rows the whole of their tables. The tables are written side by side."""
+        paths = run_concurrently(self._spark, lambda table: self._write(table, tables[table]), tables)
+        self.written |= {table.name: [Part(path)] for table, path in zip(tables, paths)}
 
     def merge(self, table: Table, versions: DataFrame) -> None:
         """Upsert a batch of row versions; the newest by ``table.newest_by`` wins, so a replay is harmless.
@@ -104,21 +121,21 @@ class Transaction:
         The batch becomes a part of its own instead of rewriting the table. Compacting parts of equal
         generation keeps their number, and the rewrites of a row, logarithmic in the number of batches.
         """
-        newest = latest(versions.select(*table.columns), table.key, table.newest_by)
+        newest = latest(table.conform(versions), table.key, table.newest_by)
         parts = [*self._parts(table), Part(self._write(table, newest))]
         while len(parts) >= COMPACTION_FAN_IN and parts[-COMPACTION_FAN_IN].generation == parts[-1].generation:
-            compacted = self._write(table, _read_parts(self._store.spark, table, parts[-COMPACTION_FAN_IN:]))
+            compacted = self._write(table, _read_parts(self._spark, table, parts[-COMPACTION_FAN_IN:]))
             parts[-COMPACTION_FAN_IN:] = [Part(compacted, parts[-1].generation + 1)]
         self.written[table.name] = parts
 
     def _parts(self, table: Table) -> list[Part]:
-        return self.written.get(table.name) or self._store.parts(table)
+        return (self._before | self.written).get(table.name, [])
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self._store.root}/{table.name}/{uuid.uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
+        path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         folders = {"year": F.year(table.date_column)} if table.yearly else {}
-        typed.withColumns(folders).sortWithinPartitions(*folders, *table.key).write.parquet(path, partitionBy=[*folders])
+        ordered = table.conform(rows).withColumns(folders).sortWithinPartitions(*folders, *table.key)
+        ordered.write.parquet(path, partitionBy=list(folders))
         return path
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import inspect
+import io
 import json
-import pkgutil
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from decimal import Decimal
-from importlib import import_module
 from pathlib import Path
 from typing import Any
 
@@ -18,12 +17,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gapline import queries, schemas
+from gapline import schemas
 from gapline.schemas import Table
 from gapline.sources.tables import ParquetFolder
 
-RAW_TABLES = (schemas.PRICE_FEED, schemas.API_RESPONSES, schemas.CSV_LINES, schemas.SCORING_REQUESTS)
-ALL_TABLES = (*schemas.STORED_TABLES, *RAW_TABLES)
+ALL_TABLES = (*schemas.STORED_TABLES, *schemas.RAW_TABLES)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -39,17 +37,6 @@ _ARROW_TYPES = {
 Record = dict[str, Any]
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules, by name."""
-    modules = (import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__) if not m.ispkg)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def day(number: int) -> dt.date:
     """The date ``number`` days after the start of 2024."""
     return dt.date(2024, 1, 1) + dt.timedelta(days=number)
@@ -140,3 +127,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             assert actual[name].is_null().equals(expected[name].is_null()), f"NULLs of {name}"
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The share of positive-negative pairs that are in order, by comparing all of them."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
