@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from gapline.config import RequestConfig
 from gapline.features import inputs, names
-from gapline.features.bars import with_bar_features
-from gapline.features.events import panel, panel_events, with_gap
+from gapline.features.events import panel, panel_events, with_required_values
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
-from gapline.features.reports import EARLIER_EVENTS, with_earlier_events, with_surprises
+from gapline.features.reports import EARLIER_EVENTS, is_event, with_earlier_events
 from gapline.operators.timeline import same_day_join
 from gapline.schemas import DAILY_PRICES, DCF, EARNINGS_CALENDAR, RATINGS, Table
 from gapline.sources.tables import TableSource
@@ -32,14 +31,14 @@ def report_outcomes(source: TableSource) -> DataFrame:
         .otherwise("kept")
     )
     key, reports = list(EARNINGS_CALENDAR.key), inputs.reports(source.read(EARNINGS_CALENDAR), "report_date")
-    days = with_bar_features(with_gap(same_day_join(inputs.bars(source.read(DAILY_PRICES)), reports)))
-    on_a_bar = with_surprises(days.dropna(subset="report_date")).select(*key, outcome.alias("outcome"))
+    days = same_day_join(inputs.bars(source.read(DAILY_PRICES)), reports)
+    on_a_bar = with_required_values(days, at="report_date").select(*key, outcome.alias("outcome"))
     return reports.select(key).join(on_a_bar, key, "left").fillna("no_bar", "outcome")
 
 
 def lookback_losses(source: TableSource, config: RequestConfig = RequestConfig()) -> DataFrame:
     """Per symbol, the events whose earlier events training sees but a scoring window would not."""
-    events = with_earlier_events(panel(source).where(F.col("eps").isNotNull()))
+    events = with_earlier_events(panel(source).where(is_event()))
     to_previous, *_, to_fourth = (F.datediff("date", f"{name}.date") for name in EARLIER_EVENTS)
     return events.groupBy("symbol").agg(
         F.count("*").alias("n_events"),

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.features import inputs
+from gapline.features.events import panel
 from gapline.functions.numeric import finite
 from gapline.ingest.prices import DELIVERY_ORDER, PRICES, dated_deliveries
 from gapline.operators.reshape import one_row_each, stack
 from gapline.operators.timeline import run_lengths
+from gapline.schemas import DAILY_PRICES
+from gapline.sources.tables import TableSource
 
 _BAR_VALUES = (*PRICES, "volume")
 
@@ -72,17 +75,21 @@ def history_holes(bars: DataFrame, reports: DataFrame) -> DataFrame:
     ).where(F.col("n_missing") > 0)
 
 
-def restated_bars(days: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bars of a panel that the feed's newest deliveries would change, and whether a target moves."""
+def restated_bars(source: TableSource, feed: DataFrame) -> DataFrame:
+    """The stored bars that the feed's newest deliveries would change, and whether a target moves.
+
+    Most deliveries are for days after the last stored one, and are dropped in the scan.
+    """
+    (last_stored_day,) = source.read(DAILY_PRICES).agg(F.max("date")).first()
     deliveries = (
-        dated_deliveries(feed)
+        feed.where(F.col("date") <= last_stored_day)
         .select("symbol", "date", *DELIVERY_ORDER, *(finite(F.col(name)).alias(name) for name in PRICES), "volume")
         .distinct()
         .groupBy("symbol", "date")
         .agg(F.max_by(F.struct(*_BAR_VALUES), F.struct(*DELIVERY_ORDER)).alias("new"), F.count("*").alias("n_versions"))
     )
     by_date = Window.partitionBy("symbol").orderBy("date")
-    stored = days.withColumns(
+    stored = panel(source).withColumns(
         {"before_event": F.lead("eps").over(by_date).isNotNull(), "after_event": F.lag("eps").over(by_date).isNotNull()}
     )
     differs = {name: ~F.col(name).eqNullSafe(F.col(f"new.{name}")) for name in _BAR_VALUES}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapline.features.events import earnings_events, panel, with_gap
 from gapline.features.fundamentals import dated_ratings
 from gapline.features.names import TARGET
+from gapline.features.reports import is_event
 from gapline.functions.aggregates import share
 from gapline.functions.numeric import DIVISION_FLOOR, non_negligible, simple_return
 from gapline.functions.parsing import non_empty
@@ -122,7 +123,7 @@ def gap_spread(source: TableSource) -> DataFrame:
     """Sketched quantiles of the unclipped two-day gap per year, on report days and on ordinary days."""
     gaps = with_gap(panel(source)).select(
         F.year("date").alias("bar_year"),
-        F.col("eps").isNotNull().alias("is_earnings_day"),
+        is_event().alias("is_earnings_day"),
         _positive_return("next_open", "pre_close").alias("gap"),
     )
     spread = sketched_quantiles(gaps.dropna(), ["bar_year", "is_earnings_day"], "gap", _SPREAD_LEVELS)

@@ -1,18 +1,20 @@
 """Price and volume features that are known before each daily bar.
 
-Time is counted in bars, not days. All windows share one partitioning and order, so the features
-cost one shuffle and one sort, and Catalyst drops those that a caller does not select.
+Time is counted in bars, not days. All steps share one partitioning and order, so the features cost
+one shuffle and one sort, and Catalyst drops those that a caller does not select. ``series`` names the
+columns that identify one price history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.config import FeatureConfig
 from gapline.functions.numeric import clipped_return, safe_div, simple_return
+from gapline.operators.rolling import Trailing, trailing_at, with_trailing
 from gapline.operators.timeline import next_present, overlay
 
 RETURN_HORIZONS = (1, 5, 21, 63)
@@ -20,101 +22,91 @@ RETURN_HORIZONS = (1, 5, 21, 63)
 # How many bars back the features read, apart from carrying a value over NULLs.
 FEATURE_REACH = max(RETURN_HORIZONS) + 1
 
+_BY_SYMBOL = ("symbol",)
+
+_VOLATILITY = {"vol_21d_pre": Trailing(F.stddev_samp, "bar_return", length=21, at_least=10)}
+_ROLLING = {
+    **_VOLATILITY,
+    "vol_63d_pre": Trailing(F.stddev_samp, "bar_return", length=63, at_least=20),
+    "traded_value_mean": Trailing(F.avg, "traded_value", length=21, at_least=10),
+    "volume_mean": Trailing(F.avg, "volume", length=21, at_least=10),
+    "volume_spread": Trailing(F.stddev_samp, "volume", length=21, at_least=10),
+    "atr_14_pre": Trailing(F.avg, "true_range", length=14, at_least=10),
+}
+
+
+def with_lagged_features(
+    bars: DataFrame, config: FeatureConfig = FeatureConfig(), series: Sequence[str] = _BY_SYMBOL
+) -> DataFrame:
+    """Add what needs no rolling frame: previous prices, returns, volume change and true range.
+
+    Returns and the volume change bridge a missing value with the last known one; ``pre_close`` does not.
+    """
+    by_date = Window.partitionBy(*series).orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    previous = {f"pre_{name}": F.lag(name).over(by_date) for name in ("close", "open", "volume")}
+    known = {f"_known_{name}": F.last(name, ignorenulls=True).over(earlier) for name in ("close", "volume")}
+
+    high, low, pre_close, close, volume = map(F.col, ("high", "low", "pre_close", *known))
+    derived = {
+        **{f"ret_{n}d_pre": simple_return(close, F.lag(close, n).over(by_date)) for n in RETURN_HORIZONS},
+        "vol_chg_1d_pre": clipped_return(volume, F.lag(volume).over(by_date), config.volume_change_clip),
+        "true_range": F.greatest(F.abs(high - low), F.abs(high - pre_close), F.abs(low - pre_close)),
+        "bar_return": simple_return(F.coalesce("close", close), close),
+        "traded_value": F.col("close") * F.col("volume"),
+    }
+    return bars.withColumns(previous | known).withColumns(derived).drop(*known)
+
 
 def with_bar_features(
     bars: DataFrame,
     config: FeatureConfig = FeatureConfig(),
-    series: Sequence[str] = ("symbol",),
-    only: Column | None = None,
+    series: Sequence[str] = _BY_SYMBOL,
+    at: str | None = None,
 ) -> DataFrame:
-    """Add previous prices, returns, volatility, volume features and true range to the bars.
+    """Add the lagged features, volatility, volume features and the average true range.
 
-    ``series`` names the columns that identify one price history. With ``only``, just the bars that meet
-    that condition are returned, and the rolling frames skip all bars that cannot reach one of them.
+    With ``at``, only the few bars in which that column is not NULL are computed and returned.
     """
-    bars = _with_previous_values(bars, series)
-    if only is None:
-        return _with_trailing_features(bars, config, series)
-    upcoming = F.coalesce("_wanted_at", next_present("_wanted_at", 1, series, ["date"]))
-    within_reach = (
-        bars.withColumn("_bar_no", F.row_number().over(Window.partitionBy(*series).orderBy("date")))
-        .withColumn("_wanted_at", F.when(only, F.col("_bar_no")))
-        .withColumn("_bars_to_go", upcoming - F.col("_bar_no"))
-        .where(F.col("_bars_to_go") < FEATURE_REACH)
-    )
-    featured = _with_trailing_features(within_reach, config, series)
-    return featured.where(F.col("_bars_to_go") == 0).drop("_bar_no", "_wanted_at", "_bars_to_go")
+    bars = with_lagged_features(bars, config, series)
+    rolled = with_trailing(bars, _ROLLING, series) if at is None else trailing_at(bars, at, _ROLLING, series)
+    return _with_rolling_ratios(rolled)
+
+
+def with_volatility(bars: DataFrame, at: str) -> DataFrame:
+    """Like ``with_bar_features``, with ``vol_21d_pre`` as the one rolling feature."""
+    return trailing_at(with_lagged_features(bars), at, _VOLATILITY, _BY_SYMBOL)
 
 
 def refreshed_bar_features(stored: DataFrame, fed: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Features of just the bars that new or corrected ``fed`` bars can change, with ``is_fed``.
 
     A fed bar reaches ``FEATURE_REACH`` bars ahead, counted from the end of any run of missing closes
-    that it is carried through.
+    that it is carried through. The rolling frames see only those bars and their lead-in.
     """
-    by_date = Window.partitionBy("symbol").orderBy("date")
+    by_date = Window.partitionBy(*_BY_SYMBOL).orderBy("date")
     position, is_fed = F.col("_position"), F.col("is_fed")
 
     def last_position(condition: Column) -> Column:
         return F.max(F.when(condition, position)).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
 
     marked = (
-        overlay(stored, fed, flag="is_fed")
+        with_lagged_features(overlay(stored, fed, flag="is_fed"), config)
         .withColumn("_position", F.row_number().over(by_date))
+        .withColumn("_fed_at", F.when(is_fed, position))
+        .withColumn("_lead_in", next_present("_fed_at", 1, _BY_SYMBOL, ["date"]) - position <= FEATURE_REACH)
         .withColumn("_touched", last_position(is_fed) == last_position(is_fed | F.col("close").isNotNull()))
         .withColumn("_changed", position - last_position(F.col("_touched")) <= FEATURE_REACH)
     )
-    return with_bar_features(marked, config, only=F.col("_changed")).drop("_position", "_touched", "_changed")
-
-
-def _with_previous_values(bars: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One-bar quantities. Returns bridge missing values with the last known one; ``pre_close`` does not."""
-    by_date = Window.partitionBy(*series).orderBy("date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    high, low, pre_close = F.col("high"), F.col("low"), F.col("pre_close")
-    return bars.withColumns(
-        {
-            "pre_close": F.lag("close").over(by_date),
-            "pre_open": F.lag("open").over(by_date),
-            "_pre_volume": F.lag("volume").over(by_date),
-            "_known_close": F.last("close", ignorenulls=True).over(earlier),
-            "_known_volume": F.last("volume", ignorenulls=True).over(earlier),
-        }
-    ).withColumns(
-        {
-            "true_range": F.greatest(F.abs(high - low), F.abs(high - pre_close), F.abs(low - pre_close)),
-            "_return": simple_return(F.coalesce("close", "_known_close"), F.col("_known_close")),
-            "_traded_value": F.col("close") * F.col("volume"),
-        }
-    )
-
-
-def _with_trailing_features(bars: DataFrame, config: FeatureConfig, series: Sequence[str]) -> DataFrame:
-    by_date = Window.partitionBy(*series).orderBy("date")
+    rolled = with_trailing(marked.where("_changed OR _lead_in"), _ROLLING, _BY_SYMBOL).where("_changed")
+    return _with_rolling_ratios(rolled).drop("_position", "_fed_at", "_lead_in", "_touched", "_changed")
 
-    def trailing(aggregate: Callable[[str], Column], column: str, length: int, at_least: int) -> Column:
-        frame = by_date.rowsBetween(-length, -1)
-        return F.when(F.count(column).over(frame) >= at_least, aggregate(column).over(frame))
 
-    known_close = F.col("_known_close")
-    windowed = bars.withColumns(
-        {
-            **{f"ret_{n}d_pre": simple_return(known_close, F.lag(known_close, n).over(by_date)) for n in RETURN_HORIZONS},
-            "vol_21d_pre": trailing(F.stddev_samp, "_return", 21, at_least=10),
-            "vol_63d_pre": trailing(F.stddev_samp, "_return", 63, at_least=20),
-            "log_dollar_vol_21d": F.log1p(trailing(F.avg, "_traded_value", 21, at_least=10)),
-            "atr_14_pre": trailing(F.avg, "true_range", 14, at_least=10),
-            "_volume_mean": trailing(F.avg, "volume", 21, at_least=10),
-            "_volume_spread": trailing(F.stddev_samp, "volume", 21, at_least=10),
-            "_older_volume": F.lag("_known_volume").over(by_date),
-        }
-    )
-    features = windowed.withColumns(
+def _with_rolling_ratios(rolled: DataFrame) -> DataFrame:
+    return rolled.withColumns(
         {
-            "vol_chg_1d_pre": clipped_return(F.col("_known_volume"), F.col("_older_volume"), config.volume_change_clip),
-            "vol_z_21d_pre": F.try_divide(F.col("_pre_volume") - F.col("_volume_mean"), "_volume_spread"),
+            "log_dollar_vol_21d": F.log1p("traded_value_mean"),
+            "vol_z_21d_pre": F.try_divide(F.col("pre_volume") - F.col("volume_mean"), "volume_spread"),
             "atr_14_pct_pre": safe_div(F.col("atr_14_pre"), F.col("pre_close")),
         }
     )
-    volume_steps = ("_pre_volume", "_known_volume", "_older_volume", "_volume_mean", "_volume_spread")
-    return features.drop("_known_close", "_return", "_traded_value", *volume_steps)

@@ -6,15 +6,15 @@ down to events, and whatever counts events back runs before incomplete events ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.config import FeatureConfig
 from gapline.features import inputs
-from gapline.features.bars import with_bar_features
+from gapline.features.bars import with_bar_features, with_lagged_features, with_volatility
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
 from gapline.features.names import DIRECTION, TARGET
-from gapline.features.reports import EARLIER_EVENTS, with_earlier_events, with_report_features
+from gapline.features.reports import EARLIER_EVENTS, is_event, with_earlier_events, with_report_features, with_surprises
 from gapline.functions.numeric import clipped_return
 from gapline.operators.timeline import same_day_join
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR
@@ -32,9 +32,8 @@ def panel(source: TableSource, config: FeatureConfig = FeatureConfig()) -> DataF
 
 def with_earnings_days(days: DataFrame) -> DataFrame:
     """Mark a panel's events as ``is_earnings_day`` and give them the days since the one before."""
-    is_event = F.col("eps").isNotNull()
-    spacing = F.when(is_event, F.datediff("date", f"{EARLIER_EVENTS[0]}.date"))
-    marked = with_earlier_events(days).withColumns({"is_earnings_day": is_event, "days_since_earn": spacing})
+    spacing = F.when(is_event(), F.datediff("date", f"{EARLIER_EVENTS[0]}.date"))
+    marked = with_earlier_events(days).withColumns({"is_earnings_day": is_event(), "days_since_earn": spacing})
     return marked.drop(*EARLIER_EVENTS)
 
 
@@ -53,23 +52,29 @@ def with_gap(bars: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFr
     )
 
 
-def panel_events(days: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The events of a panel, with the target and all features that come from prices and reports."""
-    events = with_bar_features(with_gap(days, config), config).where(F.col("eps").isNotNull())
+def earnings_events(source: TableSource, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Every stored event with the target, and the features that need neither rolling frames nor fundamentals."""
+    events = with_lagged_features(with_gap(panel(source, config), config), config).where(is_event())
     return with_report_features(with_earlier_events(events), config)
 
 
-def earnings_events(source: TableSource, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Every stored event, without fundamentals. The bars are shuffled once."""
-    return panel_events(panel(source, config), config)
+def panel_events(days: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The events of a panel, with the target and all features that come from prices and reports."""
+    events = with_bar_features(with_gap(days, config), config, at="eps")
+    return with_report_features(with_earlier_events(events), config)
 
 
 def featured_events(source: TableSource, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The events that have a previous close, with the target and all 66 features."""
-    priced = earnings_events(source, config).where(F.col("pre_close").isNotNull())
+    """The events that have a previous close, with the target and all 66 features. Bars are shuffled once."""
+    priced = panel_events(panel(source, config), config).where(F.col("pre_close").isNotNull())
     return with_dcf_upside(with_fundamentals(priced, source))
 
 
+def with_required_values(days: DataFrame, config: FeatureConfig = FeatureConfig(), at: str = "eps") -> DataFrame:
+    """The days of a panel that have column ``at``, with the values that are ``REQUIRED_FOR_TRAINING``."""
+    return with_surprises(with_volatility(with_gap(days, config), at), config)
+
+
 def complete_cases(events: DataFrame) -> DataFrame:
     """The events that are fit for training."""
     return events.dropna(subset=list(REQUIRED_FOR_TRAINING))

@@ -1,6 +1,6 @@
 """Features of an earnings report: its surprise, its growth and the valuation before it.
 
-Rows carry the figures ``eps``, ``eps_est``, ``rev`` and ``rev_est``. A row with ``eps`` is an event.
+Rows carry the figures ``eps``, ``eps_est``, ``rev`` and ``rev_est``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ EARLIER_EVENTS = ("earlier_1", "earlier_2", "earlier_3", "earlier_4")
 _TRAILING_EPS_DECIMALS = 9
 
 
+def is_event() -> Column:
+    """Whether a row has an actual EPS. A report with estimates only is no event."""
+    return F.col("eps").isNotNull()
+
+
 def with_surprises(rows: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Add the size and sign of the EPS and revenue surprises. Negligible estimates become NULL."""
     columns = {}
@@ -43,7 +48,7 @@ def with_surprises(rows: DataFrame, config: FeatureConfig = FeatureConfig()) ->
 
 def with_earlier_events(rows: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """Add the ``EARLIER_EVENTS`` as structs of date, eps and rev. Rows that are no event are skipped."""
-    marked = rows.withColumn("_event", F.when(F.col("eps").isNotNull(), F.struct("date", *MEASURES)))
+    marked = rows.withColumn("_event", F.when(is_event(), F.struct("date", *MEASURES)))
     earlier = {name: previous_present("_event", back, series, ["date"]) for back, name in enumerate(EARLIER_EVENTS, 1)}
     return marked.withColumns(earlier).drop("_event")
 
@@ -59,8 +64,7 @@ def with_report_features(rows: DataFrame, config: FeatureConfig = FeatureConfig(
     This step works row by row, so what-if figures can be swapped in just before it. A row that is
     no event has no growth, spacing or valuation.
     """
-    is_event = F.col("eps").isNotNull()
-    rows = with_surprises(rows.withColumns({name: F.when(is_event, F.col(name)) for name in EARLIER_EVENTS}), config)
+    rows = with_surprises(rows.withColumns({name: F.when(is_event(), F.col(name)) for name in EARLIER_EVENTS}), config)
 
     previous, year_ago = F.col(EARLIER_EVENTS[0]), F.col(EARLIER_EVENTS[-1])
     columns = {

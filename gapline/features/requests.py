@@ -19,7 +19,7 @@ from gapline.features.bars import FEATURE_REACH, with_bar_features
 from gapline.features.events import panel
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
 from gapline.features.names import GROWTH_FEATURES
-from gapline.features.reports import forget_events_before, with_earlier_events, with_report_features
+from gapline.features.reports import forget_events_before, is_event, with_earlier_events, with_report_features
 from gapline.functions.numeric import finite
 from gapline.operators.joins import ROWS_PER_TASK, key_set, salted_join
 from gapline.operators.timeline import next_present, previous_present, same_day_join
@@ -192,9 +192,10 @@ def _with_effective_bar(days: DataFrame, bars: DataFrame, reports: DataFrame, co
 
     marked = same_day_join(bars, reports.join(wanted, ["symbol", "date"], "full"))
     histories = marked.join(spans, "symbol").where(F.col("date").between(F.col("_first"), F.col("_last")))
-    featured = with_bar_features(histories.drop("_first", "_last"), config.features, series)
-    effective = with_earlier_events(featured.where("_wanted OR eps IS NOT NULL"), series).where("_wanted")
-    return forget_events_before(days.join(effective.drop("_wanted"), [*series, "date"]), start)
+    needed = histories.withColumn("_needed", F.when(F.col("_wanted") | is_event(), True))
+    featured = with_bar_features(needed, config.features, series, at="_needed")
+    effective = with_earlier_events(featured, series).where("_wanted").drop("_wanted", "_needed", "_first", "_last")
+    return forget_events_before(days.join(effective, [*series, "date"]), start)
 
 
 def _with_overrides(rows: DataFrame, applies: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from gapline.config import Config
 from gapline.evaluation.metrics import CLASSIFICATION, REGRESSION, rank_models, task_metrics
 from gapline.evaluation.screening import target_correlations
 from gapline.evaluation.strategy import sweep_thresholds
-from gapline.features.events import REQUIRED_FOR_TRAINING, complete_cases, earnings_events, featured_events
+from gapline.features.events import REQUIRED_FOR_TRAINING, complete_cases, featured_events, panel, with_required_values
 from gapline.features.names import DIRECTION, TARGET
 from gapline.functions.aggregates import correlation
 from gapline.ml.boosting import fit_boosted_direction, fit_boosted_gap
@@ -71,7 +71,7 @@ class TrainingRun:
 
 def split_cases(source: TableSource, config: Config = Config()) -> DataFrame:
     """The complete events with their split and only the values that make them complete."""
-    cases = complete_cases(earnings_events(source, config.features))
+    cases = complete_cases(with_required_values(panel(source, config.features), config.features))
     return split_by_date(cases.select("symbol", "date", *REQUIRED_FOR_TRAINING), config.split)
 
 

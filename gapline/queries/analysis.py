@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapline.analysis import feature_audits, price_audits, studies
 from gapline.features import inputs
-from gapline.features.events import panel
 from gapline.ingest.prices import hourly_bars
 from gapline.plans.load import key_faults
 from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, PRICE_FEED, RAW_TABLES, STORED_TABLES
@@ -70,7 +69,7 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that the feed would change, and whether that moves an earnings target."""
     source = ParquetFolder(spark, data_dir)
-    return price_audits.restated_bars(panel(source), source.read(PRICE_FEED))
+    return price_audits.restated_bars(source, source.read(PRICE_FEED))
 
 
 def hourly_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

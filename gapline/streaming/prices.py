@@ -18,8 +18,10 @@ from gapline.features import inputs
 from gapline.features.bars import with_bar_features
 from gapline.features.events import with_gap
 from gapline.features.names import BAR_FEATURES, TARGET
+from gapline.features.reports import is_event
 from gapline.ingest.prices import DELIVERY_ORDER, dated_deliveries
 from gapline.operators.joins import key_set
+from gapline.operators.reshape import stack
 from gapline.operators.timeline import overlay, same_day_join
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, Table
 from gapline.sources.store import Store, Transaction
@@ -73,10 +75,10 @@ def start_next_bar_features(
 
     def derive(fed: DataFrame, symbols: DataFrame) -> DataFrame:
         after_all_bars = F.lit(dt.date.max.isoformat()).cast("date") + 1
-        with_next_bar = fed.unionByName(symbols.withColumn("date", after_all_bars), allowMissingColumns=True)
+        next_bars = symbols.withColumns({"date": after_all_bars, "is_next": F.lit(True)})
         by_date = Window.partitionBy("symbol").orderBy("date")
         extent = {"n_bars": F.row_number().over(by_date) - 1, "last_date": F.lag("date").over(by_date)}
-        return with_bar_features(with_next_bar.withColumns(extent), config, only=F.col("date") == after_all_bars)
+        return with_bar_features(stack([fed, next_bars]).withColumns(extent), config, at="is_next")
 
     return _start_derived_table(feed, store, NEXT_BAR_FEATURES, derive, config, interval)
 
@@ -97,7 +99,7 @@ def start_gap_labels(
         near_feed = F.max("is_fed").over(Window.partitionBy("symbol").orderBy("date").rowsBetween(-1, 1))
         return (
             days.withColumn("near_feed", near_feed)
-            .where(F.col("near_feed") & F.col("eps").isNotNull())
+            .where(F.col("near_feed") & is_event())
             .withColumn("is_labelled", (F.zeroifnull("pre_close") > 0) & F.col("next_open").isNotNull())
             .withColumnRenamed("date", "report_date")
         )
