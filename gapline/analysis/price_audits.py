@@ -83,7 +83,7 @@ def restated_bars(source: TableSource, feed: DataFrame) -> DataFrame:
     (last_stored_day,) = source.read(DAILY_PRICES).agg(F.max("date")).first()
     deliveries = (
         feed.where(F.col("date") <= last_stored_day)
-        .select("symbol", "date", *DELIVERY_ORDER, *(finite(F.col(name)).alias(name) for name in PRICES), "volume")
+        .select("symbol", "date", *DELIVERY_ORDER, *(finite(name).alias(name) for name in PRICES), "volume")
         .distinct()
         .groupBy("symbol", "date")
         .agg(F.max_by(F.struct(*_BAR_VALUES), F.struct(*DELIVERY_ORDER)).alias("new"), F.count("*").alias("n_versions"))

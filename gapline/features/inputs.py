@@ -26,7 +26,7 @@ SNAPSHOTS = {SCORES: SCORE_FEATURES, KEY_METRICS_TTM: KEY_METRIC_FEATURES, RATIO
 
 
 def _numbers(**sources: str) -> list[Column]:
-    return [finite(F.expr(f"double(`{source}`)")).alias(name) for name, source in sources.items()]
+    return [finite(source).alias(name) for name, source in sources.items()]
 
 
 def bars(daily_prices: DataFrame, close_column: str = "close") -> DataFrame:

@@ -60,7 +60,7 @@ def distinct_requests(sent: DataFrame) -> DataFrame:
         "request_id",
         "symbol",
         F.col("date").alias("requested_date"),
-        *(finite(F.col(column)).alias(f"override_{figure}") for figure, column in OVERRIDES.items()),
+        *(finite(column).alias(f"override_{figure}") for figure, column in OVERRIDES.items()),
     )
 
 

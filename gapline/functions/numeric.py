@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 DIVISION_FLOOR = 1e-6
 
 
-def finite(value: Column) -> Column:
-    """``value``, with NaN and the infinities as NULL.
-
-    Infinity times zero is NaN. Without a branch, Spark computes a costly ``value`` only once.
-    """
-    return F.nanvl(value + value * 0, F.lit(None))
+def finite(column: str) -> Column:
+    """A numeric column as a double, with NaN and the infinities as NULL. Spark orders NaN above infinity."""
+    return F.expr(f"if(abs(double(`{column}`)) < double('Infinity'), double(`{column}`), NULL)")
 
 
 def non_negligible(value: Column) -> Column:

@@ -11,8 +11,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gapline.functions.numeric import finite
-
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -46,7 +44,8 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite double in plain or exponent notation."""
-    return finite(F.when(text.rlike(_NUMBER), text).cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_count(text: Column) -> Column:
@@ -62,7 +61,7 @@ def fits(text: Column, kind: str) -> Column:
     """
     if kind == "string":
         return F.lit(True)
-    value = text.try_cast(kind)
     if kind == "double":
-        return (text.rlike(_NUMBER) & (F.abs(value) < math.inf)) | text.rlike(_NON_FINITE)
-    return text.rlike(rf"^{_DATE}\z" if kind == "date" else _NUMBER) & (text.isNull() | value.isNotNull())
+        return parse_number(text).isNotNull() | text.rlike(_NON_FINITE)
+    shape = rf"^{_DATE}\z" if kind == "date" else _NUMBER
+    return text.rlike(shape) & (text.isNull() | text.try_cast(kind).isNotNull())

@@ -58,7 +58,7 @@ def metric_values(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
         metrics = [name for name in fields(table) if name not in table.key]
         return to_long(good_records(check_lines(lines, table), table, *keep), (*keep, *table.key), metrics, "metric")
 
-    return stack(map(long_form, tables)).withColumn("value", finite(F.col("value")))
+    return stack(map(long_form, tables)).withColumn("value", finite("value"))
 
 
 def newest_versions(stored: DataFrame, lines: DataFrame, table: Table, stamp: str) -> DataFrame:
@@ -69,7 +69,7 @@ def newest_versions(stored: DataFrame, lines: DataFrame, table: Table, stamp: st
     exported = good_records(check_lines(lines, table), table, *LINE_ORIGIN).withColumnRenamed("export_date", stamp)
     kept = stored.select(*fields(table), F.col("loaded_at").cast("date").alias(stamp))
     newest = latest(stack([exported, kept]), table.key, [stamp, "file_id", "line_no"]).drop("file_id", "line_no")
-    return newest.withColumns({name: finite(F.col(name)) for name, kind in fields(table).items() if kind == "double"})
+    return newest.withColumns({name: finite(name) for name, kind in fields(table).items() if kind == "double"})
 
 
 def newest_dated_fundamentals(source: TableSource, lines: DataFrame) -> DataFrame:

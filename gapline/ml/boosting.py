@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, TARGET
 from gapline.ml.training_set import TrainingSet
-from gapline.ml.trees import Bins, Block, TreePredictor, Trees, cached_blocks
+from gapline.ml.trees import Bins, Block, TreePredictor, Trees, cached_blocks, from_total
 from gapline.operators.reshape import small_table
 
 _HASH_BUCKETS = 1_000_000
@@ -110,10 +110,9 @@ def _rounds(
                 growing.append(Trees.roots(1))
                 current = scored.map(partial(_add_trees, finished[n_scored:], 0.0))
                 sums = current.map(partial(_losses_and_histograms, growing, len(bins.edges), log_loss))
-                losses, *histograms = sums.treeReduce(lambda ours, theirs: list(map(np.add, ours, theirs)))
+                losses, growing = from_total(sums, partial(_deepen_all, growing, bins, config.boosting_min_leaf))
                 if finished:
                     yield finished[-1], losses
-                growing = [_deepen(*pair, bins, config.boosting_min_leaf) for pair in zip(growing, histograms)]
                 if len(growing) == config.boosting_depth:
                     finished.append(growing.pop(0).scaled(config.learning_rate))
         finally:
@@ -124,34 +123,40 @@ def _add_trees(trees: Sequence[Trees], offset: float, block: Block) -> Block:
     return block._replace(score=sum((tree.total(block.binned) for tree in trees), block.score + offset))
 
 
-def _losses_and_histograms(growing: Sequence[Trees], n_bins: int, log_loss: bool, block: Block) -> list[np.ndarray]:
-    """A block's fitted and held-out loss, then per tree its rows, residuals and curvature by leaf and bin."""
+def _losses_and_histograms(growing: Sequence[Trees], n_bins: int, log_loss: bool, block: Block) -> np.ndarray:
+    """A block's fitted and held-out loss, then its rows, residuals and curvature by tree, leaf and bin."""
     if log_loss:
-        chance = np.exp(-np.logaddexp(0, -block.score)) * np.ones_like(block.label)
-        residual, loss = block.label - chance, np.logaddexp(0, block.score) - block.label * block.score
-        amounts = [residual, chance * (1 - chance)]
+        chance = np.exp(-np.logaddexp(0, -block.score))
+        residual, curvature = block.label - chance, chance * (1 - chance)
+        loss = np.logaddexp(0, block.score) - block.label * block.score
     else:
-        residual = block.label - block.score
-        amounts, loss = [residual], residual**2
+        residual, curvature = block.label - block.score, np.ones_like(block.label)
+        loss = residual**2
 
     fitted = block.weight > 0
     binned = block.binned[fitted]
-    per_cell = [None, *(amount[fitted].repeat(binned.shape[1]) for amount in amounts)]
-
-    def histogram(tree: Trees) -> np.ndarray:
-        leaves = np.flatnonzero(tree.children == 0)
-        cells = (np.searchsorted(leaves, tree.leaves_of(binned)) * n_bins + binned).ravel()
-        return np.array([np.bincount(cells, amount, len(leaves) * n_bins).reshape(-1, n_bins) for amount in per_cell])
-
-    return [np.array([loss[fitted].sum(), loss[~fitted].sum()]), *map(histogram, growing)]
-
-
-def _deepen(tree: Trees, histogram: np.ndarray, bins: Bins, min_leaf: int) -> Trees:
-    """Split the leaves at their best bin. A leaf's value, residuals over curvature, is its Newton step."""
-    running = histogram.cumsum(axis=2)
-    before_input = (running - histogram)[:, :, np.searchsorted(bins.inputs, bins.inputs)]
-    cuts = np.r_[bins.catch_all, np.flatnonzero(np.isfinite(bins.edges))]
-    # Under squared loss no curvature is summed, as it equals the row count.
-    counts, residuals, *curvature = (running - before_input)[:, :, cuts]
-    left = np.array([counts, residuals, *(curvature or [counts])])
-    return tree.split(np.flatnonzero(tree.children == 0), np.broadcast_to(cuts, counts.shape), left, bins, min_leaf)
+    residuals, curvatures = (amount[fitted].repeat(binned.shape[1]) for amount in (residual, curvature))
+
+    def histogram(tree: Trees) -> list[np.ndarray]:
+        cells = (np.searchsorted(tree.leaves, tree.leaves_of(binned)) * n_bins + binned).ravel()
+        add_up = partial(np.bincount, cells, minlength=len(tree.leaves) * n_bins)
+        counts = add_up()
+        return [counts, add_up(residuals), add_up(curvatures) if log_loss else counts]
+
+    return np.append([loss[fitted].sum(), loss[~fitted].sum()], np.hstack([histogram(tree) for tree in growing]))
+
+
+def _deepen_all(growing: Sequence[Trees], bins: Bins, min_leaf: int, sums: np.ndarray) -> tuple[np.ndarray, list[Trees]]:
+    """The losses, and the trees with each leaf split at its best bin.
+
+    A leaf's value, its residuals over its curvature, is a Newton step.
+    """
+    losses, histograms = sums[:2], sums[2:].reshape(3, -1, len(bins.edges))
+    cuts = np.r_[bins.catch_all, bins.cuts]
+    running, first_of_input = histograms.cumsum(axis=2), np.searchsorted(bins.inputs, bins.inputs[cuts])
+    left = running.take(cuts, axis=2) - (running - histograms).take(first_of_input, axis=2)
+    per_tree = np.split(left, np.cumsum([len(tree.leaves) for tree in growing]), axis=1)
+    return losses, [
+        tree.split(tree.leaves, np.broadcast_to(cuts, own.shape[1:]), own, bins, min_leaf)
+        for tree, own in zip(growing, per_tree)
+    ]

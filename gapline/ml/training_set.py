@@ -16,7 +16,7 @@ from gapline.session import materialize
 BALANCED_WEIGHT = "balanced_weight"
 
 # Each pass of a learner ships its statistics from every partition, so tiny partitions only add overhead.
-_MIN_PARTITION_ROWS = 10_000
+_MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 250_000
 
 

@@ -1,17 +1,18 @@
 """What boosting and forests share: binned rows, trees as arrays, and scoring with them.
 
 Both learners are data-parallel. The rows stay partitioned and cached on the executors; each Spark job
-sums a fixed number of statistics per candidate split and tree-reduces them. Only those sums and the
-trees, neither of which grows with the rows, ever leave a task.
+sums a fixed number of statistics per candidate split. Only those sums are shuffled, and only the trees
+come back; neither grows with the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,10 @@ from pyspark.sql import functions as F
 from gapline.functions.numeric import sigmoid
 from gapline.ml.preprocess import VECTOR
 
+Decision = TypeVar("Decision")
+
 _BLOCK_ROWS = 5_000
+_FAN_IN = 64
 _QUANTILE_ERROR = 0.001
 
 # A lighter node has no stable mean, and a smaller relative gain is rounding noise.
@@ -49,6 +53,11 @@ class Bins(NamedTuple):
         edges = [np.unique([*cuts, np.inf]) for cuts in quantiles]
         return cls(np.repeat(np.arange(width), [len(cuts) for cuts in edges]), np.concatenate(edges))
 
+    @property
+    def cuts(self) -> np.ndarray:
+        """The bins after which an input can be cut in two."""
+        return np.flatnonzero(np.isfinite(self.edges)).astype(np.int32)
+
     @property
     def catch_all(self) -> int:
         """A bin that no value lies beyond, so that cutting there leaves a node whole."""
@@ -67,7 +76,7 @@ class Block(NamedTuple):
     binned: np.ndarray
     label: np.ndarray
     weight: np.ndarray
-    score: np.ndarray | float = 0.0
+    score: np.ndarray
 
 
 @contextmanager
@@ -77,7 +86,7 @@ def cached_blocks(rows: DataFrame, bins: Bins, label: str, weight: Column) -> It
     def pack(partition: Iterator[Row]) -> Iterator[Block]:
         while batch := list(islice(partition, _BLOCK_ROWS)):
             values, labels, weights = (np.array(column, float) for column in zip(*batch))
-            yield Block(bins.assign(values), labels, weights)
+            yield Block(bins.assign(values), labels, weights, np.zeros(len(batch)))
 
     blocks = rows.select(vector_to_array(VECTOR), label, weight).rdd.mapPartitions(pack)
     try:
@@ -86,6 +95,18 @@ def cached_blocks(rows: DataFrame, bins: Bins, label: str, weight: Column) -> It
         blocks.unpersist()
 
 
+def from_total(sums: RDD[np.ndarray], decide: Callable[[np.ndarray], Decision]) -> Decision:
+    """Add up the blocks' ``sums`` in steps of bounded fan-in, and apply ``decide`` where the total ends up."""
+
+    def add(arrays: Iterator[np.ndarray]) -> list[np.ndarray]:
+        return [sum(arrays)]
+
+    while (n_partitions := sums.getNumPartitions()) > 1:
+        sums = sums.mapPartitions(add).repartition(math.ceil(n_partitions / _FAN_IN))
+    (decision,) = sums.mapPartitions(add).map(decide).collect()
+    return decision
+
+
 class Trees(NamedTuple):
     """Decision trees as arrays over their nodes, roots first.
 
@@ -109,6 +130,11 @@ class Trees(NamedTuple):
         """The number of nodes that are nobody's child."""
         return len(self.children) - 2 * np.count_nonzero(self.children)
 
+    @property
+    def leaves(self) -> np.ndarray:
+        """The nodes without children, in order."""
+        return np.flatnonzero(self.children == 0)
+
     def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``matrix`` reaches, one column per tree."""
         n_trees = self.n_trees

@@ -25,7 +25,8 @@ def check(spark):
 
 
 def test_finite_keeps_every_finite_value(check):
-    check(numeric.finite, {math.nan: None, math.inf: None, -math.inf: None, None: None, 1.7e308: 1.7e308, -2.5: -2.5})
+    missing = dict.fromkeys([math.nan, math.inf, -math.inf, None])
+    check(lambda _: numeric.finite("x"), {1.7e308: 1.7e308, -2.5: -2.5, **missing})
 
 
 def test_safe_div_refuses_divisors_below_the_floor(check):
