@@ -26,7 +26,7 @@ from gapline.operators.timeline import next_present, previous_present, same_day_
 from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR
 from gapline.session import materialize
-from gapline.sources.tables import SymbolSubset, TableSource
+from gapline.sources.tables import Substituted, SymbolSubset, TableSource
 
 USABLE = "ok"
 
@@ -81,7 +81,7 @@ def scenario_histories(requests: DataFrame, source: TableSource, config: Config
     Time is cut into blocks as long as a window. A request meets the bars of at most two blocks,
     never its symbol's whole history.
     """
-    source = SymbolSubset(source, key_set(requests, "symbol"))
+    source = _within_reach(source, requests, config.requests)
     lookback, lookahead = config.requests.lookback_days, config.requests.lookahead_days
     block_days = lookback + lookahead + 1
 
@@ -102,7 +102,9 @@ def scenario_histories(requests: DataFrame, source: TableSource, config: Config
     return overridden.withColumns({"is_effective": is_effective, "is_earnings_day": F.col("eps").isNotNull()})
 
 
-def requested_fundamentals(requests: DataFrame, source: TableSource, config: RequestConfig = RequestConfig()) -> DataFrame:
+def requested_fundamentals(
+    requests: DataFrame, source: TableSource, config: RequestConfig = RequestConfig()
+) -> DataFrame:
     """The usable requests with the fundamentals known the day before their effective date."""
     days = _requested_days(requests, inputs.bars(source.read(DAILY_PRICES)), config).drop("_history")
     usable = _with_resolution(days, F.lit(config.date_mode), config).where(F.col("status") == USABLE)
@@ -115,7 +117,7 @@ def featured_requests(requests: DataFrame, source: TableSource, config: Config =
     No event or completeness test applies. An ordinary trading day has no report features, unless an
     EPS override turns it into an event.
     """
-    source = SymbolSubset(source, key_set(requests, "symbol"))
+    source = _within_reach(source, requests, config.requests)
     bars = inputs.bars(source.read(DAILY_PRICES), config.features.close_column)
     days = _requested_days(requests, bars, config.requests)
     days = materialize(_with_resolution(days, F.lit(config.requests.date_mode), config.requests))
@@ -128,6 +130,18 @@ def featured_requests(requests: DataFrame, source: TableSource, config: Config =
     return with_dcf_upside(with_report_features(_with_overrides(joined, is_usable), config.features))
 
 
+def _within_reach(source: TableSource, requests: DataFrame, config: RequestConfig) -> TableSource:
+    """``source`` cut down to the requested symbols, and its prices to the days that any window covers.
+
+    A few requests for today then scan only recent files, and shuffle only their own symbols' rows.
+    """
+    day = F.unix_date("requested_date")
+    span = requests.agg(F.min(day) - config.lookback_days, F.max(day) + config.lookahead_days).first()
+    is_covered = F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in span))
+    recent = Substituted(source, {DAILY_PRICES: source.read(DAILY_PRICES).where(is_covered)})
+    return SymbolSubset(recent, key_set(requests, "symbol"))
+
+
 def _window_start(config: RequestConfig) -> Column:
     return F.date_sub("requested_date", config.lookback_days)
 

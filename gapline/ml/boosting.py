@@ -27,8 +27,6 @@ from gapline.ml.training_set import TrainingSet
 from gapline.ml.trees import Bins, Block, TreePredictor, Trees, cached_blocks, from_total
 from gapline.operators.reshape import small_table
 
-_HASH_BUCKETS = 1_000_000
-
 # A pass adds at most this many trees to the cached scores before they are cached anew.
 _RESCORE_EVERY = 20
 
@@ -56,9 +54,9 @@ def gap_loss_trace(train: TrainingSet, config: ModelConfig = ModelConfig()) -> D
 
 def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> tuple[TreePredictor, np.ndarray]:
     """The model at the round where boosting stops, and each round's mean fitted and held-out loss."""
-    is_fitted = ~is_held_out(config)
+    is_fitted = ~is_held_out(train.rows, config)
     n_fitted, mean = train.rows.where(is_fitted).agg(F.count("*"), F.avg(label)).first()
-    if not 0 < n_fitted < train.size:
+    if not n_fitted:
         raise ValueError(f"{train.size} train events are too few to hold some out for early stopping")
     log_loss = label == DIRECTION
     start = _log_odds(mean) if log_loss else mean
@@ -77,10 +75,13 @@ def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig)
     return TreePredictor("boosted", trees, offset=start, log_odds=log_loss), np.array(losses)
 
 
-def is_held_out(config: ModelConfig) -> Column:
-    """Whether an event is in the random holdout. A seeded hash of the key draws it, so retries agree."""
-    draw = F.pmod(F.xxhash64("symbol", "date", F.lit(config.seed)), F.lit(_HASH_BUCKETS))
-    return draw < config.holdout_share * _HASH_BUCKETS
+def is_held_out(rows: DataFrame, config: ModelConfig) -> Column:
+    """Whether one of ``rows`` is in the random holdout: the share with the lowest seeded hash of their key.
+
+    Unlike ``rand``, a hash draws the same rows again when a lost partition is recomputed.
+    """
+    draw = F.xxhash64("symbol", "date", F.lit(config.seed)).cast("double")
+    return draw <= rows.agg(F.percentile_approx(draw, config.holdout_share)).first()[0]
 
 
 def has_stalled(losses: Sequence[float], config: ModelConfig) -> bool:
@@ -146,7 +147,9 @@ def _losses_and_histograms(growing: Sequence[Trees], n_bins: int, log_loss: bool
     return np.append([loss[fitted].sum(), loss[~fitted].sum()], np.hstack([histogram(tree) for tree in growing]))
 
 
-def _deepen_all(growing: Sequence[Trees], bins: Bins, min_leaf: int, sums: np.ndarray) -> tuple[np.ndarray, list[Trees]]:
+def _deepen_all(
+    growing: Sequence[Trees], bins: Bins, min_leaf: int, sums: np.ndarray
+) -> tuple[np.ndarray, list[Trees]]:
     """The losses, and the trees with each leaf split at its best bin.
 
     A leaf's value, its residuals over its curvature, is a Newton step.

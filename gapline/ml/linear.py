@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,9 @@ from gapline.ml.training_set import BALANCED_WEIGHT, TrainingSet
 
 # Newton's method stops once a step gains less than this share of the objective.
 _TOLERANCE = 1e-6
-_MIN_CURVATURE = 1e-9
+
+# After a step that overshoots, the next higher floor shortens the steps. The last one cannot overshoot.
+_CURVATURE_FLOORS = (1e-9, 1e-3, 0.25)
 
 
 @dataclass(frozen=True)
@@ -60,27 +62,44 @@ def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> Linear
 
 def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> LinearPredictor:
     """Minimize the class-balanced log losses plus half ``logistic_penalty`` times the squared coefficients."""
-    best, best_objective, model = None, math.inf, None
-    for _ in range(config.logistic_max_iterations + 1):
-        problem = _newton_problem(train.rows, model)
+
+    def expand(model: LinearRegressionModel | None, floor: float) -> _Expansion:
+        problem = _newton_problem(train.rows, model, floor)
         loss, scale = problem.agg(F.sum("loss"), _penalty_scale()).first()
-        if model is not None:
-            objective = loss + config.logistic_penalty * model.coefficients.norm(2) ** 2 / 2
-            gain = best_objective - objective
-            if gain > 0:
-                best, best_objective = model, objective
-            if gain <= _TOLERANCE * objective:
+        objective = loss + config.logistic_penalty * model.coefficients.norm(2) ** 2 / 2 if model else math.inf
+        return _Expansion(model, objective, problem, config.logistic_penalty * scale)
+
+    floors = list(_CURVATURE_FLOORS)
+    best = expand(None, floors[0])
+    for _ in range(config.logistic_max_iterations):
+        trial = expand(_solve(best.problem, best.penalty), floors[0])
+        gain = best.objective - trial.objective
+        if gain > 0:
+            best = trial
+        if abs(gain) <= _TOLERANCE * max(best.objective, 1):
+            break
+        if best is not trial:
+            if not (floors := floors[1:]):
                 break
-        model = _solve(problem, config.logistic_penalty * scale)
-    return LinearPredictor("logistic", best, log_odds=True)
+            best = expand(best.model, floors[0])
+    return LinearPredictor("logistic", best.model, log_odds=True)
+
+
+class _Expansion(NamedTuple):
+    """A model, its objective, and the ridge problem whose solution is the next Newton iterate."""
+
+    model: LinearRegressionModel | None
+    objective: float
+    problem: DataFrame
+    penalty: float
 
 
-def _newton_problem(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def _newton_problem(rows: DataFrame, model: LinearRegressionModel | None, min_curvature: float) -> DataFrame:
     """The weighted least-squares problem that approximates the log loss around ``model``."""
     scored = rows.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(rows)
     log_odds, outcome, weight = F.col("prediction"), F.col(DIRECTION), F.col(BALANCED_WEIGHT)
     probability = sigmoid(log_odds)
-    curvature = F.greatest(probability * (1 - probability), F.lit(_MIN_CURVATURE))
+    curvature = F.greatest(probability * (1 - probability), F.lit(min_curvature))
     log_loss = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0.0)) - outcome * log_odds
     return scored.select(
         VECTOR,

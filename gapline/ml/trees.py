@@ -27,7 +27,7 @@ from gapline.ml.preprocess import VECTOR
 
 Decision = TypeVar("Decision")
 
-_BLOCK_ROWS = 5_000
+_BLOCK_ROWS = 2_500
 _FAN_IN = 64
 _QUANTILE_ERROR = 0.001
 
@@ -137,15 +137,15 @@ class Trees(NamedTuple):
 
     def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``matrix`` reaches, one column per tree."""
-        n_trees = self.n_trees
-        reached = np.tile(np.arange(n_trees), len(matrix))
-        moving = np.flatnonzero(self.children[reached])
+        reached = np.tile(np.arange(self.n_trees), len(matrix))
+        row_starts = np.arange(0, matrix.size, matrix.shape[1]).repeat(self.n_trees)
+        moving = np.flatnonzero(self.children.take(reached))
         while len(moving):
-            nodes = reached[moving]
-            nodes = self.children[nodes] + (matrix[moving // n_trees, self.inputs[nodes]] > self.thresholds[nodes])
-            reached[moving] = nodes
-            moving = moving[self.children[nodes] > 0]
-        return reached.reshape(-1, n_trees)
+            nodes = reached.take(moving)
+            goes_right = matrix.take(row_starts.take(moving) + self.inputs.take(nodes)) > self.thresholds.take(nodes)
+            reached[moving] = nodes = self.children.take(nodes) + goes_right
+            moving = moving.compress(self.children.take(nodes) > 0)
+        return reached.reshape(-1, self.n_trees)
 
     def total(self, matrix: np.ndarray) -> np.ndarray:
         """Per row, the sum of its leaf values."""

@@ -20,13 +20,13 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def key_set(rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The distinct values of a text column, to semi-join against.
+    """The distinct values of a column, to semi-join against.
 
     When they measure at most ``max_bytes`` they are broadcast, so a large table is filtered as it is
     scanned. Otherwise the join shuffles as usual.
     """
     keys = materialize(rows.select(key).distinct())
-    size = keys.agg(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     return F.broadcast(keys) if size <= max_bytes else keys
 
 

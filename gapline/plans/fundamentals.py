@@ -90,7 +90,8 @@ def load_landed_exports(store: Store, lines: DataFrame) -> DataFrame:
     checked = {table: check_lines(lines, table) for table in FUNDAMENTALS}
     known_file = F.when(F.col("file_name").isin([file_name(table) for table in FUNDAMENTALS]), F.col("file_name"))
     files = lines.groupBy("export_date").agg(F.collect_set(known_file).alias("files"))
-    counts = fault_counts(checked, "export_date").groupBy("export_date").agg(F.collect_list(F.struct("*")).alias("counts"))
+    per_file = fault_counts(checked, "export_date")
+    counts = per_file.groupBy("export_date").agg(F.collect_list(F.struct("*")).alias("counts"))
     exports = {
         export.export_date: _file_checks(export.files, export.counts or [])
         for export in files.join(counts, "export_date", "left").collect()

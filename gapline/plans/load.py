@@ -6,7 +6,6 @@ the remedy for a stopped load is to start it once more.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import logging
 from collections.abc import Iterable
@@ -128,7 +127,5 @@ def _landed_rows(responses: DataFrame, history: History, symbols: DataFrame, now
 
 
 def _upsert_table(store: Store, table: Table, updates: DataFrame) -> DataFrame:
-    """The files keep ``action`` as an extra column, which readers of the plain table do not see."""
-    audited = dataclasses.replace(table, columns={**table.columns, "action": "string"})
-    store.replace({audited: upsert(store.read(table), updates, table.key)})
-    return store.read(audited)
+    with store.transaction() as transaction:
+        return transaction.upsert(table, updates)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import fnmatch
 import json
 import threading
 import uuid
@@ -29,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a shell-style ``pattern``."""
+    file_system, location = _locate(spark, folder)
+    return fnmatch.filter((entry.getPath().getName() for entry in file_system.listStatus(location)), pattern)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in a form that does not depend on the working directory."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ goes to a new folder, and a manifest then switches the tables over. Nothing is e
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.operators.reshape import small_table
-from gapline.operators.versions import latest
+from gapline.operators.versions import latest, upsert
 from gapline.schemas import Table
 from gapline.session import run_concurrently, scratch_folder
-from gapline.sources.files import Manifests, qualified
+from gapline.sources.files import Manifests, matching_names, qualified
 from gapline.sources.tables import ParquetFolder
 
 # This many parts of one generation are compacted into one part of the next.
@@ -27,10 +28,11 @@ COMPACTION_FAN_IN = 8
 
 
 class Part(NamedTuple):
-    """One Parquet folder of a table, unique on the table's key."""
+    """One Parquet folder of a table, unique on the table's key. With ``year``, it holds all of that year."""
 
     path: str
     generation: int = 0
+    year: int | None = None
 
 
 Contents = dict[str, list[Part]]
@@ -112,8 +114,26 @@ class Transaction:
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Make the given rows the whole of their tables. The tables are written side by side."""
-        paths = run_concurrently(self._spark, lambda table: self._write(table, tables[table]), tables)
-        self.written |= {table.name: [Part(path)] for table, path in zip(tables, paths)}
+        parts = run_concurrently(self._spark, lambda table: self._write(table, tables[table]), tables)
+        self.written |= {table.name: own for table, own in zip(tables, parts)}
+
+    def upsert(self, table: Table, updates: DataFrame) -> DataFrame:
+        """Overwrite or add one row per key, and return the whole table with each row's ``action``.
+
+        Years without an update are neither read nor rewritten. The new files keep ``action`` as an
+        extra column, which readers of the plain table do not see.
+        """
+        parts, spared = self._parts(table), []
+        if any(part.year is not None for part in parts):
+            years = {year for (year,) in updates.select(F.year(table.date_column)).distinct().collect()}
+            spared = [part for part in parts if part.year not in years]
+        stored = _read_parts(self._spark, table, [part for part in parts if part not in spared])
+
+        audited = dataclasses.replace(table, columns={**table.columns, "action": "string"})
+        rewritten = self._write(audited, upsert(stored, updates, table.key))
+        self.written[table.name] = spared + rewritten
+        kept = _read_parts(self._spark, table, spared).withColumn("action", F.lit("kept"))
+        return _read_parts(self._spark, audited, rewritten).unionByName(kept)
 
     def merge(self, table: Table, versions: DataFrame) -> None:
         """Upsert a batch of row versions; the newest by ``table.newest_by`` wins, so a replay is harmless.
@@ -121,26 +141,31 @@ class Transaction:
         The batch becomes a part of its own instead of rewriting the table. Compacting parts of equal
         generation keeps their number, and the rewrites of a row, logarithmic in the number of batches.
         """
+        if table.yearly or not table.newest_by:
+            raise ValueError(f"Merging needs a table with newest_by and without year folders, unlike {table.name}")
         newest = latest(table.conform(versions), table.key, table.newest_by)
-        parts = [*self._parts(table), Part(self._write(table, newest))]
+        parts = self._parts(table) + self._write(table, newest)
         while len(parts) >= COMPACTION_FAN_IN and parts[-COMPACTION_FAN_IN].generation == parts[-1].generation:
-            compacted = self._write(table, _read_parts(self._spark, table, parts[-COMPACTION_FAN_IN:]))
-            parts[-COMPACTION_FAN_IN:] = [Part(compacted, parts[-1].generation + 1)]
+            together = _read_parts(self._spark, table, parts[-COMPACTION_FAN_IN:])
+            parts[-COMPACTION_FAN_IN:] = self._write(table, together, parts[-1].generation + 1)
         self.written[table.name] = parts
 
     def _parts(self, table: Table) -> list[Part]:
         return (self._before | self.written).get(table.name, [])
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[Part]:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         folders = {"year": F.year(table.date_column)} if table.yearly else {}
         ordered = table.conform(rows).withColumns(folders).sortWithinPartitions(*folders, *table.key)
         ordered.write.parquet(path, partitionBy=list(folders))
-        return path
+        if not table.yearly:
+            return [Part(path, generation)]
+        years = sorted(int(name.removeprefix("year=")) for name in matching_names(self._spark, path, "year=*"))
+        return [Part(f"{path}/year={year}", year=year) for year in years]
 
 
 def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
     if not parts:
         return small_table(spark, [], table.ddl)
     rows = spark.read.schema(table.ddl).parquet(*(part.path for part in parts), recursiveFileLookup=True)
-    return rows if len(parts) == 1 else latest(rows, table.key, table.newest_by)
+    return latest(rows, table.key, table.newest_by) if table.newest_by and len(parts) > 1 else rows

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapline.features.requests import SNAPSHOT_INPUTS, distinct_requests
 from gapline.ml.bundle import ModelBundle
+from gapline.operators.joins import key_set
 from gapline.plans.predict import PREDICTION_COLUMNS, score_requests
 from gapline.schemas import Table
 from gapline.session import materialize
@@ -32,7 +33,8 @@ def start_predictions(
     bundle = ModelBundle.load(store.spark, model_folder)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        waiting = materialize(distinct_requests(batch).join(transaction.read(PREDICTIONS), "request_id", "left_anti"))
+        repeats = transaction.read(PREDICTIONS).join(key_set(batch, "request_id"), "request_id", "left_semi")
+        waiting = materialize(distinct_requests(batch).join(repeats, "request_id", "left_anti"))
         if not waiting.isEmpty():
             transaction.merge(PREDICTIONS, score_requests(waiting, source, bundle))
 

@@ -62,7 +62,8 @@ def landed_lines(folder):
 
 def test_an_export_folder_creates_all_five_tables(export_folder, store):
     checks = load_export_folder(store, export_folder(export()))
-    assert [check.n_lines for check in checks] == [store.read(table).count() for table in FUNDAMENTALS] == [2, 1, 1, 1, 0]
+    assert [check.n_lines for check in checks] == [2, 1, 1, 1, 0]
+    assert [store.read(table).count() for table in FUNDAMENTALS] == [2, 1, 1, 1, 0]
     assert rows_of(store.read(RATINGS), "symbol", "rating", "price_to_book_score") == [("A", 'NR, "watch"', None)]
     assert store.read(DCF).first().loaded_at == store.read(SCORES).first().loaded_at > moment()
 
@@ -106,7 +107,8 @@ def test_a_stop_between_two_tables_is_repaired_by_a_rerun(landed_lines, store, m
 
 def test_the_last_accepted_export_stands(landed_lines, store):
     lines = landed_lines({"notes": ["x"]}, export("A"), export("B", dcf=[]), export("C", ratings=[""]))
-    outcome = rows_of(load_landed_exports(store, lines).where("table_name = 'dcf'"), "export_date", "accepted", "rows_after")
+    report = load_landed_exports(store, lines)
+    outcome = rows_of(report.where("table_name = 'dcf'"), "export_date", "accepted", "rows_after")
     assert outcome == [(day(0), False, 0), (day(1), True, 2), (day(2), True, 0), (day(3), False, 0)]
     assert rows_of(store.read(SCORES), "symbol") == [("B",)]
 
@@ -134,6 +136,7 @@ def test_the_first_reason_and_the_leftmost_column_are_reported(landed_lines):
 
 
 def test_keys_are_compared_as_text_within_one_export(landed_lines):
-    lines = landed_lines({"dcf": ["A,soon", '"A",soon,1,2,3', "a,soon", "A", ""], "scores": ["A,1"]}, {"scores": ["A,2"]})
+    first = {"dcf": ["A,soon", '"A",soon,1,2,3', "a,soon", "A", ""], "scores": ["A,1"]}
+    lines = landed_lines(first, {"scores": ["A,2"]})
     violations = rows_of(key_violations(lines), "symbol", "date_text", "violation", "n_lines")
     assert violations == [("A", "", "empty_key", 1), ("A", "soon", "repeated_key", 2)]

@@ -45,7 +45,7 @@ def test_preprocessing_uses_train_statistics_only(spark):
         FeatureStatistics("never", None, None, None, True),
     )
 
-    later = small_table(spark, [(1, 7.0, 5.0, None), (2, 7.0, None, 500.0)], "id int, never double, gappy double, skewed double")
+    later = small_table(spark, [(1, None, 5.0, 7.0), (2, 500.0, None, 7.0)], f"id int, {schema}")
     inputs = {(row.id, row.input_name): row.value for row in fitted.to_inputs(later, "id").collect()}
     names = ("skewed", "gappy", "missing_gappy", "missing_never")
     assert [inputs.pop((1, name)) for name in names] == [2.5, 1e12, 0.0, 1.0]

@@ -84,7 +84,8 @@ def test_logistic_regression_is_the_exact_minimizer(events, table, train):
 def test_walking_forward_refits_everything_on_earlier_years(events, table):
     years = pd.to_datetime(table.date).dt.year
     results = walk_forward(events).orderBy("test_year").collect()
-    assert [row.test_year for row in results] == [y for y in sorted(set(years)) if table.date[years < y].nunique() >= 50]
+    testable = [year for year in sorted(set(years)) if table.date[years < year].nunique() >= 50]
+    assert [row.test_year for row in results] == testable
     for row in results:
         earlier, tested = years < row.test_year, years == row.test_year
         predicted, actual = exact_ridge(table, earlier)[tested], table[TARGET][tested]
@@ -130,7 +131,7 @@ def toy_training_set(spark, toy, partitions=3):
 def test_the_first_boosted_tree_is_the_greedy_tree_shrunk_by_the_learning_rate(spark, toy):
     config, train = ModelConfig(boosting_depth=3), toy_training_set(spark, toy)
     model, _ = boosting.boost(train, TARGET, 1, config)
-    fitted = train.rows.where(~boosting.is_held_out(config))
+    fitted = train.rows.where(~boosting.is_held_out(train.rows, config))
     known = fitted.orderBy("date").select("x", TARGET).toPandas()
     x, y = np.stack(known.x), known[TARGET].to_numpy()
 
@@ -150,13 +151,13 @@ def test_the_first_boosted_tree_is_the_greedy_tree_shrunk_by_the_learning_rate(s
 def test_reported_losses_are_those_of_the_returned_model(spark, toy, label):
     config, train = ModelConfig(), toy_training_set(spark, toy)
     model, losses = boosting.boost(train, label, 25, config)
-    scored = model.predict(train.rows, "p").withColumn("held_out", boosting.is_held_out(config))
+    scored = model.predict(train.rows, "p").withColumn("held_out", boosting.is_held_out(train.rows, config))
     y, p = F.col(label), F.col("p")
     loss = (y - p) ** 2 if label == TARGET else -F.log(F.when(y == 1, p).otherwise(1 - p))
     fitted, held_out = scored.groupBy("held_out").agg(F.avg(loss), F.count("*")).orderBy("held_out").collect()
     assert len(model.groups) == len(losses) == 25
     assert losses[-1] == pytest.approx([fitted[1], held_out[1]])
-    assert held_out[2] == pytest.approx(len(toy) / 10, rel=0.3)
+    assert held_out[2] == len(toy) / 10
     assert all(tree.sizes.min() >= 20 and len(tree.sizes) < 2**7 for tree in model.groups)
 
 
@@ -183,8 +184,8 @@ def test_every_forest_leaf_is_the_weighted_mean_of_at_least_ten_events(spark, to
     for trees in model.groups:
         reached = trees.leaves_of(np.stack(toy.x))
         leaves, sizes = np.unique(reached, return_counts=True)
-        weights = toy[BALANCED_WEIGHT].repeat(trees.n_trees)
-        sums, totals = (np.bincount(reached.ravel(), w) for w in (weights * toy[DIRECTION].repeat(trees.n_trees), weights))
+        weights, labels = (toy[name].repeat(trees.n_trees) for name in (BALANCED_WEIGHT, DIRECTION))
+        sums, totals = np.bincount(reached.ravel(), weights * labels), np.bincount(reached.ravel(), weights)
         assert sizes.min() >= 10
         np.testing.assert_allclose(trees.values[leaves], sums[leaves] / totals[leaves], atol=1e-12)
 

@@ -65,7 +65,8 @@ def test_upsert_overwrites_with_null_and_keeps_other_columns(spark):
     stored = small_table(spark, [("A", "old", True), ("B", "old", False)], "key string, name string, flag boolean")
     updates = small_table(spark, [("A", None), ("C", "new")], "key string, name string")
     merged = upsert(stored, updates, ["key"])
-    assert rows_of(merged) == [("A", None, True, "updated"), ("B", "old", False, "kept"), ("C", "new", None, "inserted")]
+    assert rows_of(merged, "key", "name", "flag") == [("A", None, True), ("B", "old", False), ("C", "new", None)]
+    assert column_of(merged, "action", by="key") == ["updated", "kept", "inserted"]
     assert rows_of(upsert(merged.drop("action"), updates, ["key"]).drop("action")) == rows_of(merged.drop("action"))
 
 

@@ -50,7 +50,8 @@ def test_versions_are_reduced_before_the_shuffle(sample):
 
 
 def test_the_top_ten_are_cut_before_the_shuffle(sample):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(analysis.top_gaps_per_quarter(sample.spark, sample.root)))
+    plan = physical_plan(analysis.top_gaps_per_quarter(sample.spark, sample.root))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_bodies_and_lines_are_parsed_once_and_filtered_in_the_scan(sample):

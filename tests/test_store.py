@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from gapline.plans.load import import_tables
-from gapline.schemas import DAILY_PRICES, SYMBOLS, Table
+from gapline.plans.load import import_tables, upsert_prices
+from gapline.schemas import DAILY_PRICES, PRICE_FEED, SYMBOLS, Table
 from gapline.session import run_concurrently
 from gapline.sources.database import Database
 from gapline.sources.store import COMPACTION_FAN_IN, Store, WriteConflictError
-from tests.support import bar, rows_of
+from tests.support import bar, column_of, delivery, rows_of
 
 LEFT, RIGHT = (Table(name, ("id",), {"id": "bigint"}) for name in ("left", "right"))
 VERSIONED = Table("versioned", ("id",), {"id": "bigint", "version": "int"}, newest_by=("version",))
@@ -63,6 +63,16 @@ def test_merged_batches_are_compacted_without_rewriting_everything(spark, store)
     assert [part.generation for part in store.parts(VERSIONED)] == [1] + [0] * (10 - COMPACTION_FAN_IN)
 
 
+def test_an_upsert_rewrites_only_the_years_it_touches(folder, store):
+    store.replace({DAILY_PRICES: folder(daily_prices=[bar("A", -5), bar("A", 5), bar("A", 400)]).read(DAILY_PRICES)})
+    upsert_prices(store, folder(price_feed=[delivery(1, "A", -5, 1.0)]).read(PRICE_FEED))
+    before = store.parts(DAILY_PRICES)
+    merged = upsert_prices(store, folder(price_feed=[delivery(2, "A", 5, 2.0), delivery(3, "A", 800)]).read(PRICE_FEED))
+    assert [part.year for part in store.parts(DAILY_PRICES) if part in before] == [2025, 2023]
+    assert column_of(merged, "action") == ["kept", "updated", "kept", "inserted"]
+    assert column_of(store.read(DAILY_PRICES), "close") == [1.0, 2.0, 100.0, 100.0]
+
+
 def test_an_import_with_a_repeated_key_is_refused(folder, store):
     import_tables(store, folder(daily_prices=[bar("A", 0), bar("A", 400)]))
     with pytest.raises(ValueError, match="daily_prices"):

@@ -145,7 +145,7 @@ def test_a_live_response_sticks_to_its_first_key_even_when_null(folder):
     landed = [response(number, "earnings_live", "A", body) for number, body in enumerate(bodies)]
     responses = folder(api_responses=landed).read(API_RESPONSES)
     assert rows_of(earnings.live_reports(responses), "symbol", "eps", "rev") == [("A", None, None), ("A", None, 3.0)]
-    assert rows_of(earnings.live_errors(responses), "response_id", "error") == [(2, "not_an_array"), (3, "invalid_json")]
+    assert column_of(earnings.live_errors(responses), "error", by="response_id") == ["not_an_array", "invalid_json"]
 
 
 def test_the_hourly_date_range_includes_both_ends(folder):
