@@ -93,7 +93,7 @@ class ModelConfig:
 
 @dataclass(frozen=True)
 class StrategyConfig:
-    """The long-or-flat rule: probability thresholds to try and the cost of each trade."""
+    """The long-or-flat rule: probability thresholds to try, if any, and the cost of each trade."""
 
     thresholds: tuple[float, ...] = (0.45, 0.5, 0.55, 0.6)
     cost_bps: float = 10.0

@@ -28,7 +28,7 @@ def positions(scored: DataFrame, config: StrategyConfig = StrategyConfig()) -> D
     A symbol starts each split flat and pays the cost whenever its position differs from that at its
     previous event, so exits cost as much as entries.
     """
-    thresholds = F.explode(F.lit([float(threshold) for threshold in config.thresholds]))
+    thresholds = F.explode(F.lit(list(config.thresholds)).cast("array<double>"))
     by_date = Window.partitionBy("symbol", *_BOOK).orderBy("date")
     gross = F.when(F.col("pos") == 1, F.col(TARGET)).otherwise(0.0)
     return (

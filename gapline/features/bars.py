@@ -106,7 +106,7 @@ def _with_rolling_ratios(rolled: DataFrame) -> DataFrame:
     return rolled.withColumns(
         {
             "log_dollar_vol_21d": F.log1p("traded_value_mean"),
-            "vol_z_21d_pre": F.try_divide(F.col("pre_volume") - F.col("volume_mean"), "volume_spread"),
+            "vol_z_21d_pre": safe_div(F.col("pre_volume") - F.col("volume_mean"), F.col("volume_spread")),
             "atr_14_pct_pre": safe_div(F.col("atr_14_pre"), F.col("pre_close")),
         }
     )

@@ -81,6 +81,7 @@ def scenario_histories(requests: DataFrame, source: TableSource, config: Config
     Time is cut into blocks as long as a window. A request meets the bars of at most two blocks,
     never its symbol's whole history.
     """
+    requests = materialize(requests)
     source = _within_reach(source, requests, config.requests)
     lookback, lookahead = config.requests.lookback_days, config.requests.lookahead_days
     block_days = lookback + lookahead + 1
@@ -117,6 +118,7 @@ def featured_requests(requests: DataFrame, source: TableSource, config: Config =
     No event or completeness test applies. An ordinary trading day has no report features, unless an
     EPS override turns it into an event.
     """
+    requests = materialize(requests)
     source = _within_reach(source, requests, config.requests)
     bars = inputs.bars(source.read(DAILY_PRICES), config.features.close_column)
     days = _requested_days(requests, bars, config.requests)

@@ -19,15 +19,19 @@ _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
-def key_set(rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The distinct values of a column, to semi-join against.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``rows``, materialized and measured, with a broadcast hint if they take at most ``max_bytes``.
 
-    When they measure at most ``max_bytes`` they are broadcast, so a large table is filtered as it is
-    scanned. Otherwise the join shuffles as usual.
+    Spark would find that out only after it had begun to shuffle the large side of the join.
     """
-    keys = materialize(rows.select(key).distinct())
-    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(keys) if size <= max_bytes else keys
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def key_set(rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The distinct values of a column. While they are few, a semi-join filters a table as it is scanned."""
+    return broadcast_if_small(rows.select(key).distinct(), max_bytes)
 
 
 def salted_join(

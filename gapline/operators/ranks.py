@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapline.operators.joins import broadcast_if_small
 from gapline.session import materialize
 
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the group's rows.
@@ -104,4 +105,4 @@ def _snap_to_brackets(rows: DataFrame, groups: Sequence[str], value: str, levels
         for start in range(0, len(edges), 2)
     ]
     snapped = F.coalesce(*into_next_bracket, F.get("_edges", len(edges) - 1), original)
-    return rows.join(materialize(brackets), list(groups)).select(*groups, snapped.alias(value))
+    return rows.join(broadcast_if_small(brackets), list(groups)).select(*groups, snapped.alias(value))

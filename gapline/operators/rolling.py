@@ -47,7 +47,8 @@ def trailing_at(
     so_far, lengths = F.col("_so_far"), sorted({measure.length for measure in measures.values()})
     reach = {f"_reach_{length}": F.coalesce(F.lead(so_far, length).over(by_date), "_total") for length in lengths}
     first, last = so_far + F.isnull(marker).cast("int"), F.col(f"_reach_{lengths[-1]}")
-    sent = numbered.withColumns(reach).where(first <= last).withColumn("_number", F.explode(F.sequence(first, last)))
+    within_reach = numbered.where(first <= F.col("_total")).withColumns(reach).where(first <= last)
+    sent = within_reach.withColumn("_number", F.explode(F.sequence(first, last)))
 
     is_own = F.col("_number") == so_far
 

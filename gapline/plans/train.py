@@ -150,10 +150,11 @@ def _predictions(vectors: DataFrame, models: Sequence[Predictor], output: str) -
 def _report(metrics: DataFrame, directions: DataFrame, bundle: ModelBundle) -> DataFrame:
     """The metrics with the winners marked, and the best threshold beside the classifier's validation row."""
     chosen = only(directions, VALIDATION).where(F.col("model") == bundle.classifier.name)
-    best = sweep_thresholds(chosen, bundle.config.strategy).where("is_best").first()
+    sweep = sweep_thresholds(chosen, bundle.config.strategy)
+    threshold, sharpe = sweep.where("is_best").select("threshold", "sharpe").first() or (None, None)
 
     is_classifier = F.col("task") == CLASSIFICATION
     is_best = F.col("model") == F.when(is_classifier, bundle.classifier.name).otherwise(bundle.regressor.name)
     was_swept = is_best & is_classifier & (F.col("split") == VALIDATION)
-    swept = {"best_threshold": F.when(was_swept, best.threshold), "sharpe": F.when(was_swept, best.sharpe)}
+    swept = {"best_threshold": F.when(was_swept, threshold), "sharpe": F.when(was_swept, sharpe)}
     return metrics.withColumns({"is_best": is_best, **swept})

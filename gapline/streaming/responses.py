@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapline.ingest.earnings import report_versions
 from gapline.schemas import EARNINGS_CALENDAR, Table
+from gapline.session import setting
 from gapline.sources.responses import ARRIVAL_ORDER, HTTP_OK
 from gapline.sources.store import Store
 from gapline.streaming.runner import start_upserts
@@ -16,6 +17,8 @@ from gapline.streaming.runner import start_upserts
 _THROTTLED = 429
 _SERVER_ERRORS = (500, 502, 503, 504)
 
+_STATE_PARTITIONS = 2
+
 LANDED_REPORTS = Table(
     name="landed_reports",
     key=EARNINGS_CALENDAR.key,
@@ -63,4 +66,6 @@ def start_fetch_health(responses: DataFrame, store: Store, interval: str | None
         F.count_if(~status.isin(HTTP_OK, _THROTTLED, *_SERVER_ERRORS)).alias("n_refused"),
         F.sum(F.zeroifnull(F.octet_length("body"))).alias("body_bytes"),
     )
-    return start_upserts(hourly.withColumn("hour_start", F.col("window.start")), store, FETCH_HEALTH, interval)
+    # A stream keeps the partition count that it starts with, and commits every partition in every batch.
+    with setting(responses.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_upserts(hourly.withColumn("hour_start", F.col("window.start")), store, FETCH_HEALTH, interval)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from gapline.session import build_session
+from gapline.session import build_session, setting
 from gapline.sources.store import Store
 from gapline.sources.tables import ParquetFolder
 from tests.markets import rough_market
@@ -21,6 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -61,7 +62,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes Spark plan joins as it would for large tables."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.unset(setting)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

@@ -96,3 +96,4 @@ def test_the_threshold_is_chosen_on_the_validation_split_and_each_split_starts_f
     sweep = strategy.sweep_thresholds(scored)
     assert rows_of(sweep.where("is_best"), "split", "threshold", "n_long") == [("bt", 0.5, 2), ("fw", 0.5, 0)]
     assert rows_of(sweep.where("is_best AND split = 'fw'"), "sharpe", "tot_ret") == [(0.0, 0.0)]
+    assert strategy.sweep_thresholds(scored, StrategyConfig(thresholds=())).isEmpty()

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -161,6 +162,14 @@ def test_reported_losses_are_those_of_the_returned_model(spark, toy, label):
     assert all(tree.sizes.min() >= 20 and len(tree.sizes) < 2**7 for tree in model.groups)
 
 
+def test_boosting_gives_the_same_model_when_its_cached_rows_are_lost(spark, toy, monkeypatch):
+    train = toy_training_set(spark, toy, partitions=1)
+    _, undisturbed = boosting.boost(train, TARGET, 25, ModelConfig())
+    monkeypatch.setattr(RDD, "persist", lambda rdd, _level: rdd)
+    _, recomputed = boosting.boost(train, TARGET, 25, ModelConfig())
+    np.testing.assert_array_equal(recomputed, undisturbed)
+
+
 def test_patience_counts_from_the_round_before_the_stall():
     config = ModelConfig(patience=2, min_improvement=0.1)
     assert not boosting.has_stalled([5, 5], config)

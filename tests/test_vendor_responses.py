@@ -22,6 +22,7 @@ def test_which_bodies_succeed_and_which_hold_records(folder):
         f"[{RECORD}]": (True, 1),
         f'\n {{"historical": [{RECORD}, {RECORD}]}}': (True, 2),
         f'[null, "x", 0, [], {RECORD}]': (True, 5),
+        '[{"close": 1, "close": 2}]': (True, 1),
         RECORD: (True, None),
         f'{{"historical": {RECORD}}}': (True, None),
         '{"historical": "[{}]"}': (True, None),
