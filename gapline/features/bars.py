@@ -15,23 +15,24 @@ from pyspark.sql import functions as F
 from gapline.config import FeatureConfig
 from gapline.functions.numeric import clipped_return, safe_div, simple_return
 from gapline.operators.rolling import Trailing, trailing_at, with_trailing
-from gapline.operators.timeline import next_present, overlay
+from gapline.operators.timeline import overlay
 
 RETURN_HORIZONS = (1, 5, 21, 63)
 
-# How many bars back the features read, apart from carrying a value over NULLs.
+# How many bars back the features read, and the volume change alone, before any carrying over NULLs.
 FEATURE_REACH = max(RETURN_HORIZONS) + 1
+VOLUME_REACH = 2
 
 _BY_SYMBOL = ("symbol",)
 
-_VOLATILITY = {"vol_21d_pre": Trailing(F.stddev_samp, "bar_return", length=21, at_least=10)}
+_VOLATILITY = {"vol_21d_pre": Trailing("stddev", "bar_return", length=21, at_least=10)}
 _ROLLING = {
     **_VOLATILITY,
-    "vol_63d_pre": Trailing(F.stddev_samp, "bar_return", length=63, at_least=20),
-    "traded_value_mean": Trailing(F.avg, "traded_value", length=21, at_least=10),
-    "volume_mean": Trailing(F.avg, "volume", length=21, at_least=10),
-    "volume_spread": Trailing(F.stddev_samp, "volume", length=21, at_least=10),
-    "atr_14_pre": Trailing(F.avg, "true_range", length=14, at_least=10),
+    "vol_63d_pre": Trailing("stddev", "bar_return", length=63, at_least=20),
+    "traded_value_mean": Trailing("mean", "traded_value", length=21, at_least=10),
+    "volume_mean": Trailing("mean", "volume", length=21, at_least=10),
+    "volume_spread": Trailing("stddev", "volume", length=21, at_least=10),
+    "atr_14_pre": Trailing("mean", "true_range", length=14, at_least=10),
 }
 
 
@@ -85,21 +86,21 @@ def refreshed_bar_features(stored: DataFrame, fed: DataFrame, config: FeatureCon
     that it is carried through. The rolling frames see only those bars and their lead-in.
     """
     by_date = Window.partitionBy(*_BY_SYMBOL).orderBy("date")
-    position, is_fed = F.col("_position"), F.col("is_fed")
-
-    def last_position(condition: Column) -> Column:
-        return F.max(F.when(condition, position)).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
-
-    marked = (
-        with_lagged_features(overlay(stored, fed, flag="is_fed"), config)
-        .withColumn("_position", F.row_number().over(by_date))
-        .withColumn("_fed_at", F.when(is_fed, position))
-        .withColumn("_lead_in", next_present("_fed_at", 1, _BY_SYMBOL, ["date"]) - position <= FEATURE_REACH)
-        .withColumn("_touched", last_position(is_fed) == last_position(is_fed | F.col("close").isNotNull()))
-        .withColumn("_changed", position - last_position(F.col("_touched")) <= FEATURE_REACH)
-    )
-    rolled = with_trailing(marked.where("_changed OR _lead_in"), _ROLLING, _BY_SYMBOL).where("_changed")
-    return _with_rolling_ratios(rolled).drop("_position", "_fed_at", "_lead_in", "_touched", "_changed")
+    date, is_fed = F.col("date"), F.col("is_fed")
+
+    def last_day(condition: Column) -> Column:
+        return F.max(F.when(condition, date)).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
+
+    history = {"_last_fed": last_day(is_fed), "_last_fresh": last_day(is_fed | F.col("close").isNotNull())}
+    last_touched = last_day(F.col("_last_fed") == F.col("_last_fresh"))
+    reach = {
+        "_changed": F.coalesce(last_touched >= F.lag(date, FEATURE_REACH).over(by_date), F.isnotnull("_last_fed")),
+        "_lead_in": ~F.lead("_last_fed", FEATURE_REACH).over(by_date).eqNullSafe(F.col("_last_fed")),
+        "_near_end": F.lead(date, FEATURE_REACH).over(by_date).isNull(),
+    }
+    merged = overlay(stored, fed, flag="is_fed").withColumns(history)
+    needed = with_lagged_features(merged, config).withColumns(reach).where("_changed OR _lead_in OR _near_end")
+    return _with_rolling_ratios(with_trailing(needed, _ROLLING, _BY_SYMBOL)).where("_changed").drop(*history, *reach)
 
 
 def _with_rolling_ratios(rolled: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from gapline.config import DATE_MODES, Config, RequestConfig
 from gapline.features import inputs
-from gapline.features.bars import FEATURE_REACH, with_bar_features
+from gapline.features.bars import FEATURE_REACH, VOLUME_REACH, with_bar_features
 from gapline.features.events import panel
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
 from gapline.features.names import GROWTH_FEATURES
 from gapline.features.reports import forget_events_before, is_event, with_earlier_events, with_report_features
 from gapline.functions.numeric import finite
-from gapline.operators.joins import ROWS_PER_TASK, key_set, salted_join
+from gapline.operators.joins import key_set, salted_join
 from gapline.operators.timeline import next_present, previous_present, same_day_join
 from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR
@@ -52,6 +52,7 @@ SNAPSHOT_INPUTS = (
 
 _DAY = ("symbol", "requested_date")
 _SHARED_HISTORY = dt.date.min.isoformat()
+_HISTORY_ROWS_PER_TASK = 1_000_000
 
 
 def distinct_requests(sent: DataFrame) -> DataFrame:
@@ -81,7 +82,6 @@ def scenario_histories(requests: DataFrame, source: TableSource, config: Config
     Time is cut into blocks as long as a window. A request meets the bars of at most two blocks,
     never its symbol's whole history.
     """
-    requests = materialize(requests)
     source = _within_reach(source, requests, config.requests)
     lookback, lookahead = config.requests.lookback_days, config.requests.lookahead_days
     block_days = lookback + lookahead + 1
@@ -89,18 +89,18 @@ def scenario_histories(requests: DataFrame, source: TableSource, config: Config
     def block(date: str, shift: int = 0) -> Column:
         return F.floor((F.unix_date(date) + shift) / block_days)
 
-    usable = resolve_dates(requests, source, config.requests).where(F.col("status") == USABLE)
+    usable = materialize(resolve_dates(requests, source, config.requests).where(F.col("status") == USABLE))
     blocks = F.explode(F.sequence(block("requested_date", -lookback), block("requested_date", lookahead)))
     nearby = salted_join(
         usable.withColumn("_block", blocks),
         panel(source, config.features).withColumn("_block", block("date")),
         ["symbol", "_block"],
-        rows_per_task=max(10 * ROWS_PER_TASK // block_days, 1),
+        rows_per_task=max(_HISTORY_ROWS_PER_TASK // block_days, 1),
     )
     in_window = nearby.where(F.datediff("date", "requested_date").between(-lookback, lookahead)).drop("_block")
     is_effective = F.col("date") == F.col("effective_date")
     overridden = _with_overrides(in_window, is_effective)
-    return overridden.withColumns({"is_effective": is_effective, "is_earnings_day": F.col("eps").isNotNull()})
+    return overridden.withColumns({"is_effective": is_effective, "is_earnings_day": is_event()})
 
 
 def requested_fundamentals(
@@ -167,9 +167,10 @@ def _requested_days(requests: DataFrame, bars: DataFrame, config: RequestConfig)
     so_far = Window.partitionBy(*timeline[0]).orderBy(*timeline[1]).rowsBetween(Window.unboundedPreceding, 0)
 
     before, after = previous_present("_bar", 1, *timeline), next_present("_bar", 1, *timeline)
+    # Counted back from the request, the effective bar itself is one of the steps.
     oldest_read = F.least(
         F.coalesce(previous_present("_close", FEATURE_REACH + 1, *timeline), F.min("_bar").over(so_far)),
-        F.coalesce(previous_present("_volume", 3, *timeline), F.min("_volume").over(so_far)),
+        F.coalesce(previous_present("_volume", VOLUME_REACH + 1, *timeline), F.min("_volume").over(so_far)),
     )
     start, end = _window_start(config), F.date_add("requested_date", config.lookahead_days)
     located = traded.unionByName(asked, allowMissingColumns=True).select(

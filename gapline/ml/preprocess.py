@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -60,6 +60,16 @@ class FeatureStatistics:
     has_indicator: bool
 
 
+class _Input(NamedTuple):
+    """A model input: ``feature`` clamped to ``[lo, hi]``, or a fixed value where it is missing."""
+
+    name: str
+    feature: str
+    lo: float
+    hi: float
+    if_missing: float
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """Fitted preprocessing: one line of statistics per feature, in model order."""
@@ -90,32 +100,36 @@ class Preprocessing:
 
     def to_inputs(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per input row and model input: the ``keep`` columns, ``input_name`` and ``value``."""
-        inputs = self._inputs(rows.columns, with_constants=True)
-        cells = ", ".join(f"struct('{name}' AS input_name, {value} AS value)" for name, value in inputs.items())
-        return rows.selectExpr(*keep, f"inline(array({cells}))")
+        inputs = self._inputs()
+        names = F.lit([each.name for each in inputs]).alias("input_name")
+        return rows.select(*keep, F.inline(F.arrays_zip(names, self._values(inputs, rows.columns).alias("value"))))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the inputs as one vector. Features bind by name, and an absent one counts as missing.
 
-        Inputs that were constant in train are left out. No model can use them, and they would make
-        the linear systems singular.
+        Constant inputs are left out. No model can use them, and they would make the linear systems singular.
         """
-        values = ", ".join(self._inputs(rows.columns, with_constants=False).values())
-        return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+        varying = [each for each in self._inputs() if not each.lo == each.hi == each.if_missing]
+        return rows.withColumn(VECTOR, array_to_vector(self._values(varying, rows.columns)))
 
-    def _inputs(self, available: Sequence[str], with_constants: bool) -> dict[str, str]:
-        """The SQL expression of each input: the clamped features, then the indicators."""
-        clamped, indicators = {}, {}
+    def _inputs(self) -> list[_Input]:
+        """The clamped features, then the indicators. That of a feature without train values is always 1."""
+        clamped, indicators = [], []
         for line in self.statistics:
-            raw = f"double(`{line.feature}`)" if line.feature in available else "double(NULL)"
-            is_present = f"abs({raw}) <= {self.max_magnitude!r}D"
-            if line.median is None:
-                if with_constants:
-                    indicators[f"missing_{line.feature}"] = "1D"
-                continue
-            if with_constants or line.lo < line.hi:
-                within_bounds = f"least(greatest({raw}, {line.lo!r}D), {line.hi!r}D)"
-                clamped[line.feature] = f"if({is_present}, {within_bounds}, {line.median!r}D)"
+            if line.median is not None:
+                clamped.append(_Input(line.feature, line.feature, line.lo, line.hi, line.median))
             if line.has_indicator:
-                indicators[f"missing_{line.feature}"] = f"if({is_present}, 0D, 1D)"
-        return clamped | indicators
+                if_present = float(line.median is None)
+                indicators.append(_Input(f"missing_{line.feature}", line.feature, if_present, if_present, 1.0))
+        return clamped + indicators
+
+    def _values(self, inputs: Sequence[_Input], available: Sequence[str]) -> Column:
+        """One rule over two arrays; an expression per input would compile to more code than the JVM optimizes."""
+        raw = ", ".join(f"double(`{each.feature}`)" if each.feature in available else "double(NULL)" for each in inputs)
+        rules = ", ".join(f"array({each.lo!r}D, {each.hi!r}D, {each.if_missing!r}D)" for each in inputs)
+
+        def apply(value: Column, rule: Column) -> Column:
+            clamped = F.least(F.greatest(value, rule[0]), rule[1])
+            return F.when(F.abs(value) <= self.max_magnitude, clamped).otherwise(rule[2])
+
+        return F.zip_with(F.expr(f"array({raw})"), F.expr(f"array({rules})"), apply)

@@ -53,4 +53,7 @@ def salted_join(
     salt = F.when(cannot_match, row_hash).otherwise(F.pmod(row_hash, parts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if how == "inner":
+        # Broadcasting the rows would bring all parts of a hot key back together in one task.
+        salted = salted.hint("merge")
     return salted.drop("_parts").join(copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")

@@ -23,8 +23,10 @@ def to_long(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name:
 
     ``unpivot`` would compile one projection per column; this compiles one generator.
     """
-    cells = ", ".join(f"named_struct('{name}', '{column}', 'value', double(`{column}`))" for column in columns)
-    return rows.selectExpr(*keep, f"inline(array({cells}))")
+    values = ", ".join(f"double(`{column}`)" for column in columns)
+    labels = ", ".join(f"'{column}'" for column in columns)
+    cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_index, value)")
+    return cells.selectExpr(*keep, f"array({labels})[_index] AS {name}", "value")
 
 
 def one_row_each(spark: SparkSession, **labels: Sequence[str]) -> DataFrame:

@@ -1,18 +1,26 @@
-"""Aggregates over a fixed number of preceding rows."""
+"""Means and standard deviations over a fixed number of preceding rows.
+
+Spark sums a sliding frame anew for every row, which makes long frames the costliest step of the features.
+Running sums would be cheap, but a single huge value would spoil their precision for the rest of a series.
+Both functions here avoid the long frames without that loss.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_AGGREGATES = {"mean": F.avg, "stddev": F.stddev_samp}
+
 
 class Trailing(NamedTuple):
-    """``aggregate`` of ``column`` over the ``length`` rows before a row; NULL with fewer than ``at_least`` values."""
+    """``statistic`` of ``column`` over the ``length`` rows before a row; NULL with fewer than ``at_least`` values."""
 
-    aggregate: Callable[[Column], Column]
+    statistic: Literal["mean", "stddev"]
     column: str
     length: int
     at_least: int
@@ -21,14 +29,31 @@ class Trailing(NamedTuple):
 def with_trailing(
     rows: DataFrame, measures: Mapping[str, Trailing], series: Sequence[str], on: str = "date"
 ) -> DataFrame:
-    """Add the named ``measures`` to every row of each series."""
-    by_date = Window.partitionBy(*series).orderBy(on)
+    """Add the named ``measures`` to every row of each series.
 
-    def framed(measure: Trailing) -> Column:
-        frame, value = by_date.rowsBetween(-measure.length, -1), F.col(measure.column)
-        return F.when(F.count(value).over(frame) >= measure.at_least, measure.aggregate(value).over(frame))
-
-    return rows.withColumns({name: framed(measure) for name, measure in measures.items()})
+    Only one short frame slides, as long as the common divisor of the lengths. A longer frame pools the
+    counts, means and variances of the short stretches that it is made of.
+    """
+    stretch = math.gcd(*(measure.length for measure in measures.values()))
+    by_date = Window.partitionBy(*series).orderBy(on)
+    frame = by_date.rowsBetween(-stretch, -1)
+
+    # Flat columns without NULLs keep the generated code small enough for the JVM to compile.
+    nearest, earlier, means, spreads = {}, {}, {}, {}
+    for name, measure in measures.items():
+        stretches = [_Moments.of(measure.column, back) for back in range(0, measure.length, stretch)]
+        for moment, aggregate in zip(stretches[0], (F.count, F.avg, F.var_pop)):
+            nearest[moment] = F.coalesce(aggregate(measure.column).over(frame), F.lit(0.0))
+        for index, moments in enumerate(stretches[1:], start=1):
+            for moment, source in zip(moments, stretches[0]):
+                earlier[moment] = F.lag(source, index * stretch, 0.0).over(by_date)
+
+        n = sum(F.col(part.n) for part in stretches)
+        means[name] = F.when(n >= measure.at_least, sum(F.col(part.n) * F.col(part.mean) for part in stretches) / n)
+        if measure.statistic == "stddev":
+            spreads[name] = F.sqrt(F.try_divide(sum(part.squares_around(name) for part in stretches), n - 1))
+    pooled = rows.withColumns(nearest).withColumns(earlier).withColumns(means).withColumns(spreads)
+    return pooled.drop(*nearest, *earlier)
 
 
 def trailing_at(
@@ -36,8 +61,8 @@ def trailing_at(
 ) -> DataFrame:
     """``with_trailing`` for just the rows whose ``marker`` column is not NULL; far cheaper when they are few.
 
-    A sliding frame is summed anew for every row. Here the marked rows are numbered, each row is sent to
-    just the numbers that it lies within reach of, and one aggregation without a shuffle does the rest.
+    The marked rows are numbered, each row is sent to just the numbers that it lies within reach of, and
+    one aggregation without a shuffle does the rest.
     """
     by_date = Window.partitionBy(*series).orderBy(on)
     ends = {"_so_far": Window.currentRow, "_total": Window.unboundedFollowing}
@@ -54,8 +79,23 @@ def trailing_at(
 
     def gathered(measure: Trailing) -> Column:
         value = F.when(~is_own & (F.col("_number") <= F.col(f"_reach_{measure.length}")), F.col(measure.column))
-        return F.when(F.count(value) >= measure.at_least, measure.aggregate(value))
+        return F.when(F.count(value) >= measure.at_least, _AGGREGATES[measure.statistic](value))
 
     own_values = (F.max(F.when(is_own, F.col(name))).alias(name) for name in rows.columns if name not in series)
     results = (gathered(measure).alias(name) for name, measure in measures.items())
     return sent.groupBy(*series, "_number").agg(*own_values, *results).select(*rows.columns, *measures)
+
+
+class _Moments(NamedTuple):
+    """Names of the columns that describe one stretch of values."""
+
+    n: str
+    mean: str
+    variance: str
+
+    @classmethod
+    def of(cls, column: str, back: int) -> _Moments:
+        return cls(*(f"_{column}_{moment}_{back}" for moment in cls._fields))
+
+    def squares_around(self, centre: str) -> Column:
+        return F.expr(f"{self.n} * ({self.variance} + ({self.mean} - {centre}) * ({self.mean} - {centre}))")

@@ -12,6 +12,7 @@ from gapline.operators.joins import key_set, salted_join
 from gapline.operators.keys import key_counts
 from gapline.operators.ranks import cumulative_counts, exact_quantiles
 from gapline.operators.reshape import small_table
+from gapline.operators.rolling import Trailing, trailing_at, with_trailing
 from gapline.operators.timeline import asof_join, overlay, run_lengths, same_day_join
 from gapline.operators.versions import flag_latest, latest, upsert
 from tests.support import column_of, day, physical_plan, rows_of
@@ -52,6 +53,28 @@ def test_a_null_ends_a_run(series):
     assert column_of(run_lengths(rows, "x", "run"), "run") == [1, 2, 1, 1, 1, 2, 3, 1]
 
 
+@pytest.mark.parametrize("lengths", [(14, 63), (3, 5)])
+def test_trailing_statistics_equal_brute_force_after_a_huge_value(spark, lengths):
+    random = np.random.default_rng(4)
+    values = np.r_[random.normal(size=40), 1e15, random.normal(size=150), np.full(80, 500.0), np.full(70, np.nan), 1]
+    values[random.random(len(values)) < 0.2] = np.nan
+    marked = (random.random(len(values)) < 0.05) | (np.arange(len(values)) % 100 < 3)
+    lines = [("A", day(t), None if np.isnan(x) else x, marked[t] or None) for t, x in enumerate(values)]
+    rows = small_table(spark, [*lines, ("B", day(-1), 9.0, None)], "symbol string, date date, x double, mark boolean")
+    measures = {"mean": Trailing("mean", "x", lengths[0], 2), "spread": Trailing("stddev", "x", lengths[1], 3)}
+
+    def brute_force(statistic, measure):
+        frames = (pd.Series(values[max(t - measure.length, 0) : t]).dropna() for t in range(len(values)))
+        return np.array([statistic(frame) if len(frame) >= measure.at_least else np.nan for frame in frames])
+
+    every_row = with_trailing(rows, measures, ["symbol"]).where("symbol = 'A'").orderBy("date").toPandas()
+    marked_rows = trailing_at(rows, "mark", measures, ["symbol"]).orderBy("date").toPandas()
+    for name, statistic in (("mean", pd.Series.mean), ("spread", pd.Series.std)):
+        expected = brute_force(statistic, measures[name])
+        np.testing.assert_allclose(every_row[name], expected, rtol=1e-10)
+        np.testing.assert_allclose(marked_rows[name], expected[marked], rtol=1e-10)
+
+
 def test_the_latest_version_is_taken_whole_and_flagged_once(spark):
     rows = spark.range(6000).selectExpr("if(id % 2 = 0, NULL, id % 5) AS key", "id", "nullif(id, 5999) AS value")
     winners = [(None, 5998, 5998), (0, 5995, 5995), (1, 5991, 5991), (2, 5997, 5997), (3, 5993, 5993), (4, 5999, None)]
