@@ -18,8 +18,8 @@ from gapline.ml.split import VALIDATION
 _BOOK = ("split", "threshold")
 _VOLATILITY_FLOOR = 1e-12
 
-# Thresholds with the same positions must tie, in whatever order their returns were summed.
-_SHARPE_DECIMALS = 9
+# Decimal sums do not depend on their order, so thresholds with the same positions tie to the last bit.
+_EXACT = "decimal(28,20)"
 
 
 def positions(scored: DataFrame, config: StrategyConfig = StrategyConfig()) -> DataFrame:
@@ -41,11 +41,9 @@ def positions(scored: DataFrame, config: StrategyConfig = StrategyConfig()) -> D
 
 def daily_returns(scored: DataFrame, config: StrategyConfig = StrategyConfig()) -> DataFrame:
     """Per split, threshold and event date: the mean net return of all its events, flat ones included."""
-    return (
-        positions(scored, config)
-        .groupBy(*_BOOK, "date")
-        .agg(F.count("*").alias("n_events"), F.sum("pos").alias("n_long"), F.avg("net").alias("daily_return"))
-    )
+    mean_net = F.sum(F.col("net").cast(_EXACT)).cast("double") / F.count("*")
+    days = positions(scored, config).groupBy(*_BOOK, "date")
+    return days.agg(F.count("*").alias("n_events"), F.sum("pos").alias("n_long"), mean_net.alias("daily_return"))
 
 
 def with_equity(daily: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def sweep_thresholds(scored: DataFrame, config: StrategyConfig = StrategyConfig(
     """
     mean, volatility = F.avg("daily_return"), F.stddev_samp("daily_return")
     statistics = (
-        daily_returns(scored, config)
+        with_equity(daily_returns(scored, config))
         .groupBy(*_BOOK)
         .agg(
             F.sum("n_events").alias("n_events"),
@@ -71,9 +69,9 @@ def sweep_thresholds(scored: DataFrame, config: StrategyConfig = StrategyConfig(
             mean.alias("daily_mean"),
             volatility.alias("daily_vol"),
             (mean / (volatility + _VOLATILITY_FLOOR) * math.sqrt(config.periods_per_year)).alias("sharpe"),
-            (F.product(1 + F.col("daily_return")) - 1).alias("tot_ret"),
+            (F.max_by("equity", "date") - 1).alias("tot_ret"),
         )
     )
     # One row per split and threshold is left, so a single ordered window is safe.
-    best_first = Window.orderBy(F.col("split") != VALIDATION, F.round("sharpe", _SHARPE_DECIMALS).desc(), "threshold")
+    best_first = Window.orderBy(F.col("split") != VALIDATION, F.desc_nulls_last("sharpe"), "threshold")
     return statistics.withColumn("is_best", F.col("threshold") == F.first("threshold").over(best_first))

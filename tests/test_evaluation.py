@@ -97,3 +97,11 @@ def test_the_threshold_is_chosen_on_the_validation_split_and_each_split_starts_f
     assert rows_of(sweep.where("is_best"), "split", "threshold", "n_long") == [("bt", 0.5, 2), ("fw", 0.5, 0)]
     assert rows_of(sweep.where("is_best AND split = 'fw'"), "sharpe", "tot_ret") == [(0.0, 0.0)]
     assert strategy.sweep_thresholds(scored, StrategyConfig(thresholds=())).isEmpty()
+
+
+def test_thresholds_with_the_same_positions_tie_exactly(spark):
+    columns = ("string(id % 97) AS symbol", "date_from_unix_date(int(id / 97)) AS date", f"sin(id) / 9 AS {TARGET}")
+    scored = spark.range(20_000).selectExpr(*columns, "'bt' AS split", "if(id % 3 = 0, 0.1D, 0.9D) AS prob_up")
+    sweep = strategy.sweep_thresholds(scored).orderBy("threshold").collect()
+    assert len({(row.sharpe, row.tot_ret) for row in sweep}) == 1
+    assert [row.is_best for row in sweep] == [True, False, False, False]
