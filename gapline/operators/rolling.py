@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 _AGGREGATES = {"mean": F.avg, "stddev": F.stddev_samp}
 
+# A pooled mean can be off by this share of itself, which must not give equal values a spread.
+_ROUNDING_ERROR = 2e-15
+
 
 class Trailing(NamedTuple):
     """``statistic`` of ``column`` over the ``length`` rows before a row; NULL with fewer than ``at_least`` values."""
@@ -39,21 +42,20 @@ def with_trailing(
     frame = by_date.rowsBetween(-stretch, -1)
 
     # Flat columns without NULLs keep the generated code small enough for the JVM to compile.
-    nearest, earlier, means, spreads = {}, {}, {}, {}
+    nearest, earlier, stretches = {}, {}, {}
     for name, measure in measures.items():
-        stretches = [_Moments.of(measure.column, back) for back in range(0, measure.length, stretch)]
-        for moment, aggregate in zip(stretches[0], (F.count, F.avg, F.var_pop)):
+        stretches[name] = [_Moments.of(measure.column, back) for back in range(0, measure.length, stretch)]
+        first, *others = stretches[name]
+        for moment, aggregate in zip(first, (F.count, F.avg, F.var_pop)):
             nearest[moment] = F.coalesce(aggregate(measure.column).over(frame), F.lit(0.0))
-        for index, moments in enumerate(stretches[1:], start=1):
-            for moment, source in zip(moments, stretches[0]):
+        for index, moments in enumerate(others, start=1):
+            for moment, source in zip(moments, first):
                 earlier[moment] = F.lag(source, index * stretch, 0.0).over(by_date)
 
-        n = sum(F.col(part.n) for part in stretches)
-        means[name] = F.when(n >= measure.at_least, sum(F.col(part.n) * F.col(part.mean) for part in stretches) / n)
-        if measure.statistic == "stddev":
-            spreads[name] = F.sqrt(F.try_divide(sum(part.squares_around(name) for part in stretches), n - 1))
-    pooled = rows.withColumns(nearest).withColumns(earlier).withColumns(means).withColumns(spreads)
-    return pooled.drop(*nearest, *earlier)
+    rows = rows.withColumns(nearest).withColumns(earlier)
+    for name, measure in measures.items():
+        rows = _with_pooled(rows, name, measure, stretches[name])
+    return rows.drop(*nearest, *earlier)
 
 
 def trailing_at(
@@ -99,3 +101,13 @@ class _Moments(NamedTuple):
 
     def squares_around(self, centre: str) -> Column:
         return F.expr(f"{self.n} * ({self.variance} + ({self.mean} - {centre}) * ({self.mean} - {centre}))")
+
+
+def _with_pooled(rows: DataFrame, name: str, measure: Trailing, stretches: Sequence[_Moments]) -> DataFrame:
+    n = sum(F.col(part.n) for part in stretches)
+    mean = F.when(n >= measure.at_least, sum(F.col(part.n) * F.col(part.mean) for part in stretches) / n)
+    if measure.statistic == "mean":
+        return rows.withColumn(name, mean)
+    spread = F.sqrt(F.try_divide(sum(part.squares_around("_mean") for part in stretches), n - 1))
+    denoised = F.when(F.col(name) <= F.abs("_mean") * _ROUNDING_ERROR, 0.0).otherwise(F.col(name))
+    return rows.withColumn("_mean", mean).withColumn(name, spread).withColumn(name, denoised).drop("_mean")

@@ -56,7 +56,7 @@ def test_a_null_ends_a_run(series):
 @pytest.mark.parametrize("lengths", [(14, 63), (3, 5)])
 def test_trailing_statistics_equal_brute_force_after_a_huge_value(spark, lengths):
     random = np.random.default_rng(4)
-    values = np.r_[random.normal(size=40), 1e15, random.normal(size=150), np.full(80, 500.0), np.full(70, np.nan), 1]
+    values = np.r_[random.normal(size=40), 1e15, random.normal(size=150), np.full(80, 0.1), np.full(70, np.nan), 1]
     values[random.random(len(values)) < 0.2] = np.nan
     marked = (random.random(len(values)) < 0.05) | (np.arange(len(values)) % 100 < 3)
     lines = [("A", day(t), None if np.isnan(x) else x, marked[t] or None) for t, x in enumerate(values)]

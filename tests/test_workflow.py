@@ -21,9 +21,10 @@ from gapline.plans.predict import predict
 from gapline.plans.train import fit_linear_bundle, split_events, train_and_save
 from gapline.plans.workflow import run_workflow
 from gapline.queries import evaluation, models, requests
+from gapline.queries.sql import statement
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, SCORING_REQUESTS, STORED_TABLES, SYMBOLS
 from gapline.sources.tables import Substituted
-from tests.support import assert_same_rows, auc, response, rows_of
+from tests.support import assert_same_rows, auc, connect, response, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +125,19 @@ def test_the_forward_check_keeps_the_threshold_of_the_validation_split(sample):
     assert result.groupby("split").n_long.is_monotonic_decreasing.all()
 
 
+def test_the_rebuild_scores_against_the_reloaded_prices_and_not_the_stored_ones(sample):
+    with connect(sample.root) as database:
+        for table, loader in (("symbols", "load_symbols"), ("daily_prices", "reload_daily_prices")):
+            database.execute(f"CREATE TABLE new_{table} AS {statement(loader)}")
+            database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM new_{table}")
+        resolved = database.sql(statement("resolve_request_dates")).filter("mode = 'on_or_before'").to_arrow_table()
+
+    predictions = requests.rebuild_train_and_predict(sample.spark, sample.root).toArrow()
+    placement = ["request_id", "symbol", "effective_date", "status"]
+    assert_same_rows(predictions.select(placement), resolved.select(placement))
+    assert all((row["prob_up"] is not None) == (row["status"] == "ok") for row in predictions.to_pylist())
+
+
 def test_too_few_dates_fail_after_the_loads_and_save_no_model(folder, store, tmp_path):
     landed = [response(1, "listing", None, [{"symbol": "A"}]), response(2, "daily", "A", [{"date": "2024-01-02"}])]
     with pytest.raises(TooFewDatesError):
