@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -69,7 +71,7 @@ def test_trailing_statistics_equal_brute_force_after_a_huge_value(spark, lengths
 
     every_row = with_trailing(rows, measures, ["symbol"]).where("symbol = 'A'").orderBy("date").toPandas()
     marked_rows = trailing_at(rows, "mark", measures, ["symbol"]).orderBy("date").toPandas()
-    for name, statistic in (("mean", pd.Series.mean), ("spread", pd.Series.std)):
+    for name, statistic in (("mean", statistics.mean), ("spread", statistics.stdev)):
         expected = brute_force(statistic, measures[name])
         np.testing.assert_allclose(every_row[name], expected, rtol=1e-10)
         np.testing.assert_allclose(marked_rows[name], expected[marked], rtol=1e-10)
