@@ -1,9 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's feature is its
-log-count ratio if the text holds it, else zero. The penalty of the linear model thus bears lightly on
-n-grams that naive Bayes already trusts. Presence is used rather than frequency, so that one insult is
-not diluted by a long text around it.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's feature is its count
+times its log-count ratio, so the penalty of the linear model bears lightly on n-grams that naive Bayes
+already trusts. Counts saturate early and are not divided by the length: a long text does not dilute an
+insult, and repetition does not turn a harmless word into one.
 """
 
 from __future__ import annotations
@@ -33,17 +33,18 @@ class ToxicityConfig:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the sample of labelled documents. Of their hashed n-grams, the model takes
-    at most ``max_features`` whose link with the label has a G statistic of ``min_evidence`` or more.
+    at most ``max_features`` whose link with the label has a G statistic of ``min_evidence`` or more. An
+    n-gram counts at most ``saturation`` times in a text.
     """
 
-    ngram_sizes: tuple[int, ...] = (3, 4, 5)
+    ngram_sizes: tuple[int, ...] = (3, 4, 5, 6)
     hash_bits: int = 22
+    saturation: int = 3
     max_examples: int = 20_000
-    max_features: int = 20_000
-    min_evidence: float = 6.0
+    max_features: int = 10_000
+    min_evidence: float = 15.0
     smoothing: float = 0.5
-    penalty: float = 1e-3
-    l1_share: float = 0.5
+    penalty: float = 0.01
     max_iterations: int = 60
 
 
@@ -63,8 +64,8 @@ class ToxicityModel:
         """
 
         def log_odds(texts: pa.Array) -> pa.Array:
-            found = _features_present(self.buckets, self.config, texts)
-            return pa.array([self.intercept + self.weights[features].sum() for features in found], pa.float64())
+            found = _feature_counts(self.buckets, self.config, texts)
+            return pa.array([self.intercept + (self.weights * counts).sum() for counts in found], pa.float64())
 
         return docs.withColumn(output, sigmoid(per_batch(docs.sparkSession, log_odds, "double")(utf8(text_col))))
 
@@ -92,19 +93,14 @@ def fit_toxicity(
     buckets, scales = map(np.array, zip(*ratios))
     balanced = (n_clean + n_toxic) / 2 / F.when(F.col("label") == 1, n_toxic).otherwise(n_clean)
     learner = LogisticRegression(
-        weightCol="weight",
-        regParam=config.penalty,
-        elasticNetParam=config.l1_share,
-        standardization=False,
-        maxIter=config.max_iterations,
+        weightCol="weight", regParam=config.penalty, standardization=False, maxIter=config.max_iterations
     )
     fitted = learner.fit(_scaled_features(examples, buckets, scales, config).withColumn("weight", balanced))
-    weights = fitted.coefficients.toArray() * scales
-    return ToxicityModel(buckets[weights != 0], weights[weights != 0], fitted.intercept, config)
+    return ToxicityModel(buckets, fitted.coefficients.toArray() * scales, fitted.intercept, config)
 
 
 def ngram_buckets(text: bytes, config: ToxicityConfig) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of the lower-cased text between two spaces, some of them more than once."""
+    """The hashes of all n-grams of the lower-cased text between two spaces, a stretch at a time."""
     characters, longest = f" {text.decode(errors='replace').lower()} ", max(config.ngram_sizes)
     for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
         stretch = characters[start : start + _CHARACTERS_AT_ONCE + longest - 1]
@@ -113,7 +109,7 @@ def ngram_buckets(text: bytes, config: ToxicityConfig) -> Iterator[np.ndarray]:
         for size in range(1, longest + 1):
             hashes = (hashes[:-1] + codes[size - 1 :]) * _MULTIPLIER
             if size in config.ngram_sizes:
-                wanted.append(hashes)
+                wanted.append(hashes[:_CHARACTERS_AT_ONCE])
         yield (np.concatenate(wanted) >> np.uint64(64 - config.hash_bits)).view(np.int64)
 
 
@@ -152,26 +148,25 @@ def _count_texts(config: ToxicityConfig, batches: Iterator[pa.RecordBatch]) -> I
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _features_present(buckets: np.ndarray, config: ToxicityConfig, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the positions in ``buckets`` of those that it holds."""
+def _feature_counts(buckets: np.ndarray, config: ToxicityConfig, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the saturated count of each of the ``buckets``."""
     positions = np.zeros(2**config.hash_bits, np.min_scalar_type(len(buckets)))
     positions[buckets] = np.arange(1, len(buckets) + 1)
     for text in texts.to_pylist():
-        present = np.zeros(len(buckets) + 1, bool)
-        for hashed in ngram_buckets(text, config):
-            present[positions[hashed]] = True
-        yield np.flatnonzero(present[1:])
+        found = (positions[hashed] for hashed in ngram_buckets(text, config))
+        counts = sum(np.bincount(some[some > 0] - 1, minlength=len(buckets)) for some in found)
+        yield np.minimum(counts, config.saturation)
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, scales: np.ndarray, config: ToxicityConfig) -> DataFrame:
     """The examples with the sparse vector ``features``."""
 
     def terms(texts: pa.Array) -> pa.Array:
-        found = list(_features_present(buckets, config, texts))
+        found = [np.arange(len(buckets)).repeat(counts) for counts in _feature_counts(buckets, config, texts)]
         return pa.array(found, pa.list_(pa.int64())).cast(pa.list_(pa.string()))
 
     vocabulary = [str(position) for position in range(len(buckets))]
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="present")
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="present", outputCol="features")
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="counts", outputCol="features")
     with_terms = examples.select("label", per_batch(examples.sparkSession, terms, "array<string>")("text").alias("terms"))
-    return scaling.transform(presence.transform(with_terms))
+    return scaling.transform(counting.transform(with_terms))
