@@ -80,13 +80,16 @@ class GatedAttention(NamedTuple):
         learning_rate: float,
         weight_decay: float,
     ) -> GatedAttention:
-        """The network after one Adam step for each row of bag numbers in ``batches``, at a falling rate."""
+        """The network after one Adam step for each row of bag numbers in ``batches``, at a falling rate.
+
+        Only the encoder's weights decay. Attention must be free to grow sharp, or long bags would dilute it.
+        """
         network = self
         means, squares = ([np.zeros_like(weight) for weight in self] for _ in range(2))
         for step, batch in enumerate(batches, start=1):
             chosen = [bags[number] for number in batch]
             slopes = network.gradient(np.concatenate(chosen), np.array([len(bag) for bag in chosen]), labels[batch])
-            slopes = [slope + weight_decay * weight for slope, weight in zip(slopes, network)]
+            slopes = slopes._replace(encoder=slopes.encoder + weight_decay * network.encoder)
             means = [0.9 * mean + 0.1 * slope for mean, slope in zip(means, slopes)]
             squares = [0.999 * square + 0.001 * slope**2 for square, slope in zip(squares, slopes)]
             rate = learning_rate * (1 - (step - 1) / len(batches)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
