@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
 # Names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
 _DESCRIBES_CONTEXT = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -119,9 +120,10 @@ class _Stripper(HTMLParser):
         self._block_ended = False
 
     def lines_of(self, html: str) -> list[Line]:
-        """Read a whole page. The comment ends a tag or comment that the page leaves open, as a browser would."""
-        self.feed(html.removeprefix("﻿") + "<!---->")
-        self.close()
+        """Read a whole page. A tag or comment that is cut off at its end is markup too."""
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            self.close()
         self._end_line()
         return self._lines
 
