@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -35,6 +36,7 @@ class BytePairTokenizer:
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._pair_ranks = PairRanks(ranks)
         self._pattern = regex.compile(pattern)
+        self._too_new = _newest_letters()
 
     @classmethod
     def from_file(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> BytePairTokenizer:
@@ -58,7 +60,7 @@ class BytePairTokenizer:
 
     def encode_batch(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of some UTF-8 texts. Each distinct piece is merged once."""
-        split = [pa.array(self._pattern.findall(text.decode(errors="replace")), pa.binary()) for text in texts.to_pylist()]
+        split = [pa.array(self._split(text.decode(errors="replace")), pa.binary()) for text in texts.to_pylist()]
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return pa.ListArray.from_arrays(by_piece.offsets.take(np.cumsum([0, *map(len, split)])), by_piece.values)
@@ -69,6 +71,12 @@ class BytePairTokenizer:
         tokens = self._tokens.take(pc.if_else(is_known, ids.values, None))
         return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b""), None)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join("\N{REPLACEMENT CHARACTER}" if character in self._too_new else character for character in text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """A piece that is a token stands for itself, even where no order of merges would reach it."""
         ranks = pc.index_in(pieces, self._tokens)
@@ -77,3 +85,12 @@ class BytePairTokenizer:
         merged = merge_pieces(pieces.filter(~is_token).to_pylist(), self._pair_ranks)
         places = np.where(is_token, is_token.cumsum(), len(whole) + (~is_token).cumsum()) - 1
         return pa.concat_arrays([whole, merged]).take(places)
+
+
+def _newest_letters() -> frozenset[str]:
+    """The letters and digits that ``regex`` knows from a newer Unicode than Arrow's.
+
+    tiktoken does not know them either, and splits them off as symbols. Doing the same keeps the ids equal.
+    """
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(letters.filter(pc.invert(pc.utf8_is_alnum(letters))).to_pylist())
