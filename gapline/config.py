@@ -33,6 +33,11 @@ class RequestConfig:
         if self.date_mode not in DATE_MODES:
             raise ValueError(f"Unknown date mode {self.date_mode!r}; choose from {DATE_MODES}")
 
+    @property
+    def window_days(self) -> int:
+        """The number of days that a request sees."""
+        return self.lookback_days + self.lookahead_days + 1
+
 
 @dataclass(frozen=True)
 class SplitConfig:
@@ -66,17 +71,16 @@ class PreprocessConfig:
 class ModelConfig:
     """Hyperparameters of the six candidate models.
 
-    A fully grown forest is as large as its training set, yet every executor needs a copy.
-    ``forest_max_leaves`` bounds a tree by raising the leaf size above ``forest_min_leaf`` once
-    there are more train events than their product.
+    ``forest_inputs`` is the number of inputs among which a forest's node chooses, as MLlib names it. The
+    bins are the most candidate thresholds per input.
     """
 
     seed: int = 42
     logistic_penalty: float = 1.0
     logistic_max_iterations: int = 4000
     ridge_penalty: float = 10.0
-    bins_per_input: int = 32
     learning_rate: float = 0.05
+    boosting_bins: int = 255
     boosting_depth: int = 6
     boosting_min_leaf: int = 20
     direction_rounds: int = 300
@@ -86,9 +90,9 @@ class ModelConfig:
     min_improvement: float = 1e-7
     direction_trees: int = 600
     gap_trees: int = 800
-    forest_candidates: int = 24
+    forest_inputs: str = "sqrt"
+    forest_bins: int = 32
     forest_min_leaf: int = 10
-    forest_max_leaves: int = 1024
 
 
 @dataclass(frozen=True)

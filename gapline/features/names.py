@@ -85,3 +85,12 @@ DATED_FEATURES = (
 )
 SNAPSHOT_FEATURES = (*SCORE_FEATURES, *KEY_METRIC_FEATURES, *RATIO_FEATURES)
 FEATURES = (*DATED_FEATURES, *SNAPSHOT_FEATURES)
+
+# The features by the data that they need. An interaction needs both the report and the prices.
+FEATURE_GROUPS = {
+    "surprise": (*SURPRISE_FEATURES, *INTERACTION_FEATURES),
+    "market": (*BAR_FEATURES, *INTERACTION_FEATURES),
+    "report_history": (*VALUATION_FEATURES, *GROWTH_FEATURES, "days_since_earn"),
+    "dcf_and_ratings": ("dcf_to_preclose", *RATING_FEATURES),
+    "snapshots": SNAPSHOT_FEATURES,
+}

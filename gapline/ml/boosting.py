@@ -1,78 +1,98 @@
-"""Histogram gradient boosting that stops once a held-out part of train no longer improves.
+"""Gradient-boosted trees from MLlib, stopped once a held-out part of train no longer improves.
 
-MLlib's boosting does not fit this job. It gives its first tree full weight whatever the learning rate,
-can only stop at the very first round without a gain, and runs one Spark job per level of every tree.
-
-Here several trees grow at once, each one level behind the other, so a single pass completes a round.
-The upper splits of a tree are thus chosen a few rounds early, which is harmless at a small learning
-rate; its last splits and its leaf values always use the current residuals.
+MLlib's own early stopping ends at the first round without a gain, which on noisy labels is often the
+second. To wait out a stall, the trees are fitted without it and the losses are traced afterwards. If the
+trace shows no stall yet, the fit is repeated with twice the rounds; being seeded, it begins with the same trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from functools import partial
-from itertools import islice
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, TARGET
 from gapline.ml.training_set import TrainingSet
-from gapline.ml.trees import Bins, Block, TreePredictor, Trees, cached_blocks, from_total
+from gapline.operators.ranks import exact_quantiles
 from gapline.operators.reshape import small_table
 
-# A pass adds at most this many trees to the cached scores before they are cached anew.
-_RESCORE_EVERY = 20
+BoostedTrees = GBTClassificationModel | GBTRegressionModel
+
+_FIRST_ROUNDS = 32
+
+
+@dataclass(frozen=True)
+class BoostedPredictor:
+    """Boosted trees. A classifier predicts the chance of class 1."""
+
+    model: BoostedTrees
+    name: str = "boosted"
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add column ``output`` to rows that have the input vector."""
+        is_classifier = isinstance(self.model, GBTClassificationModel)
+        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        return self.model.transform(rows).select(*rows.columns, value.alias(output))
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Write the model to a new ``folder``, and return what ``load`` needs besides."""
+        self.model.write().session(spark).save(folder)
+        return {"is_classifier": isinstance(self.model, GBTClassificationModel)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: Mapping[str, Any]) -> BoostedPredictor:
+        """Read back what ``save`` wrote and returned."""
+        kind = GBTClassificationModel if saved["is_classifier"] else GBTRegressionModel
+        return cls(kind.read().session(spark).load(folder))
 
 
-def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> TreePredictor:
+class Trace(NamedTuple):
+    """The held-out loss of each round up to the stop, a model with at least those rounds, and the rows it fitted."""
+
+    holdout_losses: list[float]
+    model: BoostedTrees
+    fitted_rows: DataFrame
+
+
+def fit_boosted_direction(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedPredictor:
     """Boost on the log loss of the direction, without class weights."""
-    model, _ = boost(train, DIRECTION, config.direction_rounds, config)
-    return model
+    return _fit_to_stop(train, DIRECTION, config.direction_rounds, config)
 
 
-def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> TreePredictor:
+def fit_boosted_gap(train: TrainingSet, config: ModelConfig = ModelConfig()) -> BoostedPredictor:
     """Boost on the squared error of the gap."""
-    model, _ = boost(train, TARGET, config.gap_rounds, config)
-    return model
+    return _fit_to_stop(train, TARGET, config.gap_rounds, config)
 
 
 def gap_loss_trace(train: TrainingSet, config: ModelConfig = ModelConfig()) -> DataFrame:
     """The boosted gap model's mean squared errors after each round, with the best round marked."""
-    _, losses = boost(train, TARGET, config.gap_rounds, config)
-    best = int(losses[:, 1].argmin())
-    trace = [(index + 1, *pair, index == best) for index, pair in enumerate(losses.tolist())]
+    holdout_losses, model, fitted_rows = trace_to_stop(train, TARGET, config.gap_rounds, config)
+    best = holdout_losses.index(min(holdout_losses))
+    rounds = enumerate(zip(_losses(model, fitted_rows), holdout_losses))
     schema = "round_no int, fit_loss double, holdout_loss double, is_best boolean"
-    return small_table(train.rows.sparkSession, trace, schema)
+    return small_table(train.rows.sparkSession, [(index + 1, *pair, index == best) for index, pair in rounds], schema)
 
 
-def boost(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> tuple[TreePredictor, np.ndarray]:
-    """The model at the round where boosting stops, and each round's mean fitted and held-out loss."""
-    is_fitted = ~is_held_out(train.rows, config)
-    n_fitted, mean = train.rows.where(is_fitted).agg(F.count("*"), F.avg(label)).first()
-    if not n_fitted:
+def trace_to_stop(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> Trace:
+    """Boost until the held-out loss first stalls, or for ``max_rounds``."""
+    held_out = is_held_out(train.rows, config)
+    fitted_rows, n_rounds = train.rows.where(~held_out), min(_FIRST_ROUNDS, max_rounds)
+    if fitted_rows.isEmpty():
         raise ValueError(f"{train.size} train events are too few to hold some out for early stopping")
-    log_loss = label == DIRECTION
-    start = _log_odds(mean) if log_loss else mean
-    bins = Bins.fit(train.rows.where(is_fitted), config.bins_per_input)
-
-    trees, losses = [], []
-    with (
-        cached_blocks(train.rows, bins, label, weight=is_fitted) as blocks,
-        closing(_rounds(blocks, bins, start, log_loss, config)) as rounds,
-    ):
-        for tree, total_losses in islice(rounds, max_rounds):
-            trees.append(tree.unbinned(bins))
-            losses.append(total_losses / (n_fitted, train.size - n_fitted))
-            if has_stalled([holdout for _, holdout in losses], config):
-                break
-    return TreePredictor("boosted", trees, offset=start, log_odds=log_loss), np.array(losses)
+    while True:
+        model = _fit(fitted_rows, label, n_rounds, config)
+        losses = _losses(model, train.rows.where(held_out))
+        stop = next((end for end in range(1, n_rounds + 1) if has_stalled(losses[:end], config)), None)
+        if stop or n_rounds == max_rounds:
+            return Trace(losses[:stop], model, fitted_rows)
+        n_rounds = min(2 * n_rounds, max_rounds)
 
 
 def is_held_out(rows: DataFrame, config: ModelConfig) -> Column:
@@ -80,8 +100,9 @@ def is_held_out(rows: DataFrame, config: ModelConfig) -> Column:
 
     Unlike ``rand``, a hash draws the same rows again when a lost partition is recomputed.
     """
-    draw = F.xxhash64("symbol", "date", F.lit(config.seed)).cast("double")
-    return draw <= rows.agg(F.percentile_approx(draw, config.holdout_share)).first()[0]
+    draw = F.shiftright(F.xxhash64("symbol", "date", F.lit(config.seed)), 12).cast("double")
+    draws = rows.select(F.lit(0).alias("all"), draw.alias("draw"))
+    return draw <= exact_quantiles(draws, ["all"], "draw", {"limit": config.holdout_share}).first()["limit"]
 
 
 def has_stalled(losses: Sequence[float], config: ModelConfig) -> bool:
@@ -92,74 +113,27 @@ def has_stalled(losses: Sequence[float], config: ModelConfig) -> bool:
     return min(recent) >= before - config.min_improvement
 
 
-def _log_odds(share: float) -> float:
-    """Finite even when only one class occurs."""
-    return math.log(max(share, 1e-9) / max(1 - share, 1e-9))
+def _fit_to_stop(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> BoostedPredictor:
+    holdout_losses, model, fitted_rows = trace_to_stop(train, label, max_rounds, config)
+    n_rounds = len(holdout_losses)
+    return BoostedPredictor(model if model.getNumTrees == n_rounds else _fit(fitted_rows, label, n_rounds, config))
 
 
-def _rounds(
-    blocks: RDD[Block], bins: Bins, start: float, log_loss: bool, config: ModelConfig
-) -> Iterator[tuple[Trees, np.ndarray]]:
-    """Endlessly, the next finished tree and the total losses after it, at one Spark job each."""
-    finished, growing = [], []
-    while True:
-        # Scores always derive from the first blocks, so the lineage behind a lost partition stays short.
-        n_scored = len(finished)
-        scored = blocks.map(partial(_add_trees, finished[:], start)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            while len(finished) < n_scored + _RESCORE_EVERY:
-                growing.append(Trees.roots(1))
-                current = scored.map(partial(_add_trees, finished[n_scored:], 0.0))
-                sums = current.map(partial(_losses_and_histograms, growing, len(bins.edges), log_loss))
-                losses, growing = from_total(sums, partial(_deepen_all, growing, bins, config.boosting_min_leaf))
-                if finished:
-                    yield finished[-1], losses
-                if len(growing) == config.boosting_depth:
-                    finished.append(growing.pop(0).scaled(config.learning_rate))
-        finally:
-            scored.unpersist()
-
-
-def _add_trees(trees: Sequence[Trees], offset: float, block: Block) -> Block:
-    return block._replace(score=sum((tree.total(block.binned) for tree in trees), block.score + offset))
-
-
-def _losses_and_histograms(growing: Sequence[Trees], n_bins: int, log_loss: bool, block: Block) -> np.ndarray:
-    """A block's fitted and held-out loss, then its rows, residuals and curvature by tree, leaf and bin."""
-    if log_loss:
-        chance = np.exp(-np.logaddexp(0, -block.score))
-        residual, curvature = block.label - chance, chance * (1 - chance)
-        loss = np.logaddexp(0, block.score) - block.label * block.score
-    else:
-        residual, curvature = block.label - block.score, np.ones_like(block.label)
-        loss = residual**2
-
-    fitted = block.weight > 0
-    binned = block.binned[fitted]
-    residuals, curvatures = (amount[fitted].repeat(binned.shape[1]) for amount in (residual, curvature))
-
-    def histogram(tree: Trees) -> list[np.ndarray]:
-        cells = (np.searchsorted(tree.leaves, tree.leaves_of(binned)) * n_bins + binned).ravel()
-        add_up = partial(np.bincount, cells, minlength=len(tree.leaves) * n_bins)
-        counts = add_up()
-        return [counts, add_up(residuals), add_up(curvatures) if log_loss else counts]
-
-    return np.append([loss[fitted].sum(), loss[~fitted].sum()], np.hstack([histogram(tree) for tree in growing]))
-
-
-def _deepen_all(
-    growing: Sequence[Trees], bins: Bins, min_leaf: int, sums: np.ndarray
-) -> tuple[np.ndarray, list[Trees]]:
-    """The losses, and the trees with each leaf split at its best bin.
-
-    A leaf's value, its residuals over its curvature, is a Newton step.
-    """
-    losses, histograms = sums[:2], sums[2:].reshape(3, -1, len(bins.edges))
-    cuts = np.r_[bins.catch_all, bins.cuts]
-    running, first_of_input = histograms.cumsum(axis=2), np.searchsorted(bins.inputs, bins.inputs[cuts])
-    left = running.take(cuts, axis=2) - (running - histograms).take(first_of_input, axis=2)
-    per_tree = np.split(left, np.cumsum([len(tree.leaves) for tree in growing]), axis=1)
-    return losses, [
-        tree.split(tree.leaves, np.broadcast_to(cuts, own.shape[1:]), own, bins, min_leaf)
-        for tree, own in zip(growing, per_tree)
-    ]
+def _fit(rows: DataFrame, label: str, n_rounds: int, config: ModelConfig) -> BoostedTrees:
+    learner = (GBTClassifier if label == DIRECTION else GBTRegressor)(
+        labelCol=label,
+        maxIter=n_rounds,
+        stepSize=config.learning_rate,
+        maxDepth=config.boosting_depth,
+        maxBins=config.boosting_bins,
+        minInstancesPerNode=config.boosting_min_leaf,
+        seed=config.seed,
+    )
+    return learner.fit(rows)
+
+
+def _losses(model: BoostedTrees, rows: DataFrame) -> list[float]:
+    """The mean loss after each round. MLlib reports the log loss doubled."""
+    if isinstance(model, GBTClassificationModel):
+        return [loss / 2 for loss in model.evaluateEachIteration(rows)]
+    return list(model.evaluateEachIteration(rows, "squared"))

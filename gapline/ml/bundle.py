@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapline.config import Config
 from gapline.features.names import TARGET, TARGET_KEY
+from gapline.ml.boosting import BoostedPredictor
+from gapline.ml.forests import ForestPredictor
 from gapline.ml.linear import LinearPredictor
 from gapline.ml.predictor import Predictor
 from gapline.ml.preprocess import VECTOR, Preprocessing
-from gapline.ml.trees import TreePredictor
 from gapline.session import run_concurrently
 from gapline.sources.files import Manifests
 
 _ROLES = ("classifier", "regressor")
-_KINDS = {kind.__name__: kind for kind in (LinearPredictor, TreePredictor)}
+_KINDS = {kind.__name__: kind for kind in (LinearPredictor, BoostedPredictor, ForestPredictor)}
 
 
 @dataclass(frozen=True)

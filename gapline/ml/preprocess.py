@@ -6,12 +6,12 @@ median, and features that had such values in train get a 0/1 indicator input as
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.config import PreprocessConfig
@@ -98,6 +98,15 @@ class Preprocessing:
         """The raw features, in model order."""
         return [line.feature for line in self.statistics]
 
+    @property
+    def n_inputs(self) -> int:
+        """The number of model inputs: clamped features and indicators."""
+        return len(self._inputs())
+
+    def without(self, features: Collection[str]) -> Preprocessing:
+        """The same preprocessing for all but some features. Each was fitted by itself, so nothing is refitted."""
+        return Preprocessing(tuple(line for line in self.statistics if line.feature not in features), self.max_magnitude)
+
     def to_inputs(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per input row and model input: the ``keep`` columns, ``input_name`` and ``value``."""
         inputs = self._inputs()

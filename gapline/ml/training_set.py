@@ -15,9 +15,9 @@ from gapline.session import materialize
 
 BALANCED_WEIGHT = "balanced_weight"
 
-# Each pass of a learner ships its statistics from every partition, so tiny partitions only add overhead.
-_MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 250_000
+# Each pass of a learner reads the rows of a partition and ships its statistics. Letting the number of
+# partitions grow as the square root of the events, in units of this many, keeps both costs low.
+_PARTITION_UNIT = 1_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,8 +41,7 @@ class TrainingSet:
         rows = preprocessing.with_vector(train).select(
             "symbol", "date", VECTOR, TARGET, DIRECTION, (size / 2 / class_size).alias(BALANCED_WEIGHT)
         )
-        busy_cores = min(size // _MIN_PARTITION_ROWS, train.sparkSession.sparkContext.defaultParallelism)
-        partitions = max(busy_cores, math.ceil(size / _MAX_PARTITION_ROWS))
-        # A fixed placement and order make the seeded learners repeat their results.
+        # Placement and order follow from the data alone, so the seeded learners repeat their results on any cluster.
+        partitions = math.ceil(math.sqrt(size / _PARTITION_UNIT))
         placed = rows.repartition(partitions, "symbol", "date").sortWithinPartitions("symbol", "date")
         return cls(materialize(placed), size, preprocessing)

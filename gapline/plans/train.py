@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.config import Config
-from gapline.evaluation.metrics import CLASSIFICATION, REGRESSION, rank_models, task_metrics
+from gapline.evaluation.metrics import CLASSIFICATION, REGRESSION, direction_metrics, gap_metrics, rank_models, task_metrics
 from gapline.evaluation.screening import target_correlations
 from gapline.evaluation.strategy import sweep_thresholds
 from gapline.features.events import REQUIRED_FOR_TRAINING, complete_cases, featured_events, panel, with_required_values
-from gapline.features.names import DIRECTION, TARGET
+from gapline.features.names import DIRECTION, FEATURE_GROUPS, TARGET
 from gapline.functions.aggregates import correlation
 from gapline.ml.boosting import fit_boosted_direction, fit_boosted_gap
 from gapline.ml.bundle import ModelBundle
 from gapline.ml.forests import fit_forest_direction, fit_forest_gap
 from gapline.ml.linear import fit_logistic, fit_ridge
 from gapline.ml.predictor import Predictor
-from gapline.ml.preprocess import feature_names
+from gapline.ml.preprocess import Preprocessing, feature_names
 from gapline.ml.split import TRAIN, VALIDATION, event_dates, only, split_by_date
 from gapline.ml.training_set import TrainingSet
-from gapline.operators.reshape import small_table, to_long
+from gapline.operators.reshape import small_table, stack, to_long
 from gapline.schemas import Table
 from gapline.session import materialize, run_concurrently
 from gapline.sources.store import Store
@@ -139,6 +139,30 @@ def walk_forward(events: DataFrame, config: Config = Config()) -> DataFrame:
     return small_table(events.sparkSession, run_concurrently(events.sparkSession, evaluate, test_years), schema)
 
 
+def ablate_groups(
+    events: DataFrame, groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS, config: Config = Config()
+) -> DataFrame:
+    """Fit the linear models without each group of features, and compare them per split with leaving out 'none'."""
+    train_events, groups = only(events, TRAIN), {"none": (), **groups}
+    complete = Preprocessing.fit(train_events, config.preprocess)
+
+    def score_without(name: str) -> DataFrame:
+        train = TrainingSet.from_fitted(train_events, complete.without(groups[name]))
+        bundle = ModelBundle(train.preprocessing, fit_logistic(train, config.models), fit_ridge(train, config.models))
+        return bundle.score(events).select(F.lit(name).alias("model"), "split", TARGET, "prob_up", "expected_ret")
+
+    scored = materialize(stack(run_concurrently(events.sparkSession, score_without, groups)))
+    metrics = direction_metrics(scored).drop("n_events").join(gap_metrics(scored), ["model", "split"])
+    left_out, same_split = F.col("model"), Window.partitionBy("split")
+    n_inputs = F.coalesce(*(F.when(left_out == name, complete.without(group).n_inputs) for name, group in groups.items()))
+    changes = (
+        (F.col(name) - F.max(F.when(left_out == "none", F.col(name))).over(same_split)).alias(f"{name}_change")
+        for name in ("auc", "mae")
+    )
+    sizes = ("n_events", n_inputs.alias("n_inputs"))
+    return metrics.select(left_out.alias("left_out"), "split", *sizes, "auc", "mae", *changes)
+
+
 def _predictions(vectors: DataFrame, models: Sequence[Predictor], output: str) -> DataFrame:
     """One row per event and model, from a single pass over the events."""
     for model in models:

@@ -15,7 +15,7 @@ from gapline.ml.linear import fit_logistic, fit_ridge
 from gapline.ml.predictor import Predictor
 from gapline.ml.split import TRAIN, only
 from gapline.ml.training_set import TrainingSet
-from gapline.plans.train import fit_linear_bundle, split_events, train_and_save, walk_forward
+from gapline.plans.train import ablate_groups, fit_linear_bundle, split_events, train_and_save, walk_forward
 from gapline.session import scratch_folder
 from gapline.sources.tables import ParquetFolder
 
@@ -83,6 +83,11 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(split_events(ParquetFolder(spark, data_dir)))
 
 
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the linear models gain or lose on each split when one group of features is left out."""
+    return ablate_groups(split_events(ParquetFolder(spark, data_dir)))
+
+
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Predictor], label: str, output: str
 ) -> DataFrame:

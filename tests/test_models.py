@@ -7,20 +7,21 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import RDD
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, FEATURES, TARGET
 from gapline.ml import boosting, forests, linear
+from gapline.ml.bundle import ModelBundle
 from gapline.ml.preprocess import VECTOR, Preprocessing
 from gapline.ml.split import only
 from gapline.ml.training_set import BALANCED_WEIGHT, TrainingSet
-from gapline.ml.trees import TreePredictor
 from gapline.plans.train import split_events, walk_forward
 from gapline.queries import models
-from tests.support import auc
+from gapline.session import setting
+from tests.support import assert_same_rows, auc
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,9 @@ def predictions(model, rows):
     return model.predict(rows, "output").orderBy("symbol", "date").select("output").toPandas().output.to_numpy()
 
 
-def model_inputs(table, is_train):
+def model_inputs(table, is_train, features=FEATURES):
     """Preprocessing in pandas, with a leading column of ones."""
-    raw = table[list(FEATURES)].astype(float)
+    raw = table[list(features)].astype(float)
     raw = raw.where(raw.abs() <= 1e12)
     clamped = raw.clip(raw[is_train].quantile(0.01), raw[is_train].quantile(0.99), axis=1)
     filled = clamped.fillna(clamped[is_train].median()).loc[:, raw[is_train].notna().any()]
@@ -58,8 +59,8 @@ def solve_ridge(x, y, weights, penalty):
     return np.linalg.lstsq(design / scale, np.r_[y * np.sqrt(weights), np.zeros(x.shape[1] - 1)])[0] / scale
 
 
-def exact_ridge(table, is_train):
-    x = model_inputs(table, is_train)
+def exact_ridge(table, is_train, features=FEATURES):
+    x = model_inputs(table, is_train, features)
     return x @ solve_ridge(x[is_train], table[TARGET][is_train], np.ones(is_train.sum()), 10.0)
 
 
@@ -96,6 +97,29 @@ def test_walking_forward_refits_everything_on_earlier_years(events, table):
         assert row.corr == pytest.approx(np.corrcoef(actual, predicted)[0, 1], abs=1e-5)
 
 
+def test_each_ablation_refits_without_its_group(sample):
+    table = split_events(sample).toPandas()
+    result = models.feature_group_ablation(sample.spark, sample.root).toPandas().set_index(["left_out", "split"])
+    left_out = {
+        "none": [],
+        "surprise": [*range(1, 9), 29, 30],
+        "market": [*range(9, 19), 29, 30],
+        "report_history": range(19, 29),
+        "dcf_and_ratings": range(31, 38),
+        "snapshots": range(38, 67),
+    }
+    is_train, complete = table.split == "train", result.loc["none"].sort_index()
+    assert len(result) == 18
+    for name, numbers in left_out.items():
+        features = [feature for number, feature in enumerate(FEATURES, start=1) if number not in numbers]
+        errors = (exact_ridge(table, is_train, features) - table[TARGET]).abs().groupby(table.split)
+        own = result.loc[name].sort_index()
+        assert own.n_events.tolist() == errors.size().tolist()
+        assert set(own.n_inputs) == {model_inputs(table, is_train, features).shape[1] - 1}
+        np.testing.assert_allclose(own.mae, errors.mean(), atol=1e-6)
+        np.testing.assert_allclose(own[["auc_change", "mae_change"]], own[["auc", "mae"]] - complete[["auc", "mae"]])
+
+
 @pytest.mark.parametrize("fit", [linear.fit_logistic, boosting.fit_boosted_direction, forests.fit_forest_direction])
 def test_classifiers_keep_up_with_the_surprise_on_later_events(fit, events, table, train):
     scored = table.assign(p=predictions(fit(train), train.preprocessing.with_vector(events)))
@@ -129,45 +153,45 @@ def toy_training_set(spark, toy, partitions=3):
     return TrainingSet(rows.cache(), len(toy), Preprocessing((), 1e12))
 
 
-def test_the_first_boosted_tree_is_the_greedy_tree_shrunk_by_the_learning_rate(spark, toy):
-    config, train = ModelConfig(boosting_depth=3), toy_training_set(spark, toy)
-    model, _ = boosting.boost(train, TARGET, 1, config)
+def test_each_boosted_tree_is_the_greedy_tree_on_the_current_residuals(spark, toy):
+    config, train = ModelConfig(boosting_depth=3, gap_rounds=4), toy_training_set(spark, toy)
     fitted = train.rows.where(~boosting.is_held_out(train.rows, config))
     known = fitted.orderBy("date").select("x", TARGET).toPandas()
     x, y = np.stack(known.x), known[TARGET].to_numpy()
 
-    def leaf_means(rows, depth):
+    def leaf_means(residuals, rows, depth):
         cuts = [rows & (x[:, column] <= cut) for column in range(x.shape[1]) for cut in np.unique(x[:, column])]
         halves = [(left, rows & ~left) for left in cuts if 20 <= left.sum() <= rows.sum() - 20]
         if not depth or not halves:
-            return rows * y[rows].mean()
-        best = min(halves, key=lambda pair: sum(half.sum() * y[half].var() for half in pair))
-        return sum(leaf_means(half, depth - 1) for half in best)
+            return rows * residuals[rows].mean()
+        best = min(halves, key=lambda pair: sum(half.sum() * residuals[half].var() for half in pair))
+        return sum(leaf_means(residuals, half, depth - 1) for half in best)
 
-    expected = y.mean() + 0.05 * (leaf_means(np.ones(len(y), bool), 3) - y.mean())
-    np.testing.assert_allclose(predictions(model, fitted), expected, atol=1e-12)
+    # The first tree is the starting model. The others follow the gradient of the squared error, twice the residual.
+    expected = leaf_means(y, np.ones(len(y), bool), 3)
+    for _ in range(3):
+        expected += 0.05 * leaf_means(2 * (y - expected), np.ones(len(y), bool), 3)
+    np.testing.assert_allclose(predictions(boosting.fit_boosted_gap(train, config), fitted), expected, atol=1e-12)
 
 
 @pytest.mark.parametrize("label", [TARGET, DIRECTION])
 def test_reported_losses_are_those_of_the_returned_model(spark, toy, label):
     config, train = ModelConfig(), toy_training_set(spark, toy)
-    model, losses = boosting.boost(train, label, 25, config)
-    scored = model.predict(train.rows, "p").withColumn("held_out", boosting.is_held_out(train.rows, config))
+    losses, model, _ = boosting.trace_to_stop(train, label, 8, config)
+    held_out = boosting.BoostedPredictor(model).predict(train.rows.where(boosting.is_held_out(train.rows, config)), "p")
     y, p = F.col(label), F.col("p")
     loss = (y - p) ** 2 if label == TARGET else -F.log(F.when(y == 1, p).otherwise(1 - p))
-    fitted, held_out = scored.groupBy("held_out").agg(F.avg(loss), F.count("*")).orderBy("held_out").collect()
-    assert len(model.groups) == len(losses) == 25
-    assert losses[-1] == pytest.approx([fitted[1], held_out[1]])
-    assert held_out[2] == len(toy) / 10
-    assert all(tree.sizes.min() >= 20 and len(tree.sizes) < 2**7 for tree in model.groups)
+    assert model.getNumTrees == len(losses) == 8
+    assert held_out.agg(F.avg(loss), F.count("*")).first() == (pytest.approx(losses[-1]), len(toy) / 10)
+    assert (model.getMaxBins(), model.getMinInstancesPerNode(), max(tree.depth for tree in model.trees)) == (255, 20, 6)
 
 
-def test_boosting_gives_the_same_model_when_its_cached_rows_are_lost(spark, toy, monkeypatch):
-    train = toy_training_set(spark, toy, partitions=1)
-    _, undisturbed = boosting.boost(train, TARGET, 25, ModelConfig())
-    monkeypatch.setattr(RDD, "persist", lambda rdd, _level: rdd)
-    _, recomputed = boosting.boost(train, TARGET, 25, ModelConfig())
-    np.testing.assert_array_equal(recomputed, undisturbed)
+def test_the_stop_does_not_depend_on_how_many_rounds_are_tried_first(spark, toy, monkeypatch):
+    config, train = ModelConfig(boosting_depth=1, patience=2, min_improvement=5e-5), toy_training_set(spark, toy)
+    at_once = boosting.trace_to_stop(train, TARGET, 500, config).holdout_losses
+    monkeypatch.setattr(boosting, "_FIRST_ROUNDS", 2)
+    assert boosting.trace_to_stop(train, TARGET, 500, config).holdout_losses == pytest.approx(at_once)
+    assert 4 < boosting.fit_boosted_gap(train, config).model.getNumTrees == len(at_once) < 32
 
 
 def test_patience_counts_from_the_round_before_the_stall():
@@ -188,28 +212,66 @@ def test_the_loss_trace_ends_at_the_first_stall(sample):
 
 
 def test_every_forest_leaf_is_the_weighted_mean_of_at_least_ten_events(spark, toy):
-    model = forests.fit_forest_direction(toy_training_set(spark, toy), ModelConfig(direction_trees=130))
-    assert sum(trees.n_trees for trees in model.groups) == model.divisor == 130
-    for trees in model.groups:
-        reached = trees.leaves_of(np.stack(toy.x))
-        leaves, sizes = np.unique(reached, return_counts=True)
-        weights, labels = (toy[name].repeat(trees.n_trees) for name in (BALANCED_WEIGHT, DIRECTION))
-        sums, totals = np.bincount(reached.ravel(), weights * labels), np.bincount(reached.ravel(), weights)
-        assert sizes.min() >= 10
-        np.testing.assert_allclose(trees.values[leaves], sums[leaves] / totals[leaves], atol=1e-12)
-
-
-def test_a_forest_is_bounded_in_size_and_does_not_depend_on_partitioning(spark, toy, tmp_path):
-    config = ModelConfig(gap_trees=20, forest_max_leaves=6)
-    whole, spread = (toy_training_set(spark, toy, partitions) for partitions in (1, 5))
-    model = forests.fit_forest_gap(whole, config)
-    expected = predictions(model, whole.rows)
-    assert np.count_nonzero(model.groups[0].children == 0) <= 20 * 6
-    np.testing.assert_allclose(predictions(forests.fit_forest_gap(spread, config), spread.rows), expected)
-    assert not np.allclose(predictions(forests.fit_forest_gap(whole, replace(config, seed=1)), whole.rows), expected)
-
-    folder = str(tmp_path / "forest")
-    assert (predictions(TreePredictor.load(spark, folder, model.save(spark, folder)), whole.rows) == expected).all()
+    train = toy_training_set(spark, toy)
+    model = forests.fit_forest_direction(train, ModelConfig(direction_trees=130))
+    trees = np.hstack([leaves_reached(grove, train.rows) for grove in model.groves]).T
+    weights, labels = toy[BALANCED_WEIGHT], toy[DIRECTION]
+    means = [(np.bincount(leaves, weights * labels) / np.bincount(leaves, weights))[leaves] for leaves in trees]
+    assert len(trees) == model.n_trees == 130 and len(np.unique(trees, axis=0)) > 100
+    assert min(np.bincount(leaves).min() for leaves in trees) >= 10
+    np.testing.assert_allclose(predictions(model, train.rows), np.mean(means, axis=0), atol=1e-12)
+
+
+def leaves_reached(grove, rows):
+    leaves = grove.transform(rows, {grove.leafCol: "leaves"}).orderBy("date").select("leaves").collect()
+    return np.array([row.leaves.toArray() for row in leaves], int)
+
+
+def continuous_events(spark, size):
+    """Events whose features take no value twice, so that any change in the binning shows."""
+    random = np.random.default_rng(7)
+    table = pd.DataFrame(random.normal(size=(size, 4)), columns=FEATURES[:4]).assign(symbol="A", date=range(size))
+    table[TARGET] = 0.05 * table[FEATURES[0]] + random.normal(0, 0.03, size)
+    return spark.createDataFrame(table.assign(**{DIRECTION: (table[TARGET] > 0).astype(int)})).cache()
+
+
+def continuous_training_set(events):
+    return TrainingSet.from_fitted(events, Preprocessing.fit(events, features=FEATURES[:4]))
+
+
+def test_the_leaf_size_does_not_grow_with_the_events(spark):
+    train = continuous_training_set(continuous_events(spark, 25_000))
+    (grove,) = forests.fit_forest_gap(train, ModelConfig(gap_trees=1)).groves
+    sizes = np.bincount(leaves_reached(grove, train.rows).ravel())
+    assert sizes.min() == 10 and len(sizes) > 1500
+
+
+@pytest.mark.parametrize("fit", [forests.fit_forest_gap, forests.fit_forest_direction, boosting.fit_boosted_gap])
+def test_trees_depend_on_the_seed_but_not_on_partitions_or_cores(spark, fit, monkeypatch):
+    config = ModelConfig(gap_trees=3, direction_trees=3, gap_rounds=3, forest_min_leaf=200)
+    events = continuous_events(spark, 12_000)
+
+    def fit_and_predict(cores, config):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with setting(spark, "spark.sql.shuffle.partitions", str(cores)):
+            train = continuous_training_set(events.repartition(cores))
+            return predictions(fit(train, config), train.rows)
+
+    expected = fit_and_predict(2, config)
+    np.testing.assert_allclose(fit_and_predict(13, config), expected, atol=1e-12)
+    assert not np.allclose(fit_and_predict(2, replace(config, seed=1)), expected)
+
+
+def test_tree_models_survive_saving_and_loading(spark, tmp_path):
+    config = ModelConfig(gap_trees=101, direction_trees=3, gap_rounds=3, direction_rounds=3)
+    train = continuous_training_set(events := continuous_events(spark, 150))
+    for fits in (
+        (forests.fit_forest_direction, boosting.fit_boosted_gap),
+        (boosting.fit_boosted_direction, forests.fit_forest_gap),
+    ):
+        fitted = ModelBundle(train.preprocessing, *(fit(train, config) for fit in fits))
+        fitted.save(spark, str(tmp_path))
+        assert_same_rows(ModelBundle.load(spark, str(tmp_path)).score(events).toArrow(), fitted.score(events).toArrow())
 
 
 @pytest.mark.parametrize(
