@@ -61,6 +61,23 @@ def metric_values(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return stack(map(long_form, tables)).withColumn("value", finite("value"))
 
 
+def stored_cells(source: TableSource) -> DataFrame:
+    """Every value of the five tables outside their keys, as a ``text_value`` or a ``number_value``."""
+
+    def cells(table: Table) -> DataFrame:
+        values = ", ".join(
+            f"struct('{name}' AS column_name, string({name if kind == 'string' else 'NULL'}) AS text_value,"
+            f" double({'NULL' if kind == 'string' else name}) AS number_value)"
+            for name, kind in fields(table).items()
+            if name not in table.key
+        )
+        date_text = F.col(table.date_column).cast("string") if table.date_column else F.lit("")
+        key = (F.lit(table.name).alias("table_name"), "symbol", date_text.alias("date_text"))
+        return source.read(table).select(*key, F.inline(F.expr(f"array({values})")))
+
+    return stack(map(cells, FUNDAMENTALS))
+
+
 def newest_versions(stored: DataFrame, lines: DataFrame, table: Table, stamp: str) -> DataFrame:
     """Per key, the newest among the stored row and the good lines of all exports, dated in column ``stamp``.
 

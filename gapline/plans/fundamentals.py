@@ -17,6 +17,7 @@ from gapline.ingest.fundamentals import LINE_ORIGIN, bad_lines, fault_counts
 from gapline.operators.reshape import small_table
 from gapline.plans.load import load_time
 from gapline.schemas import FUNDAMENTALS, Table
+from gapline.session import materialize, run_concurrently
 from gapline.sources.csv_exports import check_file, check_lines, file_name, good_records
 from gapline.sources.files import exists
 from gapline.sources.store import Store
@@ -66,14 +67,16 @@ class ExportRefusedError(ValueError):
         self.checks = checks
 
 
-def load_export_folder(store: Store, folder: str, multi_line: bool = False) -> list[FileCheck]:
+def load_export_folder(store: Store, folder: str) -> list[FileCheck]:
     """Load the export whose five CSV files lie in ``folder``, or raise ``ExportRefusedError``."""
     paths = {table: f"{folder}/{file_name(table)}" for table in FUNDAMENTALS}
-    checked = {
-        table: check_file(store.spark, path, table, multi_line)
-        for table, path in paths.items()
-        if exists(store.spark, path)
-    }
+    present = [table for table, path in paths.items() if exists(store.spark, path)]
+
+    def check(table: Table) -> DataFrame:
+        # What is published must be what was checked, even if a file changes meanwhile.
+        return materialize(check_file(store.spark, paths[table], table).drop("line"))
+
+    checked = dict(zip(present, run_concurrently(store.spark, check, present)))
     checks = _file_checks(map(file_name, checked), fault_counts(checked).collect() if checked else [])
     if not all(check.passed for check in checks):
         raise ExportRefusedError(checks)
@@ -84,8 +87,8 @@ def load_export_folder(store: Store, folder: str, multi_line: bool = False) -> l
 def load_landed_exports(store: Store, lines: DataFrame) -> DataFrame:
     """Apply all exports in a table of landed lines in date order, and report on each of their files.
 
-    All exports are checked in one job, which returns five lines of counts per export day. Only the
-    last accepted export is written, since it would replace the earlier ones whole.
+    All exports are checked in one job, which returns five lines of counts per export day. Each accepted
+    export is then published in turn, and ``rows_after`` is counted from the tables as they stand after it.
     """
     checked = {table: check_lines(lines, table) for table in FUNDAMENTALS}
     known_file = F.when(F.col("file_name").isin([file_name(table) for table in FUNDAMENTALS]), F.col("file_name"))
@@ -97,18 +100,16 @@ def load_landed_exports(store: Store, lines: DataFrame) -> DataFrame:
         for export in files.join(counts, "export_date", "left").collect()
     }
 
-    report, sizes, newest_accepted = [], None, None
+    report, sizes = [], None
     for export_date, checks in sorted(exports.items()):
         accepted = all(check.passed for check in checks)
         if accepted:
-            newest_accepted, sizes = export_date, [check.n_lines for check in checks]
+            _publish(store, {table: rows.where(F.col("export_date") == export_date) for table, rows in checked.items()})
         else:
             log.warning("Refused the export of %s", export_date)
-            sizes = sizes or [store.read(table).count() for table in FUNDAMENTALS]
+        if accepted or sizes is None:
+            sizes = run_concurrently(store.spark, lambda table: store.read(table).count(), FUNDAMENTALS)
         report += [(export_date, *check, accepted, size) for check, size in zip(checks, sizes)]
-
-    if newest_accepted is not None:
-        _publish(store, {table: rows.where(F.col("export_date") == newest_accepted) for table, rows in checked.items()})
     return small_table(store.spark, report, _REPORT_SCHEMA)
 
 

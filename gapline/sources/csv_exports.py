@@ -6,7 +6,7 @@ is reported with its reason and column, instead of failing the job or loading ha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapline.functions.parsing import fits
@@ -15,6 +15,12 @@ from gapline.schemas import Table
 _MISSHAPEN = "_misshapen"
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
 
+# A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED_TEXT}"?)?+[^,\n]*+'
+_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
+_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
+
 
 def file_name(table: Table) -> str:
     """The name of the file that feeds ``table``."""
@@ -38,19 +44,32 @@ def split_line(*names: str) -> Column:
 
 def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The landed data lines of ``table``'s file with their text fields, ``reason`` and ``column_name``."""
-    own = data_lines(lines).where(F.col("file_name") == file_name(table))
-    split = own.select("*", split_line(*fields(table), _MISSHAPEN))
-    return _with_fault(split, table, F.col(_MISSHAPEN).isNotNull() | (F.col("line") == ""))
+    return _check_records(data_lines(lines).where(F.col("file_name") == file_name(table)), table)
+
+
+def check_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The records of a CSV file, or of a folder of pieces, checked exactly like landed lines."""
+    return _check_records(file_records(spark, path), table)
 
 
-def check_file(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
-    """The records of a CSV file, or of a folder of pieces, with ``reason`` and ``column_name``.
+def file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record of the files at ``path`` as a ``line``, without each file's first, which is its header.
 
-    Blank lines are skipped. ``multi_line`` allows line ends inside quotes, but then a file can no
-    longer be split among tasks.
+    Spark's CSV reader would hide blank lines, so the files are read as text, split among tasks. Only if some
+    line break lies inside quotes is each file read whole, since a split could then fall within a record.
     """
-    reader = spark.read.schema(_text_schema(*fields(table), _MISSHAPEN)).options(**_DIALECT)
-    return _with_fault(reader.csv(path, header=True, multiLine=multi_line), table, F.col(_MISSHAPEN).isNotNull())
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
+        placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+        in_block = Window.partitionBy("file_path", "file_block_start").orderBy("_read_order")
+        is_header = (F.row_number().over(in_block) == 1) & (F.col("file_block_start") == 0)
+        records = placed.withColumn("_read_order", F.monotonically_increasing_id()).withColumn("is_header", is_header)
+    else:
+        text = F.regexp_replace("value", r"\A\x{FEFF}", "")
+        numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("number", "value")
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        records = files.select(numbered).withColumn("is_header", F.col("number") == 0)
+    return records.where(~F.col("is_header")).select(F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
 def good_records(checked: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -63,6 +82,11 @@ def _text_schema(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
+def _check_records(records: DataFrame, table: Table) -> DataFrame:
+    split = records.select("*", split_line(*fields(table), _MISSHAPEN))
+    return _with_fault(split, table, F.col(_MISSHAPEN).isNotNull() | (F.col("line") == ""))
+
+
 def _with_fault(split: DataFrame, table: Table, misshapen: Column) -> DataFrame:
     """Name each record's first fault: 'field_count', 'bad_value' or 'empty_key', and its leftmost column."""
     names, kinds = list(fields(table)), list(fields(table).values())

@@ -15,8 +15,10 @@ from gapline.plans.fundamentals import (
     read_landed_file,
 )
 from gapline.schemas import CSV_LINES, DCF, FUNDAMENTALS, RATINGS, SCORES
+from gapline.session import setting
+from gapline.sources.csv_exports import file_records
 from gapline.sources.store import Transaction
-from tests.support import day, moment, rows_of
+from tests.support import column_of, day, moment, rows_of
 
 
 def export(symbol="A", **changes):
@@ -83,9 +85,31 @@ def test_a_faulty_export_folder_changes_nothing(export_folder, store, change, fi
     assert store.version() == 0
 
 
-def test_a_quoted_field_may_span_lines_on_request(export_folder, store):
-    load_export_folder(store, export_folder(export(ratings=['A,2024-01-01,"two\nlines",,,,,,'])), multi_line=True)
-    assert rows_of(store.read(RATINGS), "rating") == [("two\nlines",)]
+def test_a_quoted_field_may_span_lines(export_folder, store):
+    ratings = ['A,2024-01-01,"two ""whole""\n\nlines\r\n",,,,,,', 'A,2024-01-02,5" nail,,,,,,', 'A,2024-01-03,"B",,,,,,']
+    load_export_folder(store, export_folder(export(ratings=ratings)))
+    assert column_of(store.read(RATINGS), "rating") == ['two "whole"\n\nlines\r\n', '5" nail', "B"]
+
+
+@pytest.mark.parametrize("grade", ["A", '"two\nlines"'])
+def test_files_and_landed_lines_get_the_same_verdict(export_folder, landed_lines, store, grade):
+    files = export(
+        dcf=["A,2024-01-01,1,1", "", "A,2024-01-02,1,1", "A,2024-01-02,2,2", ""],
+        ratings=[f"A,2024-01-01,{grade},,,,,,", "", "  ", ",2024-01-01,,,,,,,"],
+        scores=['#A,U"SD,,,,,,,,,', "B,USD,x,,,,,,,,"],
+    )
+    with pytest.raises(ExportRefusedError) as refusal:
+        load_export_folder(store, export_folder(files))
+    assert sorted(refusal.value.checks) == rows_of(load_landed_exports(store, landed_lines(files)), *FileCheck._fields)
+    assert [check.n_bad for check in refusal.value.checks] == [2, 3, 1, 0, 0]
+
+
+def test_only_the_first_record_of_each_piece_is_its_header(spark, tmp_path):
+    lines = [f"line {number}" for number in range(200)]
+    (tmp_path / "1.csv").write_text("\n".join(["header", *lines[:150], ""]))
+    (tmp_path / "2.csv").write_text("\n".join(["", *lines[150:]]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        assert rows_of(file_records(spark, str(tmp_path))) == sorted((line,) for line in lines)
 
 
 def test_a_stop_between_two_tables_is_repaired_by_a_rerun(landed_lines, store, monkeypatch):
@@ -111,6 +135,14 @@ def test_the_last_accepted_export_stands(landed_lines, store):
     outcome = rows_of(report.where("table_name = 'dcf'"), "export_date", "accepted", "rows_after")
     assert outcome == [(day(0), False, 0), (day(1), True, 2), (day(2), True, 0), (day(3), False, 0)]
     assert rows_of(store.read(SCORES), "symbol") == [("B",)]
+    assert store.version() == 2
+
+
+def test_the_report_counts_what_was_written(landed_lines, store, monkeypatch):
+    write = Transaction._write
+    monkeypatch.setattr(Transaction, "_write", lambda transaction, table, rows: write(transaction, table, rows.limit(1)))
+    report = load_landed_exports(store, landed_lines(export()))
+    assert rows_of(report.where("table_name = 'dcf'"), "n_lines", "rows_after") == [(2, 1)]
 
 
 def test_money_rounds_half_away_from_zero_and_refused_lines_are_counted(landed_lines):
