@@ -19,14 +19,19 @@ _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` take at most ``max_bytes``, by a job that measures them all."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return size <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``rows``, materialized and measured, with a broadcast hint if they take at most ``max_bytes``.
 
     Spark would find that out only after it had begun to shuffle the large side of the join.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def key_set(rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapline.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
+
 # The number of groups among which the versions of one key are spread.
 _SALTS = 1024
 
@@ -37,15 +39,29 @@ def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag
     )
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Merge ``updates`` into ``stored``; both must be unique on ``keys``.
 
     An update overwrites every column it has, even with NULL. Columns it lacks keep their stored
     value. Column ``action`` tells whether a row was 'inserted', 'updated' or 'kept'.
+
+    While the updates' keys are small enough to broadcast, kept rows go straight from the scan to the
+    result and only the others are shuffled. ``updates`` is read more than once, so materialize a costly one.
     """
+    keys = list(keys)
+    if not fits_broadcast(updates.select(keys), max_broadcast_bytes):
+        return _merge(stored, updates, keys)
+    touched = F.broadcast(updates.select(keys))
+    kept = stored.join(touched, keys, "left_anti").withColumn("action", F.lit("kept"))
+    return _merge(stored.join(touched, keys, "left_semi").select(stored.columns), updates, keys).unionByName(kept)
+
+
+def _merge(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     changing = [name for name in updates.columns if name not in keys]
     incoming = updates.select(*keys, F.struct(*changing).alias("_update"))
-    joined = stored.withColumn("_stored", F.lit(True)).join(incoming, list(keys), "full")
+    joined = stored.withColumn("_stored", F.lit(True)).join(incoming, keys, "full")
 
     untouched = F.col("_update").isNull()
     merged = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"_update.{name}")) for name in changing}

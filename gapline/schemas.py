@@ -15,7 +15,8 @@ class Table:
     """A table layout. ``columns`` maps names to Spark SQL types, in order.
 
     A ``yearly`` table is written with one folder per year, so a date filter skips whole files.
-    ``newest_by`` orders the versions of a row in a table that is updated batch by batch.
+    ``newest_by`` orders the versions of a row in a table that is updated batch by batch. With
+    ``symbol_buckets``, its files are split by a hash of the symbol, so a read of a few symbols skips most.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     columns: Mapping[str, str] = field(hash=False, repr=False)
     yearly: bool = False
     newest_by: tuple[str, ...] = ()
+    symbol_buckets: int = 0
 
     @property
     def ddl(self) -> str:

@@ -13,13 +13,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.operators.reshape import small_table
 from gapline.operators.versions import latest, upsert
 from gapline.schemas import Table
-from gapline.session import run_concurrently, scratch_folder
+from gapline.session import materialize, run_concurrently, scratch_folder
 from gapline.sources.files import Manifests, matching_names, qualified
 from gapline.sources.tables import ParquetFolder
 
@@ -108,9 +108,9 @@ class Transaction:
         self._spark, self._root, self._before = spark, root, before
         self.written: Contents = {}
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``, including this transaction's writes."""
-        return _read_parts(self._spark, table, self._parts(table))
+    def read(self, table: Table, symbols: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``, including this transaction's writes; if given, only those of ``symbols``."""
+        return _read_parts(self._spark, table, self._parts(table), symbols)
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Make the given rows the whole of their tables. The tables are written side by side."""
@@ -123,7 +123,7 @@ class Transaction:
         Years without an update are neither read nor rewritten. The new files keep ``action`` as an
         extra column, which readers of the plain table do not see.
         """
-        parts, spared = self._parts(table), []
+        parts, spared, updates = self._parts(table), [], materialize(updates)
         if any(part.year is not None for part in parts):
             years = {year for (year,) in updates.select(F.year(table.date_column)).distinct().collect()}
             spared = [part for part in parts if part.year not in years]
@@ -156,16 +156,32 @@ class Transaction:
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[Part]:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         folders = {"year": F.year(table.date_column)} if table.yearly else {}
-        ordered = table.conform(rows).withColumns(folders).sortWithinPartitions(*folders, *table.key)
-        ordered.write.parquet(path, partitionBy=list(folders))
+        folders |= {"bucket": _bucket(table)} if table.symbol_buckets else {}
+        rows = table.conform(rows).withColumns(folders)
+        if table.symbol_buckets:
+            rows = rows.hint("rebalance", "bucket")
+        rows.sortWithinPartitions(*folders, *table.key).write.parquet(path, partitionBy=list(folders))
         if not table.yearly:
             return [Part(path, generation)]
         years = sorted(int(name.removeprefix("year=")) for name in matching_names(self._spark, path, "year=*"))
         return [Part(f"{path}/year={year}", year=year) for year in years]
 
 
-def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
+def _read_parts(
+    spark: SparkSession, table: Table, parts: Sequence[Part], symbols: DataFrame | None = None
+) -> DataFrame:
+    """The newest version of each row. Other symbols go first, since choosing among versions is a shuffle."""
     if not parts:
         return small_table(spark, [], table.ddl)
     rows = spark.read.schema(table.ddl).parquet(*(part.path for part in parts), recursiveFileLookup=True)
+    if symbols is not None:
+        if table.symbol_buckets:
+            wanted = [str(bucket) for (bucket,) in symbols.select(_bucket(table)).distinct().collect()]
+            # A file from before the table had buckets names none, and may hold any symbol.
+            rows = rows.where(F.regexp_extract("_metadata.file_path", r"/bucket=(\d+)/[^/]+$", 1).isin("", *wanted))
+        rows = rows.join(symbols, "symbol", "left_semi")
     return latest(rows, table.key, table.newest_by) if table.newest_by and len(parts) > 1 else rows
+
+
+def _bucket(table: Table) -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(table.symbol_buckets))

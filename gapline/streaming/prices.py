@@ -28,6 +28,9 @@ from gapline.sources.store import Store, Transaction
 from gapline.sources.tables import SymbolSubset, TableSource
 from gapline.streaming.runner import start_stream, start_upserts
 
+# The bars behind a derived table are filed in this many buckets. It must not change while a store exists.
+SYMBOL_BUCKETS = 32
+
 FED_PRICES = Table(
     name="fed_prices",
     key=DAILY_PRICES.key,
@@ -122,12 +125,13 @@ def _start_derived_table(
 ) -> StreamingQuery:
     """Per batch, store its bars and derive ``table`` again from the fed bars of only the symbols it touches."""
     needed = (*FED_PRICES.key, "open", "high", "low", config.close_column, "volume", *DELIVERY_ORDER)
-    kept = replace(FED_PRICES, name=f"{table.name}_bars", columns={name: FED_PRICES.columns[name] for name in needed})
+    columns = {name: FED_PRICES.columns[name] for name in needed}
+    kept = replace(FED_PRICES, name=f"{table.name}_bars", columns=columns, symbol_buckets=SYMBOL_BUCKETS)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         transaction.merge(kept, batch)
         touched = key_set(batch, "symbol")
-        fed = inputs.bars(SymbolSubset(transaction, touched).read(kept), config.close_column)
+        fed = inputs.bars(transaction.read(kept, touched), config.close_column)
         transaction.merge(table, derive(fed, touched).withColumn("revision", F.lit(store.version())))
 
     return start_stream(dated_deliveries(feed), store, table.name, apply_batch, interval)
