@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapline.config import Config
 from gapline.ingest.status import PRICE_HISTORY, REPORT_HISTORY
-from gapline.plans import extracts, fundamentals, load, predict, train, workflow
+from gapline.plans import extracts, fundamentals, load, predict, train, training_table, workflow
 from gapline.queries import catalog
 from gapline.schemas import API_RESPONSES, CSV_LINES, PRICE_FEED, SCORING_REQUESTS
 from gapline.session import build_session
@@ -42,7 +42,6 @@ _ARGUMENTS = {
     "--models": {"required": True, "help": "folder of the saved models"},
     "--target": {"required": True, "help": "folder of the store to write to"},
     "--export": {"required": True, "help": "folder with the five CSV files"},
-    "--multi-line": {"action": "store_true", "help": "allow line ends inside quoted fields"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--schema": {"required": True, "help": "database schema that holds the tables"},
     "--limit": {"type": int, "help": "load only this many symbols; all others lose their rows"},
@@ -68,7 +67,7 @@ def _import_database(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_export(spark: SparkSession, args: Namespace) -> None:
     """Replace the five fundamentals tables from a folder of CSV files, all or nothing."""
-    fundamentals.load_export_folder(Store(spark, args.store), args.export, args.multi_line)
+    fundamentals.load_export_folder(Store(spark, args.store), args.export)
 
 
 def _load_fundamentals(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,6 +112,18 @@ def _load_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return workflow.load_all(*_places(spark, args))
 
 
+def _build_events(spark: SparkSession, args: Namespace) -> None:
+    """Compute the stored table of event features and targets anew."""
+    training_table.build_training_table(Store(spark, args.store), args.config.features)
+
+
+def _update_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the price feed and the landed reports, and update the table of event features with them."""
+    store, landing = _places(spark, args)
+    arrivals = landing.read(PRICE_FEED), landing.read(API_RESPONSES)
+    return training_table.apply_arrivals(store, *arrivals, args.config.features)
+
+
 def _publish_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write narrow, ordered copies of the seven model inputs."""
     return extracts.publish_extracts(Store(spark, args.store), Store(spark, args.target))
@@ -132,6 +143,12 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return predict.predict(landing.read(SCORING_REQUESTS), source, args.models)
 
 
+def _predict_live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the landed requests from live reports alone, without the stored calendar."""
+    store, landing = _places(spark, args)
+    return predict.predict_live(landing.read(SCORING_REQUESTS), landing.read(API_RESPONSES), store, args.models)
+
+
 def _workflow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, train and predict in one go."""
     return workflow.run_workflow(*_places(spark, args), args.models, args.config, args.start_at)
@@ -165,7 +182,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "import-folder": (_import_folder, "--data --store"),
     "import-database": (_import_database, "--url --schema --store"),
-    "load-export": (_load_export, "--export --store --multi-line"),
+    "load-export": (_load_export, "--export --store"),
     "load-fundamentals": (_load_fundamentals, "--landing --store"),
     "load-symbols": (_load_symbols, "--landing --store"),
     "reload-prices": (_reload_prices, "--landing --store --limit"),
@@ -173,9 +190,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "upsert-prices": (_upsert_prices, "--landing --store"),
     "upsert-earnings": (_upsert_earnings, "--landing --store"),
     "load-all": (_load_all, "--landing --store"),
+    "build-events": (_build_events, "--store --config"),
+    "update-events": (_update_events, "--landing --store --config --output"),
     "publish-extracts": (_publish_extracts, "--store --target"),
     "train": (_train, "--store --models --config"),
     "predict": (_predict, "--landing --store --models --live --output"),
+    "predict-live": (_predict_live, "--landing --store --models --output"),
     "workflow": (_workflow, "--landing --store --models --config --start-at --output"),
     "stream": (_stream, "stream --landing --store --interval"),
     "stream-gap-labels": (_stream_gap_labels, "--landing --store --interval"),

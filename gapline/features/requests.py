@@ -21,7 +21,7 @@ from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
 from gapline.features.names import GROWTH_FEATURES
 from gapline.features.reports import forget_events_before, is_event, with_earlier_events, with_report_features
 from gapline.functions.numeric import finite
-from gapline.operators.joins import key_set, salted_join
+from gapline.operators.joins import broadcast_if_small, key_set, salted_join
 from gapline.operators.timeline import next_present, previous_present, same_day_join
 from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR
@@ -69,35 +69,32 @@ def resolve_dates(
     requests: DataFrame, source: TableSource, config: RequestConfig = RequestConfig(), all_modes: bool = False
 ) -> DataFrame:
     """Add ``effective_date``, ``date_gap_days`` and ``status``; with ``all_modes``, one row per ``mode``."""
-    days = _requested_days(requests, inputs.bars(source.read(DAILY_PRICES)), config).drop("_history")
-    located = salted_join(requests, days, _DAY, "left")
+    located = salted_join(requests, _nearest_bars(requests, _within_reach(source, requests, config), config), _DAY, "left")
     if all_modes:
         return _with_resolution(located.withColumn("mode", F.explode(F.lit(list(DATE_MODES)))), F.col("mode"), config)
     return _with_resolution(located, F.lit(config.date_mode), config)
 
 
-def scenario_histories(requests: DataFrame, source: TableSource, config: Config = Config()) -> DataFrame:
-    """One row per usable request and bar of its window, with the overrides applied on the effective bar.
+def join_window(requests: DataFrame, dated: DataFrame, config: RequestConfig = RequestConfig()) -> DataFrame:
+    """Each request with those rows of ``dated``, at most one per symbol and date, that lie in its window.
 
-    Time is cut into blocks as long as a window. A request meets the bars of at most two blocks,
+    Time is cut into blocks as long as a window. A request meets the rows of at most two blocks,
     never its symbol's whole history.
     """
-    source = _within_reach(source, requests, config.requests)
-    lookback, lookahead = config.requests.lookback_days, config.requests.lookahead_days
-    block_days = lookback + lookahead + 1
-
-    def block(date: str, shift: int = 0) -> Column:
-        return F.floor((F.unix_date(date) + shift) / block_days)
-
-    usable = materialize(resolve_dates(requests, source, config.requests).where(F.col("status") == USABLE))
-    blocks = F.explode(F.sequence(block("requested_date", -lookback), block("requested_date", lookahead)))
     nearby = salted_join(
-        usable.withColumn("_block", blocks),
-        panel(source, config.features).withColumn("_block", block("date")),
+        requests.withColumn("_block", _blocks(_window_start(config), _window_end(config), config)),
+        dated.withColumn("_block", _block(F.col("date"), config)),
         ["symbol", "_block"],
-        rows_per_task=max(_HISTORY_ROWS_PER_TASK // block_days, 1),
+        rows_per_task=max(_HISTORY_ROWS_PER_TASK // config.window_days, 1),
     )
-    in_window = nearby.where(F.datediff("date", "requested_date").between(-lookback, lookahead)).drop("_block")
+    return nearby.where(F.col("date").between(_window_start(config), _window_end(config))).drop("_block")
+
+
+def scenario_histories(requests: DataFrame, source: TableSource, config: Config = Config()) -> DataFrame:
+    """One row per usable request and bar of its window, with the overrides applied on the effective bar."""
+    source = _within_reach(source, requests, config.requests)
+    usable = materialize(salted_join(requests, _usable_days(requests, source, config.requests), _DAY))
+    in_window = join_window(usable, panel(source, config.features), config.requests)
     is_effective = F.col("date") == F.col("effective_date")
     overridden = _with_overrides(in_window, is_effective)
     return overridden.withColumns({"is_effective": is_effective, "is_earnings_day": is_event()})
@@ -107,8 +104,8 @@ def requested_fundamentals(
     requests: DataFrame, source: TableSource, config: RequestConfig = RequestConfig()
 ) -> DataFrame:
     """The usable requests with the fundamentals known the day before their effective date."""
-    days = _requested_days(requests, inputs.bars(source.read(DAILY_PRICES)), config).drop("_history")
-    usable = _with_resolution(days, F.lit(config.date_mode), config).where(F.col("status") == USABLE)
+    source = _within_reach(source, requests, config)
+    usable = _usable_days(requests, source, config)
     return salted_join(requests, with_fundamentals(usable, source, on="effective_date"), _DAY)
 
 
@@ -148,6 +145,28 @@ def _window_start(config: RequestConfig) -> Column:
     return F.date_sub("requested_date", config.lookback_days)
 
 
+def _window_end(config: RequestConfig) -> Column:
+    return F.date_add("requested_date", config.lookahead_days)
+
+
+def _block(date: Column, config: RequestConfig) -> Column:
+    return F.floor(F.unix_date(date) / config.window_days)
+
+
+def _blocks(first: Column, last: Column, config: RequestConfig) -> Column:
+    """A generator of the blocks of time that a range of dates touches."""
+    return F.explode(F.sequence(_block(first, config), _block(last, config)))
+
+
+def _nearest_bars(requests: DataFrame, source: TableSource, config: RequestConfig) -> DataFrame:
+    return _requested_days(requests, inputs.bars(source.read(DAILY_PRICES)), config).drop("_history")
+
+
+def _usable_days(requests: DataFrame, source: TableSource, config: RequestConfig) -> DataFrame:
+    resolved = _with_resolution(_nearest_bars(requests, source, config), F.lit(config.date_mode), config)
+    return resolved.where(F.col("status") == USABLE)
+
+
 def _requested_days(requests: DataFrame, bars: DataFrame, config: RequestConfig) -> DataFrame:
     """Each distinct symbol and requested date with the nearest bars of its window, and its ``_history``.
 
@@ -172,7 +191,7 @@ def _requested_days(requests: DataFrame, bars: DataFrame, config: RequestConfig)
         F.coalesce(previous_present("_close", FEATURE_REACH + 1, *timeline), F.min("_bar").over(so_far)),
         F.coalesce(previous_present("_volume", VOLUME_REACH + 1, *timeline), F.min("_volume").over(so_far)),
     )
-    start, end = _window_start(config), F.date_add("requested_date", config.lookahead_days)
+    start, end = _window_start(config), _window_end(config)
     located = traded.unionByName(asked, allowMissingColumns=True).select(
         *_DAY,
         F.when(before >= start, before).alias("_before"),
@@ -201,14 +220,19 @@ def _with_resolution(days: DataFrame, mode: Column, config: RequestConfig) -> Da
 
 
 def _with_effective_bar(days: DataFrame, bars: DataFrame, reports: DataFrame, config: Config) -> DataFrame:
-    """Add the effective bar's features, its stored report, and the earlier events inside the window."""
+    """Add the effective bar's features, its stored report, and the earlier events inside the window.
+
+    A symbol may have a history for every requested day. A bar meets only those that reach its block of time.
+    """
     series, start = ["symbol", "_history"], _window_start(config.requests)
     days = days.withColumn("date", F.col("effective_date"))
     spans = days.groupBy(series).agg(F.min(start).alias("_first"), F.max("date").alias("_last"))
+    spans = broadcast_if_small(spans.withColumn("_block", _blocks(F.col("_first"), F.col("_last"), config.requests)))
     wanted = days.select("symbol", "date", F.lit(True).alias("_wanted")).distinct()
 
     marked = same_day_join(bars, reports.join(wanted, ["symbol", "date"], "full"))
-    histories = marked.join(spans, "symbol").where(F.col("date").between(F.col("_first"), F.col("_last")))
+    nearby = marked.withColumn("_block", _block(F.col("date"), config.requests)).join(spans, ["symbol", "_block"])
+    histories = nearby.where(F.col("date").between(F.col("_first"), F.col("_last"))).drop("_block")
     needed = histories.withColumn("_needed", F.when(F.col("_wanted") | is_event(), True))
     featured = with_bar_features(needed, config.features, series, at="_needed")
     effective = with_earlier_events(featured, series).where("_wanted").drop("_wanted", "_needed", "_first", "_last")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapline.config import RequestConfig
 from gapline.functions.parsing import parse_date, parse_number
+from gapline.operators.versions import latest
 from gapline.sources.responses import ARRIVAL_ORDER, HTTP_OK, Endpoint, calls, records, text_record
 
 # Table columns, and the keys of a vendor record that fill them.
@@ -31,44 +32,50 @@ EARNINGS = Endpoint("earnings", text_record("date", "lastUpdated", *_FIGURES.val
 LIVE_EARNINGS = Endpoint("earnings_live", "map<string, string>")
 
 
-def report_versions(responses: DataFrame) -> DataFrame:
-    """Every dated record of every report history as a typed report, with its ``ARRIVAL_ORDER``."""
-    record = F.col("record")
-    typed = records(responses, EARNINGS).select(
-        "symbol",
-        parse_date(record["date"]).alias("report_date"),
+def report_values(record: Column) -> list[Column]:
+    """The typed columns of a report other than its key."""
+    return [
         *(parse_number(record[key]).alias(name) for name, key in _FIGURES.items()),
         parse_date(F.substring(record["lastUpdated"], 1, len("yyyy-MM-dd"))).alias("updated_from_date"),
         F.lit(None).cast("string").alias("time"),
         F.lit(None).cast("date").alias("fiscal_date_ending"),
-        *ARRIVAL_ORDER,
+    ]
+
+
+def report_versions(responses: DataFrame) -> DataFrame:
+    """Every dated record of every report history as a typed report, with its ``ARRIVAL_ORDER``."""
+    record = F.col("record")
+    typed = records(responses, EARNINGS).select(
+        "symbol", parse_date(record["date"]).alias("report_date"), *report_values(record), *ARRIVAL_ORDER
     )
     return typed.dropna(subset=["symbol", "report_date"])
 
 
-def live_reports(responses: DataFrame, config: RequestConfig = RequestConfig()) -> DataFrame:
-    """The typed reports of live responses that lie in the scoring window around their fetch day.
+def live_reports(responses: DataFrame) -> DataFrame:
+    """The typed, dated reports of all live responses, with their ``ARRIVAL_ORDER``.
 
     Each response settles on one key per column: the first that any of its records has, even with a
     null value.
     """
+    return _typed_live_reports(calls(responses, LIVE_EARNINGS)).drop("asked_symbol")
 
-    def is_sent(key: str) -> Column:
-        return F.exists("elements", lambda record: F.map_contains_key(record, key))
-
-    def field(name: str) -> Column:
-        return F.try_element_at("record", F.col(f"_keys.{name}"))
 
-    chosen = (F.coalesce(*(F.when(is_sent(key), key) for key in keys)).alias(name) for name, keys in _LIVE_KEYS.items())
-    keyed = calls(responses, LIVE_EARNINGS).withColumn("_keys", F.struct(*chosen))
-    typed = keyed.select("*", F.posexplode_outer("elements").alias("pos", "record")).select(
-        *ARRIVAL_ORDER,
-        F.coalesce(field("symbol"), "symbol").alias("symbol"),
-        parse_date(field("date")).alias("date"),
-        *(parse_number(field(name)).alias(name) for name in ("eps", "eps_est", "rev", "rev_est")),
-    )
+def near_fetch_day(reports: DataFrame, config: RequestConfig = RequestConfig()) -> DataFrame:
+    """The live reports that a request made on the day of their fetch would see."""
     days_ahead = F.datediff("date", F.col("fetched_at").cast("date"))
-    return typed.where(days_ahead.between(-config.lookback_days, config.lookahead_days))
+    return reports.where(days_ahead.between(-config.lookback_days, config.lookahead_days))
+
+
+def last_live_answers(responses: DataFrame) -> DataFrame:
+    """Per symbol, the last live call that gave a record array, even an empty one. Each holds a whole history."""
+    answers = calls(responses, LIVE_EARNINGS).dropna(subset=["symbol", "elements"])
+    return latest(answers.select("symbol", "fetched_at", "response_id", "elements"), ["symbol"], ARRIVAL_ORDER[:2])
+
+
+def live_histories(answers: DataFrame) -> DataFrame:
+    """From ``last_live_answers``: per symbol and date, the last report that is about the symbol asked for."""
+    own = _typed_live_reports(answers).where(F.col("symbol") == F.col("asked_symbol")).drop("asked_symbol")
+    return latest(own, ["symbol", "date"], ["pos"])
 
 
 def live_errors(responses: DataFrame) -> DataFrame:
@@ -80,3 +87,22 @@ def live_errors(responses: DataFrame) -> DataFrame:
     )
     unusable = calls(responses, LIVE_EARNINGS).where(F.col("elements").isNull())
     return unusable.select("response_id", "symbol", "status", "fetched_at", error.alias("error"))
+
+
+def _typed_live_reports(answers: DataFrame) -> DataFrame:
+    def is_sent(key: str) -> Column:
+        return F.exists("elements", lambda record: F.map_contains_key(record, key))
+
+    def field(name: str) -> Column:
+        return F.try_element_at("record", F.col(f"_keys.{name}"))
+
+    chosen = (F.coalesce(*(F.when(is_sent(key), key) for key in keys)).alias(name) for name, keys in _LIVE_KEYS.items())
+    keyed = answers.withColumn("_keys", F.struct(*chosen))
+    typed = keyed.select("*", F.posexplode_outer("elements").alias("pos", "record")).select(
+        *ARRIVAL_ORDER,
+        F.coalesce(field("symbol"), "symbol").alias("symbol"),
+        parse_date(field("date")).alias("date"),
+        *(parse_number(field(name)).alias(name) for name in ("eps", "eps_est", "rev", "rev_est")),
+        F.col("symbol").alias("asked_symbol"),
+    )
+    return typed.dropna(subset="date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.functions.parsing import is_blank, parse_count, parse_date, parse_number, parse_timestamp
@@ -35,18 +35,13 @@ HOURLY = Endpoint("hourly", text_record("date", *PRICES, "volume"), wrapped=True
 DELIVERY_ORDER = ("loaded_at", "feed_id")
 
 
-def daily_bar_versions(responses: DataFrame) -> DataFrame:
-    """Every dated record of every history chunk as a typed bar, with its ``ARRIVAL_ORDER``."""
-    record = F.col("record")
-    typed = records(responses, DAILY).select(
-        "symbol",
-        parse_date(record["date"]).alias("date"),
+def bar_values(record: Column) -> list[Column]:
+    """The typed columns of a daily bar other than its key."""
+    return [
         *(parse_number(record[key]).alias(name) for name, key in _DAILY_NUMBERS.items()),
         *(parse_count(record[key]).alias(name) for name, key in _DAILY_COUNTS.items()),
         record["label"].alias("label"),
-        *ARRIVAL_ORDER,
-    )
-    return typed.dropna(subset=["symbol", "date"])
+    ]
 
 
 def record_fates(responses: DataFrame) -> DataFrame:

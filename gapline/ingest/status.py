@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.functions.parsing import parse_date
-from gapline.ingest.earnings import EARNINGS, report_versions
-from gapline.ingest.prices import DAILY, daily_bar_versions
-from gapline.operators.reshape import one_row_each
+from gapline.ingest.earnings import EARNINGS, report_values
+from gapline.ingest.prices import DAILY, bar_values
+from gapline.operators.reshape import one_row_each, stack
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, Table
-from gapline.sources.responses import Endpoint, calls
+from gapline.sources.responses import ARRIVAL_ORDER, Endpoint, calls
 
 OK, NO_DATA, ERROR = STATUSES = ("ok", "no_data", "error")
 
@@ -23,40 +23,58 @@ class History:
     """A per-symbol history: where it is fetched, how it is typed, where it is stored and its load flag."""
 
     endpoint: Endpoint
-    versions: Callable[[DataFrame], DataFrame]
+    values: Callable[[Column], list[Column]]
     table: Table
     flag: str
 
 
-PRICE_HISTORY = History(DAILY, daily_bar_versions, DAILY_PRICES, "prices_loaded")
-REPORT_HISTORY = History(EARNINGS, report_versions, EARNINGS_CALENDAR, "earnings_loaded")
+PRICE_HISTORY = History(DAILY, bar_values, DAILY_PRICES, "prices_loaded")
+REPORT_HISTORY = History(EARNINGS, report_values, EARNINGS_CALENDAR, "earnings_loaded")
 HISTORIES = (PRICE_HISTORY, REPORT_HISTORY)
 
 
-def load_status(
-    symbols: DataFrame, responses: DataFrame, history: History, loaded_rows: DataFrame | None = None
-) -> DataFrame:
-    """One row per symbol: ``endpoint, n_rows, n_undated, failed_chunks, status, loaded``.
+def digest(responses: DataFrame, history: History, with_values: bool = True) -> DataFrame:
+    """All that a load needs from the responses, for which each body is parsed once.
 
-    A chunk has failed only if none of its attempts succeeded. A symbol without rows is an error when
-    a chunk failed or it was never fetched, so a later run picks it up. Pass ``loaded_rows`` if the
-    table is already written, which saves unpacking the records again.
+    There is one row per key of the history's table, with the last landed record as ``newest``. Rows without
+    a date stand for a symbol's chunks: whether an attempt ``succeeded``, and its ``n_undated`` records.
     """
-    if loaded_rows is None:
-        loaded_rows = history.versions(responses).select(*history.table.key).distinct()
-    row_counts = loaded_rows.groupBy("symbol").agg(F.count("*").alias("n_rows"))
-
-    undated = F.filter("elements", lambda record: record.isNotNull() & parse_date(record["date"]).isNull())
-    call_counts = (
-        calls(responses, history.endpoint.only("date"))
-        .groupBy("symbol", "chunk_seq")
-        .agg(F.bool_or("succeeded").alias("done"), F.sum(F.array_size(undated)).alias("n_undated"))
-        .groupBy("symbol")
-        .agg(F.count_if(~F.col("done")).alias("failed_chunks"), F.sum("n_undated").alias("n_undated"))
+    record, date = F.col("record"), F.col(history.table.date_column)
+    answers = calls(responses.dropna(subset="symbol"), history.endpoint if with_values else history.endpoint.only("date"))
+    # The appended NULL gives every call a row without a date, even if all its records have one.
+    unpacked = answers.select("*", F.posexplode_outer(F.array_append("elements", F.lit(None))).alias("pos", "record"))
+    values = F.struct(*history.values(record)) if with_values else F.lit(None).cast("int")
+    typed = unpacked.withColumns({history.table.date_column: parse_date(record["date"]), "values": values})
+    return typed.groupBy(*history.table.key, F.when(date.isNull(), F.col("chunk_seq")).alias("chunk_seq")).agg(
+        F.max_by("values", F.struct(*ARRIVAL_ORDER)).alias("newest"),
+        F.bool_or("succeeded").alias("succeeded"),
+        F.count_if(record.isNotNull() & date.isNull()).alias("n_undated"),
     )
 
+
+def landed_rows(digested: DataFrame, history: History) -> DataFrame:
+    """The table rows of a ``digest``."""
+    return digested.dropna(subset=history.table.date_column).select(*history.table.key, "newest.*")
+
+
+def load_statuses(symbols: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``load_status`` of all histories, from the responses alone."""
+    return stack(load_status(symbols, digest(responses, history, with_values=False), history) for history in HISTORIES)
+
+
+def load_status(symbols: DataFrame, digested: DataFrame, history: History) -> DataFrame:
+    """From a ``digest``, one row per symbol: ``endpoint, n_rows, n_undated, failed_chunks, status, loaded``.
+
+    A chunk has failed only if none of its attempts succeeded. A symbol without rows is an error when
+    a chunk failed or it was never fetched, so a later run picks it up.
+    """
+    counts = digested.groupBy("symbol").agg(
+        F.count(history.table.date_column).alias("n_rows"),
+        F.count_if(~F.col("succeeded")).alias("failed_chunks"),
+        F.sum("n_undated").alias("n_undated"),
+    )
     status = F.when(F.col("n_rows") > 0, OK).when(F.col("failed_chunks") == 0, NO_DATA).otherwise(ERROR)
-    counted = symbols.select("symbol").join(row_counts, "symbol", "left").join(call_counts, "symbol", "left")
+    counted = symbols.select("symbol").join(counts, "symbol", "left")
     return counted.select(
         "symbol",
         F.lit(history.endpoint.name).alias("endpoint"),

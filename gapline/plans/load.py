@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 
 from gapline.ingest.listing import first_symbols, listed_names
 from gapline.ingest.prices import newest_deliveries
-from gapline.ingest.status import HISTORIES, REPORT_HISTORY, STATUSES, History, load_status, with_load_flags
+from gapline.ingest.status import (
+    HISTORIES,
+    REPORT_HISTORY,
+    STATUSES,
+    History,
+    digest,
+    landed_rows,
+    load_status,
+    load_statuses,
+    with_load_flags,
+)
 from gapline.operators.keys import key_counts
 from gapline.operators.reshape import stack
-from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, STORED_TABLES, SYMBOLS, Table
 from gapline.session import materialize
-from gapline.sources.responses import ARRIVAL_ORDER
 from gapline.sources.store import Store
 from gapline.sources.tables import TableSource
 
@@ -60,8 +68,9 @@ def reload_history(store: Store, responses: DataFrame, history: History, limit:
         if limit is not None:
             # The chosen symbols are a leading range, so the scan can skip all other responses unparsed.
             responses = responses.where(F.col("symbol") <= chosen.agg(F.max("symbol")).first()[0])
-        transaction.replace({history.table: _landed_rows(responses, history, chosen, now)})
-        statuses = materialize(load_status(chosen, responses, history, transaction.read(history.table)))
+        digested = materialize(digest(responses, history))
+        transaction.replace({history.table: _clustered(_listed_rows(digested, history, chosen, now), history.table)})
+        statuses = materialize(load_status(chosen, digested, history))
         transaction.replace({SYMBOLS: with_load_flags(symbols, statuses, [history], now)})
 
     per_status = (F.count_if(F.col("status") == status) for status in STATUSES)
@@ -73,20 +82,29 @@ def reload_history(store: Store, responses: DataFrame, history: History, limit:
 def update_load_flags(store: Store, responses: DataFrame) -> DataFrame:
     """Set both load flags from the landed responses alone. Returns the status per symbol and endpoint."""
     symbols = store.read(SYMBOLS)
-    statuses = materialize(stack(load_status(symbols, responses, history) for history in HISTORIES))
+    statuses = materialize(load_statuses(symbols, responses))
     store.replace({SYMBOLS: with_load_flags(symbols, statuses, HISTORIES, load_time())})
     return statuses
 
 
 def upsert_reports(store: Store, responses: DataFrame) -> DataFrame:
     """Merge the landed reports of the store's symbols. Returns the table with each row's ``action``."""
-    updates = _landed_rows(responses, REPORT_HISTORY, store.read(SYMBOLS), load_time())
-    return _upsert_table(store, EARNINGS_CALENDAR, updates)
+    return _upsert_table(store, EARNINGS_CALENDAR, report_updates(responses, store.read(SYMBOLS)))
 
 
 def upsert_prices(store: Store, feed: DataFrame) -> DataFrame:
     """Merge the newest delivery of each bar. Returns the table with each row's ``action``."""
-    return _upsert_table(store, DAILY_PRICES, newest_deliveries(feed).drop("feed_id"))
+    return _upsert_table(store, DAILY_PRICES, price_updates(feed))
+
+
+def report_updates(responses: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The last landed version of each report of ``symbols``, as rows of the earnings calendar."""
+    return _listed_rows(digest(responses, REPORT_HISTORY), REPORT_HISTORY, symbols, load_time())
+
+
+def price_updates(feed: DataFrame) -> DataFrame:
+    """The newest delivery of each bar, as rows of the price table."""
+    return newest_deliveries(feed).drop("feed_id")
 
 
 def import_tables(store: Store, source: TableSource) -> DataFrame:
@@ -120,10 +138,14 @@ def inventory(source: TableSource) -> DataFrame:
     return stack(map(describe, STORED_TABLES))
 
 
-def _landed_rows(responses: DataFrame, history: History, symbols: DataFrame, now: Column) -> DataFrame:
-    """The last landed record per key. Unknown symbols go after that, once no symbol can be hot any more."""
-    newest = latest(history.versions(responses), history.table.key, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    return newest.join(symbols, "symbol", "left_semi").withColumn("loaded_at", now)
+def _listed_rows(digested: DataFrame, history: History, symbols: DataFrame, now: Column) -> DataFrame:
+    """Unknown symbols go only after the digest, when no symbol can be hot any more."""
+    return landed_rows(digested, history).join(symbols, "symbol", "left_semi").withColumn("loaded_at", now)
+
+
+def _clustered(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` dealt out so that each file holds a range of symbols, and a task writes to few year folders."""
+    return rows.repartitionByRange(*([F.year(table.date_column)] if table.yearly else []), "symbol")
 
 
 def _upsert_table(store: Store, table: Table, updates: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.features.inputs import REPORT_FIGURES
-from gapline.features.requests import SNAPSHOT_INPUTS, USABLE, distinct_requests, featured_requests
-from gapline.ingest.earnings import live_reports
+from gapline.features.requests import SNAPSHOT_INPUTS, USABLE, distinct_requests, featured_requests, join_window
+from gapline.ingest.earnings import last_live_answers, live_histories, live_reports
 from gapline.ml.bundle import ModelBundle
+from gapline.operators.joins import salted_join
 from gapline.operators.versions import latest, upsert
 from gapline.schemas import EARNINGS_CALENDAR
+from gapline.session import materialize
 from gapline.sources.responses import ARRIVAL_ORDER
 from gapline.sources.tables import Substituted, TableSource
 
@@ -45,10 +47,37 @@ def predict(sent: DataFrame, source: TableSource, model_folder: str) -> DataFram
     return score_requests(distinct_requests(sent), source, bundle).select(*PREDICTION_COLUMNS, *SNAPSHOT_INPUTS)
 
 
+def predict_live(sent: DataFrame, responses: DataFrame, source: TableSource, model_folder: str) -> DataFrame:
+    """Like ``predict``, but with the vendor's last live report history in place of the stored calendar.
+
+    ``n_live_reports`` counts the live reports in a request's window. Stored reports never fill in: a request
+    whose symbol has no usable live response gets the status 'no_live_response' and no prediction.
+    """
+    bundle = ModelBundle.load(sent.sparkSession, model_folder)
+    requests, answers = materialize(distinct_requests(sent)), materialize(last_live_answers(responses))
+    reports, day = materialize(live_histories(answers)), ["symbol", "requested_date"]
+
+    answered_days = materialize(requests.select(day).distinct().join(answers, "symbol", "left_semi"))
+    in_window = join_window(answered_days, reports.select("symbol", "date"), bundle.config.requests)
+    counts = answered_days.join(in_window.groupBy(day).agg(F.count("*").alias("n_live_reports")), day, "left")
+    counted = salted_join(requests, counts.fillna(0, "n_live_reports"), day, "left")
+    scored = score_requests(counted, Substituted(source, {EARNINGS_CALENDAR: _as_calendar(reports)}), bundle)
+
+    is_unanswered = (F.col("status") == USABLE) & F.col("n_live_reports").isNull()
+    scored = scored.withColumn("status", F.when(is_unanswered, "no_live_response").otherwise(F.col("status")))
+    inputs = ("n_live_reports", *SNAPSHOT_INPUTS, "eps_ttm")
+    results = ("prob_up", "prob_down", "expected_ret", *inputs)
+    blanked = scored.withColumns({name: F.when(F.col("status") == USABLE, F.col(name)) for name in results})
+    return blanked.select(*PREDICTION_COLUMNS, *inputs)
+
+
 def with_live_reports(source: TableSource, responses: DataFrame) -> TableSource:
-    """``source`` with the latest live figures laid over its earnings calendar, to score before the next load."""
+    """``source`` with the latest live figures laid over its earnings calendar, to score before the next load.
+
+    All live reports count, whenever they were fetched; each request later sees those of its own window.
+    """
     newest = latest(live_reports(responses).dropna(subset="symbol"), ["symbol", "date"], ARRIVAL_ORDER)
-    updates = newest.drop(*ARRIVAL_ORDER).withColumnsRenamed({"date": "report_date", **REPORT_FIGURES})
+    updates = materialize(_as_calendar(newest))
     merged = upsert(source.read(EARNINGS_CALENDAR), updates, EARNINGS_CALENDAR.key).drop("action")
     return Substituted(source, {EARNINGS_CALENDAR: merged})
 
@@ -74,3 +103,7 @@ def surprise_scenarios(events: DataFrame, eps_steps: Sequence[int], rev_steps: S
             *(F.lit(None).cast("double").alias(f"override_{figure}") for figure in ("eps_est", "rev_est")),
         )
     )
+
+
+def _as_calendar(reports: DataFrame) -> DataFrame:
+    return reports.drop(*ARRIVAL_ORDER).withColumnsRenamed({"date": "report_date", **REPORT_FIGURES})

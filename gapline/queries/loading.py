@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapline.ingest import earnings, listing, prices, status
-from gapline.operators.reshape import stack
 from gapline.plans import load
 from gapline.plans.extracts import publish_extracts
+from gapline.plans.training_table import apply_arrivals
 from gapline.plans.workflow import load_all
 from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, FUNDAMENTALS, PRICE_FEED, SYMBOLS, Table
 from gapline.sources.store import Store
@@ -72,8 +72,7 @@ def symbol_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of a load run per endpoint and status."""
     symbols, responses = ParquetFolder(spark, data_dir).read(SYMBOLS), _responses(spark, data_dir)
-    statuses = stack(status.load_status(symbols, responses, history) for history in status.HISTORIES)
-    return status.tally(symbols, statuses).drop("n_undated")
+    return status.tally(symbols, status.load_statuses(symbols, responses)).drop("n_undated")
 
 
 def unpack_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def normalize_live_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
     if errors := dict(earnings.live_errors(responses).groupBy("error").count().collect()):
         log.error("Live earnings responses without a record array: %s", errors)
-    return earnings.live_reports(responses).drop("fetched_at")
+    return earnings.near_fetch_day(earnings.live_reports(responses)).drop("fetched_at")
 
 
 def live_earnings_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +121,12 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.upsert_prices(_working_store(spark, data_dir, DAILY_PRICES), feed)
 
 
+def update_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price feed and the newly fetched reports do to each row of the table of event features."""
+    store = _working_store(spark, data_dir, SYMBOLS, DAILY_PRICES, EARNINGS_CALENDAR, *FUNDAMENTALS)
+    return apply_arrivals(store, ParquetFolder(spark, data_dir).read(PRICE_FEED), _responses(spark, data_dir))
+
+
 def extract_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, null and symbol counts per column of the seven published model input extracts."""
     return publish_extracts(ParquetFolder(spark, data_dir), Store.scratch(spark))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from gapline.features import requests
 from gapline.features.inputs import REPORT_FIGURES
 from gapline.features.names import FEATURES, RATING_FEATURES, SNAPSHOT_FEATURES
-from gapline.plans.predict import PREDICTION_COLUMNS, predict, score_requests, surprise_scenarios, with_live_reports
+from gapline.ingest.earnings import last_live_answers, live_histories
+from gapline.plans.predict import (
+    PREDICTION_COLUMNS,
+    predict,
+    predict_live,
+    score_requests,
+    surprise_scenarios,
+    with_live_reports,
+)
 from gapline.plans.train import fit_linear_bundle, split_events, train_and_save
 from gapline.plans.workflow import run_workflow
 from gapline.schemas import API_RESPONSES, FUNDAMENTALS, SCORING_REQUESTS, SYMBOLS
@@ -59,6 +67,24 @@ def live_input_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _input_snapshot(with_live_reports(source, source.read(API_RESPONSES)))
 
 
+def request_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the reports of its symbol's last live response that lie in the request's own window."""
+    source = ParquetFolder(spark, data_dir)
+    reports = live_histories(last_live_answers(source.read(API_RESPONSES)))
+    in_window = requests.join_window(_requests(source), reports).withColumnRenamed("date", "report_date")
+    return in_window.select("request_id", "report_date", "symbol", "response_id", "pos", *REPORT_FIGURES)
+
+
+def predict_from_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear models' predictions from stored prices and live reports alone, with some inputs behind them."""
+    source, model_folder = ParquetFolder(spark, data_dir), scratch_folder(spark)
+    fit_linear_bundle(split_events(source)).save(spark, model_folder)
+    scored = predict_live(source.read(SCORING_REQUESTS), source.read(API_RESPONSES), source, model_folder)
+    placement = ("request_id", "symbol", "effective_date", "status")
+    inputs = ("n_live_reports", "eps_surprise_pct", "rev_surprise_pct", "eps_qoq", "rev_yoy", "eps_ttm")
+    return scored.select(*placement, *inputs, "prob_up", "prob_down", "expected_ret")
+
+
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's chance of an upward gap and expected return, from freshly trained and saved models."""
     source, model_folder = ParquetFolder(spark, data_dir), scratch_folder(spark)

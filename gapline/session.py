@@ -22,8 +22,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A long-running stream would otherwise keep the checkpoints of all its past batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A vendor record that repeats a key is still valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One training run compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the planning of wide tables.

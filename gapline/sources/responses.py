@@ -45,7 +45,11 @@ def calls(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     A call succeeded if it has status 200 and valid JSON of any shape. ``elements`` is its record
     array, in which anything but an object is NULL, or NULL if there is no such array.
+
+    An object that repeats a key is valid JSON, and its last value counts. Spark's parser can be told so
+    only through the session, so that setting is made here.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Reaching a mark behind the body shows that nothing trails it.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     parsed = responses.where(F.col("endpoint") == endpoint.name).withColumn(

@@ -100,6 +100,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
 
 
+def rounded_rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """``rows_of`` with doubles rounded to nine places, to compare with values worked out by hand."""
+    rows = rows_of(frame, *columns)
+    return [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def column_of(frame: DataFrame, name: str, by: str = "date") -> list:
     """The values of one column, in the order of another."""
     return [row[name] for row in frame.orderBy(by).select(name).collect()]

@@ -10,10 +10,10 @@ from tests.support import make_folder
 
 FIXED_ROWS = {"approx_feed_coverage": 1, "extract_model_inputs": 60, "load_all_sources": 8, "load_summary": 6}
 
-NEED_A_SPLIT = {"predict_requests", "rebuild_train_and_predict", "stream_predict_requests", "what_if_surprise_grid"} | {
+NEED_A_SPLIT = {"what_if_surprise_grid"} | {
     name
     for name, query in catalog().items()
-    if query.__module__ in (evaluation.__name__, models.__name__, training_data.__name__)
+    if "predict" in name or query.__module__ in (evaluation.__name__, models.__name__, training_data.__name__)
 }
 
 

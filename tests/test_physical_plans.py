@@ -3,19 +3,58 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from gapline.ingest.prices import daily_bar_versions, newest_deliveries
+from gapline.ingest.prices import newest_deliveries
+from gapline.plans.load import upsert_prices
 from gapline.queries import analysis, exports, features, loading, requests
-from gapline.schemas import API_RESPONSES, PRICE_FEED
-from gapline.session import checkpoint_root
-from tests.support import physical_plan
+from gapline.schemas import DAILY_PRICES, PRICE_FEED
+from gapline.session import checkpoint_root, setting
+from gapline.sources.tables import ParquetFolder
+from gapline.streaming import prices
+from tests.support import bar, delivery, physical_plan, rows_of, write_records
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
 
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The plans of everything that is checkpointed or written, which the plan of a result no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def record_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    def record_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", record_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_write)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        yield plans
+
+
+def before_any_shuffle(plan, path):
+    """For each scan of files under ``path``, the operators that its rows pass before their first exchange."""
+    lines = [(re.search(r"\w", line).start(), line) for line in plan.splitlines() if line.strip()]
+    for number, (depth, scan) in enumerate(lines):
+        if "FileScan" in scan and path in scan:
+            passed = []
+            for indent, line in reversed(lines[:number]):
+                if indent < depth:
+                    passed.append(line)
+                    depth = indent
+            yield "\n".join(passed).partition("Exchange")[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -23,14 +62,16 @@ pytestmark = pytest.mark.usefixtures("no_broadcasts")
         features.refresh_bar_features,
         requests.request_features,
         requests.request_scenario_history,
+        requests.request_live_reports,
         analysis.missing_trading_days,
         analysis.gap_by_surprise_decile,
         exports.latest_fundamental_versions,
         loading.load_summary,
     ],
 )
-def test_no_python_and_no_nested_loops(sample, query):
-    assert not re.search("Python|Cartesian|NestedLoop", physical_plan(query(sample.spark, sample.root)))
+def test_no_python_and_no_nested_loops(sample, steps, query):
+    steps.append(physical_plan(query(sample.spark, sample.root)))
+    assert not re.search("Python|Cartesian|NestedLoop", "".join(steps))
 
 
 @pytest.mark.parametrize("query", [features.daily_panel, features.trailing_valuation, analysis.symbol_gap_profile])
@@ -54,13 +95,58 @@ def test_the_top_ten_are_cut_before_the_shuffle(sample):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_bodies_and_lines_are_parsed_once_and_filtered_in_the_scan(sample):
-    bars = physical_plan(daily_bar_versions(sample.read(API_RESPONSES)))
-    assert bars.count("parseJson") == 1
-    assert re.search(r"PushedFilters: .*EqualTo\(", bars)
+@pytest.mark.parametrize(
+    ("query", "n_endpoints"),
+    [(loading.reload_daily_prices, 1), (loading.symbol_load_status, 2), (loading.load_summary, 2)],
+)
+def test_bodies_are_parsed_once_and_filtered_in_the_scan(sample, steps, query, n_endpoints):
+    steps.append(physical_plan(query(sample.spark, sample.root)))
+    assert "".join(steps).count("parseJson") == "".join(steps).count("EqualTo(endpoint") == n_endpoints
+
+
+def test_lines_are_parsed_once(sample):
     assert physical_plan(exports.read_scores_csv(sample.spark, sample.root)).count("from_csv") == 1
 
 
+def test_a_small_feed_for_every_year_shuffles_no_kept_row(folder, store, steps):
+    days = (-800, -400, -5, 5, 400)
+    bars = [bar(symbol, number) for symbol in "AB" for number in days]
+    source = folder(daily_prices=bars, price_feed=[delivery(1, "A", number) for number in days])
+    store.replace({DAILY_PRICES: source.read(DAILY_PRICES)})
+    upsert_prices(store, source.read(PRICE_FEED))
+    updated, kept = before_any_shuffle(steps[-1], "store/daily_prices")
+    assert "LeftSemi" in updated
+    assert "LeftAnti" in kept and "AdaptiveSparkPlan" in kept
+
+
+def test_a_stream_batch_reads_and_shuffles_only_the_bars_of_its_symbols(spark, store, steps, tmp_path):
+    def run_batch(number, symbols):
+        fed = [delivery(number, symbol, number) for symbol in symbols]
+        write_records(tmp_path / "price_feed.parquet" / f"{number}.parquet", PRICE_FEED, fed)
+        prices.start_next_bar_features(ParquetFolder(spark, str(tmp_path)).stream(PRICE_FEED), store).awaitTermination()
+
+    run_batch(1, "ABCDEFGH")
+    files = Path(tmp_path, "store", "next_bar_features_bars").rglob("*.parquet")
+    others = [file for file in files if "A" not in pq.ParquetFile(file).read()["symbol"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    run_batch(2, "A")
+    (bars,) = before_any_shuffle(steps[-1], "next_bar_features_bars")
+    assert len(others) > 4 and "LeftSemi" in bars
+    assert rows_of(store.read(prices.NEXT_BAR_FEATURES), "symbol", "n_bars")[:2] == [("A", 2), ("B", 1)]
+
+
+def test_bars_meet_request_histories_by_block_of_time(sample):
+    assert re.search(r"Join \[symbol#\d+, _block#", physical_plan(requests.request_features(sample.spark, sample.root)))
+
+
+@pytest.mark.parametrize("query", [requests.resolve_request_dates, requests.request_fundamentals])
+def test_requests_shuffle_only_the_bars_of_their_symbols_and_dates(sample, query):
+    plan = physical_plan(query(sample.spark, sample.root))
+    assert {"LeftSemi" in passed for passed in before_any_shuffle(plan, "daily_prices")} == {True}
+    assert re.search(r"daily_prices.*PushedFilters: .*GreaterThanOrEqual\(date", plan)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

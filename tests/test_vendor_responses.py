@@ -6,6 +6,7 @@ import pytest
 
 from gapline.ingest import earnings, listing, prices, status
 from gapline.plans import load
+from gapline.queries import loading, streams
 from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, PRICE_FEED, SYMBOLS
 from gapline.sources.responses import calls
 from tests.support import bar, column_of, day, delivery, moment, report, response, rows_of
@@ -145,7 +146,9 @@ def test_a_live_response_sticks_to_its_first_key_even_when_null(folder):
     bodies = [body, outside, {"historical": body}, "["]
     landed = [response(number, "earnings_live", "A", body) for number, body in enumerate(bodies)]
     responses = folder(api_responses=landed).read(API_RESPONSES)
-    assert rows_of(earnings.live_reports(responses), "symbol", "eps", "rev") == [("A", None, None), ("A", None, 3.0)]
+    recent = earnings.near_fetch_day(earnings.live_reports(responses))
+    assert rows_of(recent, "symbol", "eps", "rev") == [("A", None, None), ("A", None, 3.0)]
+    assert earnings.live_reports(responses).count() == 4
     assert column_of(earnings.live_errors(responses), "error", by="response_id") == ["not_an_array", "invalid_json"]
 
 
@@ -169,3 +172,12 @@ def test_upserts_can_be_repeated(folder, store):
         load.upsert_reports(store, source.read(API_RESPONSES).where(keep_rows))
         assert column_of(store.read(DAILY_PRICES), "close") == [100.0, None, 8.0]
         assert rows_of(store.read(EARNINGS_CALENDAR), "eps_actual", "eps_estimated") == [(1.1, 1.0), (2.0, None)]
+
+
+@pytest.mark.parametrize("query", [loading.reload_earnings_calendar, streams.stream_load_earnings])
+def test_a_repeated_key_loses_no_record_in_a_default_session(spark, folder, query):
+    body = '[{"date": "2024-01-01", "epsActual": 1, "epsActual": 2}, {"date": "2024-04-01", "epsActual": 3}]'
+    landed = folder(symbols=[symbol("A")], api_responses=[response(1, "earnings", "A", body)])
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert rows_of(query(plain, landed.root), "eps_actual") == [(2.0,), (3.0,)]
