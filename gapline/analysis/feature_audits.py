@@ -11,7 +11,7 @@ from gapline.config import RequestConfig
 from gapline.features import inputs, names
 from gapline.features.events import panel, panel_events, with_required_values
 from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
-from gapline.features.reports import EARLIER_EVENTS, is_event, with_earlier_events
+from gapline.features.reports import EARLIER_EVENTS, MEASURES, is_event, with_earlier_events
 from gapline.operators.timeline import same_day_join
 from gapline.schemas import DAILY_PRICES, DCF, EARNINGS_CALENDAR, RATINGS, Table
 from gapline.sources.tables import TableSource
@@ -56,7 +56,8 @@ def late_feature_values(source: TableSource) -> DataFrame:
 
     - 'own_report': the feature uses the event's actual figures. That is by design, but it means a
       prediction cannot be acted on at the pre-report close.
-    - 'revised_report': the vendor edited one of the four previous reports later.
+    - 'revised_report': the vendor edited one of the earlier reports that the feature reads later. A growth
+      rate reads its own report too, and is listed under whichever of the two came last.
     - 'dated_after_close': a valuation or rating dated between that close and the report day.
     - 'undated_snapshot': the only known date of the snapshot, its load day, comes later.
 
@@ -64,21 +65,26 @@ def late_feature_values(source: TableSource) -> DataFrame:
     """
     bars = inputs.bars(source.read(DAILY_PRICES))
     reports = inputs.reports(source.read(EARNINGS_CALENDAR), "updated_from_date")
-    earlier_events = Window.partitionBy("symbol").orderBy("date").rowsBetween(-len(EARLIER_EVENTS), -1)
-    events = (
-        panel_events(same_day_join(bars, reports))
-        .withColumn("revised_on", F.max("updated_from_date").over(earlier_events))
-        .where(F.col("pre_close").isNotNull())
-    )
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    revisions = {
+        "revised_on": F.max("updated_from_date").over(by_date.rowsBetween(-len(EARLIER_EVENTS), -1)),
+        "qoq_revised_on": F.lag("updated_from_date").over(by_date),
+        "yoy_revised_on": F.lag("updated_from_date", len(EARLIER_EVENTS)).over(by_date),
+    }
+    events = panel_events(same_day_join(bars, reports)).withColumns(revisions).where(F.col("pre_close").isNotNull())
     events = with_dcf_upside(with_fundamentals(events, source))
 
-    own_figures = (*names.SURPRISE_FEATURES, *names.GROWTH_FEATURES, *names.INTERACTION_FEATURES)
+    own_figures = (*names.SURPRISE_FEATURES, *names.INTERACTION_FEATURES)
     origins = [
         _origin("own_report", EARNINGS_CALENDAR, "date", own_figures),
         _origin("revised_report", EARNINGS_CALENDAR, "revised_on", names.VALUATION_FEATURES),
         _origin("dated_after_close", DCF, "dcf_date", ["dcf_to_preclose"]),
         _origin("dated_after_close", RATINGS, "ratings_date", names.RATING_FEATURES),
     ]
+    for span in ("qoq", "yoy"):
+        revised_on, growth = F.col(f"{span}_revised_on"), [f"{measure}_{span}" for measure in MEASURES]
+        cause = F.when(revised_on > F.col("date"), "revised_report").otherwise("own_report")
+        origins.append(_origin(cause, EARNINGS_CALENDAR, F.greatest("date", revised_on), growth))
     for table, features in inputs.SNAPSHOTS.items():
         loaded_on = f"{table.name}_loaded_on"
         load_days = source.read(table).select("symbol", F.col("loaded_at").cast("date").alias(loaded_on))
@@ -94,7 +100,7 @@ def late_feature_values(source: TableSource) -> DataFrame:
     )
 
 
-def _origin(cause: str, table: Table, known_on: str, features: Sequence[str]) -> Column:
+def _origin(cause: Column | str, table: Table, known_on: Column | str, features: Sequence[str]) -> Column:
     cells = ", ".join(
         f"struct('{name}' AS feature, nvl2({_FLAG_BASIS.get(name, name)}, double({name}), NULL) AS value)"
         for name in features
@@ -102,6 +108,6 @@ def _origin(cause: str, table: Table, known_on: str, features: Sequence[str]) ->
     return F.struct(
         F.lit(cause).alias("cause"),
         F.lit(table.name).alias("source"),
-        F.col(known_on).alias("known_on"),
+        F.to_date(known_on).alias("known_on"),
         F.expr(f"array({cells})").alias("cells"),
     )

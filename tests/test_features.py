@@ -168,3 +168,23 @@ def test_the_leakage_audit_names_each_late_input_and_no_timely_one(folder):
     ]
     own = {name for (name,) in rows_of(last_events.where("cause = 'own_report' AND symbol = 'TIMELY'"), "feature")}
     assert own == {name for name in FEATURES if name.startswith("eps_") and "ttm" not in name}
+
+
+def test_a_growth_rate_is_as_late_as_the_revision_of_the_report_it_compares_with(folder):
+    reports = [report("A", 1, updated_from_date=day(197)), *(report("A", number) for number in range(2, 6))]
+    audit = late_feature_values(folder(daily_prices=[bar("A", number) for number in range(6)], earnings_calendar=reports))
+    assert rows_of(audit.where("feature IN ('eps_qoq', 'eps_yoy')"), "date", "feature", "cause", "days_late") == [
+        (day(2), "eps_qoq", "revised_report", 196),
+        *((day(number), "eps_qoq", "own_report", 1) for number in (3, 4, 5)),
+        (day(5), "eps_yoy", "revised_report", 193),
+    ]
+
+
+def test_thousands_of_days_with_histories_of_their_own(folder):
+    bars = [bar("A", number, 100.0 + number, volume=number + 1 if number < 3 else None) for number in range(2500)]
+    source = folder(daily_prices=bars, scoring_requests=[request(number, "A", number) for number in range(100, 2500)])
+    featured = featured_requests(distinct_requests(source.read(SCORING_REQUESTS)), source)
+    rows = featured.select("request_id", "ret_63d_pre", "vol_chg_1d_pre").toPandas().sort_values("request_id")
+    assert rows.ret_63d_pre.tolist() == pytest.approx([63 / (36 + number) for number in range(100, 2500)])
+    # The last known volume is carried forward only while the request's window still holds it.
+    assert rows.request_id[rows.vol_chg_1d_pre.notna()].tolist() == list(range(100, 453))
