@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -86,6 +87,15 @@ class MinMaxHasher:
         """One hashed byte of each extreme. Unequal extremes thus agree once in 256 times, which loses no pair."""
         return (self.extremes(shingles) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
+    def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two full sets reach the threshold, in exact arithmetic."""
+        shared = len(np.intersect1d(left, right, assume_unique=True))
+        return self._ratio.denominator * shared >= self._ratio.numerator * (len(left) + len(right) - shared)
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying by an odd number permutes the 32-bit integers."""

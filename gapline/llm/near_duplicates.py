@@ -5,19 +5,19 @@ connected component. Documents with equal sets become one node. Nodes that agree
 signatures share a bucket, and every link is confirmed on the full sets.
 
 A bucket can hold a large share of the corpus, so its pairs are never listed. Components only need links
-between nodes that are not connected yet, and three passes find them:
+between nodes that are not connected yet, and two passes find all of those:
 
 1. Each node is compared with one other: the least node of most of its buckets. This is linear, and
    connects the bulk of any group of near copies.
-2. Buckets that still span components are cut into blocks. Each node outside its bucket's largest
-   component is compared with the few whose signatures are most like its own.
-3. All candidates that are still apart after that are compared, so no link is lost to the limit of pass 2.
+2. Buckets that still span components are cut into tiles, in which a block of the nodes outside the largest
+   component meets a block of all members. Signatures decide which nodes need their text there, and a
+   tile returns only links that join two components.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ from gapline.llm.components import component_roots
 from gapline.llm.frames import DOC_KEY, doc_key, packed, per_batch, per_row, saved, unpacked, utf8
 from gapline.llm.minmax_hash import MinMaxHasher, shingle_set
 
-_BLOCK_NODES = 1024
-_FIRST_PARTNERS = 3
+# A block has about this load. A node's load is its number of shingles, plus a share for its signature.
+_BLOCK_LOAD = 2**20
+_NODE_LOAD = 2**10
+_TILE = ["bucket", "stray_block", "member_block"]
 
 
 def near_duplicate_groups(
@@ -94,20 +96,18 @@ def _link(nodes: DataFrame, texts: DataFrame, shingle_words: int, hasher: MinMax
     stars = saved(members.groupBy("node").agg(F.mode("pivot", deterministic=True).alias("other")))
     involved = nodes.select("node", *DOC_KEY).join(stars, "node", "left_semi")
     node_texts = saved(texts.join(involved, DOC_KEY).dropDuplicates(DOC_KEY).select("node", "text"))
-    confirmed = partial(_confirmed, texts=node_texts, shingle_words=shingle_words, threshold=hasher.threshold)
-    roots = component_roots(confirmed(stars.where(F.col("node") != F.col("other"))))
-
-    for n_partners in (_FIRST_PARTNERS, None):
-        members = _in_mixed_buckets(members, roots)
-        pairs = saved(_likely_pairs(members, nodes, hasher, n_partners))
-        links = confirmed(pairs)
-        if not links.isEmpty():
-            roots = component_roots(links.unionByName(roots.withColumnRenamed("root", "other")))
-        unfinished = pairs.where("has_more").select("bucket")
-        if unfinished.isEmpty():
-            break
-        members = members.join(saved(unfinished.distinct()), "bucket", "left_semi")
-    return roots
+    roots = component_roots(_confirmed(stars.where(F.col("node") != F.col("other")), node_texts, shingle_words, hasher))
+
+    def keep_contenders(tile: pa.Table) -> pa.Table:
+        return _contenders(tile, hasher)
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _joining_links(tile, shingle_words, hasher)
+
+    tiles = _tiles(members, _with_root(nodes.join(stars, "node", "left_semi"), roots))
+    contenders = saved(tiles.groupBy(*_TILE).applyInArrow(keep_contenders, tiles.schema.toNullable()))
+    links = contenders.join(node_texts, "node").groupBy(*_TILE).applyInArrow(link_tile, "node long, other long")
+    return component_roots(saved(links).unionByName(roots.withColumnRenamed("root", "other")))
 
 
 def _bucket_members(nodes: DataFrame, hasher: MinMaxHasher) -> DataFrame:
@@ -123,74 +123,86 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span components. A stray is outside its bucket's largest component."""
-    rooted = saved(_with_root(members.select("bucket", "band", "node"), roots))
-    largest = F.max(F.struct("count", "root"))
-    buckets = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(
+def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of the buckets that span components, placed in tiles.
+
+    A *stray* is outside its bucket's largest component. Each block of strays *asks* each block of members.
+    """
+    nodes = saved(nodes.select("node", "root", "n_shingles", "signature"))
+    rooted = saved(members.drop("pivot").join(nodes.drop("signature"), "node"))
+    loads = rooted.groupBy("bucket", "root").agg(F.sum(F.col("n_shingles") + _NODE_LOAD).alias("load"))
+    largest = F.max(F.struct("load", "root"))
+    buckets = loads.groupBy("bucket").agg(
         largest["root"].alias("main_root"),
-        F.sum("count").alias("n_members"),
-        (F.sum("count") - largest["count"]).alias("n_strays"),
+        F.ceil(F.sum("load") / _BLOCK_LOAD).alias("member_blocks"),
+        F.ceil((F.sum("load") - largest["load"]) / _BLOCK_LOAD).alias("stray_blocks"),
     )
-    mixed = rooted.join(saved(buckets.where(F.col("n_strays") > 0)), "bucket")
-    return mixed.withColumn("is_stray", F.col("root") != F.col("main_root"))
-
+    mixed = rooted.join(saved(buckets.where(F.col("stray_blocks") > 0)), "bucket")
 
-def _likely_pairs(members: DataFrame, nodes: DataFrame, hasher: MinMaxHasher, n_partners: int | None) -> DataFrame:
-    """Pairs from different components that are worth confirming. Each block of strays meets each block of members."""
+    def own(n_blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n_blocks))
 
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _BLOCK_NODES))
-
-    def every_block(count: str) -> Column:
-        return F.sequence(F.lit(0), F.ceil(F.col(count) / _BLOCK_NODES) - 1)
+    def every(n_blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
     def tile(stray_block: Column, member_block: Column, asks: bool) -> Column:
         return F.struct(stray_block.alias("stray_block"), member_block.alias("member_block"), F.lit(asks).alias("asks"))
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return _compare_signatures(rows, hasher, n_partners)
+    is_stray = F.col("root") != F.col("main_root")
+    answering = F.transform(every("stray_blocks"), lambda block: tile(block, own("member_blocks"), False))
+    asking = F.transform(every("member_blocks"), lambda block: tile(own("stray_blocks"), block, True))
+    places = F.inline(F.when(is_stray, F.concat(answering, asking)).otherwise(answering))
+    signed = mixed.join(nodes.select("node", "signature"), "node").withColumn("is_stray", is_stray)
+    return signed.select("bucket", "band", "node", "root", "is_stray", "n_shingles", "signature", places)
 
-    answering = F.transform(every_block("n_strays"), lambda block: tile(block, own_block("n_members"), False))
-    asking = F.transform(every_block("n_members"), lambda block: tile(own_block("n_strays"), block, True))
-    tiles = F.inline(F.when(F.col("is_stray"), F.concat(answering, asking)).otherwise(answering))
-    signed = members.join(nodes.select("node", "n_shingles", "signature"), "node")
-    placed = signed.select("bucket", "band", "node", "root", "is_stray", "n_shingles", "signature", tiles)
-    pairs = "bucket long, node long, other long, has_more boolean"
-    return placed.groupBy("bucket", "stray_block", "member_block").applyInArrow(compare, pairs)
 
+def _likely_partners(tile: pa.Table, hasher: MinMaxHasher) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asking row with the rows of other components whose signatures are close enough, closest first.
 
-def _compare_signatures(rows: pa.Table, hasher: MinMaxHasher, n_partners: int | None) -> pa.Table:
-    """The best partners of each asking node in one tile. A pair belongs to the first band that it shares."""
-    node, root, size, is_stray, asks = (rows[name].to_numpy() for name in ("node", "root", "n_shingles", "is_stray", "asks"))
-    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    bucket, band = rows["bucket"][0].as_py(), rows["band"][0].as_py()
-    pairs = []
+    A pair belongs to the first band that it shares, and so comes up in one tile only.
+    """
+    node, root, size, is_stray = (tile[name].to_numpy() for name in ("node", "root", "n_shingles", "is_stray"))
+    asks, band = tile["asks"].to_numpy(), tile["band"][0].as_py()
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
     for own in np.flatnonzero(asks):
         sizes_allow = np.minimum(size, size[own]) + 1 > hasher.threshold * np.maximum(size, size[own])
         others = np.flatnonzero(~asks & (root != root[own]) & (~is_stray | (node < node[own])) & sizes_allow)
         is_equal = signatures[others] == signatures[own]
-        agreement = np.count_nonzero(is_equal, axis=1)
+        agreement = is_equal.view(np.uint8).sum(axis=1, dtype=np.int32)
         if len(likely := np.flatnonzero(agreement >= hasher.min_agreement)):
             earlier = is_equal[likely, : band * hasher.band_size].reshape(len(likely), band, hasher.band_size)
-            likely = likely[~earlier.all(axis=2).any(axis=1)]
-            best = others[likely[np.argsort(-agreement[likely])[:n_partners]]]
-            pairs += [(bucket, node[own], other, len(best) < len(likely)) for other in node[best]]
-    buckets, owners, partners, has_more = np.array(pairs, np.int64).reshape(-1, 4).T
-    return pa.table({"bucket": buckets, "node": owners, "other": partners, "has_more": has_more > 0})
+            if len(likely := likely[~earlier.all(axis=2).any(axis=1)]):
+                yield own, others[likely[np.argsort(-agreement[likely])]]
+
+
+def _contenders(tile: pa.Table, hasher: MinMaxHasher) -> pa.Table:
+    """The rows of a tile that are in some likely pair."""
+    is_needed = np.zeros(len(tile), bool)
+    for own, partners in _likely_partners(tile, hasher):
+        is_needed[own] = is_needed[partners] = True
+    return tile.filter(is_needed)
+
+
+def _joining_links(tile: pa.Table, shingle_words: int, hasher: MinMaxHasher) -> pa.Table:
+    """Confirm a tile's likely pairs on their full sets, skipping those that earlier links have connected."""
+    sets = [shingle_set(text, shingle_words) for text in tile["text"].to_pylist()]
+    root, links = tile["root"].to_numpy().copy(), []
+    for own, partners in _likely_partners(tile, hasher):
+        for other in partners:
+            if root[own] != root[other] and hasher.are_similar(sets[own], sets[other]):
+                links.append((root[own], root[other]))
+                root[root == max(links[-1])] = min(links[-1])
+    return pa.table(dict(zip(("node", "other"), np.array(links, np.int64).reshape(-1, 2).T)))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full sets reach the threshold, in exact arithmetic."""
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, hasher: MinMaxHasher) -> DataFrame:
+    """The pairs of ``node`` and ``other`` whose full sets are similar."""
 
     def are_similar(own_texts: pa.Array, other_texts: pa.Array) -> pa.Array:
-        set_of, verdicts = lru_cache(None)(partial(shingle_set, n_words=shingle_words)), []
-        for own, other in zip(map(set_of, own_texts.to_pylist()), map(set_of, other_texts.to_pylist())):
-            shared = len(np.intersect1d(own, other, assume_unique=True))
-            verdicts.append(denominator * shared >= numerator * (len(own) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+        set_of = cache(partial(shingle_set, n_words=shingle_words))
+        sets = (map(set_of, side.to_pylist()) for side in (own_texts, other_texts))
+        return pa.array(list(map(hasher.are_similar, *sets)), pa.bool_())
 
-    both = pairs.select("node", "other").join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
     is_link = per_batch(pairs.sparkSession, are_similar, "boolean")("text", "other_text")
     return saved(both.where(is_link).select("node", "other"))
