@@ -99,4 +99,5 @@ class MinMaxHasher:
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying by an odd number permutes the 32-bit integers."""
-        return np.random.default_rng(self.seed).integers(2**32, size=self.n_permutations, dtype=np.uint32) | np.uint32(1)
+        random = np.random.default_rng(self.seed)
+        return random.integers(2**32, size=self.n_permutations, dtype=np.uint32) | np.uint32(1)

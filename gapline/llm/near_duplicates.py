@@ -83,7 +83,9 @@ def _sketches(texts: DataFrame, shingle_words: int, hasher: MinMaxHasher) -> Dat
 
     def sketch(text: bytes) -> tuple[int, bytes | None, bytes | None]:
         shingles = shingle_set(text, shingle_words)
-        return (len(shingles), xxh3_128_digest(shingles), hasher.signature(shingles)) if len(shingles) else (0, None, None)
+        if not len(shingles):
+            return 0, None, None
+        return len(shingles), xxh3_128_digest(shingles), hasher.signature(shingles)
 
     sketched = per_row(texts.sparkSession, sketch, "n_shingles long, set_hash binary, signature binary")("text")
     rows = texts.select(*DOC_KEY, "id", sketched.alias("sketch")).select(*DOC_KEY, "id", "sketch.*")
