@@ -69,7 +69,8 @@ def resolve_dates(
     requests: DataFrame, source: TableSource, config: RequestConfig = RequestConfig(), all_modes: bool = False
 ) -> DataFrame:
     """Add ``effective_date``, ``date_gap_days`` and ``status``; with ``all_modes``, one row per ``mode``."""
-    located = salted_join(requests, _nearest_bars(requests, _within_reach(source, requests, config), config), _DAY, "left")
+    days = _nearest_bars(requests, _within_reach(source, requests, config), config)
+    located = salted_join(requests, days, _DAY, "left")
     if all_modes:
         return _with_resolution(located.withColumn("mode", F.explode(F.lit(list(DATE_MODES)))), F.col("mode"), config)
     return _with_resolution(located, F.lit(config.date_mode), config)

@@ -40,7 +40,8 @@ def digest(responses: DataFrame, history: History, with_values: bool = True) ->
     a date stand for a symbol's chunks: whether an attempt ``succeeded``, and its ``n_undated`` records.
     """
     record, date = F.col("record"), F.col(history.table.date_column)
-    answers = calls(responses.dropna(subset="symbol"), history.endpoint if with_values else history.endpoint.only("date"))
+    endpoint = history.endpoint if with_values else history.endpoint.only("date")
+    answers = calls(responses.dropna(subset="symbol"), endpoint)
     # The appended NULL gives every call a row without a date, even if all its records have one.
     unpacked = answers.select("*", F.posexplode_outer(F.array_append("elements", F.lit(None))).alias("pos", "record"))
     values = F.struct(*history.values(record)) if with_values else F.lit(None).cast("int")

@@ -105,7 +105,8 @@ class Preprocessing:
 
     def without(self, features: Collection[str]) -> Preprocessing:
         """The same preprocessing for all but some features. Each was fitted by itself, so nothing is refitted."""
-        return Preprocessing(tuple(line for line in self.statistics if line.feature not in features), self.max_magnitude)
+        kept = tuple(line for line in self.statistics if line.feature not in features)
+        return Preprocessing(kept, self.max_magnitude)
 
     def to_inputs(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per input row and model input: the ``keep`` columns, ``input_name`` and ``value``."""

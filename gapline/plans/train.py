@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.config import Config
-from gapline.evaluation.metrics import CLASSIFICATION, REGRESSION, direction_metrics, gap_metrics, rank_models, task_metrics
+from gapline.evaluation.metrics import (
+    CLASSIFICATION,
+    REGRESSION,
+    direction_metrics,
+    gap_metrics,
+    rank_models,
+    task_metrics,
+)
 from gapline.evaluation.screening import target_correlations
 from gapline.evaluation.strategy import sweep_thresholds
 from gapline.features.events import REQUIRED_FOR_TRAINING, complete_cases, featured_events, panel, with_required_values
@@ -154,7 +161,7 @@ def ablate_groups(
     scored = materialize(stack(run_concurrently(events.sparkSession, score_without, groups)))
     metrics = direction_metrics(scored).drop("n_events").join(gap_metrics(scored), ["model", "split"])
     left_out, same_split = F.col("model"), Window.partitionBy("split")
-    n_inputs = F.coalesce(*(F.when(left_out == name, complete.without(group).n_inputs) for name, group in groups.items()))
+    n_inputs = F.coalesce(*(F.when(left_out == name, complete.without(groups[name]).n_inputs) for name in groups))
     changes = (
         (F.col(name) - F.max(F.when(left_out == "none", F.col(name))).over(same_split)).alias(f"{name}_change")
         for name in ("auc", "mae")

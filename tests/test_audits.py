@@ -32,7 +32,8 @@ def csv_file(file_id, name, number, *lines):
 
 def test_a_jump_is_strictly_beyond_its_bound_and_a_null_ends_a_flat_run(run):
     closes = [100, 150, 75, 37, 56, 56, math.nan, 56, 56, 0, 9]
-    bars = [*(bar("A", number, close) for number, close in enumerate(closes)), bar("B", 3, None, high=1, low=2, volume=0)]
+    bars = [bar("A", number, close) for number, close in enumerate(closes)]
+    bars.append(bar("B", 3, None, high=1, low=2, volume=0))
     assert run(analysis.price_quality_audit, daily_prices=bars) == [
         ("A", 11, day(0), day(10), 1, 1, 0, 0, 2, 2),
         ("B", 1, day(3), day(3), 1, 0, 1, 1, 0, 0),
@@ -49,7 +50,7 @@ def test_a_hole_needs_a_market_day_and_counts_the_reports_strictly_inside(run):
 def test_a_restatement_moves_a_target_only_through_the_close_before_or_the_open_after(run):
     bars = [*(bar(symbol, number) for symbol in "AB" for number in (0, 3, 6)), bar("C", 0, None)]
     feed = [delivery(1, "A", 0, 5.0), delivery(1, "A", 0, 5.0), delivery(2, "A", 0) | {"close": None}]
-    feed += [delivery(3, "A", 6, open=1.0, volume=2), delivery(4, "B", 0, open=1.0), delivery(5, "B", 6) | {"close": 1.0}]
+    feed += [delivery(3, "A", 6, open=1.0, volume=2), delivery(4, "B", 0, open=1.0), delivery(5, "B", 6) | {"close": 1}]
     feed += [delivery(6, "A", 3), delivery(7, "A", 1, 9.0), delivery(8, "C", 0, math.nan)]
     reports = [report("A", 3), report("B", 3)]
     assert run(analysis.price_restatements, daily_prices=bars, price_feed=feed, earnings_calendar=reports) == [
@@ -66,7 +67,8 @@ def test_hourly_bars_roll_up_past_their_nulls(run):
         {"date": "2024-01-01 10:30:00", "open": 10, "high": 11, "low": 8, "volume": 6},
         {"date": "2024-01-02 09:30:00", "close": 1},
     ]
-    tables = {"api_responses": [response(1, "hourly", "A", hours)], "daily_prices": [bar("A", 0, 10, high=12, low=8, volume=0)]}
+    stored = bar("A", 0, 10, high=12, low=8, volume=0)
+    tables = {"api_responses": [response(1, "hourly", "A", hours)], "daily_prices": [stored]}
     assert run(analysis.hourly_daily_reconciliation, **tables) == [
         ("A", day(0), 2, 10, 12, 8, 11, 11, True, 1.1, None, True),
         ("A", day(1), 1, None, None, None, 1, None, False, None, None, None),
@@ -83,17 +85,18 @@ def test_a_report_is_dropped_by_the_first_step_that_applies(run):
 
 def test_exactly_450_days_are_within_a_requests_reach(run):
     events = [*(("A", number) for number in (0, 1, 2, 3, 450, 452)), *(("B", number) for number in (0, 450, 901))]
-    tables = {"daily_prices": [bar(*event) for event in events], "earnings_calendar": [report(*event) for event in events]}
+    tables = {"daily_prices": [bar(*key) for key in events], "earnings_calendar": [report(*key) for key in events]}
     assert run(analysis.lookback_feature_mismatch, **tables) == [("A", 6, 0, 2, 1, 451), ("B", 3, 1, 0, 0, None)]
 
 
 def test_the_latest_fundamentals_include_the_cutoff_day_and_keep_their_nulls(run):
     tables = {
         "symbols": [{"symbol": "A"}, {"symbol": "B"}],
-        "dcf": [dated("A", 364, dcf=1.0), dated("A", 365, dcf=math.nan, stock_price=2.0), dated("A", 366), dated("C", 1)],
+        "dcf": [dated("A", 364, dcf=1), dated("A", 365, dcf=math.nan, stock_price=2), dated("A", 366), dated("C", 1)],
         "ratings": [dated("A", -2000, rating=" a"), dated("B", 366, rating="B")],
     }
-    assert run(features.latest_fundamentals, "symbol", "dcf_date", "dcf_value", "dcf_stock_price", "rating", **tables) == [
+    columns = ("symbol", "dcf_date", "dcf_value", "dcf_stock_price", "rating")
+    assert run(features.latest_fundamentals, *columns, **tables) == [
         ("A", day(365), None, 2.0, " a"),
         ("B", None, None, None, None),
     ]
@@ -114,7 +117,8 @@ def test_a_line_beats_a_stored_row_of_the_same_day(run):
 
 def test_money_is_rounded_and_only_ratios_may_be_infinite(run):
     lines = ["A,1.0000005,2E3,1.0000005,Infinity" + "," * 38, "B,NaN" + "," * 41, ",1" + "," * 41, "C" + "," * 41]
-    values = run(exports.read_ttm_metrics_csv, "symbol", "metric", "value", csv_lines=csv_file(1, "key_metrics_ttm", 0, *lines))
+    landed = csv_file(1, "key_metrics_ttm", 0, *lines)
+    values = run(exports.read_ttm_metrics_csv, "symbol", "metric", "value", csv_lines=landed)
     assert len(values) == 42
     assert [row for row in values if row[-1] is not None] == [
         ("A", "enterprise_value_ttm", 2000.0),
@@ -124,9 +128,9 @@ def test_money_is_rounded_and_only_ratios_may_be_infinite(run):
 
 
 def test_the_load_summary_counts_incomplete_histories_and_flag_changes(run):
-    symbols = [{"symbol": "PART"}, {"symbol": "EMPTY", "prices_loaded": True}, {"symbol": "LOST", "prices_loaded": True}]
+    symbols = [{"symbol": "PART"}, *({"symbol": name, "prices_loaded": True} for name in ("EMPTY", "LOST"))]
     calls = [
-        response(1, "daily", "PART", [{"date": "2024-01-01"}, {"date": "2024-01-01"}, {"date": "2024-01-02"}], chunk_seq=0),
+        response(1, "daily", "PART", [{"date": str(day(number))} for number in (0, 0, 1)], chunk_seq=0),
         response(2, "daily", "PART", None, chunk_seq=1, status=500),
         response(3, "daily", "EMPTY", "[", chunk_seq=0),
         response(4, "daily", "EMPTY", [], chunk_seq=0),

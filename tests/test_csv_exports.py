@@ -86,7 +86,8 @@ def test_a_faulty_export_folder_changes_nothing(export_folder, store, change, fi
 
 
 def test_a_quoted_field_may_span_lines(export_folder, store):
-    ratings = ['A,2024-01-01,"two ""whole""\n\nlines\r\n",,,,,,', 'A,2024-01-02,5" nail,,,,,,', 'A,2024-01-03,"B",,,,,,']
+    grades = ['"two ""whole""\n\nlines\r\n"', '5" nail', '"B"']
+    ratings = [f"A,{day(number)},{grade},,,,,," for number, grade in enumerate(grades)]
     load_export_folder(store, export_folder(export(ratings=ratings)))
     assert column_of(store.read(RATINGS), "rating") == ['two "whole"\n\nlines\r\n', '5" nail', "B"]
 
@@ -140,7 +141,7 @@ def test_the_last_accepted_export_stands(landed_lines, store):
 
 def test_the_report_counts_what_was_written(landed_lines, store, monkeypatch):
     write = Transaction._write
-    monkeypatch.setattr(Transaction, "_write", lambda transaction, table, rows: write(transaction, table, rows.limit(1)))
+    monkeypatch.setattr(Transaction, "_write", lambda own, table, rows: write(own, table, rows.limit(1)))
     report = load_landed_exports(store, landed_lines(export()))
     assert rows_of(report.where("table_name = 'dcf'"), "n_lines", "rows_after") == [(2, 1)]
 

@@ -172,7 +172,8 @@ def test_the_leakage_audit_names_each_late_input_and_no_timely_one(folder):
 
 def test_a_growth_rate_is_as_late_as_the_revision_of_the_report_it_compares_with(folder):
     reports = [report("A", 1, updated_from_date=day(197)), *(report("A", number) for number in range(2, 6))]
-    audit = late_feature_values(folder(daily_prices=[bar("A", number) for number in range(6)], earnings_calendar=reports))
+    bars = [bar("A", number) for number in range(6)]
+    audit = late_feature_values(folder(daily_prices=bars, earnings_calendar=reports))
     assert rows_of(audit.where("feature IN ('eps_qoq', 'eps_yoy')"), "date", "feature", "cause", "days_late") == [
         (day(2), "eps_qoq", "revised_report", 196),
         *((day(number), "eps_qoq", "own_report", 1) for number in (3, 4, 5)),

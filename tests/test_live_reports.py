@@ -9,15 +9,16 @@ from gapline.config import Config, RequestConfig
 from gapline.plans.predict import predict, predict_live
 from gapline.plans.train import fit_linear_bundle, split_events
 from gapline.queries import requests
+from gapline.queries.sql import statement
 from gapline.schemas import API_RESPONSES, SCORING_REQUESTS
-from tests.support import bar, day, moment, report, request, response, rounded_rows
+from tests.support import assert_same_rows, bar, connect, day, moment, report, request, response, rounded_rows
 
 YEARS_LATER = moment(3 * 365 * 24 * 60)
 
 
 def live(response_id, symbol, *records):
     """A live response with records of day, EPS and maybe another symbol, fetched long after them."""
-    body = [{"date": str(day(number)), "eps": eps, "symbol": next(iter(other), None)} for number, eps, *other in records]
+    body = [dict(zip(("date", "eps", "symbol"), (str(day(number)), *rest))) for number, *rest in records]
     return response(response_id, "earnings_live", symbol, body, fetched_at=YEARS_LATER)
 
 
@@ -46,7 +47,8 @@ def test_a_request_gets_its_own_window_of_the_last_answer_only(folder):
 
 
 def test_live_predictions_use_the_saved_lookback_and_no_stored_report(folder, rough, tmp_path):
-    fit_linear_bundle(split_events(rough), Config(requests=RequestConfig(lookback_days=50))).save(rough.spark, str(tmp_path))
+    config = Config(requests=RequestConfig(lookback_days=50))
+    fit_linear_bundle(split_events(rough), config).save(rough.spark, str(tmp_path))
     bars = [bar(symbol, number) for symbol in ("A", "EMPTY", "SILENT") for number in (0, 40, 60, 90)]
     asked = [request(number, symbol, 90) for number, symbol in enumerate(["A", "EMPTY", "SILENT", "UNKNOWN"])]
     source = folder(
@@ -57,7 +59,7 @@ def test_live_predictions_use_the_saved_lookback_and_no_stored_report(folder, ro
     )
     sent = source.read(SCORING_REQUESTS)
     scored = predict_live(sent, source.read(API_RESPONSES), source, str(tmp_path)).cache()
-    shown = scored.select("request_id", "status", "n_live_reports", "eps", "eps_qoq", F.isnull("prob_up").alias("unscored"))
+    shown = scored.select("request_id", "status", "n_live_reports", "eps", "eps_qoq", F.isnull("prob_up").alias("none"))
     assert rounded_rows(shown) == [
         (0, "ok", 3, 3.0, 0.5, False),
         (1, "ok", 0, None, None, False),
@@ -68,4 +70,13 @@ def test_live_predictions_use_the_saved_lookback_and_no_stored_report(folder, ro
 
     figures = [{"symbol": "A", "report_date": day(number), "eps_actual": eps} for number, eps in ((40, 2.0), (90, 3.0))]
     stored = predict(sent, folder(daily_prices=bars, earnings_calendar=figures), str(tmp_path))
-    assert scored.where("request_id = 0").first().prob_up == pytest.approx(stored.where("request_id = 0").first().prob_up)
+    from_live, from_stored = (rows.where("request_id = 0").first().prob_up for rows in (scored, stored))
+    assert from_live == pytest.approx(from_stored)
+
+
+def test_the_inputs_of_live_predictions_match_their_statement(sample):
+    scored = requests.predict_from_live_reports(sample.spark, sample.root).where("status = 'ok'")
+    with connect(sample.root) as database:
+        expected = database.sql(statement("live_request_features")).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(scored.where(F.col("prob_up").between(0, 1)).select(expected.column_names).toArrow(), expected)
