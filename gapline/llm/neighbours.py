@@ -34,12 +34,13 @@ class SearchConfig:
 
     A code has a bit per dimension, and at least ``min_code_bits``. The bound spans ``confidence`` standard
     errors; 3 lets a true neighbour slip about once in a thousand times at worst. A block holds about
-    ``block_values`` vector components.
+    ``block_values`` vector components, and never much more than ``block_rows`` vectors.
     """
 
     min_code_bits: int = 256
     confidence: float = 3.0
-    block_values: int = 2**19
+    block_values: int = 2**20
+    block_rows: int = 8192
     seed: int = 42
 
 
@@ -86,7 +87,11 @@ class CodeIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, config: SearchConfig = SearchConfig(), id_col: str = "vec_id", vector_col: str = "embedding"
+        cls,
+        rows: DataFrame,
+        config: SearchConfig = SearchConfig(),
+        id_col: str = "vec_id",
+        vector_col: str = "embedding",
     ) -> CodeIndex:
         """Index all rows with an integer id.
 
@@ -113,9 +118,8 @@ class CodeIndex:
             raise ValueError("A search needs at least one neighbour per query")
         dimension = len(self.quantizer.centre)
         asked = saved(_usable(queries, id_col, vector_col).withColumn("vector", _resized(dimension)))
-        n_code_blocks, n_query_blocks = (
-            max(1, math.ceil(size * dimension / self.config.block_values)) for size in (self.size, asked.count())
-        )
+        block_rows = min(self.config.block_rows, self.config.block_values / dimension)
+        n_code_blocks, n_query_blocks = (max(1, math.ceil(size / block_rows)) for size in (self.size, asked.count()))
         code_tiles = _tiles(self.codes, "code_block", n_code_blocks, "query_block", n_query_blocks)
         query_tiles = _tiles(asked, "query_block", n_query_blocks, "code_block", n_code_blocks)
         quantizer, confidence = self.quantizer, self.config.confidence
@@ -131,7 +135,7 @@ class CodeIndex:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
@@ -156,7 +160,7 @@ def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in filter(len, batches):
         codes, scale, spread = quantizer.encode(_matrix(batch["vector"]))
         packed = pa.array([code.tobytes() for code in codes])
-        yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], "code": packed, "scale": scale, "spread": spread})
+        yield pa.record_batch([*batch.columns, packed, scale, spread], [*batch.column_names, "code", "scale", "spread"])
 
 
 def _search_block(queries: pa.Table, codes: pa.Table, quantizer: Quantizer, confidence: float, k: int) -> pa.Table:

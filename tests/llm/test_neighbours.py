@@ -39,7 +39,7 @@ def test_recall_across_many_blocks_of_skewed_vectors(spark):
     random = np.random.default_rng(0)
     vectors = (random.normal(size=(1500, 21)) * np.geomspace(5, 0.1, 21) + 3) * random.lognormal(size=(1500, 1))
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = CodeIndex.build(rows, SearchConfig(block_values=21 * 200)).search(rows.where("vec_id < 500"), k=5)
+    found = CodeIndex.build(rows, SearchConfig(block_rows=200)).search(rows.where("vec_id < 500"), k=5)
     assert_close_to_exact(found, vectors, range(500), 5)
 
 
@@ -72,4 +72,5 @@ def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
 
 def test_empty_tables(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
-    assert all(CodeIndex.build(rows).search(asked, 3).collect() == [] for rows, asked in ((none, one), (one, none), (one, one)))
+    for rows, asked in ((none, one), (one, none), (one, one)):
+        assert CodeIndex.build(rows).search(asked, 3).collect() == []
