@@ -23,11 +23,15 @@ from gapline.llm.frames import per_row, utf8
 
 # HTML elements by their part in a page. All others are inline and do not end a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_BLOCKS = frozenset("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split())
+_TEXT_BLOCKS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split()
+)
 _ARTICLES = frozenset("article main".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _LAYOUT = frozenset("body center details div fieldset section table".split()) | _ARTICLES | _FURNITURE
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # Words in a class, id or role by which an element declares that it is not the article.
 _FURNITURE_WORDS = frozenset(

@@ -75,7 +75,8 @@ def merge_pieces(pieces: list[bytes], pair_ranks: PairRanks) -> pa.ListArray:
     widths = 2 ** np.ceil(np.log2(sizes + 2)).astype(int)
     order, merged = [], []
     for width in np.unique(widths).tolist():
-        alike, step, offsets = np.flatnonzero(widths == width), max(1, _POSITIONS_AT_ONCE // width), np.arange(width) - 1
+        alike, offsets = np.flatnonzero(widths == width), np.arange(width) - 1
+        step = max(1, _POSITIONS_AT_ONCE // width)
         for group in np.split(alike, range(step, len(alike), step)):
             inside = (offsets >= 0) & (offsets < sizes[group, None])
             rows = np.where(inside, tokens.take(firsts[group, None] + offsets, mode="clip"), _NO_TOKEN)

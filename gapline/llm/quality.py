@@ -158,7 +158,10 @@ def _collect_bags(examples: DataFrame, config: QualityConfig) -> tuple[list[np.n
     if not len(admitted):
         return [], np.empty(0)
 
-    encode = per_row(examples.sparkSession, lambda text: passage_features(text, config.passage_bytes).tobytes(), "binary")
+    def packed_features(text: bytes) -> bytes:
+        return passage_features(text, config.passage_bytes).tobytes()
+
+    encode = per_row(examples.sparkSession, packed_features, "binary")
     chosen = sized.where(F.col("draw") <= int(admitted[-1])).select("draw", "label", encode("text").alias("features"))
     table = chosen.toArrow().sort_by("draw")
     bags = [np.frombuffer(features, np.float32).reshape(-1, N_FEATURES) for features in table["features"].to_pylist()]

@@ -20,6 +20,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gapline.llm.frames import limit_batches, per_row, utf8
 from gapline.llm.randomness import battery, infer_encoding
@@ -71,11 +72,12 @@ class SecretScanner:
         """
         limit_batches(docs.sparkSession)
         texts = docs.select(utf8(text_col).alias("text"))
-        counts = texts.mapInArrow(partial(_count_levels, min_length), "encoding string, length_class int, level int, n long")
+        counts = texts.mapInArrow(partial(_count_levels, min_length), from_arrow_schema(_LEVEL_COUNTS))
         counts = counts.groupBy("encoding", "length_class", "level").agg(F.sum("n").alias("n"))
         stratum = Window.partitionBy("encoding", "length_class")
-        ranked = counts.withColumn("share", F.sum("n").over(stratum.orderBy(F.desc("level"))) / F.sum("n").over(stratum))
-        failing = ranked.where(F.pow(0.5, F.col("level") / _LEVELS_PER_HALVING) <= false_discovery_rate * F.col("share"))
+        as_extreme = F.sum("n").over(stratum.orderBy(F.desc("level")))
+        ranked = counts.withColumn("limit", false_discovery_rate * as_extreme / F.sum("n").over(stratum))
+        failing = ranked.where(F.pow(0.5, F.col("level") / _LEVELS_PER_HALVING) <= F.col("limit"))
         thresholds = failing.groupBy("encoding", "length_class").agg(F.min("level")).collect()
         return cls({(encoding, length_class): level for encoding, length_class, level in thresholds}, min_length)
 

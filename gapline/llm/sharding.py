@@ -87,8 +87,8 @@ def _split(sizes: DataFrame, from_bits: int, to_bits: int, max_bytes: int) -> Da
     paths = paths.withColumn("bucket", F.call_function("shiftright", F.col("slot"), to_bits - F.col("depth")))
     buckets = paths.groupBy("depth", "bucket").agg(*totals)
     fitting = buckets.where((F.col("n_bytes") <= max_bytes) | (F.col("n_hashes") == 1))
-    settled = paths.join(fitting, ["depth", "bucket"], "left_semi").groupBy("slot").agg(F.min("depth").alias("local_depth"))
-    return slots.join(settled, "slot", "left")
+    on_path = paths.join(fitting, ["depth", "bucket"], "left_semi")
+    return slots.join(on_path.groupBy("slot").agg(F.min("depth").alias("local_depth")), "slot", "left")
 
 
 def _sizes(rows: DataFrame) -> DataFrame:

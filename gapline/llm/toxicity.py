@@ -168,5 +168,5 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, scales: np.ndarra
     vocabulary = [str(position) for position in range(len(buckets))]
     counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
     scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="counts", outputCol="features")
-    with_terms = examples.select("label", per_batch(examples.sparkSession, terms, "array<string>")("text").alias("terms"))
+    with_terms = examples.withColumn("terms", per_batch(examples.sparkSession, terms, "array<string>")("text"))
     return scaling.transform(counting.transform(with_terms))

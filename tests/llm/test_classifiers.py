@@ -6,7 +6,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gapline.llm import queries
 from gapline.llm.attention import GatedAttention

@@ -37,7 +37,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, corpus
     rows = BytePairTokenizer.from_file().decode(corpus_pipeline.run(spark, corpus)).collect()
     expected = CLEAN | {203: PLANTED[203].replace("hunter2hunter2", "[REDACTED]")}
     assert sorted((row.doc_id, row.decoded.decode()) for row in rows) == sorted(expected.items())
-    assert all(row.round_trips and (row.n_tokens, row.n_chars) == (len(row.token_ids), len(expected[row.doc_id])) for row in rows)
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
+    assert all(row.n_chars == len(expected[row.doc_id]) for row in rows)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

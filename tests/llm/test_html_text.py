@@ -20,6 +20,7 @@ BLOCKS = ["A title", prose(1, 70), "Short.", prose(2, 90), "The end."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = " | ".join(f'<a href="/{number}">{prose(number, 3)}</a>' for number in range(40))
 NOISE = prose(3, 300)
+SCRAPS = """< > </ <![ <!-- --> <? & &# ; x " ' = / <p> </p> <div> </div> <nav> <a <script>""".split()
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,7 @@ def test_the_article_is_kept_whole_and_alone(page):
 
 
 def test_references_are_decoded_once_and_white_space_collapses():
-    page = '<p> a\t&amp;lt;\n b&#233;&#x1F600;<i>c</i>&nbsp;<a href="/">d</a><br>1 < 2 &lt;p&gt; </p><ul><li>x<li>y</ul>'
+    page = '<p> a\t&amp;lt;\n b&#233;&#x1F600;<i>c</i>&nbsp;<a href="/">d</a><br>1 < 2 &lt;p&gt; <ul><li>x<li>y</ul>'
     assert main_text(page) == "a &lt; bé😀c d 1 < 2 <p>\n\nx\n\ny"
 
 
@@ -57,24 +58,27 @@ def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- --> <? & &# ; x \" ' = / <p> </p> <div> </div> <nav> <a <script>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 
 
 def test_the_sample_pages_give_their_articles(sample):
     def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", "", page.partition("<article>")[2].partition("</article>")[0]))
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", "", inside))
         text = "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         return text, len(text)
 
-    expected = [(row.page_id, row.url, *article(row.html)) for row in read_table(sample.spark, sample.root, "pages").collect()]
+    pages = read_table(sample.spark, sample.root, "pages").collect()
+    expected = [(row.page_id, row.url, *article(row.html)) for row in pages]
     assert unordered(queries.page_texts(sample.spark, sample.root).collect()) == unordered(expected)
 
 
 def test_odd_rows_and_clashing_columns(spark):
     deep = "<div>" * 20_000 + f"<p>{prose(7, 50_000)}"
-    cases = [(1, None, ""), (2, "", ""), (None, f"<nav>{MENU}</nav>", ""), (3, "x", "x"), (3, "x", "x"), (4, deep, prose(7, 50_000))]
-    pages = with_clashes(small_table(spark, [(id_, page, "old") for id_, page, _ in cases], "page_id long, html string, text string"))
+    cases = [(1, None, ""), (2, "", ""), (None, f"<nav>{MENU}</nav>", ""), *[(3, "x", "x")] * 2]
+    cases.append((4, deep, prose(7, 50_000)))
+    pages = with_clashes(small_table(spark, cases, "page_id long, html string").selectExpr("*", "1 AS text"))
     assert unordered(extract_main_text(pages).select("page_id", "html", "text").collect()) == unordered(cases)
     assert extract_main_text(pages.limit(0)).collect() == []

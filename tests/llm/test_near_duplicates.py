@@ -96,7 +96,8 @@ def test_components_of_paths_stars_and_a_random_graph(spark):
     links = [*zip(path, path[1:]), *((n, n + 1) for n in range(300, 400)), *((599, n) for n in range(500, 600))]
     links += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(250)]
     expected = [(node, min(group)) for node, group in components(range(1400), links).items() if node != min(group)]
-    assert unordered(component_roots(small_table(spark, links, "node long, other long")).collect()) == unordered(expected)
+    roots = component_roots(small_table(spark, links, "node long, other long"))
+    assert unordered(roots.collect()) == unordered(expected)
 
 
 def test_both_extremes_estimate_the_similarity_without_bias_and_with_less_variance():

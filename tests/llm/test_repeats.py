@@ -39,11 +39,9 @@ def assert_like_brute_force(docs, rows, length, **options):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.binary(min_size=1, max_size=30), min_size=1, max_size=4).flatmap(
-    lambda parts: st.lists(st.sampled_from(parts), min_size=1, max_size=30)
-))
-def test_dictionary_and_parse_combine_into_the_suffix_array(parts):
-    text = b"".join(parts)
+@given(st.lists(st.binary(min_size=1, max_size=30), min_size=4, max_size=4), st.lists(st.integers(0, 3), min_size=1))
+def test_dictionary_and_parse_combine_into_the_suffix_array(parts, choices):
+    text = b"".join(parts[choice] for choice in choices)
     order = sorted_suffixes(text, np.arange(len(text)), len(text))
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     prefixes = [text[start : start + 6] for start in sorted_suffixes(text, np.arange(len(text)), 6)]

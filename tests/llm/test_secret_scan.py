@@ -29,7 +29,8 @@ def key(encoding, length, seed):
         ("mypassword=secret=abcdef", [("assign", 11, 24)]),
         (f"AKIA{'X' * 15} xAKIA{'X' * 16}y", [("access", 21, 41)]),
         (f"{'a' * 23} g{'0' * 24}A", [("hex", 25, 49)]),
-        (f"token={'f' * 24} apikey:AKIA{'1' * 24}", [("assign", 6, 30), ("hex", 6, 30), ("assign", 38, 66), ("access", 38, 66), ("hex", 42, 66)]),
+        (f"token={'f' * 24}", [("assign", 6, 30), ("hex", 6, 30)]),
+        (f"apikey:AKIA{'1' * 24}", [("assign", 7, 35), ("access", 7, 35), ("hex", 11, 35)]),
     ],
 )
 def test_patterns_at_their_limits(text, expected):
@@ -37,7 +38,8 @@ def test_patterns_at_their_limits(text, expected):
 
 
 def test_the_tests_have_their_textbook_values():
-    assert [chi_squared_tail(*point) for point in ((3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63))] == pytest.approx([0.05] * 4, abs=1e-4)
+    for critical_value, degrees in ((3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63)):
+        assert chi_squared_tail(critical_value, degrees) == pytest.approx(0.05, abs=1e-4)
     assert runs([True] * 10 + [False] * 10) == pytest.approx(3.545e-5, rel=0.01) == runs([True, False] * 10)
     assert serial_correlation(list(range(40))) < 1e-8
 
@@ -74,7 +76,8 @@ def test_clearing_follows_benjamini_hochberg_within_each_length_class(spark):
 
     among_words, among_keys = doubtful(24), doubtful(40)
     words = [f"Unquestionablylongword{suffix}" for suffix in "abcdefghij" * 5]
-    docs = documents(spark, enumerate([among_words, among_keys, *words, *(key("base62", 44, -seed) for seed in range(50))]))
+    keys = [key("base62", 44, seed) for seed in range(50)]
+    docs = documents(spark, enumerate([among_words, among_keys, *words, *keys]))
     scanner = SecretScanner.calibrate(docs)
     assert (scanner.spans(among_words), scanner.spans(among_keys)) == ([], [("random", 0, 40)])
 

@@ -30,7 +30,8 @@ def uneven(spark):
 @pytest.mark.parametrize("max_bytes", [1000, 6000, 10**6])
 def test_only_oversized_buckets_are_split(uneven, max_bytes):
     hashed = uneven.select("doc_id", F.xxhash64("doc_id", "text"), F.octet_length("text")).collect()
-    assert shards_of(uneven, max_bytes) == split([(id_, f"{bits % 2**64:064b}", size) for id_, bits, size in hashed], max_bytes)
+    entries = [(id_, f"{bits % 2**64:064b}", size) for id_, bits, size in hashed]
+    assert shards_of(uneven, max_bytes) == split(entries, max_bytes)
 
 
 def test_growth_only_splits_shards(uneven):
