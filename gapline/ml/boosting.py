@@ -114,9 +114,15 @@ def has_stalled(losses: Sequence[float], config: ModelConfig) -> bool:
 
 
 def _fit_to_stop(train: TrainingSet, label: str, max_rounds: int, config: ModelConfig) -> BoostedPredictor:
-    holdout_losses, model, fitted_rows = trace_to_stop(train, label, max_rounds, config)
-    n_rounds = len(holdout_losses)
-    return BoostedPredictor(model if model.getNumTrees == n_rounds else _fit(fitted_rows, label, n_rounds, config))
+    holdout_losses, model, _ = trace_to_stop(train, label, max_rounds, config)
+    return BoostedPredictor(_first_rounds(model, len(holdout_losses)))
+
+
+def _first_rounds(model: BoostedTrees, n_rounds: int) -> BoostedTrees:
+    """The model as it was after ``n_rounds``. MLlib's public constructor for that has no Python wrapper."""
+    whole = model._java_obj
+    parts = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]
+    return type(model)(model._new_java_obj(whole.getClass().getName(), model.uid, *parts))
 
 
 def _fit(rows: DataFrame, label: str, n_rounds: int, config: ModelConfig) -> BoostedTrees:
