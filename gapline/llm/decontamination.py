@@ -18,14 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapline.llm.frames import DOC_KEY, doc_key, packed, saved, unpacked
+from gapline.llm.frames import DOC_KEY, doc_key, packed, saved, spread, unpacked
 from gapline.llm.simhash import Counters, HammingBlocks
 from gapline.operators.joins import broadcast_if_small
 
 # A long stretch of benchmark words is handled in tiles, each with windows that start about this many words apart.
 _TILE_WORDS = 128
 _TILE = [*DOC_KEY, "first_word"]
-_WINDOW = [*DOC_KEY, "start_word", "n_words"]
+_WINDOW = [*_TILE, "offset", "n_words"]
 _ROUNDING = 1e-6
 
 
@@ -158,33 +158,30 @@ def _near_fingerprints(tiles: DataFrame, items: DataFrame, lengths: list[int], c
     slot = (n_words.cast("long") * blocks.n_keys + F.col("key")).alias("slot")
 
     item_prints = _counted(items, ["item", "n_words"], counters).select(
-        "item", "n_words", counters.fingerprint(table, F.lit(0), n_words).alias("item_print")
+        "item", "n_words", counters.fingerprint(table[0], table[n_words]).alias("item_print")
     )
     keyed = saved(item_prints).withColumn("key", F.explode(blocks.nearby_keys(F.col("item_print"))))
     index = broadcast_if_small(keyed.select(slot, "item", "item_print"))
 
     windows = (
         _counted(tiles, [*_TILE, "n_starts"], counters)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_starts") - 1)))
+        .select("*", F.posexplode(F.slice(table, 1, F.col("n_starts"))).alias("offset", "before"))
         .withColumn("n_words", F.explode(F.lit(lengths)))
-        .where(offset + n_words <= F.col("size"))
-        .select(*_TILE, "offset", "n_words", counters.fingerprint(table, offset, n_words).alias("print"))
+        .withColumn("after", F.explode(F.slice(table, offset + n_words + 1, 1)))
+        .select(*_WINDOW, counters.fingerprint(F.col("before"), F.col("after")).alias("print"))
     )
     probes = windows.withColumn("key", F.explode(blocks.keys(F.col("print")))).withColumn("slot", slot)
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     near = probes.join(index, "slot").where(distance <= config.radius)
-    return near.select(*_TILE, "offset", "n_words", "item", distance.alias("distance")).distinct()
+    return near.select(*_WINDOW, "item", distance.alias("distance")).distinct()
 
 
 def _counted(rows: DataFrame, key: list[str], counters: Counters) -> DataFrame:
-    """For each array of ``words``: its ``size`` and the ``table`` from which fingerprints are read."""
-    # Few bytes here become many windows, so the number of tasks must not follow the bytes.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = rows.select(*key, "words").repartition(n_tasks, *key).select(*key, F.posexplode("words").alias("position", "word"))
+    """For each array of ``words``, the ``table`` from which the fingerprints of its windows are read."""
+    words = spread(rows.select(*key, "words"), *key).select(*key, F.posexplode("words").alias("position", "word"))
     so_far = Window.partitionBy(*key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    totals = words.select(*key, F.struct("position", counters.running_totals(F.col("word"), so_far).alias("sums")).alias("row"))
-    in_order = F.sort_array(F.collect_list("row")).sums
-    return totals.groupBy(*key).agg(F.count("*").alias("size"), counters.table(in_order).alias("table"))
+    totals = words.withColumn("totals", counters.running_totals(F.col("word"), so_far))
+    return totals.groupBy(*key).agg(counters.table(F.col("totals")).alias("table"))
 
 
 def _verified(
@@ -192,9 +189,8 @@ def _verified(
 ) -> DataFrame:
     """The candidates that are similar enough, with the document's ``id`` and the ``similarity``."""
     pair = [*_WINDOW, "id", "item", "distance"]
-    windows = candidates.join(tiles, _TILE).withColumns(
-        {"start_word": F.col("first_word") + F.col("offset"), "words": F.slice("words", F.col("offset") + 1, F.col("n_words"))}
-    )
+    windows = spread(candidates, *_TILE).join(spread(tiles, *_TILE), _TILE)
+    windows = windows.withColumn("words", F.slice("words", F.col("offset") + 1, F.col("n_words")))
     counts = _shingles(windows, pair, config).groupBy(*pair, "shingle").agg(F.count("*").alias("in_window"))
     compared = counts.join(weights, "shingle", "left").join(broadcast_if_small(bags), ["item", "shingle"], "left")
     weight, in_both = F.coalesce("weight", unknown), F.least("in_window", F.coalesce("in_item", F.lit(0)))
@@ -204,4 +200,5 @@ def _verified(
     item_weights = bags.join(weights, "shingle").groupBy("item").agg(F.sum(weight * F.col("in_item")).alias("item_weight"))
     similarity = F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared"))
     scored = sums.join(broadcast_if_small(item_weights), "item").withColumn("similarity", similarity)
-    return scored.where(F.col("similarity") >= config.min_similarity)
+    placed = scored.withColumn("start_word", F.col("first_word") + F.col("offset"))
+    return placed.where(F.col("similarity") >= config.min_similarity)

@@ -56,6 +56,14 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all shuffle partitions, where few bytes stand for much work.
+
+    Left to itself, Spark would merge partitions that are so small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Bound the session's Arrow batches by bytes, since a bound on rows says nothing about long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)

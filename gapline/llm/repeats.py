@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gapline.llm.frames import DOC_KEY, doc_key, limit_batches, packed, per_row, saved, unpacked, utf8
+from gapline.llm.frames import DOC_KEY, doc_key, limit_batches, packed, per_row, saved, spread, unpacked, utf8
 from gapline.llm.suffix_array import rolling_hashes, sorted_suffixes
 from gapline.operators.reshape import stack
 
@@ -179,10 +179,8 @@ def _shared_windows(entries: DataFrame, length: int, shard_bytes: int) -> DataFr
 
     n_shards = math.ceil((entries.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
     shards = entries.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), *DOC_KEY, "start", "text")
-    # Fixing the number of tasks keeps Spark from merging shards, which compress to little but are slow to sort.
-    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = "id_hash long, text_hash long, start long, end long"
-    return shards.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(search_shard, spans)
+    return spread(shards, "shard").groupBy("shard").applyInArrow(search_shard, spans)
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:

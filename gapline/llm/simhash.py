@@ -38,24 +38,29 @@ class Counters:
         return 16 if self.max_words * _MAX_WORD_WEIGHT < 2**14 else 32
 
     def running_totals(self, word: Column, words_so_far: WindowSpec) -> Column:
-        """For a row per word: the array of the lanes, and last the weight, summed up to that word."""
+        """For a row per word: a struct of the weight and the lanes, summed up to that word."""
         weight, bits = F.least(F.length(word), F.lit(_MAX_WORD_WEIGHT)).cast("long"), F.xxhash64(word)
         lanes = [F.shiftrightunsigned(bits, lane).bitwiseAND(self._ones) * weight for lane in range(self.width)]
-        return F.array(*(F.sum(amount).over(words_so_far) for amount in (*lanes, weight)))
+        return self._struct([F.sum(amount).over(words_so_far) for amount in (weight, *lanes)])
 
     def table(self, running_totals: Column) -> Column:
-        """One flat array from the list of a text's ``running_totals``, led by the totals of no words."""
-        return F.concat(F.array_repeat(F.lit(0).cast("long"), self.width + 1), F.flatten(running_totals))
+        """An aggregate of a text's ``running_totals``: entry n has those of the first n words."""
+        nothing = self._struct([F.lit(0).cast("long")] * (self.width + 1))
+        return F.concat(F.array(nothing), F.sort_array(F.collect_list(running_totals)))
 
-    def fingerprint(self, table: Column, start: Column, n_words: Column) -> Column:
-        """The SimHash of ``n_words`` words from number ``start``, counted from 0."""
-        before, after = start * (self.width + 1), (start + n_words) * (self.width + 1)
-        *lanes, weight = (F.get(table, after + lane) - F.get(table, before + lane) for lane in range(self.width + 1))
+    def fingerprint(self, before: Column, after: Column) -> Column:
+        """The SimHash of the words between two entries of a ``table``."""
+        weight, *lanes = (after[f"total{number}"] - before[f"total{number}"] for number in range(self.width + 1))
         # Adding this to a count carries into the free bit exactly if the count is over half the weight.
         headroom = (2 ** (self.width - 2) - 1 - F.shiftright(weight, 1)) * self._ones
         majorities = (F.shiftright(counts + headroom, self.width - 2).bitwiseAND(self._ones) for counts in lanes)
         return reduce(lambda low, high: low.bitwiseOR(high), (F.shiftleft(bits, n) for n, bits in enumerate(majorities)))
 
+    @staticmethod
+    def _struct(totals: Sequence[Column]) -> Column:
+        """Fields that cannot be NULL need no checks, which keeps a fingerprint's code small enough to be compiled."""
+        return F.struct(*(F.coalesce(total, F.lit(0)).alias(f"total{number}") for number, total in enumerate(totals)))
+
     @property
     def _ones(self) -> int:
         return sum(1 << bit for bit in range(0, BITS, self.width))
