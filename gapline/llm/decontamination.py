@@ -145,8 +145,8 @@ def _tiles(texts: DataFrame, weights: DataFrame, shortest: int, longest: int, co
     suspects = texts.join(per_doc, DOC_KEY).dropDuplicates(DOC_KEY).withColumn("words", words_of(F.col("text")))
 
     def with_words(span: Column) -> Column:
-        n_left = F.size("words") - span.first_word
-        return span.withField("words", F.slice("words", span.first_word + 1, F.least(span.n_starts + longest - 1, n_left)))
+        n_words = F.least(span.n_starts + longest - 1, F.size("words") - span.first_word)
+        return span.withField("words", F.slice("words", span.first_word + 1, n_words))
 
     return suspects.select(*DOC_KEY, "id", F.inline(F.transform("spans", with_words)))
 
@@ -197,7 +197,8 @@ def _verified(
     sums = compared.groupBy(*pair).agg(
         F.sum(weight * in_both).alias("shared"), F.sum(weight * F.col("in_window")).alias("window_weight")
     )
-    item_weights = bags.join(weights, "shingle").groupBy("item").agg(F.sum(weight * F.col("in_item")).alias("item_weight"))
+    item_weight = F.sum(weight * F.col("in_item")).alias("item_weight")
+    item_weights = bags.join(weights, "shingle").groupBy("item").agg(item_weight)
     similarity = F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared"))
     scored = sums.join(broadcast_if_small(item_weights), "item").withColumn("similarity", similarity)
     placed = scored.withColumn("start_word", F.col("first_word") + F.col("offset"))

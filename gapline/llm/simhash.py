@@ -54,7 +54,8 @@ class Counters:
         # Adding this to a count carries into the free bit exactly if the count is over half the weight.
         headroom = (2 ** (self.width - 2) - 1 - F.shiftright(weight, 1)) * self._ones
         majorities = (F.shiftright(counts + headroom, self.width - 2).bitwiseAND(self._ones) for counts in lanes)
-        return reduce(lambda low, high: low.bitwiseOR(high), (F.shiftleft(bits, n) for n, bits in enumerate(majorities)))
+        in_place = (F.shiftleft(bits, lane) for lane, bits in enumerate(majorities))
+        return reduce(lambda low, high: low.bitwiseOR(high), in_place)
 
     @staticmethod
     def _struct(totals: Sequence[Column]) -> Column:
@@ -81,6 +82,11 @@ class HammingBlocks:
         if self.radius < 0 or not 2 <= self.n_blocks <= BITS:
             raise ValueError(f"The radius must not be negative, and there must be 2 to {BITS} blocks")
 
+    @property
+    def n_keys(self) -> int:
+        """A number above all keys."""
+        return self.n_blocks << self._block_bits
+
     def keys(self, fingerprint: Column) -> Column:
         """An array with one long per block, which holds the block's number and bits."""
         return F.array(*(self._key(fingerprint, block) for block in range(self.n_blocks)))
@@ -100,17 +106,13 @@ class HammingBlocks:
 
     def _key(self, fingerprint: Column, block: int) -> Column:
         low, high = self._spans[block]
-        return F.shiftrightunsigned(fingerprint, low).bitwiseAND(2 ** (high - low) - 1).bitwiseOR(block << self._block_bits)
+        bits = F.shiftrightunsigned(fingerprint, low).bitwiseAND(2 ** (high - low) - 1)
+        return bits.bitwiseOR(block << self._block_bits)
 
     @property
     def _block_bits(self) -> int:
         return -(-BITS // self.n_blocks)
 
-    @property
-    def n_keys(self) -> int:
-        """A number above all keys."""
-        return self.n_blocks << self._block_bits
-
     def _flips(self, block: int) -> list[int]:
         low, high = self._spans[block]
         single_bits = [1 << bit for bit in range(high - low)]
