@@ -11,7 +11,8 @@ One suffix array of the corpus would be many times its size. But only suffixes w
    makes each shard highly repetitive text. ``suffix_array`` parses it again and combines the suffix
    arrays of that dictionary and parse; neighbours in the resulting order are compared byte by byte.
 
-Only hashes and positions are shuffled for text that shares no anchor. Phrases are identified by 128 bits.
+Counting moves only positions and 128-bit identities of phrases. The texts themselves are shuffled twice:
+to spell out the phrases that share an anchor, and to cut the repeats.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ _PHRASE = ["anchor", "digest"]
 
 _MAX_ANCHOR_BYTES = 64
 _WINDOWS_AT_ONCE = 2**15
+_COMPARED_BYTES_AT_ONCE = 2**22
 _POSITION_MASK = np.uint64(2**24 - 1)
 # The widths of the cells into which the phrases of a crowded anchor are cut, one try after the other.
 _CELL_WIDTHS = (12, 1)
@@ -153,7 +155,8 @@ def _cut_into_cells(entries: DataFrame, width: int, length: int) -> DataFrame:
     such a cell hold the same ``length - width + 1`` bytes, and those are the new anchor.
     """
     lead, cell, last_window = F.col("lead"), F.col("cell"), F.col("size") - length
-    cells = entries.withColumn("cell", F.explode(F.sequence(F.floor((lead - last_window) / width), F.floor(lead / width))))
+    numbers = F.sequence(F.floor((lead - last_window) / width), F.floor(lead / width))
+    cells = entries.withColumn("cell", F.explode(numbers))
     latest = lead - cell * width
     first = F.greatest(latest - width + 1, F.lit(0))
     size = F.least(latest, last_window) - first + length
@@ -190,8 +193,9 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     order = sorted_suffixes(text, np.flatnonzero(ends.repeat(sizes) - np.arange(len(text)) >= length), length)
 
     windows, is_repeat = sliding_window_view(np.frombuffer(text, np.uint8), length), np.zeros(len(text), bool)
-    for first in range(0, len(order), _WINDOWS_AT_ONCE):
-        neighbours = order[first : first + _WINDOWS_AT_ONCE + 1]
+    step = _COMPARED_BYTES_AT_ONCE // length
+    for first in range(0, len(order), step):
+        neighbours = order[first : first + step + 1]
         contents = windows[neighbours]
         is_equal = (contents[1:] == contents[:-1]).all(axis=1)
         is_repeat[neighbours[1:][is_equal]] = is_repeat[neighbours[:-1][is_equal]] = True
