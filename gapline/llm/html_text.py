@@ -23,12 +23,10 @@ from gapline.llm.frames import per_row, utf8
 
 # HTML elements by their part in a page. All others are inline and do not end a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split()
-)
-_ARTICLES = frozenset("article main".split())
+_TEXT_BLOCKS = frozenset("address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_LAYOUT = frozenset("body center details div fieldset section table".split()) | _ARTICLES | _FURNITURE
+_LAYOUT = frozenset("article body center details div fieldset main section td".split()) | _FURNITURE
+_ENDS_LINE = frozenset("caption summary table th tr".split()) | _TEXT_BLOCKS | _LAYOUT
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -46,6 +44,10 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# How closely a tag or role marks the main text.
+_ARTICLE = 2
+_MARKS = {"main": 1, "article": _ARTICLE}
+
 
 @dataclass(frozen=True)
 class LineBlockConfig:
@@ -53,7 +55,7 @@ class LineBlockConfig:
 
     The sum over ``window`` lines must reach ``surge_share`` of the page's highest sum and also
     ``surge_chars``; on a page with less text, the highest sum itself is the surge. Where a page marks an
-    article, the text outside counts ``outside_weight`` times its length.
+    article or a main part, the text outside counts ``outside_weight`` times its length.
     """
 
     window: int = 3
@@ -63,11 +65,11 @@ class LineBlockConfig:
 
 
 class Line(NamedTuple):
-    """A block of text, its length outside links, and whether it lies in a marked article."""
+    """A block of text, its length outside links, and how closely the page marks it as main text."""
 
     text: str = ""
     length: int = 0
-    in_article: bool = False
+    mark: int = 0
 
 
 def extract_main_text(
@@ -85,8 +87,8 @@ def extract_main_text(
 def main_text(html: str, config: LineBlockConfig = LineBlockConfig()) -> str:
     """The main text of one page."""
     lines = _Stripper(config.window).lines_of(html)
-    outside = config.outside_weight if any(line.in_article for line in lines) else 1.0
-    lengths = np.array([line.length * (1.0 if line.in_article else outside) for line in lines])
+    closest = max((line.mark for line in lines if line.length), default=0)
+    lengths = np.array([line.length * (1.0 if line.mark == closest else config.outside_weight) for line in lines])
     kept = (line.text for start, end in surges_and_dives(lengths, config) for line in lines[start:end])
     return "\n\n".join(filter(None, kept))
 
@@ -106,7 +108,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     stripped: bool = False
-    in_article: bool = False
+    mark: int = 0
     in_link: bool = False
 
 
@@ -134,15 +136,15 @@ class _Stripper(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        if tag in _TEXT_BLOCKS or tag in _LAYOUT:
+        if tag in _ENDS_LINE:
             self._close("p")
         if tag == self._open[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
             self._close(tag)
         parent, attributes = self._open[-1], dict(attrs)
         element = _Element(
             tag,
-            stripped=(parent.stripped and tag != "main") or _is_furniture(tag, attributes, self._n_open["article"] > 0),
-            in_article=parent.in_article or tag in _ARTICLES or attributes.get("role") in _ARTICLES,
+            stripped=(parent.stripped and tag != "main") or _is_furniture(tag, attributes, parent.mark == _ARTICLE),
+            mark=max(parent.mark, _MARKS.get(tag, 0), _MARKS.get(attributes.get("role"), 0)),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
         )
         self._cross(element, parent)
@@ -175,25 +177,25 @@ class _Stripper(HTMLParser):
 
     def _cross(self, element: _Element, parent: _Element) -> None:
         """Pass the start or the end of an element."""
-        if (parent.stripped and element.stripped) or not (element.tag in _TEXT_BLOCKS or element.tag in _LAYOUT):
+        if (parent.stripped and element.stripped) or element.tag not in _ENDS_LINE:
             return
         self._end_line()
-        if parent.in_article or element.stripped:
+        if parent.mark == _ARTICLE or element.stripped:
             return
-        if element.in_article:
+        if element.mark > parent.mark:
             self._layout_changes = self._window
         elif element.tag in _LAYOUT:
             self._layout_changes += 1
-        else:
+        elif element.tag in _TEXT_BLOCKS:
             self._block_ended = True
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            in_article, unlinked = self._open[-1].in_article, len(text) - self._linked
+            mark, unlinked = self._open[-1].mark, len(text) - self._linked
             # The separators between the links of a menu are no text either.
-            length = max(unlinked, 1) if in_article else unlinked * (unlinked > len(text) / 3)
+            length = max(unlinked, 1) if mark == _ARTICLE else unlinked * (unlinked > len(text) / 3)
             self._lines += [Line()] * min(self._window, self._layout_changes + self._block_ended)
-            self._lines.append(Line(text, length, in_article))
+            self._lines.append(Line(text, length, mark))
             self._layout_changes, self._block_ended = 0, False
         self._parts, self._linked = [], 0
 

@@ -43,6 +43,18 @@ def test_the_article_is_kept_whole_and_alone(page):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+def test_a_layout_table_or_main_part_is_searched_but_a_data_table_is_kept():
+    side = f"<p>{prose(4, 15)}</p>"
+    for page in (
+        f"<table><tr><td>{side}<td>{ARTICLE}<td>{side}<tr><td>Imprint</table>",
+        f"<div>{NOISE}</div><main><div>{ARTICLE}</div><div>{side}</div></main>",
+        f"<main><article>{ARTICLE}</article>{NOISE}</main>",
+    ):
+        assert main_text(page) == "\n\n".join(BLOCKS)
+    with_data = f"{ARTICLE}<table><tr><th>a<th>b</tr><tr><td>1<td>2</tr></table><p>So.</p>"
+    assert main_text(with_data) == "\n\n".join([*BLOCKS, *"ab12", "So."])
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     page = '<p> a\t&amp;lt;\n b&#233;&#x1F600;<i>c</i>&nbsp;<a href="/">d</a><br>1 < 2 &lt;p&gt; <ul><li>x<li>y</ul>'
     assert main_text(page) == "a &lt; bé😀c d 1 < 2 <p>\n\nx\n\ny"
