@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
 # Names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
 _DESCRIBES_CONTEXT = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to convert one with thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CUT_OFF_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -127,7 +129,7 @@ class _Stripper(HTMLParser):
 
     def lines_of(self, html: str) -> list[Line]:
         """Read a whole page. A tag or comment that is cut off at its end is markup too."""
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()
         self._end_line()
@@ -136,7 +138,8 @@ class _Stripper(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        if tag in _ENDS_LINE:
+        is_embedded = self._open[-1].stripped and any(self._n_open[name] for name in _NOT_TEXT)
+        if tag in _ENDS_LINE and not is_embedded:
             self._close("p")
         if tag == self._open[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
             self._close(tag)

@@ -60,6 +60,10 @@ def test_references_are_decoded_once_and_white_space_collapses():
     assert main_text(page) == "a &lt; bé😀c d 1 < 2 <p>\n\nx\n\ny"
 
 
+def test_embedded_blocks_and_absurd_references_do_not_disturb_a_paragraph():
+    assert main_text(f"<p>a <noscript><div><p>Turn on scripts</p></div></noscript>b &#{'9' * 5000};") == "a b \ufffd"
+
+
 def test_a_marked_article_beats_a_longer_notice():
     assert main_text(f"<div>{prose(1, 12)}</div><article><p>Just this.</p></article>") == "Just this."
 
