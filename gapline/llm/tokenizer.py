@@ -49,7 +49,9 @@ class BytePairTokenizer:
 
     def encode(self, docs: DataFrame, text_col: str = "text", output: str = "token_ids") -> DataFrame:
         """Add or replace column ``output``: the ids of each row's whole text, none for a NULL or empty one."""
-        return docs.withColumn(output, per_batch(docs.sparkSession, self.encode_batch, "array<int>")(utf8(text_col)))
+        # Without this mark, Catalyst would encode a text again for every Python function that reads its ids.
+        encode_once = per_batch(docs.sparkSession, self.encode_batch, "array<int>").asNondeterministic()
+        return docs.withColumn(output, encode_once(utf8(text_col)))
 
     def decode(self, docs: DataFrame, ids_col: str = "token_ids", output: str = "decoded") -> DataFrame:
         """Add or replace column ``output``: the bytes that the ids spell.

@@ -23,6 +23,7 @@ from gapline.llm.merge_tree import MinTrees
 from gapline.llm.tokenizer import DEFAULT_RANK_FILE, SPLIT_PATTERN, BytePairTokenizer
 from gapline.operators.reshape import small_table
 from tests.llm.corpora import odd_rows, unordered
+from tests.support import physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -48,12 +49,17 @@ def assert_like_tiktoken(tokenizer, encode, texts):
 def test_the_sample_gets_the_ids_of_tiktoken(sample, sample_texts, encode):
     def digests(text):
         ids = encode(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(id_, *digests(text)) for id_, text in sample_texts.items()]
     assert unordered(queries.token_round_trip(sample.spark, sample.root).collect()) == unordered(expected)
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(sample):
+    assert physical_plan(queries.token_round_trip(sample.spark, sample.root)).count("coalesce(text") == 1
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.text("ab '\n\t\x1c\x85\xa0 s1½é")))
 def test_any_text_gets_the_ids_of_tiktoken(tokenizer, encode, texts):
