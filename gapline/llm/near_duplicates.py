@@ -128,7 +128,8 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nodes of the buckets that span components, placed in tiles.
 
-    A *stray* is outside its bucket's largest component. Each block of strays *asks* each block of members.
+    A *stray* is outside its bucket's largest component. In a tile, one block of strays *asks* and one block
+    of members *answers*; a node that does both there has a single row.
     """
     nodes = saved(nodes.select("node", "root", "n_shingles", "signature"))
     rooted = saved(members.drop("pivot").join(nodes.drop("signature"), "node"))
@@ -147,15 +148,20 @@ def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     def every(n_blocks: str) -> Column:
         return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
-    def tile(stray_block: Column, member_block: Column, asks: bool) -> Column:
-        return F.struct(stray_block.alias("stray_block"), member_block.alias("member_block"), F.lit(asks).alias("asks"))
+    def tile(stray_block: Column, member_block: Column) -> Column:
+        return F.struct(stray_block.alias("stray_block"), member_block.alias("member_block"))
 
     is_stray = F.col("root") != F.col("main_root")
-    answering = F.transform(every("stray_blocks"), lambda block: tile(block, own("member_blocks"), False))
-    asking = F.transform(every("member_blocks"), lambda block: tile(own("stray_blocks"), block, True))
-    places = F.inline(F.when(is_stray, F.concat(answering, asking)).otherwise(answering))
-    signed = mixed.join(nodes.select("node", "signature"), "node").withColumn("is_stray", is_stray)
-    return signed.select("bucket", "band", "node", "root", "is_stray", "n_shingles", "signature", places)
+    answering = F.transform(every("stray_blocks"), lambda block: tile(block, own("member_blocks")))
+    asking = F.transform(every("member_blocks"), lambda block: tile(own("stray_blocks"), block))
+    places = F.inline(F.when(is_stray, F.array_union(answering, asking)).otherwise(answering))
+    placed = mixed.join(nodes.select("node", "signature"), "node").select("*", places)
+    roles = (
+        is_stray.alias("is_stray"),
+        (is_stray & (F.col("stray_block") == own("stray_blocks"))).alias("asks"),
+        (F.col("member_block") == own("member_blocks")).alias("answers"),
+    )
+    return placed.select(*_TILE, "band", "node", "root", "n_shingles", "signature", *roles)
 
 
 def _likely_partners(tile: pa.Table, hasher: MinMaxHasher) -> Iterator[tuple[int, np.ndarray]]:
@@ -164,11 +170,11 @@ def _likely_partners(tile: pa.Table, hasher: MinMaxHasher) -> Iterator[tuple[int
     A pair belongs to the first band that it shares, and so comes up in one tile only.
     """
     node, root, size, is_stray = (tile[name].to_numpy() for name in ("node", "root", "n_shingles", "is_stray"))
-    asks, band = tile["asks"].to_numpy(), tile["band"][0].as_py()
+    asks, answers, band = tile["asks"].to_numpy(), tile["answers"].to_numpy(), tile["band"][0].as_py()
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
     for own in np.flatnonzero(asks):
         sizes_allow = np.minimum(size, size[own]) + 1 > hasher.threshold * np.maximum(size, size[own])
-        others = np.flatnonzero(~asks & (root != root[own]) & (~is_stray | (node < node[own])) & sizes_allow)
+        others = np.flatnonzero(answers & (root != root[own]) & (~is_stray | (node < node[own])) & sizes_allow)
         is_equal = signatures[others] == signatures[own]
         agreement = is_equal.view(np.uint8).sum(axis=1, dtype=np.int32)
         if len(likely := np.flatnonzero(agreement >= hasher.min_agreement)):
