@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.llm.decontamination import drop_contaminated
-from gapline.llm.frames import saved, utf8
+from gapline.llm.frames import saved
 from gapline.llm.near_duplicates import drop_near_duplicates
 from gapline.llm.quality import fit_quality
 from gapline.llm.secret_scan import SecretScanner
@@ -41,10 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` in place of each text, none for NULL, and say whether they decode to it again."""
-    tokenizer = BytePairTokenizer.from_file()
-    both_ways = tokenizer.decode(tokenizer.encode(docs))
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == utf8("text")}
-    return both_ways.withColumns(checks).drop("text", "decoded")
+    encoded = BytePairTokenizer.from_file().encode_checked(docs)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [

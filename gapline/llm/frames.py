@@ -17,7 +17,7 @@ from gapline.session import scratch_folder, setting
 DOC_KEY = ["id_hash", "text_hash"]
 
 # Texts reach Python in batches of about this size, so a worker's memory follows the longest text alone.
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2**20
 
 
 def doc_key(id_col: str, text_col: str) -> list[Column]:
@@ -56,12 +56,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` dealt by ``keys`` over all shuffle partitions, where few bytes stand for much work.
 
     Left to itself, Spark would merge partitions that are so small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -74,7 +79,10 @@ def per_batch(spark: SparkSession, function: Callable[..., pa.Array], result: st
     limit_batches(spark)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        values = function(*columns)
+        # Workers outlive their task, and Arrow would otherwise keep its high-water mark in each of them.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(on_batch, result)
 

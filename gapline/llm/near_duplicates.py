@@ -28,6 +28,7 @@ from xxhash import xxh3_128_digest
 from gapline.llm.components import component_roots
 from gapline.llm.frames import DOC_KEY, doc_key, packed, per_batch, per_row, saved, unpacked, utf8
 from gapline.llm.minmax_hash import MinMaxHasher, shingle_set
+from gapline.operators.joins import broadcast_if_small
 
 # A block has about this load. A node's load is its number of shingles, plus a share for its signature.
 _BLOCK_LOAD = 2**20
@@ -61,8 +62,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of the ``near_duplicate_groups``: one with the group's least id."""
     kept = _grouped(docs, shingle_words, hasher, id_col, text_col).where("kept")
-    survivors = saved(kept.groupBy("root").agg(F.min(F.struct(*DOC_KEY)).alias("key")).select("key.*"))
-    return unpacked(packed(docs, id_col, text_col).dropDuplicates(DOC_KEY).join(survivors, DOC_KEY))
+    first = F.min(F.struct(*DOC_KEY, "count")).alias("first")
+    survivors = saved(kept.groupBy("root", *DOC_KEY).count().groupBy("root").agg(first).select("first.*"))
+    rows, is_repeated = packed(docs, id_col, text_col), F.col("count") > 1
+    # A hash join spares sorting the texts. Only rows that are repeated whole need an aggregate to keep one.
+    chosen = rows.join(survivors.where(~is_repeated).hint("shuffle_hash"), DOC_KEY, "left_semi")
+    if not survivors.where(is_repeated).isEmpty():
+        repeats = rows.join(broadcast_if_small(survivors.where(is_repeated)), DOC_KEY, "left_semi")
+        chosen = chosen.unionByName(repeats.dropDuplicates(DOC_KEY))
+    return unpacked(chosen)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, hasher: MinMaxHasher, id_col: str, text_col: str) -> DataFrame:

@@ -113,8 +113,9 @@ def fit_quality(
     centre = np.mean([bag.mean(axis=0) for bag in bags], axis=0)
     network = GatedAttention.untrained(N_FEATURES, config.width, np.log(classes.mean() / (1 - classes.mean())), random)
     batches = random.integers(len(bags), size=(config.steps, config.batch_size))
-    centred = [bag - centre for bag in bags]
-    network = network.trained(centred, classes, batches, config.learning_rate, config.weight_decay)
+    for bag in bags:
+        bag -= centre
+    network = network.trained(bags, classes, batches, config.learning_rate, config.weight_decay)
     return QualityModel(network, centre, config.passage_bytes)
 
 
@@ -159,10 +160,11 @@ def _collect_bags(examples: DataFrame, config: QualityConfig) -> tuple[list[np.n
         return [], np.empty(0)
 
     def packed_features(text: bytes) -> bytes:
-        return passage_features(text, config.passage_bytes).tobytes()
+        return passage_features(text, config.passage_bytes).astype(np.float16).tobytes()
 
     encode = per_row(examples.sparkSession, packed_features, "binary")
     chosen = sized.where(F.col("draw") <= int(admitted[-1])).select("draw", "label", encode("text").alias("features"))
     table = chosen.toArrow().sort_by("draw")
-    bags = [np.frombuffer(features, np.float32).reshape(-1, N_FEATURES) for features in table["features"].to_pylist()]
+    halves = (np.frombuffer(features.as_py(), np.float16) for features in table["features"])
+    bags = [values.astype(np.float32).reshape(-1, N_FEATURES) for values in halves]
     return bags, table["label"].to_numpy()

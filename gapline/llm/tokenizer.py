@@ -45,7 +45,8 @@ class BytePairTokenizer:
         Only the machine that submits the job needs the file.
         """
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}, pattern)
+        entries = filter(None, map(bytes.split, lines))
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, docs: DataFrame, text_col: str = "text", output: str = "token_ids") -> DataFrame:
         """Add or replace column ``output``: the ids of each row's whole text, none for a NULL or empty one."""
@@ -60,6 +61,16 @@ class BytePairTokenizer:
         """
         return docs.withColumn(output, per_batch(docs.sparkSession, self.decode_batch, "binary")(ids_col))
 
+    def encode_checked(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add or replace ``token_ids`` as ``encode`` does, and ``round_trips``: whether they decode to the text."""
+
+        def both_ways(texts: pa.BinaryArray) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(self.decode_batch(ids), texts)], ["ids", "is_equal"])
+
+        result = per_batch(docs.sparkSession, both_ways, "ids array<int>, is_equal boolean")(utf8(text_col))
+        return docs.withColumns({"token_ids": result.ids, "round_trips": result.is_equal})
+
     def encode_batch(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of some UTF-8 texts. Each distinct piece is merged once."""
         split = [pa.array(self._split(text.decode(errors="replace")), pa.binary()) for text in texts.to_pylist()]
