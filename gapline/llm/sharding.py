@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapline.llm.frames import saved, unpacked, utf8
+from gapline.llm.frames import saved, shuffle_partitions, unpacked, utf8
 from gapline.operators.joins import broadcast_if_small
 
 DEFAULT_SHARD_BYTES = 16 * 2**20
@@ -61,7 +61,11 @@ def write_shards(
 ) -> DataFrame:
     """Write each shard as one Parquet file, sorted by id, into the new ``folder``. Returns what was written."""
     assigned = assign_shards(docs, max_bytes, id_col, text_col)
-    assigned.repartition("shard").sortWithinPartitions("shard", id_col).write.partitionBy("shard").parquet(folder)
+    # A task takes an equal range of hash prefixes, and so about equal bytes. Hashing the names would pile shards up.
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    lowest_prefix = F.conv(F.rpad(F.substring("shard", 2, 32), 32, "0"), 2, 10).cast("long")
+    dealt = assigned.repartitionById(n_tasks, F.shiftright(lowest_prefix * n_tasks, 32).cast("int"))
+    dealt.sortWithinPartitions("shard", id_col).write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
