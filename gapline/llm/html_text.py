@@ -6,6 +6,8 @@ it ends. The lines between a surge and the next dive are the main text.
 
 Length alone cannot tell a short article from a long notice. So elements that declare themselves
 menus, adverts, comments and the like are stripped with the markup, and link text counts for nothing.
+The exception is a *frame*: a form, or an element with a name such as "sidebar-left", that wraps the
+page's title and most of its text.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from gapline.llm.frames import per_row, utf8
 # HTML elements by their part in a page. All others are inline and do not end a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TEXT_BLOCKS = frozenset("address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_LAYOUT = frozenset("article body center details div fieldset main section td".split()) | _FURNITURE
+_LANDMARKS = frozenset("aside dialog footer header menu nav".split())
+_LAYOUT = frozenset("article body center details div fieldset form main section td".split()) | _LANDMARKS
 _ENDS_LINE = frozenset("caption summary table th tr".split()) | _TEXT_BLOCKS | _LAYOUT
+_WHOLE_PAGE = frozenset("body html main".split())
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -57,13 +60,15 @@ class LineBlockConfig:
 
     The sum over ``window`` lines must reach ``surge_share`` of the page's highest sum and also
     ``surge_chars``; on a page with less text, the highest sum itself is the surge. Where a page marks an
-    article or a main part, the text outside counts ``outside_weight`` times its length.
+    article or a main part, the text outside counts ``outside_weight`` times its length. A frame holds
+    ``frame_share`` or more of the page's text.
     """
 
     window: int = 3
     surge_chars: int = 80
     surge_share: float = 0.3
     outside_weight: float = 0.05
+    frame_share: float = 0.7
 
 
 class Line(NamedTuple):
@@ -88,7 +93,10 @@ def extract_main_text(
 
 def main_text(html: str, config: LineBlockConfig = LineBlockConfig()) -> str:
     """The main text of one page."""
-    lines = _Stripper(config.window).lines_of(html)
+    stripper = _Stripper(config.window)
+    lines = stripper.lines_of(html)
+    if frames := stripper.stripped_frames(config):
+        lines = _Stripper(config.window, frames).lines_of(html)
     closest = max((line.mark for line in lines if line.length), default=0)
     lengths = np.array([line.length * (1.0 if line.mark == closest else config.outside_weight) for line in lines])
     kept = (line.text for start, end in surges_and_dives(lengths, config) for line in lines[start:end])
@@ -105,6 +113,14 @@ def surges_and_dives(lengths: np.ndarray, config: LineBlockConfig) -> list[tuple
     return [(rise, dive - config.window + 1) for rise, dive in rises_and_dives if sums[rise:dive].max() >= surge]
 
 
+class _Progress(NamedTuple):
+    """How many elements, titles and characters outside links lie before some place in a page."""
+
+    n_elements: int
+    n_titles: int
+    n_chars: int
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
@@ -112,14 +128,20 @@ class _Element(NamedTuple):
     stripped: bool = False
     mark: int = 0
     in_link: bool = False
+    invisible: bool = False
+    # Where the element began, if it could turn out to be a frame.
+    start: _Progress | None = None
 
 
 class _Stripper(HTMLParser):
     """Turns a page into lines. Each change of layout leaves a blank line, except inside a marked article."""
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: int, frames: frozenset[int] = frozenset()) -> None:
         super().__init__()
-        self._window = window
+        self._window, self._frames = window, frames
+        self._n_elements = self._n_titles = self._n_chars = 0
+        self._found_article = False
+        self._chars_around_title: dict[int, int] = {}
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._lines: list[Line] = []
@@ -133,8 +155,17 @@ class _Stripper(HTMLParser):
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()
         self._end_line()
+        while len(self._open) > 1:
+            self._pop()
         return self._lines
 
+    def stripped_frames(self, config: LineBlockConfig) -> frozenset[int]:
+        """The numbers of the elements that frame the page, unless a title or marked main text was left without them."""
+        if self._found_article:
+            return frozenset()
+        least = max(config.surge_chars, config.frame_share * self._n_chars)
+        return frozenset(number for number, n_chars in self._chars_around_title.items() if n_chars >= least)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -143,14 +174,12 @@ class _Stripper(HTMLParser):
             self._close("p")
         if tag == self._open[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
             self._close(tag)
-        parent, attributes = self._open[-1], dict(attrs)
-        element = _Element(
-            tag,
-            stripped=(parent.stripped and tag != "main") or _is_furniture(tag, attributes, parent.mark == _ARTICLE),
-            mark=max(parent.mark, _MARKS.get(tag, 0), _MARKS.get(attributes.get("role"), 0)),
-            in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        )
-        self._cross(element, parent)
+        element = self._element(tag, dict(attrs))
+        self._cross(element, self._open[-1])
+        self._n_elements += 1
+        if tag == "h1":
+            self._n_titles += 1
+            self._found_article |= not element.stripped
         if tag not in _VOID:
             self._open.append(element)
             self._n_open[tag] += 1
@@ -162,6 +191,8 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if not element.in_link and not element.invisible:
+            self._n_chars += len(data.strip())
         if not element.stripped:
             self._parts.append(data)
             if element.in_link:
@@ -171,12 +202,35 @@ class _Stripper(HTMLParser):
         """Skip ``<![...>`` as a comment. The base class raises an error on sections it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        parent = self._open[-1]
+        in_article, inherits = parent.mark == _ARTICLE, tag != "main"
+        invisible = (parent.invisible and inherits) or _is_invisible(tag, attributes)
+        # An article's own header is its title.
+        is_landmark = tag in _LANDMARKS and not (in_article and tag == "header")
+        is_frame = self._n_elements in self._frames
+        is_suspect = not is_frame and (tag == "form" or _is_named_furniture(tag, attributes, in_article))
+        return _Element(
+            tag,
+            stripped=(parent.stripped and inherits) or invisible or is_landmark or is_suspect,
+            mark=max(parent.mark, _MARKS.get(tag, 0), _MARKS.get(attributes.get("role"), 0)),
+            in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            invisible=invisible,
+            start=_Progress(self._n_elements, self._n_titles, self._n_chars) if is_suspect else None,
+        )
+
+    def _pop(self) -> None:
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
+        if element.start and element.start.n_titles < self._n_titles:
+            self._chars_around_title[element.start.n_elements] = self._n_chars - element.start.n_chars
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element with this tag, if any, and all that were left open inside it."""
         n_open = self._n_open[tag]
         while n_open and self._n_open[tag] == n_open:
             self._cross(self._open[-1], self._open[-2])
-            self._n_open[self._open.pop().tag] -= 1
+            self._pop()
 
     def _cross(self, element: _Element, parent: _Element) -> None:
         """Pass the start or the end of an element."""
@@ -199,18 +253,24 @@ class _Stripper(HTMLParser):
             length = max(unlinked, 1) if mark == _ARTICLE else unlinked * (unlinked > len(text) / 3)
             self._lines += [Line()] * min(self._window, self._layout_changes + self._block_ended)
             self._lines.append(Line(text, length, mark))
+            self._found_article |= mark > 0
             self._layout_changes, self._block_ended = 0, False
         self._parts, self._linked = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element is invisible or declares that it is not the article. An article's own header is its title."""
-    if tag in _NOT_TEXT or (tag in _FURNITURE and not (in_article and tag == "header")):
+def _is_invisible(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element shows no text. A page that hides itself whole does so only until its scripts have run."""
+    if tag in _NOT_TEXT:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in _WHOLE_PAGE:
+        return False
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+def _is_named_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element's class, id or role declares that it is not the article."""
+    if not attributes or tag in _WHOLE_PAGE:
         return False
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-        return True
     names = _DESCRIBES_CONTEXT.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
     words = {word.lower() for word in _NAME_WORDS.findall(names)} - ({"header"} if in_article else set())
     return not words.isdisjoint(_FURNITURE_WORDS)

@@ -43,6 +43,27 @@ def test_the_article_is_kept_whole_and_alone(page):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<form><div class="nav">{MENU}</div><div>{ARTICLE}</div><footer>{prose(4, 15)}</footer></form>',
+        f'<div class="page sidebar-left"><article>{ARTICLE}</article><div id="sidebar">{prose(4, 30)}</div></div>',
+        f'<script>{NOISE}</script><nav>{MENU}</nav><article class="post comments-open">{ARTICLE}</article>',
+        f'<form><div class="sticky-footer">{ARTICLE}<div class="ad">{prose(4, 15)}</div>',
+    ],
+    ids="form layout-name state-name nested-and-unclosed".split(),
+)
+def test_a_frame_around_the_article_is_no_furniture(page):
+    assert main_text(page) == "\n\n".join(BLOCKS)
+
+
+def test_long_furniture_is_not_taken_for_a_frame():
+    site = '<div class="header"><h1>Site name</h1></div>'
+    assert main_text(site) == main_text(f'{site}<div class="comments"><p>{NOISE}</div>') == ""
+    assert main_text(f"<aside><h1>More</h1><p>{NOISE}</aside>") == ""
+    assert main_text(f'<div class="related"><h1>More</h1><p>{NOISE}</div><article>Just this.</article>') == "Just this."
+
+
 def test_a_layout_table_or_main_part_is_searched_but_a_data_table_is_kept():
     side = f"<p>{prose(4, 15)}</p>"
     for page in (
