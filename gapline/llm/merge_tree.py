@@ -3,18 +3,22 @@
 A leaf holds the rank of the pair that starts at its position, and a node the least rank below it,
 leftmost on ties. The root thus names the next merge, and a merge changes just three leaves: its own,
 the one it absorbs and its live left neighbour. A piece of n bytes costs O(n log n), however long it is.
-Pieces of similar length are merged in step, one tree each, so that NumPy does the work.
+Pieces of similar length are merged in step, one tree each, so that NumPy does the work. A piece that has
+few of its length beside it, as a very long one does, is merged by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 _NO_TOKEN = 2**31 - 1
 _POSITIONS_AT_ONCE = 2**16
+# One step of NumPy over any number of trees takes about as long as this many merges without it.
+_MIN_TREES_IN_STEP = 10
 
 
 class PairRanks:
@@ -36,6 +40,14 @@ class PairRanks:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_TOKEN)
 
+    def of_one(self, left: int, right: int) -> int:
+        """The same for a single pair."""
+        return self._by_pair.get(left << 31 | right, _NO_TOKEN)
+
+    @cached_property
+    def _by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
 
 class MinTrees:
     """Segment trees of equal size that each know the leftmost minimum of their leaves."""
@@ -65,6 +77,27 @@ class MinTrees:
         self._nodes[path] = np.minimum.accumulate(leaf_and_siblings)
 
 
+class MinTree(MinTrees):
+    """A single tree, read and updated with plain integers."""
+
+    def __init__(self, leaves: np.ndarray) -> None:
+        super().__init__(leaves[None])
+        self._integers = self._nodes.data
+
+    def least(self) -> tuple[int, int]:
+        """The least value, and its leftmost position."""
+        return divmod(self._integers[1], self._width)
+
+    def set(self, position: int, value: int) -> None:
+        """Set one leaf, and mend the path towards the root as far as it changes."""
+        nodes, node, least = self._integers, position + self._width, value << self._height | position
+        while node and nodes[node] != least:
+            nodes[node] = least
+            if (sibling := nodes[node ^ 1]) < least:
+                least = sibling
+            node >>= 1
+
+
 def merge_pieces(pieces: list[bytes], pair_ranks: PairRanks) -> pa.ListArray:
     """The tokens of each piece after merging its lowest-ranked pair, again and again, until none is left."""
     if not pieces:
@@ -80,7 +113,11 @@ def merge_pieces(pieces: list[bytes], pair_ranks: PairRanks) -> pa.ListArray:
         for group in np.split(alike, range(step, len(alike), step)):
             inside = (offsets >= 0) & (offsets < sizes[group, None])
             rows = np.where(inside, tokens.take(firsts[group, None] + offsets, mode="clip"), _NO_TOKEN)
-            _merge_rows(rows, pair_ranks)
+            if len(rows) >= _MIN_TREES_IN_STEP:
+                _merge_rows(rows, pair_ranks)
+            else:
+                for row in rows:
+                    _merge_row(row, pair_ranks)
             live = rows != _NO_TOKEN
             merged.append(pa.ListArray.from_arrays(np.r_[0, live.sum(axis=1).cumsum()], rows[live].astype(np.int32)))
             order.append(group)
@@ -108,3 +145,20 @@ def _merge_rows(rows: np.ndarray, pair_ranks: PairRanks) -> None:
         trees.update(active, absorbed - origin, _NO_TOKEN)
         trees.update(active, here - origin, pair_ranks.of(rank, tokens[after]))
         trees.update(active, before - origin, pair_ranks.of(tokens[before], rank))
+
+
+def _merge_row(row: np.ndarray, pair_ranks: PairRanks) -> None:
+    """``_merge_rows`` for a single row."""
+    tree = MinTree(pair_ranks.of(row, np.roll(row, -1)))
+    tokens, previous, following = row.data, np.arange(-1, len(row)).data, np.arange(1, len(row) + 1).data
+    while True:
+        rank, here = tree.least()
+        if rank == _NO_TOKEN:
+            return
+        before, absorbed = previous[here], following[here]
+        after = following[absorbed]
+        tokens[here], tokens[absorbed] = rank, _NO_TOKEN
+        following[here], previous[after] = after, here
+        tree.set(absorbed, _NO_TOKEN)
+        tree.set(before, pair_ranks.of_one(tokens[before], rank))
+        tree.set(here, pair_ranks.of_one(rank, tokens[after]))

@@ -19,7 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapline.llm import queries
-from gapline.llm.merge_tree import MinTrees
+from gapline.llm.merge_tree import MinTree, MinTrees
 from gapline.llm.tokenizer import DEFAULT_RANK_FILE, SPLIT_PATTERN, BytePairTokenizer
 from gapline.operators.reshape import small_table
 from tests.llm.corpora import odd_rows, unordered
@@ -76,6 +76,13 @@ def test_very_long_pieces_ties_and_special_spellings(tokenizer, encode):
     assert_like_tiktoken(tokenizer, encode, ["a" * 20_001, " " * 5000 + "x", letters, "=" * 999, "<|endoftext|>"])
 
 
+def test_pieces_get_the_same_ids_alone_and_in_step(tokenizer, encode):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abeht", k=40)) for _ in range(50)]
+    for batch in (words, *([word] for word in words), ["ab" * 100_000]):
+        assert_like_tiktoken(tokenizer, encode, batch)
+
+
 def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_needs_no_merges():
     tokenizer = BytePairTokenizer(BYTES | {b"aa": 256, b"xyz": 257})
     ids = tokenizer.encode_batch(pa.array([b"aaa", b"xyz", b"xyzx"]))
@@ -92,6 +99,16 @@ def test_the_trees_track_their_leftmost_minimum():
         np.testing.assert_array_equal(trees.minimum(numbers), (leaves.min(axis=1), leaves.argmin(axis=1)))
 
 
+def test_a_single_tree_tracks_its_leftmost_minimum():
+    draw = np.random.default_rng(0)
+    leaves = draw.integers(5, size=16)
+    tree = MinTree(leaves)
+    for position, value in draw.integers((16, 9), size=(500, 2)).tolist():
+        tree.set(position, value)
+        leaves[position] = value
+        assert tree.least() == (leaves.min(), leaves.argmin())
+
+
 def test_odd_rows_round_trip(tokenizer, encode, odd_docs, no_docs):
     rows = tokenizer.decode(tokenizer.encode(odd_docs)).select("doc_id", "token_ids", "decoded").collect()
     assert unordered(rows) == unordered((id_, encode(text or ""), (text or "").encode()) for id_, text in odd_rows())
