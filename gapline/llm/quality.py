@@ -37,6 +37,7 @@ _KIND_OF_BYTE = np.array(
 )
 _TRIGRAM_BITS = 6
 _N_WORD_FEATURES = 3
+_PASSAGES_AT_ONCE = 256
 N_FEATURES = _N_KINDS**2 + 2**_TRIGRAM_BITS + _N_WORD_FEATURES
 
 
@@ -127,14 +128,21 @@ def passage_features(text: bytes, passage_bytes: int) -> np.ndarray:
     """
     n_passages = -(-len(text) // passage_bytes)
     edges = np.arange(n_passages + 1) * len(text) // n_passages
-    sizes = np.diff(edges)
+    stretches = (edges[first : first + _PASSAGES_AT_ONCE + 1] for first in range(0, n_passages, _PASSAGES_AT_ONCE))
+    return np.concatenate([_features_between(text, stretch) for stretch in stretches])
+
+
+def _features_between(text: bytes, edges: np.ndarray) -> np.ndarray:
+    """The features of some adjacent passages. The working arrays are many times the size of these."""
+    n_passages, sizes = len(edges) - 1, np.diff(edges)
     passage = np.arange(n_passages).repeat(sizes)
 
     def shares(cells: np.ndarray, n_cells: int) -> np.ndarray:
         counts = np.bincount(passage * n_cells + cells, minlength=n_passages * n_cells)
         return counts.reshape(n_passages, n_cells) / sizes[:, None]
 
-    data = np.frombuffer(b"\n\n" + text, np.uint8)
+    lead_in = text[max(0, edges[0] - 2) : edges[0]].rjust(2, b"\n")
+    data = np.frombuffer(lead_in + text[edges[0] : edges[-1]], np.uint8)
     kinds, codes = _KIND_OF_BYTE[data], data.astype(np.uint32)
     trigrams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> (32 - _TRIGRAM_BITS)
     words = [_word_features(text[start:end].split()) for start, end in pairwise(edges.tolist())]

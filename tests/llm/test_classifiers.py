@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -103,6 +104,22 @@ def test_every_byte_belongs_to_one_passage():
     assert not np.array_equal(features, passage_features(b"ab" * 500 + b"a", 400))
 
 
+def test_features_do_not_change_at_the_seams_of_a_long_text(monkeypatch):
+    text = prose(3, 2000).encode()
+    in_one_go = passage_features(text, 400)
+    monkeypatch.setattr("gapline.llm.quality._PASSAGES_AT_ONCE", 3)
+    np.testing.assert_array_equal(passage_features(text, 400), in_one_go)
+
+
+def test_the_features_of_a_long_text_take_little_more_memory_than_the_text():
+    text = prose(3, 2000).encode() * 300
+    tracemalloc.start()
+    passage_features(text, 400)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 6 * len(text)
+
+
 def test_the_gradient_is_that_of_the_loss():
     random = np.random.default_rng(0)
     network = GatedAttention(*(random.normal(size=np.shape(w)) for w in GatedAttention.untrained(5, 3, 0.0, random)))
