@@ -6,6 +6,7 @@ import base64
 import os
 import sys
 from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The room in which a task remembers the ids of pieces from one batch to the next. Others are merged again.
+_KNOWN_BYTES = 16 * 2**20
+
 
 class BytePairTokenizer:
     """A vocabulary in which a token's rank is both its id and the priority of the merge that makes it.
@@ -34,6 +38,9 @@ class BytePairTokenizer:
             raise ValueError(f"A byte-level vocabulary needs a token for every byte; {len(missing)} have none")
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        # A piece that is a token stands for itself, even where no order of merges would reach it.
+        counting = np.arange(len(self._tokens) + 1, dtype=np.int32)
+        self._known = self._tokens, pa.ListArray.from_arrays(counting, counting[:-1])
         self._pair_ranks = PairRanks(ranks)
         self._pattern = regex.compile(pattern)
         self._too_new = _newest_letters()
@@ -86,20 +93,25 @@ class BytePairTokenizer:
 
     def _split(self, text: str) -> list[str]:
         if text.isascii() or self._too_new.isdisjoint(text):
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         masked = "".join("\N{REPLACEMENT CHARACTER}" if character in self._too_new else character for character in text)
         return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        """A piece that is a token stands for itself, even where no order of merges would reach it."""
-        ranks = pc.index_in(pieces, self._tokens)
-        is_token = ranks.is_valid().to_numpy(zero_copy_only=False)
-        whole = pa.ListArray.from_arrays(np.arange(is_token.sum() + 1), ranks.drop_null())
-        merged = merge_pieces(pieces.filter(~is_token).to_pylist(), self._pair_ranks)
-        places = np.where(is_token, is_token.cumsum(), len(whole) + (~is_token).cumsum()) - 1
-        return pa.concat_arrays([whole, merged]).take(places)
-
-
+        """The ids of distinct pieces. Those that had to be merged are remembered while there is room."""
+        known_pieces, known_ids = self._known
+        found = pc.index_in(known_pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, merge_pieces(new.to_numpy(zero_copy_only=False).tolist(), self._pair_ranks)])
+        if ids.nbytes + known_pieces.nbytes + new.nbytes <= _KNOWN_BYTES:
+            self._known = pa.concat_arrays([known_pieces, new]), ids
+        return ids.take(places)
+
+
+@cache
 def _newest_letters() -> frozenset[str]:
     """The letters and digits that ``regex`` knows from a newer Unicode than Arrow's.
 

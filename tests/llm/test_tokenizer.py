@@ -76,13 +76,22 @@ def test_very_long_pieces_ties_and_special_spellings(tokenizer, encode):
     assert_like_tiktoken(tokenizer, encode, ["a" * 20_001, " " * 5000 + "x", letters, "=" * 999, "<|endoftext|>"])
 
 
-def test_pieces_get_the_same_ids_alone_and_in_step(tokenizer, encode):
+def test_pieces_get_the_ids_of_tiktoken_alone_and_in_step(tokenizer, encode):
     draw = random.Random(1)
-    words = ["".join(draw.choices("abeht", k=40)) for _ in range(50)]
-    for batch in (words, *([word] for word in words), ["ab" * 100_000]):
+    words = ["".join(draw.choices("abeht", k=40)) for _ in range(100)]
+    for batch in (words[:50], *([word] for word in words[50:]), ["ab" * 100_000]):
         assert_like_tiktoken(tokenizer, encode, batch)
 
 
+@pytest.mark.parametrize("room", [0, 2**30])
+def test_ids_do_not_depend_on_what_is_remembered(tokenizer, encode, monkeypatch, room):
+    monkeypatch.setattr("gapline.llm.tokenizer._KNOWN_BYTES", room)
+    draw = random.Random(room)
+    words = ["".join(draw.choices("abeht", k=9)) for _ in range(60)]
+    for _ in range(5):
+        assert_like_tiktoken(tokenizer, encode, [" ".join(draw.choices(words, k=30)), "the"])
+
+
 def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_needs_no_merges():
     tokenizer = BytePairTokenizer(BYTES | {b"aa": 256, b"xyz": 257})
     ids = tokenizer.encode_batch(pa.array([b"aaa", b"xyz", b"xyzx"]))
