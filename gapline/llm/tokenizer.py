@@ -6,7 +6,6 @@ import base64
 import os
 import sys
 from collections.abc import Mapping
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -111,7 +110,6 @@ class BytePairTokenizer:
         return ids.take(places)
 
 
-@cache
 def _newest_letters() -> frozenset[str]:
     """The letters and digits that ``regex`` knows from a newer Unicode than Arrow's.
 
