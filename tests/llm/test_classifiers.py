@@ -11,6 +11,7 @@ import pytest
 from gapline.llm import queries
 from gapline.llm.attention import GatedAttention
 from gapline.llm.examples import labelled_sample
+from gapline.llm.model_files import load_quality, load_toxicity, save_quality, save_toxicity
 from gapline.llm.quality import QualityConfig, fit_quality, passage_features
 from gapline.llm.tables import QUALITY_HOLDOUT, TOXICITY_HOLDOUT, read_table, training_labels
 from gapline.llm.toxicity import ToxicityConfig, fit_toxicity, ngram_buckets
@@ -145,6 +146,19 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, no_docs, toxicity, qu
         assert model.score(no_docs).collect() == []
 
 
+def test_the_newest_saved_model_scores_exactly_as_before(spark, tmp_path, odd_docs, toxicity, quality):
+    def scores(model):
+        return sorted(model.score(odd_docs).select("score").collect())
+
+    with pytest.raises(FileNotFoundError, match="no quality model"):
+        load_quality(spark, str(tmp_path))
+    for model, save, load in ((toxicity, save_toxicity, load_toxicity), (quality, save_quality, load_quality)):
+        save(spark, model, str(tmp_path))
+        assert scores(load(spark, str(tmp_path))) == scores(model)
+    with pytest.raises(FileNotFoundError, match="no toxicity model"):
+        load_toxicity(spark, str(tmp_path))
+
+
 def test_training_does_not_depend_on_the_partitioning(lessons, quality):
     docs, marks = lessons
     again = fit_quality(docs.repartition(5), marks.repartition(3))
