@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gapline.llm.collocations import mine_collocations
+from gapline.llm.conversations import prefix_trie, turn_paths
 from gapline.llm.decontamination import drop_contaminated
 from gapline.llm.html_text import extract_main_text
 from gapline.llm.model_files import load_quality, load_toxicity, save_quality, save_toxicity
@@ -16,6 +18,7 @@ from gapline.llm.quality import fit_quality
 from gapline.llm.repeats import remove_repeats
 from gapline.llm.secret_scan import SecretScanner
 from gapline.llm.sharding import DEFAULT_SHARD_BYTES, write_shards
+from gapline.llm.substrings import remove_repeated_windows
 from gapline.llm.tokenizer import BytePairTokenizer
 from gapline.llm.toxicity import fit_toxicity
 from gapline.session import build_session
@@ -68,6 +71,21 @@ def _remove_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
     return remove_repeats(docs)
 
 
+def _remove_seen_passages(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Add the runs of words that an earlier document has too, and the text that remains."""
+    return remove_repeated_windows(docs)
+
+
+def _collocations(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Rank the phrases of each value of column lang by how closely their words belong together."""
+    return mine_collocations(docs)
+
+
+def _prefix_trie(turns: DataFrame, args: Namespace) -> DataFrame:
+    """List the shared openings in a table of conv_id, turn, role and text."""
+    return prefix_trie(turn_paths(turns))
+
+
 def _decontaminate(docs: DataFrame, args: Namespace) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     return drop_contaminated(docs, docs.sparkSession.read.parquet(args.benchmark))
@@ -101,6 +119,9 @@ _COMMANDS = {
     "score-toxicity": (_score_toxicity, ["--model", "--output"]),
     "deduplicate": (_deduplicate, ["--output"]),
     "remove-repeats": (_remove_repeats, ["--output"]),
+    "remove-seen-passages": (_remove_seen_passages, ["--output"]),
+    "collocations": (_collocations, ["--output"]),
+    "prefix-trie": (_prefix_trie, ["--output"]),
     "decontaminate": (_decontaminate, ["--benchmark", "--output"]),
     "redact-secrets": (_redact_secrets, ["--output"]),
     "encode": (_encode, ["--ranks", "--output"]),

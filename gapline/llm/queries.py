@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapline.llm.collocations import mine_collocations
 from gapline.llm.decontamination import find_contamination
 from gapline.llm.frames import per_batch, utf8
 from gapline.llm.html_text import extract_main_text
@@ -18,6 +19,7 @@ from gapline.llm.quality import fit_quality
 from gapline.llm.repeats import remove_repeats
 from gapline.llm.secret_scan import PATTERNS, RANDOM, SecretScanner
 from gapline.llm.sharding import write_shards
+from gapline.llm.substrings import remove_repeated_windows
 from gapline.llm.tables import DECISION_SCORE, QUALITY_HOLDOUT, TOXICITY_HOLDOUT, Fold, read_table, training_labels
 from gapline.llm.tokenizer import BytePairTokenizer
 from gapline.llm.toxicity import fit_toxicity
@@ -109,6 +111,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, among those that occur ten times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 50-word passages of an earlier document, and a digest of the rest."""
+    n_removed = F.aggregate("removed_words", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeated_windows(_documents(spark, data_dir), window_words=50).select(
+        "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

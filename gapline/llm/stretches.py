@@ -1,0 +1,18 @@
+"""Cutting a text of any length into stretches that are worked on one at a time."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+STRETCH_BYTES = 2**20
+
+
+def stretches(text: bytes, boundary: re.Pattern[bytes], n_bytes: int = STRETCH_BYTES) -> Iterator[bytes]:
+    """All of ``text`` in order, cut at the first ``boundary`` after every ``n_bytes``."""
+    start = 0
+    while start < len(text):
+        cut = boundary.search(text, start + n_bytes)
+        end = cut.end() if cut else len(text)
+        yield text[start:end]
+        start = end

@@ -27,7 +27,7 @@ DECISION_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
