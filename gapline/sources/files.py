@@ -42,6 +42,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+class NewFolders:
+    """Makes folders with unique names, and can take back those, and only those, that it has made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def under(self, parent: str) -> str:
+        """The path of a new folder in ``parent``, for Spark to write."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self._made.append(path)
+        return path
+
+    def discard(self) -> None:
+        """Remove the folders again."""
+        while self._made:
+            file_system, location = _locate(self._spark, self._made.pop())
+            file_system.delete(location, True)
+
+
 @dataclass(frozen=True)
 class Manifests:
     """Numbered JSON files in a folder, of which the highest is in force.

@@ -2,13 +2,12 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, and covers one table only. The
 loaders need more: five tables replaced as one, and the old rows intact after a crash. So every write
-goes to a new folder, and a manifest then switches the tables over. Nothing is ever deleted.
+goes to a new folder, and a manifest then switches the tables over. Nothing published is ever deleted.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from gapline.operators.reshape import small_table
 from gapline.operators.versions import latest, upsert
 from gapline.schemas import Table
 from gapline.session import materialize, run_concurrently, scratch_folder
-from gapline.sources.files import Manifests, matching_names, qualified
+from gapline.sources.files import Manifests, NewFolders, matching_names, qualified
 from gapline.sources.tables import ParquetFolder
 
 # This many parts of one generation are compacted into one part of the next.
@@ -75,10 +74,14 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        before = self._contents(self.version())
-        transaction = Transaction(self.spark, self.root, before)
-        yield transaction
+        """Collect writes, and publish them together. If the block ends in an error, they are discarded."""
+        before, staged = self._contents(self.version()), NewFolders(self.spark)
+        transaction = Transaction(self.spark, self.root, before, staged)
+        try:
+            yield transaction
+        except Exception:
+            staged.discard()
+            raise
         if transaction.written:
             self._commit(transaction.written, before)
 
@@ -104,8 +107,8 @@ class Store:
 class Transaction:
     """A view of a store as it was at one moment, with writes that no other reader sees yet."""
 
-    def __init__(self, spark: SparkSession, root: str, before: Contents) -> None:
-        self._spark, self._root, self._before = spark, root, before
+    def __init__(self, spark: SparkSession, root: str, before: Contents, staged: NewFolders) -> None:
+        self._spark, self._root, self._before, self._staged = spark, root, before, staged
         self.written: Contents = {}
 
     def read(self, table: Table, symbols: DataFrame | None = None) -> DataFrame:
@@ -154,7 +157,7 @@ class Transaction:
         return (self._before | self.written).get(table.name, [])
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[Part]:
-        path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
+        path = self._staged.under(f"{self._root}/{table.name}")
         folders = {"year": F.year(table.date_column)} if table.yearly else {}
         folders |= {"bucket": _bucket(table)} if table.symbol_buckets else {}
         rows = table.conform(rows).withColumns(folders)
