@@ -17,6 +17,14 @@ _NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z
 _NON_FINITE = r"(?i)^\s*+(?:nan|[+-]?inf(?:inity)?)\s*+\z"
 _BIGINT_LIMIT = float(2**63)
 
+# What a text must look like to fit a type that is no number.
+_SHAPES = {
+    "boolean": r"(?i)^(?:t|true|f|false|y|yes|n|no|0|1)\z",
+    "date": rf"^{_DATE}\z",
+    "timestamp_ntz": rf"^{_DATE}[ T]{_TIME}(?:\.[0-9]++)?\z",
+    "timestamp": rf"^{_DATE}[ T]{_TIME}(?:\.[0-9]++)?(?:Z|[+-][0-9:]++)?\z",
+}
+
 
 def _unpadded(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1)
@@ -63,5 +71,4 @@ def fits(text: Column, kind: str) -> Column:
         return F.lit(True)
     if kind == "double":
         return parse_number(text).isNotNull() | text.rlike(_NON_FINITE)
-    shape = rf"^{_DATE}\z" if kind == "date" else _NUMBER
-    return text.rlike(shape) & (text.isNull() | text.try_cast(kind).isNotNull())
+    return text.rlike(_SHAPES.get(kind, _NUMBER)) & (text.isNull() | text.try_cast(kind).isNotNull())

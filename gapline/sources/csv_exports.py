@@ -6,20 +6,21 @@ is reported with its reason and column, instead of failing the job or loading ha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapline.functions.parsing import fits
 from gapline.schemas import Table
+from gapline.sources.csv_records import read_records
 
-_MISSHAPEN = "_misshapen"
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
+# The columns of a checked record besides its fields.
+CHECK_COLUMNS = ("line", "reason", "column_name")
 
-# A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
+_MISSHAPEN = "_misshapen"
+# Without the second option the parser would take NUL for an escape character, and drop it.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
 
 
 def file_name(table: Table) -> str:
@@ -44,63 +45,49 @@ def split_line(*names: str) -> Column:
 
 def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The landed data lines of ``table``'s file with their text fields, ``reason`` and ``column_name``."""
-    return _check_records(data_lines(lines).where(F.col("file_name") == file_name(table)), table)
+    return check_records(data_lines(lines).where(F.col("file_name") == file_name(table)), fields(table), table.key)
 
 
 def check_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The records of a CSV file, or of a folder of pieces, checked exactly like landed lines."""
-    return _check_records(file_records(spark, path), table)
+    return check_records(read_records(spark, path), fields(table), table.key)
 
 
-def file_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record of the files at ``path`` as a ``line``, without each file's first, which is its header.
+def check_records(records: DataFrame, columns: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
+    """Split each ``line`` into ``columns`` as text, and add its first fault and that fault's leftmost column.
 
-    Spark's CSV reader would hide blank lines, so the files are read as text, split among tasks. Only if some
-    line break lies inside quotes is each file read whole, since a split could then fall within a record.
+    The ``reason`` is 'unclosed_quote', 'field_count', 'bad_value' or 'empty_key', and NULL for a good record.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    if lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
-        placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
-        in_block = Window.partitionBy("file_path", "file_block_start").orderBy("_read_order")
-        is_header = (F.row_number().over(in_block) == 1) & (F.col("file_block_start") == 0)
-        records = placed.withColumn("_read_order", F.monotonically_increasing_id()).withColumn("is_header", is_header)
-    else:
-        text = F.regexp_replace("value", r"\A\x{FEFF}", "")
-        numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("number", "value")
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        records = files.select(numbered).withColumn("is_header", F.col("number") == 0)
-    return records.where(~F.col("is_header")).select(F.regexp_replace("value", r"\r\z", "").alias("line"))
-
-
-def good_records(checked: DataFrame, table: Table, *keep: str) -> DataFrame:
-    """The records without a fault, as the ``keep`` columns and then the typed fields."""
-    typed = (f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in fields(table).items())
-    return checked.where(F.col("reason").isNull()).selectExpr(*keep, *typed)
-
-
-def _text_schema(*names: str) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
-
-
-def _check_records(records: DataFrame, table: Table) -> DataFrame:
-    split = records.select("*", split_line(*fields(table), _MISSHAPEN))
-    return _with_fault(split, table, F.col(_MISSHAPEN).isNotNull() | (F.col("line") == ""))
-
-
-def _with_fault(split: DataFrame, table: Table, misshapen: Column) -> DataFrame:
-    """Name each record's first fault: 'field_count', 'bad_value' or 'empty_key', and its leftmost column."""
-    names, kinds = list(fields(table)), list(fields(table).values())
+    names, kinds = list(columns), list(columns.values())
 
     def field_fits(text: Column, kind: Column) -> Column:
         return F.coalesce(*(F.when(kind == known, fits(text, known)) for known in dict.fromkeys(kinds)))
 
-    first_misfit = F.array_position(F.zip_with(F.array(*names), F.lit(kinds), field_fits), False)
+    texts = F.array(*(f"`{name}`" for name in names))
+    first_misfit = F.array_position(F.zip_with(texts, F.lit(kinds), field_fits), False)
     bad_column = F.get(F.lit(names), first_misfit.cast("int") - 1)
-    empty_column = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in table.key))
+    empty_column = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in key), F.lit(None))
+    misshapen = F.col(_MISSHAPEN).isNotNull() | ((F.col("line") == "") & (len(names) > 1))
     reason = (
-        F.when(misshapen, "field_count")
+        F.when(F.col("line").isNull(), "unclosed_quote")
+        .when(misshapen, "field_count")
         .when(bad_column.isNotNull(), "bad_value")
         .when(empty_column.isNotNull(), "empty_key")
     )
-    column_name = F.when(~misshapen, F.coalesce(bad_column, empty_column))
-    return split.withColumns({"reason": reason, "column_name": column_name}).drop(_MISSHAPEN)
+    faults = {"reason": reason, "column_name": F.when(~misshapen, F.coalesce(bad_column, empty_column))}
+    return records.select("*", split_line(*names, _MISSHAPEN)).withColumns(faults).drop(_MISSHAPEN)
+
+
+def good_records(checked: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """The ``typed_records`` of ``table``'s file."""
+    return typed_records(checked, fields(table), *keep)
+
+
+def typed_records(checked: DataFrame, columns: Mapping[str, str], *keep: str) -> DataFrame:
+    """The records without a fault, as the ``keep`` columns and then the typed fields."""
+    typed = (f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return checked.where(F.col("reason").isNull()).selectExpr(*keep, *typed)
+
+
+def _text_schema(*names: str) -> str:
+    return ", ".join(f"`{name}` string" for name in names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import json
+import threading
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from decimal import Decimal
@@ -36,6 +37,9 @@ _ARROW_TYPES = {
 
 Record = dict[str, Any]
 
+# All threads share one standard output.
+_CAPTURING = threading.Lock()
+
 
 def day(number: int) -> dt.date:
     """The date ``number`` days after the start of 2024."""
@@ -137,11 +141,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _CAPTURING, redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows all exchanges of a frame wrote when it was collected."""
+
+    def written(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The share of positive-negative pairs that are in order, by comparing all of them."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -16,7 +16,7 @@ from gapline.plans.fundamentals import (
 )
 from gapline.schemas import CSV_LINES, DCF, FUNDAMENTALS, RATINGS, SCORES
 from gapline.session import setting
-from gapline.sources.csv_exports import file_records
+from gapline.sources.csv_records import read_records
 from gapline.sources.store import Transaction
 from tests.support import column_of, day, moment, rows_of
 
@@ -110,7 +110,7 @@ def test_only_the_first_record_of_each_piece_is_its_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\n".join(["header", *lines[:150], ""]))
     (tmp_path / "2.csv").write_text("\n".join(["", *lines[150:]]))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
-        assert rows_of(file_records(spark, str(tmp_path))) == sorted((line,) for line in lines)
+        assert rows_of(read_records(spark, str(tmp_path)), "line") == sorted((line,) for line in lines)
 
 
 def test_a_stop_between_two_tables_is_repaired_by_a_rerun(landed_lines, store, monkeypatch):
@@ -140,8 +140,8 @@ def test_the_last_accepted_export_stands(landed_lines, store):
 
 
 def test_the_report_counts_what_was_written(landed_lines, store, monkeypatch):
-    write = Transaction._write
-    monkeypatch.setattr(Transaction, "_write", lambda own, table, rows: write(own, table, rows.limit(1)))
+    write, is_first = Transaction._write, "monotonically_increasing_id() = 0"
+    monkeypatch.setattr(Transaction, "_write", lambda own, table, rows: write(own, table, rows.where(is_first)))
     report = load_landed_exports(store, landed_lines(export()))
     assert rows_of(report.where("table_name = 'dcf'"), "n_lines", "rows_after") == [(2, 1)]
 
