@@ -2,22 +2,25 @@
 
 An export is accepted when all five files are there and no record is faulty or repeats a key. It then
 replaces all five tables in one commit. Any other export changes nothing.
+
+Every record is parsed once. Faults are counted while the good records are written, still unpublished, and
+repeated keys are then counted from the key columns of those files.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gapline.ingest.fundamentals import LINE_ORIGIN, bad_lines, fault_counts
+from gapline.ingest.fundamentals import LINE_ORIGIN, bad_lines
 from gapline.operators.reshape import small_table
-from gapline.plans.load import load_time
+from gapline.plans.load import key_faults, load_time
 from gapline.schemas import FUNDAMENTALS, Table
-from gapline.session import materialize, run_concurrently
+from gapline.session import run_concurrently
 from gapline.sources.csv_exports import check_file, check_lines, file_name, good_records
 from gapline.sources.files import exists
 from gapline.sources.store import Store
@@ -71,42 +74,26 @@ def load_export_folder(store: Store, folder: str) -> list[FileCheck]:
     """Load the export whose five CSV files lie in ``folder``, or raise ``ExportRefusedError``."""
     paths = {table: f"{folder}/{file_name(table)}" for table in FUNDAMENTALS}
     present = [table for table, path in paths.items() if exists(store.spark, path)]
-
-    def check(table: Table) -> DataFrame:
-        # What is published must be what was checked, even if a file changes meanwhile.
-        return materialize(check_file(store.spark, paths[table], table).drop("line"))
-
-    checked = dict(zip(present, run_concurrently(store.spark, check, present)))
-    checks = _file_checks(map(file_name, checked), fault_counts(checked).collect() if checked else [])
-    if not all(check.passed for check in checks):
-        raise ExportRefusedError(checks)
-    _publish(store, checked)
-    return checks
+    checked = run_concurrently(store.spark, lambda table: check_file(store.spark, paths[table], table), present)
+    return _load_export(store, dict(zip(present, checked)))
 
 
 def load_landed_exports(store: Store, lines: DataFrame) -> DataFrame:
     """Apply all exports in a table of landed lines in date order, and report on each of their files.
 
-    All exports are checked in one job, which returns five lines of counts per export day. Each accepted
-    export is then published in turn, and ``rows_after`` is counted from the tables as they stand after it.
+    ``rows_after`` is counted from the tables as they stand after each export.
     """
     checked = {table: check_lines(lines, table) for table in FUNDAMENTALS}
     known_file = F.when(F.col("file_name").isin([file_name(table) for table in FUNDAMENTALS]), F.col("file_name"))
-    files = lines.groupBy("export_date").agg(F.collect_set(known_file).alias("files"))
-    per_file = fault_counts(checked, "export_date")
-    counts = per_file.groupBy("export_date").agg(F.collect_list(F.struct("*")).alias("counts"))
-    exports = {
-        export.export_date: _file_checks(export.files, export.counts or [])
-        for export in files.join(counts, "export_date", "left").collect()
-    }
-
     report, sizes = [], None
-    for export_date, checks in sorted(exports.items()):
-        accepted = all(check.passed for check in checks)
-        if accepted:
-            _publish(store, {table: rows.where(F.col("export_date") == export_date) for table, rows in checked.items()})
-        else:
-            log.warning("Refused the export of %s", export_date)
+    for export_date, files in sorted(lines.groupBy("export_date").agg(F.collect_set(known_file)).collect()):
+        is_own = F.col("export_date") == export_date
+        present = {table: rows.where(is_own) for table, rows in checked.items() if file_name(table) in files}
+        try:
+            checks, accepted = _load_export(store, present), True
+        except ExportRefusedError as refusal:
+            log.warning("%s: %s", export_date, refusal)
+            checks, accepted = refusal.checks, False
         if accepted or sizes is None:
             sizes = run_concurrently(store.spark, lambda table: store.read(table).count(), FUNDAMENTALS)
         report += [(export_date, *check, accepted, size) for check, size in zip(checks, sizes)]
@@ -127,12 +114,23 @@ def quarantine_lines(store: Store, lines: DataFrame) -> DataFrame:
     return store.read(QUARANTINE)
 
 
-def _file_checks(present_files: Iterable[str], counts: Iterable[Row]) -> list[FileCheck]:
-    present = set(present_files)
-    found = {row.table_name: (row.n_lines, row.n_bad, row.n_repeated) for row in counts}
-    return [FileCheck(table.name, file_name(table) in present, *found.get(table.name, ())) for table in FUNDAMENTALS]
-
-
-def _publish(store: Store, checked: Mapping[Table, DataFrame]) -> None:
-    now = load_time()
-    store.replace({table: good_records(rows, table).withColumn("loaded_at", now) for table, rows in checked.items()})
+def _load_export(store: Store, checked: Mapping[Table, DataFrame]) -> list[FileCheck]:
+    """Write the checked records of an export's files, and publish them only if all five files pass."""
+    now, tallies = load_time(), {table: Observation() for table in checked}
+
+    def counted_rows(table: Table) -> DataFrame:
+        counts = F.count("*").alias("n_lines"), F.count("reason").alias("n_bad")
+        return good_records(checked[table].observe(tallies[table], *counts), table).withColumn("loaded_at", now)
+
+    with store.transaction() as transaction:
+        transaction.replace({table: counted_rows(table) for table in checked})
+        keys = key_faults(transaction, checked).collect() if checked else []
+        n_repeated = {row.table_name: row.n_repeated for row in keys}
+        found = {
+            table: FileCheck(table.name, True, **tally.get, n_repeated=n_repeated.get(table.name, 0))
+            for table, tally in tallies.items()
+        }
+        checks = [found.get(table, FileCheck(table.name, False)) for table in FUNDAMENTALS]
+        if not all(check.passed for check in checks):
+            raise ExportRefusedError(checks)
+    return checks

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from gapline.ingest.prices import newest_deliveries
 from gapline.plans.load import upsert_prices
 from gapline.queries import analysis, exports, features, loading, requests
-from gapline.schemas import DAILY_PRICES, PRICE_FEED
+from gapline.schemas import CSV_LINES, DAILY_PRICES, PRICE_FEED
 from gapline.session import checkpoint_root, setting
 from gapline.sources.tables import ParquetFolder
 from gapline.streaming import prices
@@ -108,6 +108,16 @@ def test_lines_are_parsed_once(sample):
     assert physical_plan(exports.read_scores_csv(sample.spark, sample.root)).count("from_csv") == 1
 
 
+def test_a_load_parses_each_file_of_each_export_once_and_counts_faults_as_it_writes(sample, steps, monkeypatch):
+    frame = type(sample.spark.range(0))
+    n_files, collect = sample.read(CSV_LINES).select("export_date", "file_name").distinct().count(), frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: steps.append(physical_plan(rows)) or collect(rows))
+    exports.load_fundamentals(sample.spark, sample.root)
+    parsing = [plan for plan in steps if "from_csv" in plan]
+    assert [plan.count("from_csv") for plan in parsing] == [1] * n_files
+    assert all("CollectMetrics" in plan and "EqualTo(export_date" in plan for plan in parsing)
+
+
 def test_a_small_feed_for_every_year_shuffles_no_kept_row(folder, store, steps):
     days = (-800, -400, -5, 5, 400)
     bars = [bar(symbol, number) for symbol in "AB" for number in days]
