@@ -72,7 +72,8 @@ class ModelConfig:
     """Hyperparameters of the six candidate models.
 
     ``forest_inputs`` is the number of inputs among which a forest's node chooses, as MLlib names it. The
-    bins are the most candidate thresholds per input.
+    bins are the most candidate thresholds per input. No process holds more of a forest at once than
+    ``forest_nodes_in_memory`` tree nodes, of some 300 bytes each, or one tree if that is larger.
     """
 
     seed: int = 42
@@ -93,6 +94,19 @@ class ModelConfig:
     forest_inputs: str = "sqrt"
     forest_bins: int = 32
     forest_min_leaf: int = 10
+    forest_nodes_in_memory: int = 500_000
+
+
+@dataclass(frozen=True)
+class TuningConfig:
+    """The grid on which the ridge model is tuned: percentages clamped at either tail, and penalties."""
+
+    clamp_percents: tuple[int, ...] = (0, 1, 5)
+    ridge_penalties: tuple[float, ...] = (1, 10, 100, 1000)
+
+    def __post_init__(self) -> None:
+        if not self.clamp_percents or not self.ridge_penalties:
+            raise ValueError("The grid needs at least one percentage and one penalty")
 
 
 @dataclass(frozen=True)
@@ -114,6 +128,7 @@ class Config:
     preprocess: PreprocessConfig = PreprocessConfig()
     models: ModelConfig = ModelConfig()
     strategy: StrategyConfig = StrategyConfig()
+    tuning: TuningConfig = TuningConfig()
 
     @classmethod
     def from_dict(cls, sections: Mapping[str, Mapping[str, Any]]) -> Config:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
@@ -21,6 +23,7 @@ from gapline.ml.training_set import BALANCED_WEIGHT, TrainingSet
 from gapline.plans.train import split_events, walk_forward
 from gapline.queries import models
 from gapline.session import setting
+from tests.closed_forms import exact_ridge, model_inputs, solve_ridge
 from tests.support import assert_same_rows, auc
 
 
@@ -43,27 +46,6 @@ def predictions(model, rows):
     return model.predict(rows, "output").orderBy("symbol", "date").select("output").toPandas().output.to_numpy()
 
 
-def model_inputs(table, is_train, features=FEATURES):
-    """Preprocessing in pandas, with a leading column of ones."""
-    raw = table[list(features)].astype(float)
-    raw = raw.where(raw.abs() <= 1e12)
-    clamped = raw.clip(raw[is_train].quantile(0.01), raw[is_train].quantile(0.99), axis=1)
-    filled = clamped.fillna(clamped[is_train].median()).loc[:, raw[is_train].notna().any()]
-    return np.column_stack([np.ones(len(raw)), filled, raw.isna().loc[:, raw[is_train].isna().any()]])
-
-
-def solve_ridge(x, y, weights, penalty):
-    """Weighted ridge regression as an augmented least-squares problem. The intercept is not penalized."""
-    design = np.vstack([x * np.sqrt(weights)[:, None], np.sqrt(penalty) * np.eye(x.shape[1])[1:]])
-    scale = np.linalg.norm(design, axis=0)
-    return np.linalg.lstsq(design / scale, np.r_[y * np.sqrt(weights), np.zeros(x.shape[1] - 1)])[0] / scale
-
-
-def exact_ridge(table, is_train, features=FEATURES):
-    x = model_inputs(table, is_train, features)
-    return x @ solve_ridge(x[is_train], table[TARGET][is_train], np.ones(is_train.sum()), 10.0)
-
-
 def test_ridge_is_the_exact_minimizer(events, table, train):
     predicted = predictions(linear.fit_ridge(train), train.preprocessing.with_vector(events))
     np.testing.assert_allclose(predicted, exact_ridge(table, table.split == "train"), atol=1e-7)
@@ -217,7 +199,7 @@ def test_every_forest_leaf_is_the_weighted_mean_of_at_least_ten_events(spark, to
     trees = np.hstack([leaves_reached(grove, train.rows) for grove in model.groves]).T
     weights, labels = toy[BALANCED_WEIGHT], toy[DIRECTION]
     means = [(np.bincount(leaves, weights * labels) / np.bincount(leaves, weights))[leaves] for leaves in trees]
-    assert len(trees) == model.n_trees == 130 and len(np.unique(trees, axis=0)) > 100
+    assert len(trees) == 130 and len(np.unique(trees, axis=0)) > 100
     assert min(np.bincount(leaves).min() for leaves in trees) >= 10
     np.testing.assert_allclose(predictions(model, train.rows), np.mean(means, axis=0), atol=1e-12)
 
@@ -274,6 +256,35 @@ def test_tree_models_survive_saving_and_loading(spark, tmp_path):
         assert_same_rows(ModelBundle.load(spark, str(tmp_path)).score(events).toArrow(), fitted.score(events).toArrow())
 
 
+def test_a_forest_beyond_the_memory_bound_is_fitted_saved_and_applied_grove_by_grove(spark, toy, tmp_path, monkeypatch):
+    alive, most_alive, create = weakref.WeakSet(), [], RandomForestRegressionModel.__init__
+
+    def count_groves(grove, *arguments):
+        create(grove, *arguments)
+        alive.add(grove)
+        most_alive.append(len(alive))
+
+    monkeypatch.setattr(RandomForestRegressionModel, "__init__", count_groves)
+    train, config = toy_training_set(spark, toy), ModelConfig(gap_trees=8, forest_nodes_in_memory=600)
+    fitted = forests.fit_forest_gap(train, config)
+    loaded = forests.ForestPredictor.load(spark, str(tmp_path), fitted.save(spark, str(tmp_path)))
+    predicted = predictions(loaded, train.rows)
+    assert max(most_alive) == 1 and not alive
+
+    groves = [RandomForestRegressionModel.load(folder) for folder in loaded.groves]
+    trees = np.hstack([leaves_reached(grove, train.rows) for grove in groves]).T
+    means = [(np.bincount(leaves, toy[TARGET]) / np.bincount(leaves))[leaves] for leaves in trees]
+    assert [(grove.getNumTrees, grove.getMaxDepth()) for grove in groves] == [(3, 30), (3, 30), (2, 30)]
+    assert max(grove.totalNumNodes for grove in groves) <= 600
+    assert min(np.bincount(leaves).min() for leaves in trees) == 10
+    np.testing.assert_allclose(predicted, np.mean(means, axis=0), atol=1e-5)
+
+
+def test_groves_shrink_as_the_trees_grow():
+    sizes = [forests.grove_sizes(n_events, ModelConfig()) for n_events in (2_000, 20_000, 200_000, 20_000_000)]
+    assert sizes == [(100, 12), (100, 1), (12, 1), (1, 1)]
+
+
 @pytest.mark.parametrize(
     ("query", "output", "bounds"),
     [
