@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapline.operators.bloom import BYTES_PER_KEY, BloomFilter
 from gapline.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 
 # The number of groups among which the versions of one key are spread.
@@ -47,15 +49,34 @@ def upsert(
     An update overwrites every column it has, even with NULL. Columns it lacks keep their stored
     value. Column ``action`` tells whether a row was 'inserted', 'updated' or 'kept'.
 
-    While the updates' keys are small enough to broadcast, kept rows go straight from the scan to the
-    result and only the others are shuffled. ``updates`` is read more than once, so materialize a costly one.
+    Kept rows go straight from the scan to the result, and only the others are shuffled. They are told apart
+    by the updates' keys while those are small enough to broadcast, and beyond that by a filter of the same size.
+    ``updates`` is read more than once, so materialize a costly one.
     """
     keys = list(keys)
-    if not fits_broadcast(updates.select(keys), max_broadcast_bytes):
-        return _merge(stored, updates, keys)
-    touched = F.broadcast(updates.select(keys))
-    kept = stored.join(touched, keys, "left_anti").withColumn("action", F.lit("kept"))
-    return _merge(stored.join(touched, keys, "left_semi").select(stored.columns), updates, keys).unionByName(kept)
+    touched = updates.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys))
+    if fits_broadcast(touched, max_broadcast_bytes):
+        reached, kept = (stored.join(F.broadcast(touched), keys, how) for how in ("left_semi", "left_anti"))
+    else:
+        may_change = _may_be_among(touched, max_broadcast_bytes)
+        reached, kept = stored.where(may_change), stored.where(~may_change)
+    return _merge(reached.select(stored.columns), updates, keys).unionByName(kept.withColumn("action", F.lit("kept")))
+
+
+def _may_be_among(keys: DataFrame, max_bytes: int) -> Column:
+    """True for the rows with one of the ``keys`` and for few others, by a Bloom filter of up to ``max_bytes``.
+
+    A feed crowds on a few recent days and restates a little of all others. So if its keys would overfill the filter,
+    the busiest days stay out of it and pass as a whole, which keeps it sharp for the rest of the table.
+    """
+    date = next((F.col(name) for name, kind in keys.dtypes if kind == "date"), None)
+    is_busy = F.lit(False)
+    if date is not None:
+        days = sorted(keys.groupBy(F.unix_date(date)).count().dropna().collect(), key=lambda day: day[::-1])
+        loads = accumulate(n_keys * BYTES_PER_KEY for _, n_keys in days)
+        busy_days = [day for (day, _), load in zip(days, loads) if load > max_bytes]
+        is_busy = F.unix_date(date).isin(busy_days).eqNullSafe(True)
+    return is_busy | BloomFilter.of(keys.where(~is_busy), max_bytes).might_contain(*keys.columns)
 
 
 def _merge(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gapline.operators.bloom import BloomFilter
 from gapline.operators.correlation import pairwise_correlations
 from gapline.operators.joins import key_set, salted_join
 from gapline.operators.keys import key_counts
@@ -17,7 +18,7 @@ from gapline.operators.reshape import small_table
 from gapline.operators.rolling import Trailing, trailing_at, with_trailing
 from gapline.operators.timeline import asof_join, overlay, run_lengths, same_day_join
 from gapline.operators.versions import flag_latest, latest, upsert
-from tests.support import column_of, day, physical_plan, rows_of
+from tests.support import column_of, day, physical_plan, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -95,6 +96,32 @@ def test_upsert_overwrites_with_null_and_keeps_other_columns(spark):
     assert rows_of(upsert(merged.drop("action"), updates, ["key"]).drop("action")) == rows_of(merged.drop("action"))
 
 
+@pytest.mark.parametrize(("n_keys", "max_bytes", "most_passing"), [(0, 800, 0), (20_000, 2**20, 0.01), (20_000, 800, 1)])
+def test_a_bloom_filter_keeps_its_size_and_never_loses_a_key(spark, n_keys, max_bytes, most_passing):
+    rows = spark.range(100_000).selectExpr("id", "string(id % 7) AS tag")
+    bloom = BloomFilter.of(rows.where(F.col("id") < n_keys), max_bytes)
+    passing = rows.where(bloom.might_contain("id", "tag"))
+    n_found, n_strangers = passing.agg(F.count_if(F.col("id") < n_keys), F.count_if(F.col("id") >= n_keys)).first()
+    assert n_found == n_keys and n_strangers <= most_passing * 80_000
+    assert len(bloom.bits.first().bits) == bloom.n_words <= max_bytes / 8
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("max_bytes", [2**16, 2**10], ids=["all-keys-in-the-filter", "busy-days-left-out"])
+def test_beyond_the_broadcast_limit_nearly_all_kept_rows_skip_the_shuffle(spark, max_bytes):
+    def bars(numbers, close):
+        key = ("string(id % 1000) AS symbol", "date_from_unix_date(int(id div 1000)) AS date")
+        return numbers.selectExpr(*key, f"{close} AS close")
+
+    stored = bars(spark.range(100_000), 1)
+    restated_and_recent = spark.range(103_000).where("id % 331 = 0 OR id >= 99000")
+    merged = upsert(stored, bars(restated_and_recent, 2), ["symbol", "date"], max_bytes)
+    outcome = merged.groupBy("action", "close").count()
+    assert sorted(map(tuple, outcome.collect())) == [("inserted", 2, 3000), ("kept", 1, 98_700), ("updated", 2, 1300)]
+    n_kept_but_shuffled = shuffled_rows(outcome) - 3000 - 2 * 1300
+    assert 0 < n_kept_but_shuffled < 0.01 * 98_700
+
+
 def test_key_counts(spark):
     keys = small_table(spark, [("A", 1), ("A", 1), ("A", 1), ("A", 2), ("A", None), ("A", None)], "a string, b int")
     assert rows_of(key_counts({"pair": keys, "single": keys.select("a")}, "name")) == [
