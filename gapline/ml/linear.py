@@ -12,7 +12,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +57,30 @@ class LinearPredictor:
         return cls(model=LinearRegressionModel.read().session(spark).load(folder), **saved)
 
 
+class Ridge(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that minimizes the sum of squared errors plus ``penalty`` times the squared coefficients.
+
+    Unlike MLlib's ``regParam``, this penalty means the same for any number of rows and any scale of the label.
+    The inputs must not be constant.
+    """
+
+    penalty = Param(Params._dummy(), "penalty", "the weight of the squared coefficients", TypeConverters.toFloat)
+
+    def __init__(self, **params: Any) -> None:
+        super().__init__()
+        self._setDefault(penalty=ModelConfig.ridge_penalty)
+        self._set(**params)
+
+    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
+        problem = dataset.select(self.getFeaturesCol(), self.getLabelCol(), F.lit(1.0)).toDF(VECTOR, "label", "weight")
+        (scale,) = problem.agg(_penalty_scale()).first()
+        model = _solve(problem, self.getOrDefault(self.penalty) * scale)
+        return model.setFeaturesCol(self.getFeaturesCol()).setPredictionCol(self.getPredictionCol())
+
+
 def fit_ridge(train: TrainingSet, config: ModelConfig = ModelConfig()) -> LinearPredictor:
     """Minimize the squared errors on the gap plus ``ridge_penalty`` times the squared coefficients."""
-    problem = train.rows.select(VECTOR, F.col(TARGET).alias("label"), F.lit(1.0).alias("weight"))
-    (scale,) = problem.agg(_penalty_scale()).first()
-    return LinearPredictor("ridge", _solve(problem, config.ridge_penalty * scale))
+    return LinearPredictor("ridge", Ridge(labelCol=TARGET, penalty=config.ridge_penalty).fit(train.rows))
 
 
 def fit_logistic(train: TrainingSet, config: ModelConfig = ModelConfig()) -> LinearPredictor:
