@@ -21,11 +21,12 @@ from gapline.features.fundamentals import with_dcf_upside, with_fundamentals
 from gapline.features.names import GROWTH_FEATURES
 from gapline.features.reports import forget_events_before, is_event, with_earlier_events, with_report_features
 from gapline.functions.numeric import finite
-from gapline.operators.joins import broadcast_if_small, key_set, salted_join
+from gapline.operators.joins import broadcast_if_small, salted_join
 from gapline.operators.timeline import next_present, previous_present, same_day_join
 from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR
 from gapline.session import materialize
+from gapline.sources.periods import Period
 from gapline.sources.tables import Substituted, SymbolSubset, TableSource
 
 USABLE = "ok"
@@ -131,15 +132,18 @@ def featured_requests(requests: DataFrame, source: TableSource, config: Config =
 
 
 def _within_reach(source: TableSource, requests: DataFrame, config: RequestConfig) -> TableSource:
-    """``source`` cut down to the requested symbols, and its prices to the days that any window covers.
+    """``source`` cut down to the requested symbols, and its prices to the times that their windows cover.
 
-    A few requests for today then scan only recent files, and shuffle only their own symbols' rows.
+    Only the years that some window touches are scanned. An old request adds its own years, and from those
+    only its own symbol's rows reach a shuffle.
     """
-    day = F.unix_date("requested_date")
-    span = requests.agg(F.min(day) - config.lookback_days, F.max(day) + config.lookahead_days).first()
-    is_covered = F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in span))
-    recent = Substituted(source, {DAILY_PRICES: source.read(DAILY_PRICES).where(is_covered)})
-    return SymbolSubset(recent, key_set(requests, "symbol"))
+    period = Period.around(requests, "requested_date", config.lookback_days, config.lookahead_days)
+    asked = requests.select("symbol", _blocks(_window_start(config), _window_end(config), config).alias("_block"))
+    symbols = broadcast_if_small(asked.groupBy("symbol").agg(F.collect_set("_block").alias("_blocks")))
+    is_near = (F.col("symbol") == F.col("_symbol")) & F.array_contains("_blocks", _block(F.col("date"), config))
+    prices = source.read_period(DAILY_PRICES, period)
+    near = prices.join(symbols.withColumnRenamed("symbol", "_symbol"), is_near, "left_semi")
+    return Substituted(SymbolSubset(source, symbols.select("symbol")), {DAILY_PRICES: near})
 
 
 def _window_start(config: RequestConfig) -> Column:

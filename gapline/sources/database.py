@@ -9,10 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from gapline.schemas import Table
+from gapline.sources.tables import TableSource
 
 
 @dataclass(frozen=True)
-class Database:
+class Database(TableSource):
     """Tables of the same names and columns in one ``schema`` of a JDBC database.
 
     A dated table is read in ``connections`` date ranges at once. The ranges only divide the work: rows

@@ -20,7 +20,8 @@ from gapline.operators.versions import latest, upsert
 from gapline.schemas import Table
 from gapline.session import materialize, run_concurrently, scratch_folder
 from gapline.sources.files import Manifests, NewFolders, matching_names, qualified
-from gapline.sources.tables import ParquetFolder
+from gapline.sources.periods import Period
+from gapline.sources.tables import ParquetFolder, TableSource
 
 # This many parts of one generation are compacted into one part of the next.
 COMPACTION_FAN_IN = 8
@@ -41,7 +42,7 @@ class WriteConflictError(RuntimeError):
     """Another job changed a table while this one was rewriting it. Nothing was published."""
 
 
-class Store:
+class Store(TableSource):
     """The tables under ``root``. Jobs may read at any time, and write different tables at the same time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -66,6 +67,10 @@ class Store:
         """The current rows of ``table``; none if it was never written."""
         return _read_parts(self.spark, table, self.parts(table))
 
+    def read_period(self, table: Table, period: Period) -> DataFrame:
+        """The current rows that lie in ``period``. Of a yearly table, only the files of its years are opened."""
+        return _read_parts(self.spark, table, self.parts(table), period=period)
+
     def adopt(self, source: ParquetFolder, tables: Iterable[Table]) -> Store:
         """Start ``tables`` from the files of ``source``. They are never changed, so no copy is needed."""
         with self.transaction() as transaction:
@@ -104,16 +109,24 @@ class Store:
                 return self._manifests.write(version + 1, current | written)
 
 
-class Transaction:
+class Transaction(TableSource):
     """A view of a store as it was at one moment, with writes that no other reader sees yet."""
 
     def __init__(self, spark: SparkSession, root: str, before: Contents, staged: NewFolders) -> None:
         self._spark, self._root, self._before, self._staged = spark, root, before, staged
         self.written: Contents = {}
 
+    def parts(self, table: Table) -> list[Part]:
+        """The folders that make up ``table``, including this transaction's writes."""
+        return (self._before | self.written).get(table.name, [])
+
     def read(self, table: Table, symbols: DataFrame | None = None) -> DataFrame:
         """The rows of ``table``, including this transaction's writes; if given, only those of ``symbols``."""
-        return _read_parts(self._spark, table, self._parts(table), symbols)
+        return _read_parts(self._spark, table, self.parts(table), symbols)
+
+    def read_period(self, table: Table, period: Period) -> DataFrame:
+        """The rows of ``table`` that lie in ``period``, including this transaction's writes."""
+        return _read_parts(self._spark, table, self.parts(table), period=period)
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Make the given rows the whole of their tables. The tables are written side by side."""
@@ -126,7 +139,7 @@ class Transaction:
         Years without an update are neither read nor rewritten. The new files keep ``action`` as an
         extra column, which readers of the plain table do not see.
         """
-        parts, spared, updates = self._parts(table), [], materialize(updates)
+        parts, spared, updates = self.parts(table), [], materialize(updates)
         if any(part.year is not None for part in parts):
             years = {year for (year,) in updates.select(F.year(table.date_column)).distinct().collect()}
             spared = [part for part in parts if part.year not in years]
@@ -147,15 +160,12 @@ class Transaction:
         if table.yearly or not table.newest_by:
             raise ValueError(f"Merging needs a table with newest_by and without year folders, unlike {table.name}")
         newest = latest(table.conform(versions), table.key, table.newest_by)
-        parts = self._parts(table) + self._write(table, newest)
+        parts = self.parts(table) + self._write(table, newest)
         while len(parts) >= COMPACTION_FAN_IN and parts[-COMPACTION_FAN_IN].generation == parts[-1].generation:
             together = _read_parts(self._spark, table, parts[-COMPACTION_FAN_IN:])
             parts[-COMPACTION_FAN_IN:] = self._write(table, together, parts[-1].generation + 1)
         self.written[table.name] = parts
 
-    def _parts(self, table: Table) -> list[Part]:
-        return (self._before | self.written).get(table.name, [])
-
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[Part]:
         path = self._staged.under(f"{self._root}/{table.name}")
         folders = {"year": F.year(table.date_column)} if table.yearly else {}
@@ -171,12 +181,23 @@ class Transaction:
 
 
 def _read_parts(
-    spark: SparkSession, table: Table, parts: Sequence[Part], symbols: DataFrame | None = None
+    spark: SparkSession,
+    table: Table,
+    parts: Sequence[Part],
+    symbols: DataFrame | None = None,
+    period: Period | None = None,
 ) -> DataFrame:
     """The newest version of each row. Other symbols go first, since choosing among versions is a shuffle."""
     if not parts:
         return small_table(spark, [], table.ddl)
-    rows = spark.read.schema(table.ddl).parquet(*(part.path for part in parts), recursiveFileLookup=True)
+    paths = [part.path for part in parts]
+    if parts[0].year is None:
+        rows = spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
+    else:
+        years = _scan_years(spark, table, paths)
+        rows = (years.where(period.touches_year(F.col("year"))) if period else years).drop("year")
+    if period:
+        rows = rows.where(period.has_day(F.col(table.date_column)))
     if symbols is not None:
         if table.symbol_buckets:
             wanted = [str(bucket) for (bucket,) in symbols.select(_bucket(table)).distinct().collect()]
@@ -186,5 +207,14 @@ def _read_parts(
     return latest(rows, table.key, table.newest_by) if table.newest_by and len(parts) > 1 else rows
 
 
+def _scan_years(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """Folders ``<table>/<write>/year=<n>`` as one table with the partition column ``year``.
+
+    After an upsert the years stem from different writes, which Spark accepts only when told to.
+    """
+    layout = {"basePath": paths[0].rsplit("/", 2)[0], "ignoreInvalidPartitionPaths": True}
+    return spark.read.schema(f"{table.ddl}, year int").options(**layout).parquet(*paths)
+
+
 def _bucket(table: Table) -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(table.symbol_buckets))

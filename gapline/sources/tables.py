@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapline.schemas import Table
+from gapline.sources.periods import Period
 
 
 class TableSource(Protocol):
@@ -17,9 +19,13 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``."""
 
+    def read_period(self, table: Table, period: Period) -> DataFrame:
+        """The rows of a dated ``table`` that lie in ``period``. A source that files rows by date opens fewer files."""
+        return self.read(table).where(period.has_day(F.col(table.date_column)))
+
 
 @dataclass(frozen=True)
-class ParquetFolder:
+class ParquetFolder(TableSource):
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
 
     spark: SparkSession
@@ -41,7 +47,7 @@ class ParquetFolder:
 
 
 @dataclass(frozen=True, eq=False)
-class SymbolSubset:
+class SymbolSubset(TableSource):
     """The rows of another source that belong to some ``symbols``, for jobs that concern only those."""
 
     source: TableSource
@@ -51,9 +57,13 @@ class SymbolSubset:
         """The rows of ``table`` with one of the symbols."""
         return self.source.read(table).join(self.symbols, "symbol", "left_semi")
 
+    def read_period(self, table: Table, period: Period) -> DataFrame:
+        """Those of them that lie in ``period``."""
+        return self.source.read_period(table, period).join(self.symbols, "symbol", "left_semi")
+
 
 @dataclass(frozen=True, eq=False)
-class Substituted:
+class Substituted(TableSource):
     """Another source, with some of its tables replaced by DataFrames."""
 
     source: TableSource
@@ -62,3 +72,7 @@ class Substituted:
     def read(self, table: Table) -> DataFrame:
         """The substitute for ``table`` if there is one, else the source's rows."""
         return self.tables[table] if table in self.tables else self.source.read(table)
+
+    def read_period(self, table: Table, period: Period) -> DataFrame:
+        """Those of them that lie in ``period``."""
+        return super().read_period(table, period) if table in self.tables else self.source.read_period(table, period)
