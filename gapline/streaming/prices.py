@@ -6,7 +6,6 @@ Each stream keeps the bars it needs in a table of its own, so they can run and r
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +26,7 @@ from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, Table
 from gapline.sources.store import Store, Transaction
 from gapline.sources.tables import SymbolSubset, TableSource
 from gapline.streaming.runner import start_stream, start_upserts
+from gapline.streaming.tails import advance_tails, tail_bars
 
 # The bars behind a derived table are filed in this many buckets. It must not change while a store exists.
 SYMBOL_BUCKETS = 32
@@ -74,16 +74,25 @@ def start_price_upserts(feed: DataFrame, store: Store, interval: str | None = No
 def start_next_bar_features(
     feed: DataFrame, store: Store, interval: str | None = None, config: FeatureConfig = FeatureConfig()
 ) -> StreamingQuery:
-    """Keep in ``NEXT_BAR_FEATURES`` the price features that each symbol's next bar will have."""
+    """Keep in ``NEXT_BAR_FEATURES`` the price features that each symbol's next bar will have.
 
-    def derive(fed: DataFrame, symbols: DataFrame) -> DataFrame:
-        after_all_bars = F.lit(dt.date.max.isoformat()).cast("date") + 1
-        next_bars = symbols.withColumns({"date": after_all_bars, "is_next": F.lit(True)})
-        by_date = Window.partitionBy("symbol").orderBy("date")
-        extent = {"n_bars": F.row_number().over(by_date) - 1, "last_date": F.lag("date").over(by_date)}
-        return with_bar_features(stack([fed, next_bars]).withColumns(extent), config, at="is_next")
+    They are computed from the symbols' tails, so the work of a batch does not grow with their histories.
+    """
+    history = bars_behind(NEXT_BAR_FEATURES, config)
 
-    return _start_derived_table(feed, store, NEXT_BAR_FEATURES, derive, config, interval)
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        tails = advance_tails(transaction, history, batch, config.close_column, store.version())
+        next_bars = tails.select(
+            "symbol",
+            (F.lit(dt.date.max.isoformat()).cast("date") + 1).alias("date"),
+            (F.col("n_dropped") + F.size("bars")).alias("n_bars"),
+            F.array_max("bars.date").alias("last_date"),
+            "revision",
+        )
+        bars = stack([inputs.bars(tail_bars(tails), config.close_column), next_bars])
+        transaction.merge(NEXT_BAR_FEATURES, with_bar_features(bars, config, at="n_bars"))
+
+    return start_stream(dated_deliveries(feed), store, NEXT_BAR_FEATURES.name, apply_batch, interval)
 
 
 def start_gap_labels(
@@ -93,21 +102,29 @@ def start_gap_labels(
     interval: str | None = None,
     config: FeatureConfig = FeatureConfig(),
 ) -> StreamingQuery:
-    """Keep in ``GAP_LABELS`` the gaps of the reports in ``source`` that fed bars complete or correct."""
+    """Keep in ``GAP_LABELS`` the gaps of the reports in ``source`` that fed bars complete or correct.
+
+    A batch reads the bars of only the symbols that it touches.
+    """
+    history = bars_behind(GAP_LABELS, config)
 
-    def derive(fed: DataFrame, symbols: DataFrame) -> DataFrame:
-        stored = SymbolSubset(source, symbols)
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.merge(history, batch)
+        touched = key_set(batch, "symbol")
+        fed = inputs.bars(transaction.read(history, touched), config.close_column)
+        stored = SymbolSubset(source, touched)
         bars = overlay(inputs.bars(stored.read(DAILY_PRICES), config.close_column), fed, flag="is_fed")
         days = with_gap(same_day_join(bars, inputs.reports(stored.read(EARNINGS_CALENDAR))), config)
         near_feed = F.max("is_fed").over(Window.partitionBy("symbol").orderBy("date").rowsBetween(-1, 1))
-        return (
+        labels = (
             days.withColumn("near_feed", near_feed)
             .where(F.col("near_feed") & is_event())
             .withColumn("is_labelled", (F.zeroifnull("pre_close") > 0) & F.col("next_open").isNotNull())
             .withColumnRenamed("date", "report_date")
         )
+        transaction.merge(GAP_LABELS, labels.withColumn("revision", F.lit(store.version())))
 
-    return _start_derived_table(feed, store, GAP_LABELS, derive, config, interval)
+    return start_stream(dated_deliveries(feed), store, GAP_LABELS.name, apply_batch, interval)
 
 
 def current_gap_labels(store: Store) -> DataFrame:
@@ -115,23 +132,8 @@ def current_gap_labels(store: Store) -> DataFrame:
     return store.read(GAP_LABELS).where("is_labelled").drop("is_labelled", "revision")
 
 
-def _start_derived_table(
-    feed: DataFrame,
-    store: Store,
-    table: Table,
-    derive: Callable[[DataFrame, DataFrame], DataFrame],
-    config: FeatureConfig,
-    interval: str | None,
-) -> StreamingQuery:
-    """Per batch, store its bars and derive ``table`` again from the fed bars of only the symbols it touches."""
+def bars_behind(table: Table, config: FeatureConfig) -> Table:
+    """The layout in which the stream that derives ``table`` keeps its bars."""
     needed = (*FED_PRICES.key, "open", "high", "low", config.close_column, "volume", *DELIVERY_ORDER)
     columns = {name: FED_PRICES.columns[name] for name in needed}
-    kept = replace(FED_PRICES, name=f"{table.name}_bars", columns=columns, symbol_buckets=SYMBOL_BUCKETS)
-
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.merge(kept, batch)
-        touched = key_set(batch, "symbol")
-        fed = inputs.bars(transaction.read(kept, touched), config.close_column)
-        transaction.merge(table, derive(fed, touched).withColumn("revision", F.lit(store.version())))
-
-    return start_stream(dated_deliveries(feed), store, table.name, apply_batch, interval)
+    return replace(FED_PRICES, name=f"{table.name}_bars", columns=columns, symbol_buckets=SYMBOL_BUCKETS)

@@ -129,21 +129,23 @@ def test_a_small_feed_for_every_year_shuffles_no_kept_row(folder, store, steps):
     assert "LeftAnti" in kept and "AdaptiveSparkPlan" in kept
 
 
-def test_a_stream_batch_reads_and_shuffles_only_the_bars_of_its_symbols(spark, store, steps, tmp_path):
-    def run_batch(number, symbols):
-        fed = [delivery(number, symbol, number) for symbol in symbols]
-        write_records(tmp_path / "price_feed.parquet" / f"{number}.parquet", PRICE_FEED, fed)
+def test_a_stream_batch_reads_only_tails_or_for_a_late_bar_its_own_symbol(spark, store, steps, tmp_path):
+    def run_batch(feed_id, symbols, numbers):
+        fed = [delivery(feed_id, symbol, number) for symbol in symbols for number in numbers]
+        write_records(tmp_path / "price_feed.parquet" / f"{feed_id}.parquet", PRICE_FEED, fed)
+        steps.clear()
         prices.start_next_bar_features(ParquetFolder(spark, str(tmp_path)).stream(PRICE_FEED), store).awaitTermination()
+        return [scan for plan in steps for scan in before_any_shuffle(plan, "next_bar_features_bars")]
 
-    run_batch(1, "ABCDEFGH")
-    files = Path(tmp_path, "store", "next_bar_features_bars").rglob("*.parquet")
+    run_batch(1, "ABCDEFGH", range(100))
+    files = Path(tmp_path, "store").glob("next_bar_features_*/**/*.parquet")
     others = [file for file in files if "A" not in pq.ParquetFile(file).read()["symbol"].to_pylist()]
     for file in others:
         file.write_bytes(b"made unreadable for the test")
-    run_batch(2, "A")
-    (bars,) = before_any_shuffle(steps[-1], "next_bar_features_bars")
-    assert len(others) > 4 and "LeftSemi" in bars
-    assert rows_of(store.read(prices.NEXT_BAR_FEATURES), "symbol", "n_bars")[:2] == [("A", 2), ("B", 1)]
+    assert run_batch(2, "A", [36, 100]) == []
+    (bars,) = run_batch(3, "A", [-1])
+    assert len(others) > 8 and "LeftSemi" in bars
+    assert rows_of(store.read(prices.NEXT_BAR_FEATURES), "symbol", "n_bars")[:2] == [("A", 102), ("B", 100)]
 
 
 def test_bars_meet_request_histories_by_block_of_time(sample):

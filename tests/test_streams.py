@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from gapline.config import FeatureConfig
+from gapline.features import inputs
+from gapline.features.bars import FEATURE_REACH, with_bar_features
+from gapline.features.names import BAR_FEATURES
 from gapline.plans.predict import PREDICTION_COLUMNS, predict
 from gapline.plans.train import fit_linear_bundle, split_events
 from gapline.queries.sql import statement
-from gapline.schemas import API_RESPONSES, PRICE_FEED, SCORING_REQUESTS
+from gapline.schemas import API_RESPONSES, DAILY_PRICES, PRICE_FEED, SCORING_REQUESTS
 from gapline.sources.store import Store
 from gapline.sources.tables import ParquetFolder
 from gapline.streaming import prices, requests, responses
-from tests.support import assert_same_rows, bar, connect, delivery, report, rows_of, write_records
+from gapline.streaming.tails import tail_table
+from tests.support import assert_same_rows, bar, connect, day, delivery, report, rows_of, write_records
 
 
 class Landing:
@@ -81,6 +88,30 @@ def test_a_badly_delivered_stream_ends_at_the_batch_result(sample, store, delive
     assert_equals_statement(store.read(table), name, sample)
 
 
+def test_bounded_tails_give_every_feature_of_the_whole_history(spark, rough, folder, store, tmp_path):
+    history = pq.read_table(rough.path(DAILY_PRICES)).to_pylist()
+    blanked = [bar(symbol, number, None, volume=None) for symbol in ("HOT", "MUTE") for number in range(640, 755)]
+    batches = [
+        [known for known in history if known["date"] < day(600)],
+        [known for known in history if day(600) <= known["date"] < day(755)],
+        [*blanked[:-1], bar("MUTE", 754), bar("THIN", 1), bar("BLANK", 400, 7.0), bar("HALTED", 679, 9.0)],
+    ]
+    landing, newest = Landing(spark, tmp_path / "landing", PRICE_FEED), {}
+    for feed_id, batch in enumerate(batches):
+        landing.land([version | {"feed_id": feed_id} for version in batch])
+        prices.start_next_bar_features(landing.stream(), store).awaitTermination()
+        newest |= {(version["symbol"], version["date"]): version for version in batch}
+
+    n_bars = Counter(symbol for symbol, _ in newest)
+    whole = folder(daily_prices=[*newest.values(), *(bar(symbol, 999) for symbol in n_bars)])
+    expected = with_bar_features(inputs.bars(whole.read(DAILY_PRICES))).where(F.col("date") == day(999))
+    streamed, columns = store.read(prices.NEXT_BAR_FEATURES), ["symbol", "pre_close", *BAR_FEATURES]
+    assert_same_rows(streamed.select(columns).toArrow(), expected.select(columns).toArrow())
+    assert dict(rows_of(streamed, "symbol", "n_bars")) == n_bars
+    tails = store.read(tail_table(prices.bars_behind(prices.NEXT_BAR_FEATURES, FeatureConfig())))
+    assert max(len(tail.bars) for tail in tails.collect()) <= FEATURE_REACH + 2
+
+
 def test_gap_labels_end_at_the_batch_result(rough, store, deliver_badly):
     deliver_badly(rough, PRICE_FEED, lambda feed: prices.start_gap_labels(feed, rough, store))
     assert_equals_statement(prices.current_gap_labels(store), "stream_realized_gaps", rough)
