@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from gapline.features.names import KEY_METRIC_FEATURES, RATIO_FEATURES, SCORE_FEATURES
+
 MONEY = "decimal(38,6)"
 
 
@@ -14,7 +16,7 @@ MONEY = "decimal(38,6)"
 class Table:
     """A table layout. ``columns`` maps names to Spark SQL types, in order.
 
-    A ``yearly`` table is written with one folder per year, so a date filter skips whole files.
+    A ``yearly`` table is written with one folder per year, so a read of some period skips the others.
     ``newest_by`` orders the versions of a row in a table that is updated batch by batch. With
     ``symbol_buckets``, its files are split by a hash of the symbol, so a read of a few symbols skips most.
     """
@@ -309,3 +311,21 @@ SCORING_REQUESTS = Table(
 )
 
 RAW_TABLES = (PRICE_FEED, API_RESPONSES, CSV_LINES, SCORING_REQUESTS)
+
+
+def _history_of(snapshot: Table, figures: Sequence[str]) -> Table:
+    columns = {"symbol": "string", "published_on": "date"} | {name: snapshot.columns[name] for name in figures}
+    return Table(name=f"{snapshot.name}_history", key=("symbol", "published_on"), columns=columns)
+
+
+# When figures became public: the time of day of each report, and dated versions of the three snapshots.
+REPORT_TIMES = Table(
+    name="report_times",
+    key=("symbol", "report_date"),
+    columns={"symbol": "string", "report_date": "date", "session": "string"},
+)
+SCORES_HISTORY = _history_of(SCORES, SCORE_FEATURES)
+KEY_METRICS_TTM_HISTORY = _history_of(KEY_METRICS_TTM, KEY_METRIC_FEATURES)
+RATIOS_TTM_HISTORY = _history_of(RATIOS_TTM, RATIO_FEATURES)
+
+PUBLICATION_TABLES = (REPORT_TIMES, SCORES_HISTORY, KEY_METRICS_TTM_HISTORY, RATIOS_TTM_HISTORY)

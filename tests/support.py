@@ -22,7 +22,7 @@ from gapline import schemas
 from gapline.schemas import Table
 from gapline.sources.tables import ParquetFolder
 
-ALL_TABLES = (*schemas.STORED_TABLES, *schemas.RAW_TABLES)
+ALL_TABLES = (*schemas.STORED_TABLES, *schemas.RAW_TABLES, *schemas.PUBLICATION_TABLES)
 
 _ARROW_TYPES = {
     "string": pa.string(),
