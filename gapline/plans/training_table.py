@@ -11,7 +11,7 @@ from gapline.features.names import FEATURES, RATING_FEATURES, TARGET
 from gapline.operators.joins import key_set
 from gapline.plans.load import price_updates, report_updates
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, SYMBOLS, Table
-from gapline.sources.store import Store
+from gapline.sources.store import Store, Transaction
 from gapline.sources.tables import SymbolSubset
 
 _WHOLE_NUMBERS = ("eps_pos", "rev_pos", "eps_ttm_pos", "days_since_earn", *RATING_FEATURES)
@@ -42,20 +42,33 @@ def apply_arrivals(
 ) -> DataFrame:
     """Upsert the fed prices and the landed reports, update the table, and return its ``changes``.
 
-    The table is first built if the store has none. An event depends on its own symbol alone, so only the
-    symbols with an arrival are computed again. All three tables change in one commit.
+    All three tables change in one commit.
     """
-    if not store.parts(TRAINING_EVENTS):
-        build_training_table(store, config)
     with store.transaction() as transaction:
-        old = transaction.read(TRAINING_EVENTS)
-        bars = transaction.upsert(DAILY_PRICES, price_updates(feed))
-        reports = transaction.upsert(EARNINGS_CALENDAR, report_updates(responses, transaction.read(SYMBOLS)))
-        actions = bars.select("symbol", "action").unionByName(reports.select("symbol", "action"))
-        touched = key_set(actions.where(F.col("action") != "kept"), "symbol")
-        fresh = TRAINING_EVENTS.conform(featured_events(SymbolSubset(transaction, touched), config))
-        transaction.replace({TRAINING_EVENTS: fresh.unionByName(old.join(touched, "symbol", "left_anti"))})
-        return changes(old, transaction.read(TRAINING_EVENTS))
+        return stage_arrivals(transaction, feed, responses, config)
+
+
+def stage_arrivals(transaction: Transaction, feed: DataFrame, responses: DataFrame, config: FeatureConfig) -> DataFrame:
+    """``apply_arrivals`` as part of a larger transaction.
+
+    The table is first built if there is none. An event depends on its own symbol alone, so only the symbols
+    with an arrival are computed again and compared. The events of all others are never shuffled.
+    """
+    if not transaction.parts(TRAINING_EVENTS):
+        transaction.replace({TRAINING_EVENTS: featured_events(transaction, config)})
+    old = transaction.read(TRAINING_EVENTS)
+    bars = transaction.upsert(DAILY_PRICES, price_updates(feed))
+    reports = transaction.upsert(EARNINGS_CALENDAR, report_updates(responses, transaction.read(SYMBOLS)))
+    actions = bars.select("symbol", "action").unionByName(reports.select("symbol", "action"))
+    touched = key_set(actions.where(F.col("action") != "kept"), "symbol")
+    fresh = TRAINING_EVENTS.conform(featured_events(SymbolSubset(transaction, touched), config))
+    transaction.replace({TRAINING_EVENTS: fresh.unionByName(old.join(touched, "symbol", "left_anti"))})
+
+    new = transaction.read(TRAINING_EVENTS)
+    targets = (F.col(TARGET).alias(name) for name in ("old_target", "new_target"))
+    untouched = new.join(touched, "symbol", "left_anti").select(*TRAINING_EVENTS.key, *targets)
+    compared = changes(*(rows.join(touched, "symbol", "left_semi") for rows in (old, new)))
+    return compared.unionByName(untouched.withColumn("action", F.lit("kept")), allowMissingColumns=True)
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
