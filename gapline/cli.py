@@ -9,19 +9,31 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gapline.config import Config
+from gapline.evaluation.calibration import calibrate_on_validation
+from gapline.evaluation.drift import quarterly_drift
+from gapline.features.names import DIRECTION
 from gapline.ingest.status import PRICE_HISTORY, REPORT_HISTORY
+from gapline.ml.bundle import ModelBundle
+from gapline.ml.preprocess import feature_names
 from gapline.plans import extracts, fundamentals, load, predict, train, training_table, workflow
+from gapline.plans.csv_files import load_csv_files
+from gapline.plans.point_in_time import publish_point_in_time_events
+from gapline.plans.tracking import track_arrivals
+from gapline.plans.tuning import tune_and_save
 from gapline.queries import catalog
 from gapline.schemas import API_RESPONSES, CSV_LINES, PRICE_FEED, SCORING_REQUESTS
 from gapline.session import build_session
+from gapline.sources.bucketed import BucketedTables
 from gapline.sources.database import Database
 from gapline.sources.store import Store
-from gapline.sources.tables import ParquetFolder
+from gapline.sources.tables import ParquetFolder, TableSource
 from gapline.streaming import prices, requests, responses
 
 _SHOWN_ROWS = 70
+_BUCKETED_COPIES = "_bucketed"
 
 _STREAMS = {
     "prices": (PRICE_FEED, prices.start_price_upserts),
@@ -42,6 +54,11 @@ _ARGUMENTS = {
     "--models": {"required": True, "help": "folder of the saved models"},
     "--target": {"required": True, "help": "folder of the store to write to"},
     "--export": {"required": True, "help": "folder with the five CSV files"},
+    "--files": {"required": True, "help": "a CSV file with a header, or a folder of them"},
+    "--table": {"required": True, "help": "name of the table to replace"},
+    "--columns": {"required": True, "help": "the fields in order, such as 'id bigint, note string'"},
+    "--buckets": {"type": int, "help": "how many; by default the number of shuffle partitions"},
+    "--bucketed": {"action": "store_true", "help": "read the store's last bucketed copy instead of its tables"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--schema": {"required": True, "help": "database schema that holds the tables"},
     "--limit": {"type": int, "help": "load only this many symbols; all others lose their rows"},
@@ -70,6 +87,12 @@ def _load_export(spark: SparkSession, args: Namespace) -> None:
     fundamentals.load_export_folder(Store(spark, args.store), args.export)
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table with the typed records of CSV files of any size, all or nothing."""
+    columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(args.columns)}
+    return load_csv_files(Store(spark, args.store), args.files, args.table, columns).groupBy("file").count()
+
+
 def _load_fundamentals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the landed CSV exports in date order, and quarantine their bad lines."""
     store, landing = _places(spark, args)
@@ -129,13 +152,48 @@ def _publish_extracts(spark: SparkSession, args: Namespace) -> DataFrame:
     return extracts.publish_extracts(Store(spark, args.store), Store(spark, args.target))
 
 
+def _publish_point_in_time(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write each report's move across its release, with the fundamentals that were public before it."""
+    source = ParquetFolder(spark, args.data)
+    return publish_point_in_time_events(source, Store(spark, args.target), args.config.features)
+
+
+def _bucket(spark: SparkSession, args: Namespace) -> None:
+    """Copy the model inputs bucketed by symbol, so that jobs with --bucketed build features without a shuffle."""
+    BucketedTables.publish(spark, Store(spark, args.store), f"{args.store}/{_BUCKETED_COPIES}", args.buckets)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and compare six models, and save the best classifier and regressor."""
-    run = train.train_and_save(Store(spark, args.store), args.models, args.config)
+    run = train.train_and_save(_model_inputs(spark, args), args.models, args.config)
     run.correlations.orderBy("corr_rank").show(_SHOWN_ROWS, truncate=False)
     return run.metrics.orderBy("task", "model", "split")
 
 
+def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tune clamping and ridge penalty on a grid, and save the best MLlib pipeline."""
+    return tune_and_save(train.split_events(_model_inputs(spark, args), args.config), args.models, args.config)
+
+
+def _calibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Correct the saved classifier's probabilities on the validation events, and test that going forward."""
+    bundle = ModelBundle.load(spark, args.models)
+    scored = bundle.score(train.split_events(_model_inputs(spark, args), bundle.config))
+    return calibrate_on_validation(scored.select("symbol", "date", "split", DIRECTION, "prob_up"))
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far each feature has moved from the train events, quarter by quarter."""
+    events, settings = train.split_events(_model_inputs(spark, args), args.config), args.config.preprocess
+    return quarterly_drift(events, feature_names(settings), settings).orderBy("ks", ascending=False)
+
+
+def _track(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Like update-events, and log what the saved models predict for each new event."""
+    store, landing = _places(spark, args)
+    return track_arrivals(store, landing.read(PRICE_FEED), landing.read(API_RESPONSES), args.models)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the landed requests with the saved models."""
     store, landing = _places(spark, args)
@@ -183,6 +241,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "import-folder": (_import_folder, "--data --store"),
     "import-database": (_import_database, "--url --schema --store"),
     "load-export": (_load_export, "--export --store"),
+    "load-csv": (_load_csv, "--files --columns --store --table"),
     "load-fundamentals": (_load_fundamentals, "--landing --store"),
     "load-symbols": (_load_symbols, "--landing --store"),
     "reload-prices": (_reload_prices, "--landing --store --limit"),
@@ -193,7 +252,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "build-events": (_build_events, "--store --config"),
     "update-events": (_update_events, "--landing --store --config --output"),
     "publish-extracts": (_publish_extracts, "--store --target"),
-    "train": (_train, "--store --models --config"),
+    "publish-point-in-time": (_publish_point_in_time, "--data --target --config"),
+    "bucket": (_bucket, "--store --buckets"),
+    "train": (_train, "--store --bucketed --models --config"),
+    "tune": (_tune, "--store --bucketed --models --config --output"),
+    "calibrate": (_calibrate, "--store --bucketed --models --output"),
+    "drift": (_drift, "--store --bucketed --config --output"),
+    "track": (_track, "--landing --store --models --output"),
     "predict": (_predict, "--landing --store --models --live --output"),
     "predict-live": (_predict_live, "--landing --store --models --output"),
     "workflow": (_workflow, "--landing --store --models --config --start-at --output"),
@@ -230,3 +295,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _places(spark: SparkSession, args: Namespace) -> tuple[Store, ParquetFolder]:
     return Store(spark, args.store), ParquetFolder(spark, args.landing)
+
+
+def _model_inputs(spark: SparkSession, args: Namespace) -> TableSource:
+    return BucketedTables.open(spark, f"{args.store}/{_BUCKETED_COPIES}") if args.bucketed else Store(spark, args.store)

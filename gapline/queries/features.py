@@ -12,8 +12,12 @@ from gapline.features.reports import MEASURES, with_surprises
 from gapline.ingest.prices import DELIVERY_ORDER, PRICES, newest_deliveries
 from gapline.operators.joins import key_set
 from gapline.operators.timeline import asof_join
+from gapline.plans.point_in_time import publish_point_in_time_events
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, PRICE_FEED
-from gapline.sources.tables import ParquetFolder, SymbolSubset
+from gapline.session import scratch_folder
+from gapline.sources.bucketed import BucketedTables
+from gapline.sources.store import Store
+from gapline.sources.tables import ParquetFolder, SymbolSubset, TableSource
 
 _KEY = ("symbol", "date")
 
@@ -98,8 +102,17 @@ def event_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event with a previous close, its prices and all 66 features in model order."""
-    featured = events.featured_events(ParquetFolder(spark, data_dir))
-    return featured.select(*_KEY, "pre_close", "open", "close", *names.FEATURES)
+    return _featured_events(ParquetFolder(spark, data_dir))
+
+
+def bucketed_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``event_features``, built without a shuffle from a copy of the tables that is bucketed by symbol."""
+    return _featured_events(BucketedTables.publish(spark, ParquetFolder(spark, data_dir), scratch_folder(spark)))
+
+
+def point_in_time_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actual report, the price move across its release and the fundamentals that were public before it."""
+    return publish_point_in_time_events(ParquetFolder(spark, data_dir), Store.scratch(spark))
 
 
 def latest_fundamentals(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
@@ -113,3 +126,7 @@ def _bar_features(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return events.earnings_events(ParquetFolder(spark, data_dir)).select(*_KEY, *columns)
+
+
+def _featured_events(source: TableSource) -> DataFrame:
+    return events.featured_events(source).select(*_KEY, "pre_close", "open", "close", *names.FEATURES)

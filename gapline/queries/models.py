@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapline.evaluation.calibration import calibrate_on_validation
 from gapline.features.names import DIRECTION, TARGET
 from gapline.ml.boosting import fit_boosted_direction, fit_boosted_gap, gap_loss_trace
 from gapline.ml.bundle import ModelBundle
@@ -15,8 +16,12 @@ from gapline.ml.linear import fit_logistic, fit_ridge
 from gapline.ml.predictor import Predictor
 from gapline.ml.split import TRAIN, only
 from gapline.ml.training_set import TrainingSet
+from gapline.plans.tracking import track_arrivals
 from gapline.plans.train import ablate_groups, fit_linear_bundle, split_events, train_and_save, walk_forward
+from gapline.plans.tuning import tune_and_save
+from gapline.schemas import API_RESPONSES, PRICE_FEED, STORED_TABLES
 from gapline.session import scratch_folder
+from gapline.sources.store import Store
 from gapline.sources.tables import ParquetFolder
 
 
@@ -88,6 +93,25 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ablate_groups(split_events(ParquetFolder(spark, data_dir)))
 
 
+def tune_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of a ridge pipeline for each clamping and penalty, and those of the saved and reloaded winner."""
+    report = tune_and_save(split_events(ParquetFolder(spark, data_dir)), scratch_folder(spark))
+    return report.withColumn("alpha", F.col("alpha").cast("int"))
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's probabilities, corrected on the validation events, with each split's Brier scores."""
+    return calibrate_on_validation(logistic_direction_model(spark, data_dir))
+
+
+def track_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What linear models, saved before the feed and the new reports arrived, predict for the events that these add."""
+    source, model_folder = ParquetFolder(spark, data_dir), scratch_folder(spark)
+    fit_linear_bundle(split_events(source)).save(spark, model_folder)
+    store = Store.scratch(spark).adopt(source, STORED_TABLES)
+    return track_arrivals(store, source.read(PRICE_FEED), source.read(API_RESPONSES), model_folder)
+
+
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Predictor], label: str, output: str
 ) -> DataFrame:

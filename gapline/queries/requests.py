@@ -19,7 +19,7 @@ from gapline.plans.predict import (
 )
 from gapline.plans.train import fit_linear_bundle, split_events, train_and_save
 from gapline.plans.workflow import run_workflow
-from gapline.schemas import API_RESPONSES, FUNDAMENTALS, SCORING_REQUESTS, SYMBOLS
+from gapline.schemas import API_RESPONSES, DAILY_PRICES, EARNINGS_CALENDAR, FUNDAMENTALS, SCORING_REQUESTS, SYMBOLS
 from gapline.session import scratch_folder
 from gapline.sources.store import Store
 from gapline.sources.tables import ParquetFolder, TableSource
@@ -56,6 +56,14 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usable_requests(ParquetFolder(spark, data_dir)).select("request_id", "symbol", "effective_date", *FEATURES)
 
 
+def stored_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``request_features``, from a store whose prices are partitioned by year and read only as needed."""
+    source = ParquetFolder(spark, data_dir)
+    store = Store.scratch(spark).adopt(source, (EARNINGS_CALENDAR, SCORING_REQUESTS, *FUNDAMENTALS))
+    store.replace({DAILY_PRICES: source.read(DAILY_PRICES)})
+    return _usable_requests(store).select("request_id", "symbol", "effective_date", *FEATURES)
+
+
 def request_input_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 main inputs behind each usable request's prediction."""
     return _input_snapshot(ParquetFolder(spark, data_dir))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from gapline.config import PreprocessConfig
+from gapline.evaluation.drift import quarterly_drift
 from gapline.evaluation.metrics import describe_splits
 from gapline.evaluation.screening import sketched_auc, target_correlations
 from gapline.features.names import FEATURES, TARGET
 from gapline.ml.preprocess import Preprocessing, feature_statistics
 from gapline.ml.split import TRAIN, only
+from gapline.ml.stages import INPUTS, named_values, preprocessing_stages
 from gapline.operators.correlation import pairwise_correlations
 from gapline.plans.train import split_cases, split_events
+from gapline.plans.tuning import load_pipeline, save_pipeline
+from gapline.session import scratch_folder
 from gapline.sources.tables import ParquetFolder
 
 
@@ -58,5 +63,18 @@ def preprocessed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs.select("symbol", "date", "input_name", "split", "value")
 
 
+def pipeline_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``preprocessed_features``, from an MLlib pipeline that was fitted, saved and loaded again."""
+    events, folder = split_events(ParquetFolder(spark, data_dir)), scratch_folder(spark)
+    save_pipeline(spark, Pipeline(stages=preprocessing_stages(FEATURES)).fit(only(events, TRAIN)), folder)
+    model_inputs = named_values(load_pipeline(spark, folder).transform(events), INPUTS, "symbol", "date", "split")
+    return model_inputs.select("symbol", "date", "input_name", "split", "value")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and quarter after training, how far its distribution has moved from the train events."""
+    return quarterly_drift(split_events(ParquetFolder(spark, data_dir)))
+
+
 def _train_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return only(split_events(ParquetFolder(spark, data_dir)), TRAIN)

@@ -22,7 +22,7 @@ from gapline.plans.train import fit_linear_bundle, split_events, train_and_save
 from gapline.plans.workflow import run_workflow
 from gapline.queries import evaluation, models, requests
 from gapline.queries.sql import statement
-from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, SCORING_REQUESTS, STORED_TABLES, SYMBOLS
+from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, SCORING_REQUESTS, STORED_TABLES, SYMBOLS, Table
 from gapline.sources.tables import Substituted
 from tests.support import assert_same_rows, auc, connect, response, rows_of
 
@@ -182,3 +182,21 @@ def test_the_query_command_shows_its_result(sample, command, capsys):
     assert "mean_gap" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         command("query", "no_such_query", "--data", sample.root)
+
+
+def test_the_csv_command_takes_the_columns_as_text(spark, store, command, tmp_path):
+    (tmp_path / "notes.csv").write_text('amount,note\n1.255,"two\nlines"\n')
+    columns = "amount DECIMAL(9, 2), note string"
+    command("load-csv", "--files", tmp_path / "notes.csv", "--columns", columns, "--store", store.root, "--table", "n")
+    notes = store.read(Table("n", ("record_no",), {"amount": "decimal(9,2)", "note": "string", "n_lines": "bigint"}))
+    assert [(str(amount), *rest) for amount, *rest in notes.collect()] == [("1.26", "two\nlines", 2)]
+
+
+def test_the_monitoring_commands_can_read_a_bucketed_copy(spark, rough, store, command, tmp_path):
+    fit_linear_bundle(split_events(rough)).save(spark, str(tmp_path / "models"))
+    command("bucket", "--store", store.adopt(rough, STORED_TABLES).root, "--buckets", 3)
+    command("drift", "--store", store.root, "--bucketed", "--output", tmp_path / "drift")
+    command("calibrate", "--store", store.root, "--bucketed", "--models", tmp_path / "models", "--output", tmp_path / "p")
+    assert spark.read.parquet(str(tmp_path / "drift")).select("feature").distinct().count() == 66
+    validation = spark.read.parquet(str(tmp_path / "p")).where("split = 'bt'").toPandas()
+    assert validation.calibrated_prob.mean() == pytest.approx(validation.direction.mean())
