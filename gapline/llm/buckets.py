@@ -7,30 +7,38 @@ first bytes first, so that the shuffle's compression removes what small or slowl
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapline.llm.chunks import run_starts
 from gapline.llm.frames import shuffle_partitions
 
-Item = TypeVar("Item")
-
-PACKED_PAIRS = "bucket long, pairs binary"
+PACKED_PAIRS = "bucket int, pairs binary"
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_LEAST_BUCKETS_PER_TASK = 8
 _PAIR_BYTES = 16
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """How many buckets the words of column ``text`` need, so that a task can hold one at any corpus size."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    for_balance = _LEAST_BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    return max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), for_balance)
+    """How many buckets the words of column ``text`` need: equally many per task, and each small enough to hold."""
+    n_bytes, n_tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1, shuffle_partitions(texts.sparkSession)
+    return n_tasks * math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET / n_tasks)
+
+
+def per_bucket(packed: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``function`` applied to all rows of each bucket. Buckets are dealt to the tasks in turn, not by hash."""
+    dealt = packed.repartitionById(shuffle_partitions(packed.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(function, schema)
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """An even spread of 64-bit keys, whatever pattern they follow."""
+    return (keys.view(np.uint64) * _MIXER >> np.uint64(32)).view(np.int64) % n_buckets
 
 
 def pack_pairs(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -39,7 +47,7 @@ def pack_pairs(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.
     firsts = run_starts(buckets[order])
     pairs = np.column_stack([keys[order], values[order]]).astype("<i8", copy=False).view(np.uint8)
     planes = [part.T.tobytes() for part in np.split(pairs, firsts)[1:]]
-    return pa.record_batch({"bucket": buckets[order[firsts]], "pairs": pa.array(planes, pa.binary())})
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "pairs": pa.array(planes, pa.binary())})
 
 
 def unpack_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -47,21 +55,3 @@ def unpack_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     planes = np.hstack([np.frombuffer(part.as_buffer(), np.uint8).reshape(_PAIR_BYTES, -1) for part in rows["pairs"]])
     keys, values = (np.ascontiguousarray(half.T).view("<i8").ravel() for half in np.split(planes, 2))
     return keys, values
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal values begins."""
-    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
-
-
-def gathered(items: Iterable[Item], size: Callable[[Item], int], enough: int) -> Iterator[list[Item]]:
-    """``items`` in lists, each closed as soon as its sizes add up to ``enough``."""
-    held, total = [], 0
-    for item in items:
-        held.append(item)
-        total += size(item)
-        if total >= enough:
-            yield held
-            held, total = [], 0
-    if held:
-        yield held

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gapline.llm.buckets import gathered
+from gapline.llm.chunks import gathered
 from gapline.llm.frames import limit_batches, saved
 from gapline.llm.ternary_tree import ROOT, TernaryTree
 from gapline.operators.joins import broadcast_if_small

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gapline.llm.buckets import run_starts
+from gapline.llm.chunks import run_starts
 
 ROOT = 0
 UNKNOWN = -1

@@ -24,10 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapline.llm.buckets import PACKED_PAIRS, bucket_count, gathered, pack_pairs, run_starts, unpack_pairs
+from gapline.llm.buckets import PACKED_PAIRS, bucket_count, bucket_of, pack_pairs, per_bucket, unpack_pairs
+from gapline.llm.chunks import gathered, run_starts, stretches
 from gapline.llm.double_array import UNKNOWN, DoubleArrayTrie
 from gapline.llm.frames import limit_batches, saved
-from gapline.llm.stretches import stretches
 from gapline.operators.reshape import small_table, stack
 
 # A phrase lies within one piece of a text. These bytes end a piece, and spaces and tabs end a word.
@@ -46,7 +46,6 @@ _BROADCAST_OVERHEAD_BYTES = 2**16
 # A tally's key holds a candidate's number in its upper half. Its lower half is the number of the candidate
 # one word on, for a vote, or this, for the count of the candidate itself.
 _ITSELF = 2**32 - 1
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -191,7 +190,7 @@ def _count_level(texts: DataFrame, tries: DataFrame, level: _Level) -> tuple[Dat
 
     try:
         tallies = texts.mapInArrow(partial(_tally_partition, dict(shipped), level), PACKED_PAIRS)
-        sums = saved(tallies.groupBy("bucket").applyInArrow(sum_bucket, "key long, count long"))
+        sums = saved(per_bucket(tallies, sum_bucket, "key long, count long"))
     finally:
         for own in shipped.values():
             for trie in own:
@@ -251,5 +250,4 @@ def _tally_partition(
             overlap = (here != UNKNOWN) & (following != UNKNOWN) & words.continues[:-1]
             longer, votes = np.unique(here[overlap] << 32 | following[overlap], return_counts=True)
             keys, counts = np.append(keys, longer), np.append(counts, np.minimum(votes, level.config.min_count))
-        buckets = (keys.view(np.uint64) * _MIXER >> np.uint64(32)).view(np.int64) % level.n_buckets
-        yield pack_pairs(buckets, keys, counts)
+        yield pack_pairs(bucket_of(keys, level.n_buckets), keys, counts)

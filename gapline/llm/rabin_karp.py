@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from gapline.llm.stretches import stretches
+from gapline.llm.chunks import stretches
 
 # The three largest primes below 2^32, so that no product overflows, and an arbitrary base for each.
 PRIMES = (4294967291, 4294967279, 4294967231)

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gapline.llm.buckets import PACKED_PAIRS, bucket_count, gathered, pack_pairs, run_starts, unpack_pairs
+from gapline.llm.buckets import PACKED_PAIRS, bucket_count, bucket_of, pack_pairs, per_bucket, unpack_pairs
+from gapline.llm.chunks import gathered, run_starts
 from gapline.llm.frames import limit_batches, per_batch, saved, unpacked, utf8
 from gapline.llm.rabin_karp import RabinKarp, word_lists
 
-_WINDOWS_PER_CHUNK = 2**20
+_WINDOWS_PER_CHUNK = 2**19
 _REMAINS = "n_words long, removed_words array<struct<start: long, end: long>>, kept binary"
 
 
@@ -61,16 +62,24 @@ def remove_repeated_windows(
 def repeated_hashes(texts: DataFrame, window_words: int) -> DataFrame:
     """Per ``id`` that has any, the ``hashes`` of its windows that also occur under a smaller id."""
     limit_batches(texts.sparkSession)
-    windows = texts.mapInArrow(partial(bucketed_windows, window_words, bucket_count(texts)), PACKED_PAIRS)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats_in_bucket, "id long, hashes array<long>")
-    return repeats.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    n_buckets = bucket_count(texts)
+
+    def send_repeats_home(bucket: pa.Table) -> pa.Table:
+        fingerprints, ids = unpack_pairs(bucket)
+        if bucket["bucket"][0].as_py() < n_buckets:
+            is_repeat, _ = _compare(fingerprints, ids)
+            fingerprints, ids = fingerprints[is_repeat], ids[is_repeat]
+        return pa.table(pack_pairs(bucket_of(ids, n_buckets), fingerprints, ids))
+
+    windows = texts.mapInArrow(partial(bucketed_windows, window_words, n_buckets), PACKED_PAIRS)
+    return per_bucket(per_bucket(windows, send_repeats_home, PACKED_PAIRS), _hashes_by_id, "id long, hashes array<long>")
 
 
 def bucketed_windows(window_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The fingerprint and id of every window of a partition, once per chunk and document.
 
     A window goes to the bucket of its hash. One that is a repeat even within its chunk has nothing to learn
-    there. It goes to one of as many further buckets, by its id, and these have odd numbers.
+    there. It goes to one of as many further buckets, by its id.
     """
     hasher = RabinKarp(window_words)
     rows = (row for batch in batches for row in zip(batch["id"].to_pylist(), batch["text"].to_pylist()))
@@ -78,7 +87,8 @@ def bucketed_windows(window_words: int, n_buckets: int, batches: Iterator[pa.Rec
     for chunk in gathered(hashed, lambda columns: len(columns[0]), _WINDOWS_PER_CHUNK):
         fingerprints, routes, ids = map(np.concatenate, zip(*chunk))
         is_repeat, is_first = _compare(fingerprints, ids)
-        buckets, needed = 2 * (np.where(is_repeat, ids, routes) % n_buckets) + is_repeat, is_repeat | is_first
+        buckets = bucket_of(np.where(is_repeat, ids, routes), n_buckets) + n_buckets * is_repeat
+        needed = is_repeat | is_first
         yield pack_pairs(buckets[needed], fingerprints[needed], ids[needed])
 
 
@@ -100,11 +110,8 @@ def _compare(fingerprints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
     return is_repeat, is_first
 
 
-def _repeats_in_bucket(rows: pa.Table) -> pa.Table:
-    fingerprints, ids = unpack_pairs(rows)
-    if rows["bucket"][0].as_py() % 2 == 0:
-        is_repeat, _ = _compare(fingerprints, ids)
-        fingerprints, ids = fingerprints[is_repeat], ids[is_repeat]
+def _hashes_by_id(bucket: pa.Table) -> pa.Table:
+    fingerprints, ids = unpack_pairs(bucket)
     order = np.argsort(ids)
     firsts = run_starts(ids[order])
     hashes = pa.ListArray.from_arrays(np.append(firsts, len(ids)).astype(np.int32), fingerprints[order])

@@ -79,7 +79,9 @@ def test_a_rolled_hash_is_the_polynomial_of_its_window():
 def test_a_passage_that_is_everywhere_fills_no_bucket():
     batch = pa.record_batch({"id": range(3000), "text": [prose(1, 50).encode()] * 2999 + [b"la " * 9000]})
     (packed,) = bucketed_windows(50, 100, iter([batch]))
-    assert max(len(pairs) // 16 for pairs in packed["pairs"].to_pylist()) <= 30
+    loads = {row["bucket"]: len(row["pairs"]) // 16 for row in packed.to_pylist()}
+    assert sum(load for bucket, load in loads.items() if bucket < 100) == 2
+    assert sum(loads.values()) == 3000 and max(loads.values()) <= 1.2 * 3000 / 100
 
 
 def test_windows_that_touch_merge():
