@@ -1,82 +1,46 @@
 """The main text of web pages, found by line-block distribution.
 
 Stripping the markup leaves lines: one per block of text, and blank ones where the layout changes.
-Summed over a sliding window, their lengths surge where the article begins and dive to nothing where
-it ends. The lines between a surge and the next dive are the main text.
+Summed over a sliding window, their lengths surge at the article and dive to nothing on either side of it.
+The lines from the foot of the highest surge to its dive are the main text, and nothing else decides.
 
-Length alone cannot tell a short article from a long notice. So elements that declare themselves
-menus, adverts, comments and the like are stripped with the markup, and link text counts for nothing.
-The exception is a *frame*: a form, or an element with a name such as "sidebar-left", that wraps the
-page's title and most of its text.
+Length alone cannot tell a short article from a long notice, so the markup weighs the lines. Titled and
+marked text counts for more, furniture for less and link text for nothing. A wrapper around the whole article
+weighs all of its lines alike, so even one with a misleading name leaves the surge where it is.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from gapline.llm.frames import per_row, utf8
+from gapline.llm.page_lines import HEADINGS, PARAGRAPHS, Box, Doubt, Flow, Line, Mark, strip_markup
 
-# HTML elements by their part in a page. All others are inline and do not end a line.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_BLOCKS = frozenset("address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
-_LANDMARKS = frozenset("aside dialog footer header menu nav".split())
-_LAYOUT = frozenset("article body center details div fieldset form main section td".split()) | _LANDMARKS
-_ENDS_LINE = frozenset("caption summary table th tr".split()) | _TEXT_BLOCKS | _LAYOUT
-_WHOLE_PAGE = frozenset("body html main".split())
-_NOT_TEXT = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-
-# Words in a class, id or role by which an element declares that it is not the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
-)
-# Names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
-_DESCRIBES_CONTEXT = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# No character has such a number, and Python refuses to convert one with thousands of digits.
-_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_CUT_OFF_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# How closely a tag or role marks the main text.
-_ARTICLE = 2
-_MARKS = {"main": 1, "article": _ARTICLE}
+# What a character counts for: in no paragraph or heading, by the title of its part, and by its markup.
+_LOOSE_WEIGHT = 0.3
+_TITLE_WEIGHTS = {"h1": 4.0, "h2": 2.0}
+_MARK_WEIGHTS = {Mark.NONE: 1.0, Mark.MAIN: 2.0, Mark.ARTICLE: 3.0}
+_DOUBT_WEIGHTS = {Doubt.NONE: 1.0, Doubt.HINTED: 0.5, Doubt.DECLARED: 0.02}
 
 
 @dataclass(frozen=True)
 class LineBlockConfig:
-    """What counts as a surge.
+    """How lengths are summed.
 
-    The sum over ``window`` lines must reach ``surge_share`` of the page's highest sum and also
-    ``surge_chars``; on a page with less text, the highest sum itself is the surge. Where a page marks an
-    article or a main part, the text outside counts ``outside_weight`` times its length. A frame holds
-    ``frame_share`` or more of the page's text.
+    A sum covers ``window`` lines. A line counts as at most ``line_chars`` long, so that no amount of comments
+    outweighs an article, and a title above some text as at least ``title_chars``. Declared furniture can be the
+    main text only if, for all its low weight, it reaches a sum of ``furniture_surge``.
     """
 
     window: int = 3
-    surge_chars: int = 80
-    surge_share: float = 0.3
-    outside_weight: float = 0.05
-    frame_share: float = 0.7
-
-
-class Line(NamedTuple):
-    """A block of text, its length outside links, and how closely the page marks it as main text."""
-
-    text: str = ""
-    length: int = 0
-    mark: int = 0
+    line_chars: int = 500
+    title_chars: int = 128
+    furniture_surge: int = 100
 
 
 def extract_main_text(
@@ -85,7 +49,8 @@ def extract_main_text(
     """Add or replace column ``output``: each page's main text, with a blank line between its blocks.
 
     Character references are decoded, and white space inside a block becomes one space. Broken markup is
-    read as far as it goes. A NULL page, or one without main text, gives an empty text.
+    read as far as it goes. A NULL page, or one without main text, gives an empty text, and an empty table
+    gives an empty one.
     """
     extract = per_row(pages.sparkSession, lambda html: main_text(html.decode(errors="replace"), config), "string")
     return pages.withColumn(output, extract(utf8(html_col)))
@@ -93,184 +58,102 @@ def extract_main_text(
 
 def main_text(html: str, config: LineBlockConfig = LineBlockConfig()) -> str:
     """The main text of one page."""
-    stripper = _Stripper(config.window)
-    lines = stripper.lines_of(html)
-    if frames := stripper.stripped_frames(config):
-        lines = _Stripper(config.window, frames).lines_of(html)
-    closest = max((line.mark for line in lines if line.length), default=0)
-    lengths = np.array([line.length * (1.0 if line.mark == closest else config.outside_weight) for line in lines])
-    kept = (line.text for start, end in surges_and_dives(lengths, config) for line in lines[start:end])
-    return "\n\n".join(filter(None, kept))
-
-
-def surges_and_dives(lengths: np.ndarray, config: LineBlockConfig) -> list[tuple[int, int]]:
-    """The ranges of lines from the foot of each surge of the window sums to their next dive to zero."""
-    if not lengths.any():
-        return []
-    sums = np.convolve(lengths, np.ones(config.window))
-    surge = min(sums.max(), max(config.surge_chars, config.surge_share * sums.max()))
-    rises_and_dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).tolist()
-    return [(rise, dive - config.window + 1) for rise, dive in rises_and_dives if sums[rise:dive].max() >= surge]
-
-
-class _Progress(NamedTuple):
-    """How many elements, titles and characters outside links lie before some place in a page."""
-
-    n_elements: int
-    n_titles: int
-    n_chars: int
-
-
-class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
-
-    tag: str = ""
-    stripped: bool = False
-    mark: int = 0
-    in_link: bool = False
-    invisible: bool = False
-    # Where the element began, if it could turn out to be a frame.
-    start: _Progress | None = None
-
-
-class _Stripper(HTMLParser):
-    """Turns a page into lines. Each change of layout leaves a blank line, except inside a marked article."""
-
-    def __init__(self, window: int, frames: frozenset[int] = frozenset()) -> None:
-        super().__init__()
-        self._window, self._frames = window, frames
-        self._n_elements = self._n_titles = self._n_chars = 0
-        self._found_article = False
-        self._chars_around_title: dict[int, int] = {}
-        self._open = [_Element()]
-        self._n_open: Counter[str] = Counter()
-        self._lines: list[Line] = []
-        self._parts: list[str] = []
-        self._linked = self._layout_changes = 0
-        self._block_ended = False
-
-    def lines_of(self, html: str) -> list[Line]:
-        """Read a whole page. A tag or comment that is cut off at its end is markup too."""
-        self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-        if not _CUT_OFF_MARKUP.match(self.rawdata):
-            self.close()
-        self._end_line()
-        while len(self._open) > 1:
-            self._pop()
-        return self._lines
-
-    def stripped_frames(self, config: LineBlockConfig) -> frozenset[int]:
-        """The numbers of the elements that frame the page, unless a title or marked main text was left without them."""
-        if self._found_article:
-            return frozenset()
-        least = max(config.surge_chars, config.frame_share * self._n_chars)
-        return frozenset(number for number, n_chars in self._chars_around_title.items() if n_chars >= least)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.handle_data(" ")
-        is_embedded = self._open[-1].stripped and any(self._n_open[name] for name in _NOT_TEXT)
-        if tag in _ENDS_LINE and not is_embedded:
-            self._close("p")
-        if tag == self._open[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
-            self._close(tag)
-        element = self._element(tag, dict(attrs))
-        self._cross(element, self._open[-1])
-        self._n_elements += 1
-        if tag == "h1":
-            self._n_titles += 1
-            self._found_article |= not element.stripped
-        if tag not in _VOID:
-            self._open.append(element)
-            self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not self._open[-1].stripped:
-            self._end_line()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.in_link and not element.invisible:
-            self._n_chars += len(data.strip())
-        if not element.stripped:
-            self._parts.append(data)
-            if element.in_link:
-                self._linked += len(data.strip()) + 1
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a comment. The base class raises an error on sections it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent = self._open[-1]
-        in_article, inherits = parent.mark == _ARTICLE, tag != "main"
-        invisible = (parent.invisible and inherits) or _is_invisible(tag, attributes)
-        # An article's own header is its title.
-        is_landmark = tag in _LANDMARKS and not (in_article and tag == "header")
-        is_frame = self._n_elements in self._frames
-        is_suspect = not is_frame and (tag == "form" or _is_named_furniture(tag, attributes, in_article))
-        return _Element(
-            tag,
-            stripped=(parent.stripped and inherits) or invisible or is_landmark or is_suspect,
-            mark=max(parent.mark, _MARKS.get(tag, 0), _MARKS.get(attributes.get("role"), 0)),
-            in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            invisible=invisible,
-            start=_Progress(self._n_elements, self._n_titles, self._n_chars) if is_suspect else None,
-        )
-
-    def _pop(self) -> None:
-        element = self._open.pop()
-        self._n_open[element.tag] -= 1
-        if element.start and element.start.n_titles < self._n_titles:
-            self._chars_around_title[element.start.n_elements] = self._n_chars - element.start.n_chars
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element with this tag, if any, and all that were left open inside it."""
-        n_open = self._n_open[tag]
-        while n_open and self._n_open[tag] == n_open:
-            self._cross(self._open[-1], self._open[-2])
-            self._pop()
-
-    def _cross(self, element: _Element, parent: _Element) -> None:
-        """Pass the start or the end of an element."""
-        if (parent.stripped and element.stripped) or element.tag not in _ENDS_LINE:
-            return
-        self._end_line()
-        if parent.mark == _ARTICLE or element.stripped:
-            return
-        if element.mark > parent.mark:
-            self._layout_changes = self._window
-        elif element.tag in _LAYOUT:
-            self._layout_changes += 1
-        elif element.tag in _TEXT_BLOCKS:
-            self._block_ended = True
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            mark, unlinked = self._open[-1].mark, len(text) - self._linked
-            # The separators between the links of a menu are no text either.
-            length = max(unlinked, 1) if mark == _ARTICLE else unlinked * (unlinked > len(text) / 3)
-            self._lines += [Line()] * min(self._window, self._layout_changes + self._block_ended)
-            self._lines.append(Line(text, length, mark))
-            self._found_article |= mark > 0
-            self._layout_changes, self._block_ended = 0, False
-        self._parts, self._linked = [], 0
-
-
-def _is_invisible(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Whether an element shows no text. A page that hides itself whole does so only until its scripts have run."""
-    if tag in _NOT_TEXT:
-        return True
-    if not attributes or tag in _WHOLE_PAGE:
-        return False
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _is_named_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element's class, id or role declares that it is not the article."""
-    if not attributes or tag in _WHOLE_PAGE:
-        return False
-    names = _DESCRIBES_CONTEXT.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORDS.findall(names)} - ({"header"} if in_article else set())
-    return not words.isdisjoint(_FURNITURE_WORDS)
+    texts, lengths, is_furniture = [], [], []
+    for flow in strip_markup(html):
+        for part in _parts(flow, config):
+            texts += [line.text for line in part] + [""] * config.window
+            lengths += _weighted_lengths(part, config) + [0.0] * config.window
+            is_furniture += [line.doubt == Doubt.DECLARED for line in part] + [False] * config.window
+    if not texts:
+        return ""
+    if window_sums(np.multiply(lengths, is_furniture), config.window).max() < config.furniture_surge:
+        lengths = np.where(is_furniture, 0, lengths)
+    return "\n\n".join(filter(None, texts[slice(*surge_and_dive(lengths, config.window))]))
+
+
+def window_sums(lengths: Sequence[float], window: int) -> np.ndarray:
+    """The line-block distribution: entry n is the sum of the ``window`` lines that end with line n."""
+    return np.convolve(lengths, np.ones(window))
+
+
+def surge_and_dive(lengths: Sequence[float], window: int) -> tuple[int, int]:
+    """The range of lines from the foot of the highest surge, the first of equal ones, to its dive to zero."""
+    sums = window_sums(lengths, window)
+    if not sums.any():
+        return 0, 0
+    dives = np.r_[-1, np.flatnonzero(sums == 0), len(sums)]
+    after = dives.searchsorted(sums.argmax())
+    return int(dives[after - 1]) + 1, int(dives[after]) - window + 1
+
+
+def _weighted_lengths(part: Sequence[Line], config: LineBlockConfig) -> list[float]:
+    last_text = max((n for n, line in enumerate(part) if line.length and line.tag not in HEADINGS), default=0)
+    titles = {n: line.tag for n, line in enumerate(part[:last_text]) if line.length and line.tag in _TITLE_WEIGHTS}
+    title_weight = max(map(_TITLE_WEIGHTS.get, titles.values()), default=1.0)
+
+    def weighted(number: int, line: Line) -> float:
+        length = min(max(line.length, config.title_chars * (number in titles)), config.line_chars)
+        block_weight = 1.0 if line.tag in PARAGRAPHS or line.tag in HEADINGS else _LOOSE_WEIGHT
+        return length * block_weight * title_weight * _MARK_WEIGHTS[line.mark] * _DOUBT_WEIGHTS[line.doubt]
+
+    return [weighted(number, line) for number, line in enumerate(part)]
+
+
+def _parts(flow: Flow, config: LineBlockConfig) -> Iterator[list[Line]]:
+    """The lines of a flow, cut where blank lines belong.
+
+    The layout changes at the ends of a box of several lines, and between lines that are wrapped differently.
+    That cuts no heading off from its text, and nothing within a story, where even links count as text.
+    """
+    lines = list(flow.lines)
+    changes = {edge for box in flow.boxes if box.end - box.start > 1 for edge in (box.start, box.end)}
+    is_cut = [True]
+    for number, (above, line) in enumerate(pairwise(lines), start=1):
+        is_introduced = above.tag in HEADINGS and line.tag not in HEADINGS
+        is_cut.append((number in changes or above.box.n_divs != line.box.n_divs) and not is_introduced)
+    edges = {len(lines), *(edge for box in flow.boxes if box.mark for edge in (box.start, box.end))}
+    for start, end, own_edges in _stories(flow, config):
+        is_cut[start + 1 : end] = [False] * (end - start - 1)
+        lines[start:end] = (line if line.length else line._replace(length=1) for line in lines[start:end])
+        edges.update(own_edges)
+    cuts = sorted(edges.union(number for number, cut in enumerate(is_cut) if cut))
+    return (lines[start:end] for start, end in pairwise(cuts))
+
+
+def _stories(flow: Flow, config: LineBlockConfig) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+    """The ranges of lines that belong together whatever their layout, each with those of its ends that are certain.
+
+    A story is a marked article, or the box that begins with a title and holds the first paragraph below it. A title
+    without a box of its own reaches as far as the paragraphs beside that first one.
+    """
+    lines = flow.lines
+    articles = {box.start: box.end for box in flow.boxes if box.mark == Mark.ARTICLE}
+    is_paragraph = [line.length >= (1 if line.tag in PARAGRAPHS else config.title_chars) for line in lines]
+    last_paragraph = {line.box: number for number, line in enumerate(lines) if is_paragraph[number]}
+    title, number = None, 0
+    while number < len(lines):
+        line, end = lines[number], number + 1
+        if number in articles:
+            title, end = None, articles[number]
+            yield number, end, (number, end)
+        elif line.tag in HEADINGS:
+            is_subtitle = title is not None and lines[title].box is line.box and line.tag > lines[title].tag
+            if line.tag in _TITLE_WEIGHTS and not is_subtitle:
+                title = number
+        elif not line.length:
+            title = None
+        elif title is not None and is_paragraph[number]:
+            box = _common_box(lines[title].box, line.box)
+            if box.parent and box.start == title:
+                end, edges = box.end, (title, box.end)
+            else:
+                end, edges = last_paragraph[line.box] + 1, (title,) * (lines[title].tag == "h1")
+            yield title, end, edges
+            title = None
+        number = end
+
+
+def _common_box(one: Box, other: Box) -> Box:
+    while one is not other:
+        one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
+    return one

@@ -5,13 +5,12 @@ from __future__ import annotations
 import html
 import re
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapline.llm import queries
-from gapline.llm.html_text import LineBlockConfig, extract_main_text, main_text, surges_and_dives
+from gapline.llm import html_text, queries
+from gapline.llm.html_text import extract_main_text, main_text, surge_and_dive
 from gapline.llm.tables import read_table
 from gapline.operators.reshape import small_table
 from tests.llm.corpora import prose, unordered, with_clashes
@@ -89,9 +88,56 @@ def test_a_marked_article_beats_a_longer_notice():
     assert main_text(f"<div>{prose(1, 12)}</div><article><p>Just this.</p></article>") == "Just this."
 
 
-def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
-    lengths = np.array([20, 0, 0, 0, 5, 300, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 60, 60])
-    assert surges_and_dives(lengths, LineBlockConfig()) == [(4, 9), (16, 18)]
+BODY = ARTICLE.partition("</h1>")[2]
+TEASER = f"<article><h2>Read on</h2><p>{prose(8, 15)}</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{ARTICLE}</article>".replace("<p>Short.</p>", '<h2 id="market-share">Short.</h2>'),
+        f"<article>{ARTICLE}</section></article>".replace("<p>Short.", '<section id="related-work"><p>Short.'),
+        f"<div>{ARTICLE}</div></div>".replace("<p>Short.</p>", '<div id="related-work"><h2>Short.</h2>'),
+        f'<article><h1>{BLOCKS[0]}</h1><div class="entry-content ads-enabled">{BODY}</div></article>',
+        f"<form><div>{MENU}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div><div>{prose(4, 15)}</div></form>",
+        f'<div><h1>Logo</h1></div><div class="content-sidebar-wrap"><h2>{BLOCKS[0]}</h2>{BODY}</div>',
+        f'<h1>Logo</h1><div class="content-sidebar-wrap"><div>{ARTICLE}</div><div>{prose(4, 30)}</div></div>',
+        f"{TEASER}<div>{ARTICLE}</div>{TEASER}",
+        f"<div>{MENU}</div>" + re.sub(r"<(p|h1)>.*?</\1>", r"<div><div>\g<0></div></div>", ARTICLE) + "<div>Imprint",
+        f"{ARTICLE}<div><h3>Ann wrote</h3><p>{prose(9, 80)}</p></div>",
+        f"{ARTICLE}<div>{prose(9, 80)}</div>",
+        f"<article>{ARTICLE}<h2>2 Comments</h2><div><p>{prose(9, 80)}</p></div><p>{NOISE}</article>",
+        f'<div><div class="post-header"><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div><div>{BODY.partition("</p>")[2]}</div>',
+        f'<div class="header"><div>Logo</div><article>{ARTICLE}</article><div>Imprint</div>',
+    ],
+    ids="""named-heading named-section plain-section named-body page-form logo logo-and-sidebar teasers wrapped-blocks
+    headed-comment bare-comment comments-heading title-box unclosed-header""".split(),
+)
+def test_neither_names_nor_wrappers_mislead(page):
+    assert main_text(page) == "\n\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("n_comments", [0, 2, 6, 200])
+@pytest.mark.parametrize("comment", ["<div><p>{}</div>", "<div><b>Ann</b><p>{}</div>", '<div class="comment">{}</div>'])
+def test_no_number_of_comments_changes_the_article(comment, n_comments):
+    comments = comment.format(NOISE) * n_comments
+    assert main_text(f'<div class="content-sidebar-wrap"><article>{ARTICLE}</div>{comments}') == "\n\n".join(BLOCKS)
+    assert main_text(f"<div>{ARTICLE}</div>{comments}") == "\n\n".join(BLOCKS)
+    assert main_text(f"<article><h1>A</h1><p>b</article>{comments}") == "A\n\nb"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 40, 300]), min_size=1), st.integers(1, 4))
+def test_the_span_is_that_of_walking_down_both_sides_of_the_highest_sum(lengths, window):
+    def block(first):
+        return sum(lengths[max(first, 0) : max(first + window, 0)])
+
+    foot = dive = max(range(-window, len(lengths)), key=block)
+    while block(foot):
+        foot -= 1
+    while block(dive):
+        dive += 1
+    assert range(*surge_and_dive(lengths, window)) == range(foot + window, dive)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -100,18 +146,26 @@ def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 
 
-def test_the_sample_pages_give_their_articles(sample):
-    def article(page):
-        inside = page.partition("<article>")[2].partition("</article>")[0]
-        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", "", inside))
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        return text, len(text)
+def marked_article(page):
+    inside = page.partition("<article>")[2].partition("</article>")[0]
+    blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", "", inside))
+    return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
+
+def test_the_sample_pages_give_their_articles(sample):
     pages = read_table(sample.spark, sample.root, "pages").collect()
-    expected = [(row.page_id, row.url, *article(row.html)) for row in pages]
+    expected = [(row.page_id, row.url, text := marked_article(row.html), len(text)) for row in pages]
     assert unordered(queries.page_texts(sample.spark, sample.root).collect()) == unordered(expected)
 
 
+def test_the_sample_pages_need_the_surge_but_neither_landmarks_nor_names(large_sample, monkeypatch):
+    pages = [row.html for row in read_table(large_sample.spark, large_sample.root, "pages").collect()]
+    plain = [re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    assert list(map(main_text, plain)) == list(map(marked_article, pages))
+    monkeypatch.setattr(html_text, "surge_and_dive", lambda lengths, window: (0, len(lengths)))
+    assert not any(main_text(page) == marked_article(page) for page in pages)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     deep = "<div>" * 20_000 + f"<p>{prose(7, 50_000)}"
     cases = [(1, None, ""), (2, "", ""), (None, f"<nav>{MENU}</nav>", ""), *[(3, "x", "x")] * 2]
