@@ -1,13 +1,13 @@
 """A Bloom filter of bounded size, built and probed with DataFrame functions alone.
 
 It lets a scan drop nearly all rows without a partner in a table that is too large to broadcast, before
-anything is shuffled. All bits of a key lie in one 64-bit word, so a probe reads memory once.
+anything is shuffled. All bits of a key lie in one 64-bit word, and follow one of a table of patterns (Putze,
+Sanders and Singler, 2007), so a probe is two array lookups.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from gapline.operators.joins import MAX_BROADCAST_BYTES
 from gapline.session import materialize
 
-# With so much room, about one in 250 absent keys passes.
+# With so much room, about one in 200 absent keys passes.
 BYTES_PER_KEY = 2
 
 _BITS_SET_PER_KEY = 6
+_PATTERN_BITS = 12
 _WORDS_PER_STRETCH = 4096
 
 
 @dataclass(frozen=True, eq=False)
 class BloomFilter:
-    """``bits`` is one materialized row with an array of ``n_words`` longs."""
+    """``bits`` is one materialized row with an array of ``n_words`` longs, and then the patterns."""
 
     bits: DataFrame
     n_words: int
@@ -35,12 +36,16 @@ class BloomFilter:
     def of(cls, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> BloomFilter:
         """The filter of the rows of ``keys``, which are read twice.
 
-        It never takes more than ``max_bytes``. Keys beyond its room only let more absent ones pass.
+        It takes at most ``max_bytes``, and 32 KiB for the patterns. Keys beyond that room let more absent ones pass.
         """
         n_words = max(1, min(math.ceil(keys.count() * BYTES_PER_KEY / 8), max_bytes // 8))
-        index, mask = _place(keys.columns, n_words)
-        blank = keys.sparkSession.range(n_words).select("id", F.lit(0))
-        marked = keys.select(index.alias("index"), mask.alias("mask")).union(blank)
+        spark, number = keys.sparkSession, F.col("id")
+        index, pattern = _place(F.xxhash64(*keys.columns), n_words)
+        marked = (
+            keys.select(index.alias("index"), _pattern(pattern).alias("mask"))
+            .union(spark.range(n_words).select(number, F.lit(0)))
+            .union(spark.range(2**_PATTERN_BITS).select(n_words + number, _pattern(number.cast("int"))))
+        )
         words = marked.groupBy("index").agg(F.bit_or("mask").alias("word"))
         stretch = F.floor(F.col("index") / _WORDS_PER_STRETCH).alias("stretch")
         stretches = words.groupBy(stretch).agg(_in_order("index", "word").alias("words"))
@@ -48,16 +53,20 @@ class BloomFilter:
 
     def might_contain(self, *key: Column | str) -> Column:
         """True for every key of the filter and for few others, never NULL. The types must be those of the keys."""
-        index, mask = _place(key, self.n_words)
-        return F.get(self.bits.scalar(), index).bitwiseAND(mask).eqNullSafe(mask)
+        bits, (index, pattern) = self.bits.scalar(), _place(F.xxhash64(*key), self.n_words)
+        unset = F.bitwise_not(F.get(bits, index)).bitwiseAND(F.get(bits, self.n_words + pattern))
+        return unset.eqNullSafe(0)
 
 
-def _place(key: Sequence[Column | str], n_words: int) -> tuple[Column, Column]:
-    """The index of a key's word, and its bits there."""
-    hashed = F.xxhash64(*key)
-    choices = (F.shiftright(F.xxhash64(hashed), 6 * number).bitwiseAND(63) for number in range(_BITS_SET_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), choice.cast("int")) for choice in choices)
-    return F.pmod(hashed, F.lit(n_words)).cast("int"), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def _place(hashed: Column, n_words: int) -> tuple[Column, Column]:
+    """The numbers of a key's word and of its pattern."""
+    return F.pmod(hashed, F.lit(n_words)).cast("int"), F.shiftrightunsigned(hashed, 64 - _PATTERN_BITS).cast("int")
+
+
+def _pattern(number: Column) -> Column:
+    places = (F.shiftright(F.xxhash64(number), 6 * draw).bitwiseAND(63) for draw in range(_BITS_SET_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 def _in_order(position: str, value: str) -> Column:

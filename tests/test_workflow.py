@@ -195,8 +195,9 @@ def test_the_csv_command_takes_the_columns_as_text(spark, store, command, tmp_pa
 def test_the_monitoring_commands_can_read_a_bucketed_copy(spark, rough, store, command, tmp_path):
     fit_linear_bundle(split_events(rough)).save(spark, str(tmp_path / "models"))
     command("bucket", "--store", store.adopt(rough, STORED_TABLES).root, "--buckets", 3)
-    command("drift", "--store", store.root, "--bucketed", "--output", tmp_path / "drift")
-    command("calibrate", "--store", store.root, "--bucketed", "--models", tmp_path / "models", "--output", tmp_path / "p")
+    bucketed = ("--store", store.root, "--bucketed")
+    command("drift", *bucketed, "--output", tmp_path / "drift")
+    command("calibrate", *bucketed, "--models", tmp_path / "models", "--output", tmp_path / "p")
     assert spark.read.parquet(str(tmp_path / "drift")).select("feature").distinct().count() == 66
     validation = spark.read.parquet(str(tmp_path / "p")).where("split = 'bt'").toPandas()
     assert validation.calibrated_prob.mean() == pytest.approx(validation.direction.mean())
