@@ -52,10 +52,12 @@ class GatedAttention(NamedTuple):
         probability = _sigmoid(representation @ self.classifier + self.classifier_bias)
         return Pooled(hidden, content, gate, attention, representation, probability)
 
-    def gradient(self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> GatedAttention:
-        """The derivative of the bags' mean log loss by each weight."""
+    def gradient(
+        self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, shares: np.ndarray | None = None
+    ) -> GatedAttention:
+        """The derivative by each weight of the bags' mean log loss, in which they have equal or given ``shares``."""
         hidden, content, gate, attention, representation, probability = self.pool(instances, sizes)
-        error = (probability - labels) / len(labels)
+        error = (probability - labels) * (1 / len(labels) if shares is None else shares)
         share = error.repeat(sizes) * attention
         by_logit = share * (hidden @ self.classifier - (representation @ self.classifier).repeat(sizes))
         by_product = np.outer(by_logit, self.attention)
@@ -87,8 +89,11 @@ class GatedAttention(NamedTuple):
         network = self
         means, squares = ([np.zeros_like(weight) for weight in self] for _ in range(2))
         for step, batch in enumerate(batches, start=1):
-            chosen = [bags[number] for number in batch]
-            slopes = network.gradient(np.concatenate(chosen), np.array([len(bag) for bag in chosen]), labels[batch])
+            # A bag that was drawn twice is held once, so no batch is larger than all bags together.
+            numbers, draws = np.unique(batch, return_counts=True)
+            chosen = [bags[number] for number in numbers]
+            sizes = np.array([len(bag) for bag in chosen])
+            slopes = network.gradient(np.concatenate(chosen), sizes, labels[numbers], draws / len(batch))
             slopes = slopes._replace(encoder=slopes.encoder + weight_decay * network.encoder)
             means = [0.9 * mean + 0.1 * slope for mean, slope in zip(means, slopes)]
             squares = [0.999 * square + 0.001 * slope**2 for square, slope in zip(squares, slopes)]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.llm.frames import saved, utf8
 
+# However rare a class is, it gets this share of the sample if it has that many examples.
+_RESERVED_SHARE = 0.05
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, max_examples: int, id_col: str, text_col: str
@@ -20,6 +23,9 @@ def labelled_sample(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     drawn = known.join(ids.distinct(), "id", "left_semi").withColumn("draw", F.xxhash64("id"))
-    chosen = F.broadcast(drawn.orderBy("draw", "id").limit(max_examples))
+    negative, positive = (drawn.where(F.col("label") == n).orderBy("draw", "id").limit(max_examples) for n in (0, 1))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    ranked = negative.union(positive).withColumn("is_spare", rank > _RESERVED_SHARE * max_examples)
+    chosen = F.broadcast(ranked.orderBy("is_spare", "draw", "id").limit(max_examples))
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).join(chosen, "id")
     return saved(texts.groupBy("id", "draw", "label").agg(F.max("text").alias("text")).drop("id"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +47,14 @@ class QualityConfig:
     """How the classifier is fitted.
 
     It learns from a sample of at most ``max_examples`` whole labelled documents that have at most
-    ``max_passages`` passages together. Only those passages' features are collected.
+    ``max_passages`` passages together. Only those passages' features are collected. A document that would take
+    more than ``max_document_share`` of that bound is passed over, unless its class has no shorter one.
     """
 
     passage_bytes: int = 400
     max_examples: int = 10_000
     max_passages: int = 80_000
+    max_document_share: float = 0.01
     width: int = 16
     steps: int = 1500
     batch_size: int = 48
@@ -79,7 +82,8 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace ``score``, the chance that the whole text is good, and the passages' ``attention``.
 
-        Every row is scored by its text alone. A NULL, empty or blank text has no passages and scores 0.
+        Every row is scored by its text alone. A NULL, empty or blank text has no passages and scores 0. An
+        empty table gives an empty one.
         """
         judged = per_row(docs.sparkSession, self.judge, "score double, attention array<double>")(utf8(text_col))
         return docs.withColumns({"score": judged.score, "attention": judged.attention})
@@ -102,7 +106,8 @@ def fit_quality(
     """Learn from the documents that ``labels`` marks with 0 or 1; see ``labelled_sample`` for odd rows.
 
     Empty texts teach nothing. With examples of one class only, every text that has passages gets that
-    class as its score; without any examples it gets 1, since nothing speaks against it.
+    class as its score; without any examples it gets 1, since nothing speaks against it. Raises ``ValueError`` if
+    there are examples of both classes, but ``max_passages`` has no room for one of each.
     """
     examples = labelled_sample(docs, labels, label_col, config.max_examples, id_col, text_col)
     bags, classes = _collect_bags(examples, config)
@@ -158,20 +163,37 @@ def _word_features(words: list[bytes]) -> tuple[float, float, float]:
     return 1 - len(set(words)) / len(words), stutters / len(words), len(words) / len(b"".join(words))
 
 
+def admit_examples(sizes: np.ndarray, classes: np.ndarray, config: QualityConfig) -> np.ndarray:
+    """Which examples, of so many passages each and in the order drawn, are learnt from.
+
+    The shortest of each class comes first. Any other is admitted if it is not too long and there is room for it,
+    so one that is not never keeps out those after it.
+    """
+    admitted = np.zeros(len(sizes), bool)
+    admitted[[np.where(classes == label, sizes, np.inf).argmin() for label in np.unique(classes)]] = True
+    room = config.max_passages - sizes[admitted].sum()
+    if room < 0:
+        raise ValueError(f"The shortest examples of each class need {-room} more passages than max_passages allows")
+    for number in np.flatnonzero(~admitted & (sizes <= config.max_document_share * config.max_passages)):
+        if sizes[number] <= room:
+            admitted[number], room = True, room - sizes[number]
+    return admitted
+
+
 def _collect_bags(examples: DataFrame, config: QualityConfig) -> tuple[list[np.ndarray], np.ndarray]:
-    """The passage features and labels of the examples, in the order drawn, as far as ``max_passages`` allows."""
-    sized = examples.withColumn("n_passages", F.ceil(F.length("text") / config.passage_bytes))
-    sized = sized.where(F.col("n_passages").between(1, config.max_passages))
-    sizes = sized.select("draw", "n_passages").toArrow().sort_by("draw")
-    admitted = sizes["draw"].to_numpy()[sizes["n_passages"].to_numpy().cumsum() <= config.max_passages]
-    if not len(admitted):
-        return [], np.empty(0)
+    """The passage features and labels of the admitted examples, in the order drawn. One class needs no features."""
+    n_passages = F.ceil(F.length("text") / config.passage_bytes)
+    listed = examples.where(n_passages > 0).select("draw", n_passages, "label").toArrow().sort_by("draw")
+    draws, sizes, classes = (column.to_numpy() for column in listed.columns)
+    if len(np.unique(classes)) < 2:
+        return [], classes
+    admitted = examples.sparkSession.createDataFrame(pa.table({"draw": draws[admit_examples(sizes, classes, config)]}))
 
     def packed_features(text: bytes) -> bytes:
         return passage_features(text, config.passage_bytes).astype(np.float16).tobytes()
 
     encode = per_row(examples.sparkSession, packed_features, "binary")
-    chosen = sized.where(F.col("draw") <= int(admitted[-1])).select("draw", "label", encode("text").alias("features"))
+    chosen = examples.join(F.broadcast(admitted), "draw").select("draw", "label", encode("text").alias("features"))
     table = chosen.toArrow().sort_by("draw")
     halves = (np.frombuffer(features.as_py(), np.float16) for features in table["features"])
     bags = [values.astype(np.float32).reshape(-1, N_FEATURES) for values in halves]
