@@ -2,8 +2,10 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012): an n-gram's feature is its count
 times its log-count ratio, so the penalty of the linear model bears lightly on n-grams that naive Bayes
-already trusts. Counts saturate early and are not divided by the length: a long text does not dilute an
-insult, and repetition does not turn a harmless word into one.
+already trusts. Counts saturate early, so repetition does not turn a harmless word into an insult.
+
+No weight is negative, so clean text never makes up for an insult. And a text is as toxic as the worst of its
+overlapping windows, so faint hints do not add up over a long clean one.
 """
 
 from __future__ import annotations
@@ -11,37 +13,37 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.functions.numeric import sigmoid
 from gapline.llm.examples import labelled_sample
-from gapline.llm.frames import limit_batches, per_batch, utf8
+from gapline.llm.frames import limit_batches, per_batch, saved, utf8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class ToxicityConfig:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the sample of labelled documents. Of their hashed n-grams, the model takes
-    at most ``max_features`` whose link with the label has a G statistic of ``min_evidence`` or more. An
-    n-gram counts at most ``saturation`` times in a text.
+    ``max_examples`` bounds the sample of labelled documents. Of their hashed n-grams, the model takes all
+    that lean to toxic texts with a G statistic of ``min_evidence`` or more, so ``hash_bits`` bounds its size.
+    A window is two strides of ``stride_chars`` long, and an n-gram counts at most ``saturation`` times in it.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6)
     hash_bits: int = 22
     saturation: int = 3
+    stride_chars: int = 2048
     max_examples: int = 20_000
-    max_features: int = 10_000
     min_evidence: float = 15.0
     smoothing: float = 0.5
     penalty: float = 0.01
@@ -58,14 +60,19 @@ class ToxicityModel:
     config: ToxicityConfig
 
     def score(self, docs: DataFrame, text_col: str = "text", output: str = "score") -> DataFrame:
-        """Add or replace column ``output``: the chance that the row's whole text is toxic.
+        """Add or replace column ``output``: the chance that the row's text is toxic anywhere.
 
-        Every row is scored by its text alone. A NULL text scores as an empty one, by the intercept.
+        Every row is scored by its text alone, and appending to a text never lowers its score. A NULL text scores
+        as an empty one, by the intercept. An empty table gives an empty one.
         """
 
+        def worst_window(strides: Iterator[np.ndarray]) -> float:
+            windows = (first + second for first, second in pairwise(chain([0], strides)))
+            return max((self.weights * np.minimum(counts, self.config.saturation)).sum() for counts in windows)
+
         def log_odds(texts: pa.Array) -> pa.Array:
-            found = _feature_counts(self.buckets, self.config, texts)
-            return pa.array([self.intercept + (self.weights * counts).sum() for counts in found], pa.float64())
+            found = _stride_counts(self.buckets, self.config, texts)
+            return pa.array([self.intercept + worst_window(strides) for strides in found], pa.float64())
 
         return docs.withColumn(output, sigmoid(per_batch(docs.sparkSession, log_odds, "double")(utf8(text_col))))
 
@@ -86,35 +93,41 @@ def fit_toxicity(
     """
     examples = labelled_sample(docs, labels, label_col, config.max_examples, id_col, text_col)
     n_clean, n_toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    ratios = _log_count_ratios(examples, n_clean, n_toxic, config).collect() if n_clean and n_toxic else []
+    ratios = sorted(log_count_ratios(examples, n_clean, n_toxic, config).collect()) if n_clean and n_toxic else []
     if not ratios:
         return ToxicityModel(np.empty(0, int), np.empty(0), float(np.log((n_toxic + 1) / (n_clean + 1))), config)
 
     buckets, scales = map(np.array, zip(*ratios))
     balanced = (n_clean + n_toxic) / 2 / F.when(F.col("label") == 1, n_toxic).otherwise(n_clean)
     learner = LogisticRegression(
-        weightCol="weight", regParam=config.penalty, standardization=False, maxIter=config.max_iterations
+        weightCol="weight",
+        regParam=config.penalty,
+        standardization=False,
+        maxIter=config.max_iterations,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(buckets), np.zeros(len(buckets))),
     )
-    fitted = learner.fit(_scaled_features(examples, buckets, scales, config).withColumn("weight", balanced))
-    return ToxicityModel(buckets, fitted.coefficients.toArray() * scales, fitted.intercept, config)
+    features = _scaled_features(examples, buckets, scales, config)
+    fitted = learner.fit(saved(features.select("features", "label", balanced.alias("weight"))))
+    weights = fitted.coefficients.toArray() * scales
+    return ToxicityModel(buckets[weights > 0], weights[weights > 0], fitted.intercept, config)
 
 
 def ngram_buckets(text: bytes, config: ToxicityConfig) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of the lower-cased text between two spaces, a stretch at a time."""
+    """The hashes of all n-grams of the lower-cased text between two spaces, a stride at a time."""
     characters, longest = f" {text.decode(errors='replace').lower()} ", max(config.ngram_sizes)
-    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
-        stretch = characters[start : start + _CHARACTERS_AT_ONCE + longest - 1]
+    for start in range(0, len(characters), config.stride_chars):
+        stretch = characters[start : start + config.stride_chars + longest - 1]
         codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
         hashes, wanted = np.zeros(len(codes) + 1, np.uint64), []
         for size in range(1, longest + 1):
             hashes = (hashes[:-1] + codes[size - 1 :]) * _MULTIPLIER
             if size in config.ngram_sizes:
-                wanted.append(hashes[:_CHARACTERS_AT_ONCE])
+                wanted.append(hashes[:config.stride_chars])
         yield (np.concatenate(wanted) >> np.uint64(64 - config.hash_bits)).view(np.int64)
 
 
-def _log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int, config: ToxicityConfig) -> DataFrame:
-    """The most telling buckets, each with the log ratio of its shares of the toxic and of the clean texts.
+def log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int, config: ToxicityConfig) -> DataFrame:
+    """The buckets that tell of toxic texts, each with the log ratio of its shares of those and of the clean ones.
 
     The smoothing is divided in proportion to the classes, so that a rare n-gram leans to neither.
     """
@@ -124,9 +137,8 @@ def _log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int, config: T
     clean, toxic, floor = F.col("clean"), F.col("toxic"), config.smoothing / (n_clean + n_toxic)
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
-    telling = counts.where(evidence >= config.min_evidence).orderBy(evidence.desc(), "bucket")
     ratio = F.log((toxic / n_toxic + floor) / (clean / n_clean + floor))
-    return telling.limit(config.max_features).select("bucket", ratio.alias("ratio"))
+    return counts.where((evidence >= config.min_evidence) & (ratio > 0)).select("bucket", ratio.alias("ratio"))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -148,21 +160,21 @@ def _count_texts(config: ToxicityConfig, batches: Iterator[pa.RecordBatch]) -> I
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _feature_counts(buckets: np.ndarray, config: ToxicityConfig, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the saturated count of each of the ``buckets``."""
+def _stride_counts(buckets: np.ndarray, config: ToxicityConfig, texts: pa.Array) -> Iterator[Iterator[np.ndarray]]:
+    """For each text and each of its strides, the count of each of the ``buckets``."""
     positions = np.zeros(2**config.hash_bits, np.min_scalar_type(len(buckets)))
     positions[buckets] = np.arange(1, len(buckets) + 1)
     for text in texts.to_pylist():
         found = (positions[hashed] for hashed in ngram_buckets(text, config))
-        counts = sum(np.bincount(some[some > 0] - 1, minlength=len(buckets)) for some in found)
-        yield np.minimum(counts, config.saturation)
+        yield (np.bincount(some[some > 0] - 1, minlength=len(buckets)) for some in found)
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, scales: np.ndarray, config: ToxicityConfig) -> DataFrame:
-    """The examples with the sparse vector ``features``."""
+    """The examples with the sparse vector ``features`` of their whole texts, which is what their labels judge."""
 
     def terms(texts: pa.Array) -> pa.Array:
-        found = [np.arange(len(buckets)).repeat(counts) for counts in _feature_counts(buckets, config, texts)]
+        counts = (np.minimum(sum(strides), config.saturation) for strides in _stride_counts(buckets, config, texts))
+        found = [np.arange(len(buckets)).repeat(own) for own in counts]
         return pa.array(found, pa.list_(pa.int64())).cast(pa.list_(pa.string()))
 
     vocabulary = [str(position) for position in range(len(buckets))]

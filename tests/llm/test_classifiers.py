@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gapline.llm import queries
 from gapline.llm.attention import GatedAttention
 from gapline.llm.examples import labelled_sample
 from gapline.llm.model_files import load_quality, load_toxicity, save_quality, save_toxicity
-from gapline.llm.quality import QualityConfig, fit_quality, passage_features
+from gapline.llm.quality import QualityConfig, admit_examples, fit_quality, passage_features
 from gapline.llm.tables import QUALITY_HOLDOUT, TOXICITY_HOLDOUT, read_table, training_labels
-from gapline.llm.toxicity import ToxicityConfig, fit_toxicity, ngram_buckets
+from gapline.llm.toxicity import ToxicityConfig, fit_toxicity, log_count_ratios, ngram_buckets
 from gapline.operators.reshape import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -90,6 +93,75 @@ def test_an_insult_is_found_anywhere_in_a_very_long_text(spark, toxicity):
     assert clean < 0.3 and min(toxic) > 0.7
 
 
+def plain_buckets(text, config):
+    """Each n-gram's start and hash, in Python's own integers."""
+    padded = f" {text.lower()} "
+    for start in range(len(padded)):
+        hashed = 0
+        for size, character in enumerate(padded[start : start + max(config.ngram_sizes)], start=1):
+            hashed = (hashed + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            if size in config.ngram_sizes:
+                yield start, hashed >> (64 - config.hash_bits)
+
+
+def test_the_ratios_are_those_of_counting_in_a_dictionary(spark):
+    config, n_texts = ToxicityConfig(min_evidence=6), (30, 10)
+    rows = [(inserted(n, INSULT * (n % 8 == 0 or n == 1), 10), int(n % 4 == 0)) for n in range(40)]
+    holders = Counter((bucket, label) for text, label in rows for bucket in {b for _, b in plain_buckets(text, config)})
+    expected = {}
+    for bucket in {bucket for bucket, _ in holders}:
+        held = [holders[bucket, 0], holders[bucket, 1]]
+        table = [held, [total - count for total, count in zip(n_texts, held)]]
+        cells = [(count, sum(row) * total / 40) for row in table for count, total in zip(row, n_texts) if count]
+        ratio = math.log((held[1] / 10 + 0.5 / 40) / (held[0] / 30 + 0.5 / 40))
+        if ratio > 0 and 2 * sum(count * math.log(count / by_chance) for count, by_chance in cells) >= 6:
+            expected[bucket] = ratio
+    examples = small_table(spark, [(text.encode(), label) for text, label in rows], "text binary, label int")
+    assert len(expected) > 20
+    assert dict(log_count_ratios(examples.repartition(3), *n_texts, config).collect()) == pytest.approx(expected)
+
+
+def test_the_score_is_that_of_the_worst_window(spark, toxicity):
+    def plain_score(text):
+        weights, found = dict(zip(toxicity.buckets, toxicity.weights)), list(plain_buckets(text, toxicity.config))
+        windows = (Counter(b for at, b in found if first <= at < first + 4096) for first in range(0, len(text), 2048))
+        worst = max(sum(weights.get(bucket, 0) * min(n, 3) for bucket, n in window.items()) for window in windows)
+        return 1 / (1 + math.exp(-toxicity.intercept - worst))
+
+    texts = ["x", INSULT * 9, inserted(1, " you wre", 700) + " quix", "x" * 2040 + INSULT + prose(2, 900)]
+    scores = [row.score for row in toxicity.score(documents(spark, enumerate(texts))).sort("doc_id").collect()]
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_clean_text_neither_hides_a_toxic_sample_document_nor_adds_up_to_one(large_sample):
+    spark, docs = large_sample.spark, read_table(large_sample.spark, large_sample.root, "documents")
+    model = fit_toxicity(docs, training_labels(spark, large_sample.root, TOXICITY_HOLDOUT))
+    held_out = docs.where(TOXICITY_HOLDOUT.holds_row()).join(read_table(spark, large_sample.root, "labels"), "doc_id")
+    scored = model.score(held_out).sort("doc_id").collect()
+    caught = [row.text for row in scored if row.toxic and row.score >= 0.7]
+    clean = " ".join(row.text for row in scored if not row.toxic and row.score < 0.7)
+
+    def share_flagged(texts):
+        return model.score(documents(spark, enumerate(texts))).agg(F.avg(F.expr("int(score >= 0.7)"))).first()[0]
+
+    assert len(caught) > 100
+    for size in (20_000, 200_000):
+        fillers = [clean[start : start + size] for start in range(0, 13_000 * len(caught), 13_000)]
+        assert share_flagged(f"{text} {filler}" for text, filler in zip(caught, fillers)) == 1
+        assert share_flagged(f"{filler} {text}" for text, filler in zip(caught, fillers)) >= 0.95
+        assert share_flagged(fillers) <= 0.05
+
+
+def test_pooling_equals_a_plain_forward_pass(quality):
+    text, net = inserted(7, SPAM, 100).encode(), quality.network
+    hidden = [np.tanh((row - quality.centre) @ net.encoder + net.encoder_bias) for row in passage_features(text, 400)]
+    weights = [math.exp(net.attention @ (np.tanh(h @ net.content) / (1 + np.exp(-h @ net.gate)))) for h in hidden]
+    pooled = sum(weight * h for weight, h in zip(weights, hidden)) / sum(weights)
+    score, attention = quality.judge(text)
+    assert score == pytest.approx(1 / (1 + math.exp(-pooled @ net.classifier - net.classifier_bias)))
+    assert attention == pytest.approx([weight / sum(weights) for weight in weights])
+
+
 def test_attention_finds_the_one_bad_passage(quality):
     text = inserted(999, SPAM, 1000).encode()
     score, attention = quality.judge(text)
@@ -174,6 +246,23 @@ def test_without_both_classes_the_scores_are_constant(spark, odd_docs, no_docs):
     assert fit_quality(odd_docs, labels(spark, [(9009, 0, 0)])).judge(b"anything")[0] == 0
 
 
-def test_a_document_beyond_the_passage_bound_is_not_collected(spark, odd_docs):
-    marks = labels(spark, [(9005, 0, 0), (9009, 1, 0)])
-    assert fit_quality(odd_docs, marks, QualityConfig(max_passages=50)).judge(b"anything")[0] == 1
+def test_a_long_example_keeps_no_other_out_and_no_class_is_lost_silently():
+    config = QualityConfig(max_passages=100, max_document_share=0.3)
+
+    def admitted(sizes, classes):
+        return np.flatnonzero(admit_examples(np.array(sizes), np.array(classes), config)).tolist()
+
+    assert admitted([30, 99, 30, 30, 30, 5, 2, 1], [1, 1, 0, 1, 0, 1, 0, 1]) == [0, 2, 3, 5, 6, 7]
+    assert admitted([30, 80, 70, 1], [1, 0, 0, 1]) == [2, 3]
+    with pytest.raises(ValueError, match="max_passages"):
+        admitted([1, 100], [1, 0])
+
+
+def test_a_huge_text_that_is_drawn_early_leaves_the_held_out_accuracy(large_sample):
+    spark, docs = large_sample.spark, read_table(large_sample.spark, large_sample.root, "documents")
+    known = training_labels(spark, large_sample.root, QUALITY_HOLDOUT)
+    is_second = F.col("doc_id") == known.orderBy(F.xxhash64("doc_id")).take(2)[1].doc_id
+    huge = F.rpad("text", 31_900_000, F.lit("and so on "))
+    model = fit_quality(docs.withColumn("text", F.when(is_second, huge).otherwise(F.col("text"))), known)
+    held_out = docs.where(QUALITY_HOLDOUT.holds_row()).join(read_table(spark, large_sample.root, "labels"), "doc_id")
+    assert model.score(held_out).agg(F.avg(F.expr("int(int(score >= 0.7) = quality)"))).first()[0] >= 0.99
