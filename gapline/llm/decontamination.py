@@ -5,35 +5,43 @@ the items' fingerprints, which returns every item of that length within a Hammin
 candidate is then verified by the exact weighted Jaccard similarity of the two bags of word shingles. A
 shingle weighs more the fewer items have it, and most if none does.
 
-That weighting also bounds the work. A window's similarity to any item is at most the share of its
-shingles that the benchmark knows at all, so no fingerprints are taken where that share is too low.
-The result is the same as if every window of every document had been fingerprinted.
+Two bounds on that similarity keep the work small, also for a large benchmark. A window needs a high share of
+shingles that the benchmark knows at all, which a Bloom filter tells during the scan. And it needs one of the
+rarest shingles of its item, so it is looked up only in the *shelves* of the index, of some dozen items each,
+to which those point. The result is the same as if every window had been compared with every item.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.llm.frames import DOC_KEY, doc_key, packed, saved, spread, unpacked
 from gapline.llm.simhash import Counters, HammingBlocks
+from gapline.operators.bloom import BloomFilter
 from gapline.operators.joins import broadcast_if_small
+from gapline.operators.reshape import small_table, stack
 
 # A long stretch of benchmark words is handled in tiles, each with windows that start about this many words apart.
 _TILE_WORDS = 128
 _TILE = [*DOC_KEY, "first_word"]
 _WINDOW = [*_TILE, "offset", "n_words"]
 _ROUNDING = 1e-6
+_ITEMS_PER_SHELF = 64
+
+# The scripts that put no spaces between words: Thai to Myanmar, Khmer, kana and the Chinese characters.
+_UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 
 
 @dataclass(frozen=True)
 class MatchConfig:
     """When a window is a copy of an item: within ``radius`` bits, and with ``min_similarity`` or more.
 
-    Words are runs of letters and digits in lower case, so changes of case and punctuation hide nothing. An
+    Words are runs of letters and digits in lower case, so changes of case and punctuation hide nothing. In a
+    script without spaces each letter is a word. An item with fewer words than a shingle is one shingle. An
     exact copy has distance 0 and similarity 1. Two changed words in 40 give about 6 bits and 0.73.
     """
 
@@ -57,8 +65,9 @@ def find_contamination(
     """One row per document and item of ``benchmark`` (item_id, text) that it holds, with the best window.
 
     The columns are the two ids, ``start_word`` (from 0), ``n_words``, ``distance`` and ``similarity``; of
-    equally similar windows the first counts. NULL texts and items shorter than a shingle match nothing.
-    Ids may be NULL or repeated: a row counts by its id and text together, and repeats of it count once.
+    equally similar windows the first counts. Texts and items that are NULL or have no word match nothing,
+    and either table being empty gives no rows. Ids may be NULL or repeated: a row counts by its id and text
+    together, and repeats of it count once.
     """
     matches = _matches(docs, benchmark, config, id_col, text_col)
     return matches.select(F.col("id").alias(id_col), "item_id", "start_word", "n_words", "distance", "similarity")
@@ -78,22 +87,23 @@ def drop_contaminated(
 
 def words_of(text: Column) -> Column:
     """The array of a text's words."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    # The first range spares most text the test against the others.
+    spaced = F.regexp_replace(F.lower(text), rf"[\u0E00-\x{{3FFFF}}&&{_UNSPACED}]", " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, config: MatchConfig, id_col: str, text_col: str) -> DataFrame:
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     items = items.withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
-    items = saved(items.where(F.col("n_words") >= config.shingle_words))
-    lengths = sorted(row.n_words for row in items.select("n_words").distinct().collect()) or [config.shingle_words]
-    bags = saved(_shingles(items, ["item"], config).groupBy("item", "shingle").agg(F.count("*").alias("in_item")))
-    n_items = items.count()
-    weights = broadcast_if_small(bags.groupBy("shingle").agg(_weight(n_items, F.count("*")).alias("weight")))
-
+    items = saved(items.where(F.col("n_words") > 0))
+    n_items = dict(items.groupBy("n_words").count().collect()) or {config.shingle_words: 0}
     texts = docs.select(*doc_key(id_col, text_col), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    tiles = saved(_tiles(texts, weights, lengths[0], lengths[-1], config))
-    candidates = saved(_near_fingerprints(tiles, items, lengths, config))
-    similar = _verified(candidates, tiles, bags, weights, _weight(n_items, F.lit(0)), config)
+
+    def with_shingles_of(size: int) -> DataFrame:
+        own = {length: n for length, n in n_items.items() if min(length, config.shingle_words) == size}
+        return _similar_windows(texts, _shelved(items, own), own, replace(config, shingle_words=size))
+
+    similar = stack(map(with_shingles_of, {min(length, config.shingle_words) for length in n_items}))
 
     details = ("start_word", "n_words", "distance", "similarity")
     best = F.max_by(F.struct("id", *details), F.struct("similarity", -F.col("start_word")))
@@ -101,6 +111,40 @@ def _matches(docs: DataFrame, benchmark: DataFrame, config: MatchConfig, id_col:
     return matches.join(items.select("item", "item_id"), "item")
 
 
+def _shelved(items: DataFrame, n_items: dict[int, int]) -> DataFrame:
+    """The items of the counted lengths, each with its ``shelf`` among those of its length."""
+    sizes = [(length, math.ceil(n / _ITEMS_PER_SHELF)) for length, n in n_items.items()]
+    shelves = F.broadcast(small_table(items.sparkSession, sizes, "n_words int, n_shelves long"))
+    return items.join(shelves, "n_words").withColumn("shelf", F.pmod("item", "n_shelves"))
+
+
+def _similar_windows(texts: DataFrame, items: DataFrame, n_items: dict[int, int], config: MatchConfig) -> DataFrame:
+    """Every window that is a copy of one of ``items``, of which ``n_items`` has the number by length."""
+    total, shortest, longest = sum(n_items.values()), min(n_items), max(n_items)
+    placed = ["item", "n_words", "shelf"]
+    bags = saved(_shingles(items, placed, config).groupBy(*placed, "shingle").agg(F.count("*").alias("in_item")))
+    weights = broadcast_if_small(bags.groupBy("shingle").agg(_weight(total, F.count("*")).alias("weight")))
+
+    tiles = saved(_tiles(texts, BloomFilter.of(weights.select("shingle")), shortest, longest, config))
+    lookups = _shingles(tiles, _TILE, config).join(_signposts(bags, weights, config), "shingle").drop("shingle")
+    probed = saved(tiles.join(lookups.drop("position").distinct(), _TILE))
+    meetings = _block_matches(probed, items, Counters(_TILE_WORDS + 2 * longest), config)
+    candidates = saved(meetings.where(F.col("distance") <= config.radius).distinct())
+    return _verified(candidates, tiles, bags.drop("n_words", "shelf"), weights, _weight(total, F.lit(0)), config)
+
+
+def _signposts(bags: DataFrame, weights: DataFrame, config: MatchConfig) -> DataFrame:
+    """The shelves to which each ``shingle`` points.
+
+    They are those of the items whose rarest shingles it is among: so many that the rest weigh too little for a match.
+    """
+    own_weight = F.col("weight") * F.col("in_item")
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    needed = (config.min_similarity - _ROUNDING) * F.sum(own_weight).over(Window.partitionBy("item"))
+    ranked = bags.join(weights, "shingle").withColumn("is_rare", F.sum(own_weight).over(commonest_first) >= needed)
+    return broadcast_if_small(ranked.where("is_rare").select("shingle", "n_words", "shelf").distinct())
+
+
 def _weight(n_items: int, n_holding: Column) -> Column:
     """A shingle's inverse item frequency. Whole numbers make the sums exact in any order."""
     return F.round(1000 * F.log1p((n_items + 1) / (n_holding + 1))).cast("long")
@@ -114,7 +158,7 @@ def _shingles(rows: DataFrame, keep: list[str], config: MatchConfig) -> DataFram
     return runs.select(*keep, "position", F.xxhash64("run").alias("shingle"))
 
 
-def _tiles(texts: DataFrame, weights: DataFrame, shortest: int, longest: int, config: MatchConfig) -> DataFrame:
+def _tiles(texts: DataFrame, benchmark: BloomFilter, shortest: int, longest: int, config: MatchConfig) -> DataFrame:
     """The stretches of text in which a similar window can start: ``first_word``, ``n_starts`` and ``words``.
 
     Number a document's known shingles, and give each the balance ``number - min_similarity * position``. A
@@ -124,7 +168,7 @@ def _tiles(texts: DataFrame, weights: DataFrame, shortest: int, longest: int, co
     share, position = config.min_similarity, F.col("position")
     n_needed = max(1, math.ceil(share * (shortest - config.shingle_words + 1) - _ROUNDING))
     shingles = _shingles(texts.select(*DOC_KEY, words_of(F.col("text")).alias("words")), DOC_KEY, config)
-    known = shingles.join(weights, "shingle", "left_semi").select(*DOC_KEY, "position").distinct()
+    known = _by_document(shingles.where(benchmark.might_contain("shingle")))
 
     backwards = Window.partitionBy(*DOC_KEY).orderBy(position.desc())
     known = known.withColumn("balance", -F.row_number().over(backwards) - share * position)
@@ -151,29 +195,38 @@ def _tiles(texts: DataFrame, weights: DataFrame, shortest: int, longest: int, co
     return suspects.select(*DOC_KEY, "id", F.inline(F.transform("spans", with_words)))
 
 
-def _near_fingerprints(tiles: DataFrame, items: DataFrame, lengths: list[int], config: MatchConfig) -> DataFrame:
-    """Each window of the tiles with each ``item`` of its length whose fingerprint is within the radius."""
-    counters, blocks = Counters(_TILE_WORDS + 2 * lengths[-1]), HammingBlocks(config.radius, config.n_blocks)
+def _by_document(positions: DataFrame) -> DataFrame:
+    """Each document's distinct positions, brought together. They are shuffled as bits, 64 to a row."""
+    position, bit = F.col("position"), F.col("bit")
+    as_bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    masks = positions.groupBy(*DOC_KEY, (position - position % 64).alias("base")).agg(F.bit_or(as_bit).alias("mask"))
+    bits = spread(masks, *DOC_KEY).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return bits.where(F.getbit("mask", bit) == 1).select(*DOC_KEY, (F.col("base") + bit).alias("position"))
+
+
+def _block_matches(probed: DataFrame, items: DataFrame, counters: Counters, config: MatchConfig) -> DataFrame:
+    """The ``distance`` of each window of a tile to each ``item`` on a shelf that it probes, if a block is near."""
+    blocks, shelf = HammingBlocks(config.radius, config.n_blocks), ["n_words", "shelf"]
     table, n_words, offset = F.col("table"), F.col("n_words"), F.col("offset")
-    slot = (n_words.cast("long") * blocks.n_keys + F.col("key")).alias("slot")
+    slot = F.xxhash64(*shelf, "key").alias("slot")
 
-    item_prints = _counted(items, ["item", "n_words"], counters).select(
-        "item", "n_words", counters.fingerprint(table[0], table[n_words]).alias("item_print")
+    wanted = items.join(probed.select(shelf).distinct(), shelf, "left_semi")
+    item_prints = _counted(wanted, ["item", *shelf], counters).select(
+        "item", *shelf, counters.fingerprint(table[0], table[n_words]).alias("item_print")
     )
     keyed = saved(item_prints).withColumn("key", F.explode(blocks.nearby_keys(F.col("item_print"))))
     index = broadcast_if_small(keyed.select(slot, "item", "item_print"))
 
+    stretches = probed.withColumn("words", F.slice("words", 1, F.col("n_starts") + n_words - 1))
     windows = (
-        _counted(tiles, [*_TILE, "n_starts"], counters)
+        _counted(stretches, [*_TILE, "n_starts", *shelf], counters)
         .select("*", F.posexplode(F.slice(table, 1, F.col("n_starts"))).alias("offset", "before"))
-        .withColumn("n_words", F.explode(F.lit(lengths)))
         .withColumn("after", F.explode(F.slice(table, offset + n_words + 1, 1)))
-        .select(*_WINDOW, counters.fingerprint(F.col("before"), F.col("after")).alias("print"))
+        .select(*_WINDOW, "shelf", counters.fingerprint(F.col("before"), F.col("after")).alias("print"))
     )
     probes = windows.withColumn("key", F.explode(blocks.keys(F.col("print")))).withColumn("slot", slot)
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    near = probes.join(index, "slot").where(distance <= config.radius)
-    return near.select(*_WINDOW, "item", distance.alias("distance")).distinct()
+    return probes.join(index, "slot").select(*_WINDOW, "item", distance.alias("distance"))
 
 
 def _counted(rows: DataFrame, key: list[str], counters: Counters) -> DataFrame:
