@@ -4,14 +4,15 @@ A vector's offset from the mean is rotated at random, and the signs of the resul
 two correction scalars the code gives an unbiased estimate of any inner product, and a bound on that
 estimate's error. Only vectors whose bound lets them reach a query's best are reranked exactly.
 
-Vectors and queries are cut into blocks by a hash of their id, and each pair of blocks is one small
-group. No group grows with the table, and equal vectors do not gather in one.
+Codes and queries are cut into blocks by a hash of their id, and each pair of blocks is one tile of bounded
+size. Tiles hold no candidate's vector. A first pass over them finds each query's likeliest neighbours, whose
+exact scores set a floor. A second finds all whose bound reaches it, and only their vectors are joined in.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,9 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapline.llm.frames import limit_batches, saved
+from gapline.operators.joins import broadcast_if_small
 
 _CODES = "id long, vector array<double>, code binary, scale double, spread double"
-_VALUES_AT_ONCE = 2**19
+_VALUES_AT_ONCE = 2**21
+
+# Chooses rows and columns, given some queries, their matrix of estimates and each code's error bound per unit query.
+_Chooser = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -33,14 +38,16 @@ class SearchConfig:
     """The size of the codes and blocks, and how far the error bound reaches.
 
     A code has a bit per dimension, and at least ``min_code_bits``. The bound spans ``confidence`` standard
-    errors; 3 lets a true neighbour slip about once in a thousand times at worst. A block holds about
-    ``block_values`` vector components, and never much more than ``block_rows`` vectors.
+    errors; 3 lets a true neighbour slip about once in a thousand times at worst. A block of queries holds about
+    ``block_values`` vector components, and never much more than ``block_rows`` vectors. A block of codes has
+    ``codes_per_query`` times as many rows.
     """
 
-    min_code_bits: int = 256
+    min_code_bits: int = 512
     confidence: float = 3.0
     block_values: int = 2**20
     block_rows: int = 8192
+    codes_per_query: int = 8
     seed: int = 42
 
 
@@ -66,14 +73,16 @@ class Quantizer:
         spread = np.sqrt(np.maximum(scale**2 * n_bits - squared_norm, 0) / (n_bits - 1))
         return np.packbits(rotated > 0, axis=1), scale, spread
 
-    def estimate(self, queries: np.ndarray, signs: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        """The estimated inner products of queries (rows) and vectors (columns), from their ``signs_of``."""
-        return (queries @ self.rotation).astype(np.float32) @ signs.T * scale + (queries @ self.centre)[:, None]
-
+    def directions(self, codes: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """Packed bits as scaled signs, rotated back. That is done once per code, not once per query."""
+        rotation, step = self.rotation.T.astype(np.float32), max(1, _VALUES_AT_ONCE // self.rotation.shape[1])
+        stretches = np.split(codes, range(step, len(codes), step))
+        signs = (np.unpackbits(some, axis=1).astype(np.float32) * 2 - 1 for some in stretches)
+        return np.concatenate([some @ rotation for some in signs]) * scale[:, None]
 
-def signs_of(codes: np.ndarray) -> np.ndarray:
-    """Packed bits as 1 and -1, so that one matrix product serves a whole block of queries."""
-    return np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
+    def estimate(self, queries: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        """The estimated inner products of queries (rows) and vectors (columns), from their ``directions``."""
+        return queries @ directions.T + (queries @ self.centre)[:, None]
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,43 +104,69 @@ class CodeIndex:
     ) -> CodeIndex:
         """Index all rows with an integer id.
 
-        A vector takes no part if it is NULL, empty or zero, or holds a NULL or non-finite component. Of
-        the rows that share an id, the greatest vector counts. Shorter vectors are padded with zeros.
+        A vector takes no part if it is NULL, empty or zero, or holds a NULL or non-finite component. Of the rows
+        that share an id, the greatest vector counts. The index has the commonest length of the vectors, the greater
+        on a tie. Shorter ones are padded with zeros; a longer one is from another space and is no candidate.
         """
         vectors = saved(_usable(rows, id_col, vector_col))
-        size, dimension = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        lengths = dict(vectors.groupBy(F.size("vector")).count().collect())
+        dimension = max(lengths, key=lambda length: (lengths[length], length), default=0)
+        size = sum(n for length, n in lengths.items() if length <= dimension)
         centre = np.zeros(1)
         if size:
-            vectors = vectors.withColumn("vector", _resized(dimension))
+            vectors = vectors.where(F.size("vector") <= dimension).withColumn("vector", _resized(dimension))
             centre = vectors.agg(Summarizer.mean(array_to_vector("vector"))).first()[0].toArray()
         quantizer = Quantizer.around(centre, config)
         limit_batches(rows.sparkSession)
-        return cls(saved(vectors.mapInArrow(partial(_encode, quantizer), _CODES)), size, quantizer, config)
+        codes = vectors.mapInArrow(partial(_encode, quantizer), _CODES).withColumn("digest", F.xxhash64("vector"))
+        return cls(saved(codes), size, quantizer, config)
 
     def search(self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
         """Each query's ``k`` nearest vectors, or all if there are fewer: query_id, rank, vec_id and score.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. The vector
-        with the query's own id is no candidate. Odd queries are treated like odd rows in ``build``.
+        with the query's own id is no candidate. Odd queries are treated like odd rows in ``build``. Without
+        queries or candidates there are no rows.
         """
         if k < 1:
             raise ValueError("A search needs at least one neighbour per query")
         dimension = len(self.quantizer.centre)
         asked = saved(_usable(queries, id_col, vector_col).withColumn("vector", _resized(dimension)))
         block_rows = min(self.config.block_rows, self.config.block_values / dimension)
-        n_code_blocks, n_query_blocks = (max(1, math.ceil(size / block_rows)) for size in (self.size, asked.count()))
-        code_tiles = _tiles(self.codes, "code_block", n_code_blocks, "query_block", n_query_blocks)
-        query_tiles = _tiles(asked, "query_block", n_query_blocks, "code_block", n_code_blocks)
-        quantizer, confidence = self.quantizer, self.config.confidence
+        n_query_blocks = max(1, math.ceil(asked.count() / block_rows))
+        n_code_blocks = max(1, math.ceil(self.size / block_rows / self.config.codes_per_query))
+        code_tiles = _tiles(self._distinct_codes(k + 1), "code_block", n_code_blocks, "query_block", n_query_blocks)
+        query_vectors = broadcast_if_small(asked.toDF("query_id", "query"))
+        quantizer, confidence, tile = self.quantizer, self.config.confidence, ("query_block", "code_block")
+
+        def scan_codes(query_rows: DataFrame, choose: _Chooser) -> DataFrame:
+            def search_tile(query_block: pa.Table, code_block: pa.Table) -> pa.Table:
+                return _search_tile(query_block, code_block, quantizer, confidence, choose)
+
+            query_tiles = _tiles(query_rows, "query_block", n_query_blocks, "code_block", n_code_blocks)
+            tiles = query_tiles.groupBy(*tile).cogroup(code_tiles.groupBy(*tile))
+            return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+        def reranked(pairs: DataFrame) -> DataFrame:
+            vectors = self.codes.select(F.col("id").alias("vec_id"), "vector")
+            product = F.aggregate(F.zip_with("query", "vector", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+            both = pairs.join(vectors, "vec_id").join(query_vectors, "query_id")
+            return _best(both.withColumn("score", product), k)
 
-        def search_tile(query_block: pa.Table, code_block: pa.Table) -> pa.Table:
-            return _search_block(query_block, code_block, quantizer, confidence, k)
+        seeds = reranked(_best(scan_codes(asked, partial(_likeliest, 2 * k + 1)), 2 * k))
+        floors = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        return reranked(scan_codes(asked.join(saved(floors), "id", "left"), _within_bound))
 
-        tile = ("query_block", "code_block")
-        tiles = query_tiles.groupBy(*tile).cogroup(code_tiles.groupBy(*tile))
-        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def _distinct_codes(self, n_copies: int) -> DataFrame:
+        """Ids, codes and scalars. Equal vectors tie, so of a crowd only the first ``n_copies`` ids can be found."""
+        copy_no = F.row_number().over(Window.partitionBy("digest", "code").orderBy("id"))
+        numbered = self.codes.select("id", "code", "scale", "spread", copy_no.alias("copy_no"))
+        return numbered.where(F.col("copy_no") <= n_copies).drop("copy_no")
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -163,42 +198,34 @@ def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch([*batch.columns, packed, scale, spread], [*batch.column_names, "code", "scale", "spread"])
 
 
-def _search_block(queries: pa.Table, codes: pa.Table, quantizer: Quantizer, confidence: float, k: int) -> pa.Table:
-    """For each of a block of queries, the best ``k`` of a block of vectors."""
+def _search_tile(
+    queries: pa.Table, codes: pa.Table, quantizer: Quantizer, confidence: float, choose: _Chooser
+) -> pa.Table:
+    """The chosen pairs of a block of queries and a block of codes, with their estimates as ``score``."""
     found = [pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
     if not len(codes):
         return found[0]
     ids, scale, spread = (codes[name].to_numpy() for name in ("id", "scale", "spread"))
-    vectors = _matrix(codes["vector"].combine_chunks())
-    signs = signs_of(np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8).reshape(len(codes), -1))
-    # A code that is exact has no error, but its estimate is still rounded to single precision.
-    margin = confidence * spread + 1e-5 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
-    n_seeds = min(2 * k + 1, len(ids))
+    bits = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8).reshape(len(codes), -1)
+    directions = quantizer.directions(bits, scale)
+    # A code that is exact has no error, but its direction is still rounded to single precision.
+    margin = confidence * spread + 1e-5 * (np.linalg.norm(directions, axis=1) + np.linalg.norm(quantizer.centre))
 
     for batch in filter(len, queries.to_batches(max(1, _VALUES_AT_ONCE // len(ids)))):
-        query_ids, asked = batch["id"].to_numpy(), _matrix(batch["vector"])
-        estimates = quantizer.estimate(asked, signs, scale)
-        is_other = ids != query_ids[:, None]
-
-        # The exact scores of the likeliest vectors give a floor that each of the best k must reach.
-        seeds = np.argpartition(estimates, -n_seeds, axis=1)[:, -n_seeds:].ravel()
-        rows = np.arange(len(asked)).repeat(n_seeds)
-        seed_scores = np.where(is_other[rows, seeds], _inner_products(asked, rows, vectors, seeds), -np.inf)
-        floor = np.sort(seed_scores.reshape(-1, n_seeds), axis=1)[:, [max(0, n_seeds - k)]]
-
-        upper_bounds = estimates + np.outer(np.linalg.norm(asked, axis=1), margin)
-        rows, columns = np.nonzero(is_other & ~(upper_bounds < floor))
-        scores = _inner_products(asked, rows, vectors, columns)
-        order = np.lexsort((ids[columns], -scores, rows))
-        best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-        found.append(pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]}))
+        estimates = quantizer.estimate(_matrix(batch["vector"]), directions)
+        rows, columns = choose(batch, estimates, margin)
+        pairs = {"query_id": batch["id"].to_numpy()[rows], "vec_id": ids[columns], "score": estimates[rows, columns]}
+        found.append(pa.table(pairs).filter(pairs["query_id"] != pairs["vec_id"]))
     return pa.concat_tables(found)
 
 
-def _inner_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Of the chosen pairs. Each is summed by itself, so that equal vectors tie exactly in any block."""
-    products, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // left.shape[1])
-    for start in range(0, len(rows), step):
-        pairs = slice(start, start + step)
-        products[pairs] = (left[rows[pairs]] * right[columns[pairs]]).sum(axis=1)
-    return products
+def _likeliest(n: int, queries: pa.RecordBatch, estimates: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` highest estimates of each query."""
+    n = min(n, estimates.shape[1])
+    return np.arange(len(queries)).repeat(n), np.argpartition(estimates, -n, axis=1)[:, -n:].ravel()
+
+
+def _within_bound(queries: pa.RecordBatch, estimates: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The estimates whose error bound reaches the query's ``floor``; all of them for a query without one."""
+    upper_bounds = estimates + np.outer(np.linalg.norm(_matrix(queries["vector"]), axis=1), margin)
+    return np.nonzero(~(upper_bounds < queries["floor"].to_numpy(zero_copy_only=False)[:, None]))

@@ -7,8 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from gapline.llm import queries
-from gapline.llm.neighbours import CodeIndex, Quantizer, SearchConfig, signs_of
+from gapline.llm import neighbours, queries
+from gapline.llm.neighbours import CodeIndex, Quantizer, SearchConfig
 from gapline.llm.tables import read_table
 from gapline.operators.reshape import small_table
 from tests.llm.corpora import unordered, with_clashes
@@ -39,7 +39,8 @@ def test_recall_across_many_blocks_of_skewed_vectors(spark):
     random = np.random.default_rng(0)
     vectors = (random.normal(size=(1500, 21)) * np.geomspace(5, 0.1, 21) + 3) * random.lognormal(size=(1500, 1))
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = CodeIndex.build(rows, SearchConfig(block_rows=200)).search(rows.where("vec_id < 500"), k=5)
+    index = CodeIndex.build(rows, SearchConfig(block_rows=200, codes_per_query=1))
+    found = index.search(rows.where("vec_id < 500"), k=5)
     assert_close_to_exact(found, vectors, range(500), 5)
 
 
@@ -48,9 +49,9 @@ def test_estimates_are_unbiased_and_their_bound_holds_and_prunes():
     vectors, asked = random.normal(size=(5000, 64)) + 1, random.normal(size=(50, 64))
     quantizer = Quantizer.around(vectors.mean(axis=0), SearchConfig())
     codes, scale, spread = quantizer.encode(vectors)
-    estimates, exact = quantizer.estimate(asked, signs_of(codes), scale), asked @ vectors.T
+    estimates, exact = quantizer.estimate(asked, quantizer.directions(codes, scale)), asked @ vectors.T
     margins = 3 * np.outer(np.linalg.norm(asked, axis=1), spread)
-    assert codes.shape == (5000, 32)
+    assert codes.shape == (5000, 64)
     assert np.polyfit(exact.ravel(), estimates.ravel(), 1) == pytest.approx([1, 0], abs=0.02)
     assert (np.abs(estimates - exact) <= margins).mean() > 0.995
     assert (estimates + margins >= np.sort(exact)[:, [-20]]).mean() < 0.1
@@ -66,10 +67,20 @@ def test_odd_vectors_ties_and_few_candidates(spark):
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     rows = embeddings(spark, [(number, [0.1, 0.7, -0.3]) for number in range(400)])
-    found = CodeIndex.build(rows, SearchConfig(block_values=300)).search(rows.where("vec_id = 1"), k=3)
+    index = CodeIndex.build(rows, SearchConfig(block_values=300, codes_per_query=1))
+    found = index.search(rows.where("vec_id = 1"), k=3)
     assert [row.vec_id for row in found.sort("rank").collect()] == [0, 2, 3]
 
 
+def test_an_overlong_vector_is_no_candidate_and_tiles_hold_codes_alone(spark, monkeypatch):
+    tiled, tile = [], neighbours._tiles
+    monkeypatch.setattr(neighbours, "_tiles", lambda rows, *blocks: tiled.append(rows.columns) or tile(rows, *blocks))
+    rows = embeddings(spark, [(1, [1, 0]), (2, [2, 1]), (3, [9] * 50_000)])
+    index = CodeIndex.build(rows)
+    assert unordered(index.search(rows, k=1).collect()) == [(1, 1, 2, 2), (2, 1, 1, 2), (3, 1, 2, 27)]
+    assert len(index.quantizer.centre) == 2 and tiled[0] == ["id", "code", "scale", "spread"]
+
+
 def test_empty_tables(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     for rows, asked in ((none, one), (one, none), (one, one)):
