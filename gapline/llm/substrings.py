@@ -72,7 +72,8 @@ def repeated_hashes(texts: DataFrame, window_words: int) -> DataFrame:
         return pa.table(pack_pairs(bucket_of(ids, n_buckets), fingerprints, ids))
 
     windows = texts.mapInArrow(partial(bucketed_windows, window_words, n_buckets), PACKED_PAIRS)
-    return per_bucket(per_bucket(windows, send_repeats_home, PACKED_PAIRS), _hashes_by_id, "id long, hashes array<long>")
+    repeats = per_bucket(windows, send_repeats_home, PACKED_PAIRS)
+    return per_bucket(repeats, _hashes_by_id, "id long, hashes array<long>")
 
 
 def bucketed_windows(window_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

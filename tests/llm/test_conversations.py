@@ -62,7 +62,8 @@ def test_every_shard_size_gives_the_trie_of_all_prefixes(spark, shard_turns):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, None, None), (2, 5, "", ""), (None, 0, "user", "lost"), (3, 0, "a", "b:c"), (4, 0, "a:b", "c")]
     rows += [(5, 0, "user", "b"), (5, 0, "user", "a"), (5, None, "user", "z"), *[(6, 1, "user", "twice")] * 2]
-    rows += [(7, turn, "user", text) for turn, text in enumerate("za")] + [(n, 0, "x", prose(1, 90_000)) for n in (8, 9)]
+    rows += [(7, turn, "user", text) for turn, text in enumerate("za")]
+    rows += [(n, 0, "x", prose(1, 90_000)) for n in (8, 9)]
     turns = with_clashes(small_table(spark, rows, TURNS)).selectExpr("*", "1 AS path", "2 AS placed")
     assert unordered(prefix_trie(turn_paths(turns), 4).collect()) == unordered(brute_force(in_order(rows)))
     assert prefix_trie(turn_paths(small_table(spark, [], TURNS))).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -103,3 +104,20 @@ def test_odd_rows_hold_no_secrets_and_stay_as_they_are(odd_docs, no_docs):
     assert [row.secrets for row in scanner.find(odd_docs).collect()] == [[]] * len(odd_rows())
     assert unordered(scanner.redact(odd_docs).collect()) == unordered(odd_docs.collect())
     assert SecretScanner.calibrate(no_docs).find(no_docs).collect() == []
+
+
+def test_the_sample_matches_a_plain_scan(sample, sample_texts):
+    def plain(text):
+        assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+        rules = [("assign", assigned, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+        found = [
+            [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least]
+            for kind, pattern, least in rules
+        ]
+        listed = ",".join(":".join(map(str, span)) for span in sorted(sum(found, []), key=lambda span: span[1]))
+        return *map(len, found), hashlib.sha256(listed.encode()).hexdigest()
+
+    expected = [(id_, *plain(text)) for id_, text in sample_texts.items()]
+    assert any(sum(row[1:4]) for row in expected)
+    found = queries.secret_spans(sample.spark, sample.root).collect()
+    assert unordered(row[:5] for row in found) == unordered(expected)
