@@ -47,7 +47,8 @@ def near_duplicate_groups(
 
     A row is kept if its id is that of its group. A NULL text, or one without words, has no shingles and
     no links. Rows are linked by their texts alone, so repeated rows get the same result, and rows that
-    merely share an id do not. A NULL id names a group only if the group has no other.
+    merely share an id do not. A NULL id names a group only if the group has no other. An empty table gives
+    an empty one.
     """
     grouped = _grouped(docs, shingle_words, hasher, id_col, text_col)
     return grouped.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")

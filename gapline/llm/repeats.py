@@ -52,7 +52,7 @@ def remove_repeats(
 
     A byte is removed if it lies in a string of ``length`` bytes of the UTF-8 text that also starts anywhere
     else, in any row. All copies go, and matches never cross rows. A NULL text is empty. Every row is
-    returned whatever its id; a repeated row is a copy like any other.
+    returned whatever its id; a repeated row is a copy like any other. An empty table gives an empty one.
     """
     spans = repeated_spans(docs.select(*doc_key(id_col, text_col), utf8(text_col).alias("text")), length, shard_bytes)
     per_doc = spans.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))

@@ -68,7 +68,8 @@ class SecretScanner:
     ) -> SecretScanner:
         """Test all tokens of ``min_length`` or more characters in all texts, and set the thresholds.
 
-        Only counts by encoding, length class and level are shuffled, and the grid bounds their number.
+        Only counts by encoding, length class and level are shuffled, and the grid bounds their number. An empty
+        table sets no threshold, and scanning one gives an empty one.
         """
         limit_batches(docs.sparkSession)
         texts = docs.select(utf8(text_col).alias("text"))

@@ -30,7 +30,8 @@ def assign_shards(
 
     The texts of a shard take at most ``max_bytes``; only a document that is larger by itself exceeds that,
     alone in its shard. The hash covers id and text, NULL ones too, and a NULL text has no bytes. Repeats
-    of one row stay together while they fit, and are otherwise dealt out like distinct documents.
+    of one row stay together while they fit, and are otherwise dealt out like distinct documents. An empty
+    table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("A shard must hold at least one byte")

@@ -55,7 +55,10 @@ class BytePairTokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, docs: DataFrame, text_col: str = "text", output: str = "token_ids") -> DataFrame:
-        """Add or replace column ``output``: the ids of each row's whole text, none for a NULL or empty one."""
+        """Add or replace column ``output``: the ids of each row's whole text, none for a NULL or empty one.
+
+        Every row comes back once, so an empty table gives an empty one.
+        """
         # Without this mark, Catalyst would encode a text again for every Python function that reads its ids.
         encode_once = per_batch(docs.sparkSession, self.encode_batch, "array<int>").asNondeterministic()
         return docs.withColumn(output, encode_once(utf8(text_col)))

@@ -41,6 +41,16 @@ def test_copies_and_leaks_go(run):
     assert run("decontaminate", input=(docs, DOCS), benchmark=(docs[:1], "item_id long, text string")) == docs[2:]
 
 
+def test_seen_passages_collocations_and_shared_openings(run):
+    docs = [(1, prose(1, 60)), (2, f"{prose(1, 60)} new")]
+    assert [row.kept_text for row in run("remove-seen-passages", input=(docs, DOCS))] == [docs[0][1], "new"]
+    (phrase,) = run("collocations", input=([("en", "Ice cream. " * 10)], "lang string, text string"))
+    assert phrase == ("en", 1, "ice cream", 10, 10, 10, 20, 1_000_000)
+    # The chat turns are made up for the test.
+    turns = [(n, 0, "user", "hi there") for n in (1, 2)], "conv_id long, turn int, role string, text string"
+    assert [(node.depth, node.saved_tokens) for node in run("prefix-trie", input=turns)] == [(0, 2), (1, 2)]
+
+
 def test_shards_and_neighbours(run):
     assert len({row.shard for row in run("shard", "--max-bytes=3", input=([(1, "abc"), (2, "def")], DOCS))}) == 2
     vectors, schema = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>"
