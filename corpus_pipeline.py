@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the tables ``documents``, ``labels`` and ``benchmark``. All but the last return their input's columns.
+Every stage gives an empty table for an empty one, and passes further columns through whatever their names.
 """
 
 from __future__ import annotations
