@@ -6,6 +6,7 @@ A step is thus two array lookups, which NumPy takes for millions of positions to
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -42,14 +43,20 @@ class DoubleArrayTrie(NamedTuple):
         # A step beyond either end lands on the root's slot or on this last one, and neither is a child.
         return cls(*(part.astype(np.int32) for part in (base, np.append(check, UNKNOWN), states)))
 
-    def match(self, codes: np.ndarray, starts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those ``starts`` at which one of the phrases begins in ``codes``, and its accepting state.
+    def first_codes(self) -> np.ndarray:
+        """The codes with which the phrases begin."""
+        return np.flatnonzero(self.check == ROOT) - self.base[ROOT]
 
-        ``n_words`` is the length of the phrases. A word that is in none of them has the code ``UNKNOWN``.
+    def match(
+        self, codes_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, n_words: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those ``starts`` at which one of the phrases, all ``n_words`` long, begins, and its accepting state.
+
+        ``codes_at`` gives the codes of the text's words at some positions; ``UNKNOWN`` for a word in no phrase.
         """
         states = np.full(len(starts), ROOT, np.int32)
         for level in range(n_words):
-            slots = self.base.take(states) + codes[level:].take(starts)
+            slots = self.base.take(states) + codes_at(starts + level)
             alive = np.flatnonzero(self.check.take(slots, mode="clip") == states)
             starts, states = starts.take(alive), slots.take(alive)
         return starts, states

@@ -100,7 +100,7 @@ def frequent_phrases(texts: DataFrame, config: CountConfig = CountConfig()) -> D
     any word, so its count is the number of words.
     """
     limit_batches(texts.sparkSession)
-    n_buckets = bucket_count(texts)
+    texts, n_buckets = texts.select("lang", "text"), bucket_count(texts)
     levels = [saved(_shuffled_counts(texts, 1, config))]
     candidates = levels[0].where(F.col("phrase") != "")
     for n_words in range(1, config.max_words + 1):
@@ -123,22 +123,22 @@ class _Level(NamedTuple):
     config: CountConfig
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    """The words of a partition by language, some megabytes of text at a time."""
-    rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()))
+def _chunks(batches: Iterator[pa.RecordBatch], n_bytes: int = _CHUNK_BYTES) -> Iterator[dict[str, list[bytes]]]:
+    """The texts or phrases of a partition by language, about ``n_bytes`` at a time. No piece is ever cut."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     cut = ((lang, stretch) for lang, text in rows for stretch in stretches(text, _PIECE_END))
-    for chunk in gathered(cut, lambda row: len(row[1]), _CHUNK_BYTES):
+    for chunk in gathered(cut, lambda row: len(row[1]), n_bytes):
         by_lang = defaultdict(list)
         for lang, stretch in chunk:
             by_lang[lang].append(stretch)
-        yield from ((lang, Words.of(own)) for lang, own in by_lang.items())
+        yield by_lang
 
 
 def _shuffled_counts(texts: DataFrame, n_words: int, config: CountConfig) -> DataFrame:
     """The frequent phrases of one length, without knowing any candidates."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _chunks(batches):
+        for lang, words in ((lang, Words.of(own)) for chunk in _chunks(batches) for lang, own in chunk.items()):
             starts, space = words.starts(n_words), pa.scalar(b" ", pa.large_binary())
             phrases = pc.binary_join_element_wise(*(words.values.take(starts + n) for n in range(n_words)), space)
             distinct, counts = pc.value_counts(phrases).flatten()
@@ -153,15 +153,11 @@ def _shuffled_counts(texts: DataFrame, n_words: int, config: CountConfig) -> Dat
 
 
 def _tries(candidates: DataFrame, config: CountConfig) -> DataFrame:
-    """One row per trie. Each holds a sorted range of one language's candidates, so few positions get far in it."""
+    """One row per trie. Each holds a sorted range of one language's candidates."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()))
-        for some in gathered(rows, lambda row: len(row[1]), config.trie_bytes):
-            by_lang = defaultdict(list)
-            for lang, phrase in some:
-                by_lang[lang].append(phrase)
-            for lang, phrases in by_lang.items():
+        for chunk in _chunks(batches, config.trie_bytes):
+            for lang, phrases in chunk.items():
                 codes: dict[bytes, int] = {}
                 encoded = [[codes.setdefault(word, len(codes)) for word in phrase.split(b" ")] for phrase in phrases]
                 arrays = (part.tobytes() for part in DoubleArrayTrie.build(np.array(encoded)))
@@ -208,46 +204,50 @@ def _count_level(texts: DataFrame, tries: DataFrame, level: _Level) -> tuple[Dat
 
 
 class _Matcher:
-    """All tries of one language. A text's words are looked up once, and then recoded for each trie."""
+    """All tries of one language.
+
+    A text's words are looked up once, in the sorted words of all tries, and its positions are sorted by word. As a
+    trie holds a sorted range of phrases, it starts from just one range of positions, however many tries there are.
+    """
 
     def __init__(self, shipped: Sequence[Broadcast]) -> None:
         self._first_numbers, alphabets, *arrays = zip(*(trie.value for trie in shipped))
         self._tries = [DoubleArrayTrie(*(np.frombuffer(part, np.int32) for part in parts)) for parts in zip(*arrays)]
         split = pc.split_pattern(pa.array(alphabets, pa.large_binary()), b" ")
-        encoded = split.values.dictionary_encode()
-        self._vocabulary = encoded.dictionary
-        self._alphabets = np.split(encoded.indices.to_numpy(), split.offsets.to_numpy()[1:-1])
+        distinct = split.values.unique()
+        self._vocabulary = distinct.take(pc.sort_indices(distinct))
+        ids = pc.index_in(split.values, self._vocabulary).to_numpy()
+        self._alphabets = np.split(ids, split.offsets.to_numpy()[1:-1])
 
-    def match(self, words: Words, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of the candidate at each position, and the numbers and counts of all that occur."""
+    def tally(self, words: Words, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys with their amounts: the counts of the candidates and, below the last level, votes for longer ones."""
         ids = pc.index_in(words.values, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        starts, at_position, numbers, counts = words.starts(n_words), np.full(len(ids), UNKNOWN), [], []
+        starts, at_position = words.starts(level.n_words), np.full(len(ids), UNKNOWN)
+        first_ids, starts = np.divmod(np.sort(ids[starts].astype(np.int64) << 32 | starts), 2**32)
+        codes = np.full(len(self._vocabulary) + 1, UNKNOWN, np.int32)
         for first, alphabet, trie in zip(self._first_numbers, self._alphabets, self._tries):
-            codes = np.full(len(self._vocabulary) + 1, UNKNOWN, np.int32)
+            openers = alphabet[trie.first_codes()]
+            own_starts = starts[slice(*first_ids.searchsorted([openers.min(), openers.max() + 1]))]
             codes[alphabet] = np.arange(len(alphabet))
-            found, states = trie.match(codes.take(ids), starts, n_words)
+            found, states = trie.match(lambda positions: codes.take(ids.take(positions)), own_starts, level.n_words)
+            codes[alphabet] = UNKNOWN
             at_position[found] = first + trie.phrase_numbers(states)
-            tally = trie.counts(states)
-            numbers.append(first + np.flatnonzero(tally))
-            counts.append(tally[tally > 0])
-        return at_position, np.concatenate(numbers), np.concatenate(counts)
+            counts = trie.counts(states)
+            yield (first + np.flatnonzero(counts)) << 32 | _ITSELF, counts[counts > 0]
+        if level.n_words < level.config.max_words:
+            here, following = at_position[:-1], at_position[1:]
+            overlap = (here != UNKNOWN) & (following != UNKNOWN) & words.continues[:-1]
+            longer, votes = np.unique(here[overlap] << 32 | following[overlap], return_counts=True)
+            yield longer, np.minimum(votes, level.config.min_count)
 
 
 def _tally_partition(
     shipped: dict[str, list[Broadcast]], level: _Level, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each chunk's counts of the candidates and, below the last level, its votes for longer ones."""
     matchers: dict[str, _Matcher] = {}
-    for lang, words in _chunks(batches):
-        if lang not in shipped:
-            continue
-        if lang not in matchers:
-            matchers[lang] = _Matcher(shipped[lang])
-        at_position, numbers, counts = matchers[lang].match(words, level.n_words)
-        keys = numbers << 32 | _ITSELF
-        if level.n_words < level.config.max_words:
-            here, following = at_position[:-1], at_position[1:]
-            overlap = (here != UNKNOWN) & (following != UNKNOWN) & words.continues[:-1]
-            longer, votes = np.unique(here[overlap] << 32 | following[overlap], return_counts=True)
-            keys, counts = np.append(keys, longer), np.append(counts, np.minimum(votes, level.config.min_count))
-        yield pack_pairs(bucket_of(keys, level.n_buckets), keys, counts)
+    for chunk in _chunks(batches):
+        langs = sorted(chunk.keys() & shipped.keys())
+        matchers |= {lang: _Matcher(shipped[lang]) for lang in langs if lang not in matchers}
+        if tallies := [part for lang in langs for part in matchers[lang].tally(Words.of(chunk[lang]), level)]:
+            keys, amounts = map(np.concatenate, zip(*tallies))
+            yield pack_pairs(bucket_of(keys, level.n_buckets), keys, amounts)

@@ -100,7 +100,7 @@ def test_scores_are_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spar
 def test_the_trie_accepts_its_phrases_and_nothing_else(phrases, text):
     phrases, windows = list(phrases), list(zip(text, text[1:], text[2:]))
     trie = DoubleArrayTrie.build(np.array(phrases))
-    starts, states = trie.match(np.array(text), np.arange(len(windows)), 3)
+    starts, states = trie.match(np.array(text).take, np.arange(len(windows)), 3)
     found = [(start, phrases[number]) for start, number in zip(starts, trie.phrase_numbers(states))]
     assert found == [(start, window) for start, window in enumerate(windows) if window in phrases]
     assert trie.counts(states).tolist() == [windows.count(phrase) for phrase in phrases]
