@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +29,16 @@ from gapline.llm.frames import limit_batches, per_batch, saved, utf8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Negative coefficients that make up no more than this share of all are simply left out.
+_NEGLIGIBLE_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class ToxicityConfig:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the sample of labelled documents. Of their hashed n-grams, the model takes all
-    that lean to toxic texts with a G statistic of ``min_evidence`` or more, so ``hash_bits`` bounds its size.
+    ``max_examples`` bounds the sample of labelled documents. Of their hashed n-grams, the model takes all that
+    lean to toxic texts by ``min_log_ratio`` with a G statistic of ``min_evidence``, however many they are.
     A window is two strides of ``stride_chars`` long, and an n-gram counts at most ``saturation`` times in it.
     """
 
@@ -45,9 +48,10 @@ class ToxicityConfig:
     stride_chars: int = 2048
     max_examples: int = 20_000
     min_evidence: float = 15.0
+    min_log_ratio: float = 2.0
     smoothing: float = 0.5
     penalty: float = 0.01
-    max_iterations: int = 60
+    max_iterations: int = 30
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,8 +66,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text", output: str = "score") -> DataFrame:
         """Add or replace column ``output``: the chance that the row's text is toxic anywhere.
 
-        Every row is scored by its text alone, and appending to a text never lowers its score. A NULL text scores
-        as an empty one, by the intercept. An empty table gives an empty one.
+        Every row is scored by its whole text alone, and further words at its end never lower the score. A NULL
+        text scores as an empty one, by the intercept. An empty table gives an empty one.
         """
 
         def worst_window(strides: Iterator[np.ndarray]) -> float:
@@ -99,17 +103,31 @@ def fit_toxicity(
 
     buckets, scales = map(np.array, zip(*ratios))
     balanced = (n_clean + n_toxic) / 2 / F.when(F.col("label") == 1, n_toxic).otherwise(n_clean)
+    features = _scaled_features(examples, buckets, scales, config).select("features", "label", balanced.alias("weight"))
+    coefficients, intercept = _fit_non_negative(saved(features), len(buckets), config)
+    used = coefficients > 0
+    return ToxicityModel(buckets[used], (coefficients * scales)[used], intercept, config)
+
+
+def _fit_non_negative(examples: DataFrame, n_features: int, config: ToxicityConfig) -> tuple[np.ndarray, float]:
+    """Logistic regression, fitted again without the features that came out negative until those are negligible.
+
+    MLlib can bound the coefficients itself, but with many thousands of features that fit misses many toxic texts.
+    """
     learner = LogisticRegression(
+        featuresCol="active",
         weightCol="weight",
         regParam=config.penalty,
         standardization=False,
         maxIter=config.max_iterations,
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(buckets), np.zeros(len(buckets))),
     )
-    features = _scaled_features(examples, buckets, scales, config)
-    fitted = learner.fit(saved(features.select("features", "label", balanced.alias("weight"))))
-    weights = fitted.coefficients.toArray() * scales
-    return ToxicityModel(buckets[weights > 0], weights[weights > 0], fitted.intercept, config)
+    coefficients = np.ones(n_features)
+    while True:
+        mask = ElementwiseProduct(scalingVec=Vectors.dense(coefficients > 0), inputCol="features", outputCol="active")
+        fitted = learner.fit(mask.transform(examples))
+        coefficients = fitted.coefficients.toArray()
+        if -coefficients[coefficients < 0].sum() <= _NEGLIGIBLE_SHARE * np.abs(coefficients).sum():
+            return np.maximum(coefficients, 0), fitted.intercept
 
 
 def ngram_buckets(text: bytes, config: ToxicityConfig) -> Iterator[np.ndarray]:
@@ -138,7 +156,8 @@ def log_count_ratios(examples: DataFrame, n_clean: int, n_toxic: int, config: To
     apart = _log_likelihood(clean, n_clean) + _log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - _log_likelihood(clean + toxic, n_clean + n_toxic))
     ratio = F.log((toxic / n_toxic + floor) / (clean / n_clean + floor))
-    return counts.where((evidence >= config.min_evidence) & (ratio > 0)).select("bucket", ratio.alias("ratio"))
+    is_telling = (evidence >= config.min_evidence) & (ratio >= config.min_log_ratio)
+    return counts.where(is_telling).select("bucket", ratio.alias("ratio"))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:

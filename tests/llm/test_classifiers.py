@@ -114,7 +114,7 @@ def test_the_ratios_are_those_of_counting_in_a_dictionary(spark):
         table = [held, [total - count for total, count in zip(n_texts, held)]]
         cells = [(count, sum(row) * total / 40) for row in table for count, total in zip(row, n_texts) if count]
         ratio = math.log((held[1] / 10 + 0.5 / 40) / (held[0] / 30 + 0.5 / 40))
-        if ratio > 0 and 2 * sum(count * math.log(count / by_chance) for count, by_chance in cells) >= 6:
+        if ratio >= 2 and 2 * sum(count * math.log(count / by_chance) for count, by_chance in cells) >= 6:
             expected[bucket] = ratio
     examples = small_table(spark, [(text.encode(), label) for text, label in rows], "text binary, label int")
     assert len(expected) > 20
