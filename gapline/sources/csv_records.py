@@ -79,7 +79,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.count("line") > 0, F.array_join(texts, "\n")).alias("line"),
     )
     records = whole.unionByName(joined).where((F.col("record_no") > 0) | F.col("line").isNull())
-    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    line = F.col("line")
+    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
 def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
