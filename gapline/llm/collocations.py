@@ -9,18 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapline.llm.frames import saved, utf8
 from gapline.llm.phrase_counts import CountConfig, frequent_phrases
+from gapline.operators.joins import broadcast_if_small
+from gapline.operators.ranks import cumulative_counts
 
 UNDETERMINED_LANG = "und"
 SCORE_SCALE = 1_000_000
 
-# A language's phrases compete in this many groups, and then in ever fewer, so no task ranks them all.
-_RANKING_GROUPS = (1024, 8, 1)
-
 
 @dataclass(frozen=True)
 class CollocationConfig:
@@ -49,13 +48,21 @@ def mine_collocations(
     """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNDETERMINED_LANG))
     counts = frequent_phrases(docs.select(lang.alias("lang"), utf8(text_col).alias("text")), config.counting)
-    best = score_phrases(counts, config.fragment_percent)
-    for n_groups in _RANKING_GROUPS:
-        group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n_groups)))
-        rank = F.row_number().over(group.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        best = best.withColumn("rank", rank).where(F.col("rank") <= config.top)
+    place = F.struct((-F.col("score")).alias("weakness"), (-F.col("a")).alias("rarity"), "phrase", "l", "r")
+    placed = score_phrases(counts, config.fragment_percent).select("lang", place.alias("place"))
+    # Ranges of places are ranked in parallel, so no task holds all phrases of a language.
+    best = cumulative_counts(placed, ["lang"], "place", ranked=F.count("*")).where(F.col("ranked_below") < config.top)
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    return best.join(broadcast_if_small(totals), "lang").selectExpr(
+        "lang",
+        "ranked_below + 1 AS rank",
+        "place.phrase",
+        "-place.rarity AS a",
+        "place.l",
+        "place.r",
+        "n",
+        "-place.weakness AS score",
+    )
 
 
 def score_phrases(counts: DataFrame, fragment_percent: int) -> DataFrame:
