@@ -38,7 +38,7 @@ _BYTE_ROLES = bytes(
     for byte in range(256)
 )
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _TRIES = "lang string, phrases array<binary>, alphabet binary, base binary, check binary, accepting binary"
 _SHIPPED = ("alphabet", *DoubleArrayTrie._fields)
 _BROADCAST_OVERHEAD_BYTES = 2**16
@@ -132,6 +132,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], n_bytes: int = _CHUNK_BYTES) -> I
         for lang, stretch in chunk:
             by_lang[lang].append(stretch)
         yield by_lang
+    # Workers outlive their task, and Arrow would otherwise keep its high-water mark in each of them.
+    pa.default_memory_pool().release_unused()
 
 
 def _shuffled_counts(texts: DataFrame, n_words: int, config: CountConfig) -> DataFrame:
