@@ -187,14 +187,18 @@ def _collect_bags(examples: DataFrame, config: QualityConfig) -> tuple[list[np.n
     draws, sizes, classes = (column.to_numpy() for column in listed.columns)
     if len(np.unique(classes)) < 2:
         return [], classes
-    admitted = examples.sparkSession.createDataFrame(pa.table({"draw": draws[admit_examples(sizes, classes, config)]}))
+    is_admitted = admit_examples(sizes, classes, config)
+    draws, sizes, classes = draws[is_admitted], sizes[is_admitted], classes[is_admitted]
+    admitted = examples.sparkSession.createDataFrame(pa.table({"draw": draws}))
 
     def packed_features(text: bytes) -> bytes:
         return passage_features(text, config.passage_bytes).astype(np.float16).tobytes()
 
     encode = per_row(examples.sparkSession, packed_features, "binary")
-    chosen = examples.join(F.broadcast(admitted), "draw").select("draw", "label", encode("text").alias("features"))
-    table = chosen.toArrow().sort_by("draw")
-    halves = (np.frombuffer(features.as_py(), np.float16) for features in table["features"])
-    bags = [values.astype(np.float32).reshape(-1, N_FEATURES) for values in halves]
-    return bags, table["label"].to_numpy()
+    chosen = examples.join(F.broadcast(admitted), "draw").select("draw", encode("text").alias("features"))
+    table = chosen.toArrow()
+    # Views of one large array, unlike thousands of small ones, give their memory back when training is over.
+    bags = np.split(np.empty((sizes.sum(), N_FEATURES), np.float32), sizes.cumsum()[:-1])
+    for number, features in zip(draws.searchsorted(table["draw"].to_numpy()), table["features"]):
+        bags[number][:] = np.frombuffer(features.as_buffer(), np.float16).reshape(-1, N_FEATURES)
+    return bags, classes
