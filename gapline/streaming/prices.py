@@ -22,10 +22,13 @@ from gapline.ingest.prices import DELIVERY_ORDER, dated_deliveries
 from gapline.operators.joins import key_set
 from gapline.operators.reshape import stack
 from gapline.operators.timeline import overlay, same_day_join
+from gapline.operators.versions import latest
 from gapline.schemas import DAILY_PRICES, EARNINGS_CALENDAR, Table
+from gapline.session import materialize
 from gapline.sources.store import Store, Transaction
 from gapline.sources.tables import SymbolSubset, TableSource
 from gapline.streaming.runner import start_stream, start_upserts
+from gapline.streaming.surroundings import advance_surroundings
 from gapline.streaming.tails import advance_tails, tail_bars
 
 # The bars behind a derived table are filed in this many buckets. It must not change while a store exists.
@@ -104,17 +107,18 @@ def start_gap_labels(
 ) -> StreamingQuery:
     """Keep in ``GAP_LABELS`` the gaps of the reports in ``source`` that fed bars complete or correct.
 
-    A batch reads the bars of only the symbols that it touches.
+    A batch reads only the bars next to its symbols' reports. The stored ones among them are remembered, so after
+    the prices in ``source`` were reloaded, start the stream in a new store.
     """
     history = bars_behind(GAP_LABELS, config)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.merge(history, batch)
-        touched = key_set(batch, "symbol")
-        fed = inputs.bars(transaction.read(history, touched), config.close_column)
-        stored = SymbolSubset(source, touched)
-        bars = overlay(inputs.bars(stored.read(DAILY_PRICES), config.close_column), fed, flag="is_fed")
-        days = with_gap(same_day_join(bars, inputs.reports(stored.read(EARNINGS_CALENDAR))), config)
+        arrived = materialize(latest(history.conform(batch), history.key, history.newest_by))
+        reports = materialize(inputs.reports(SymbolSubset(source, key_set(arrived, "symbol")).read(EARNINGS_CALENDAR)))
+        around = advance_surroundings(transaction, history, arrived, reports, source, store.version())
+        is_fed = F.col("feed_id").isNotNull()
+        stored, fed = (inputs.bars(around.where(side), config.close_column) for side in (~is_fed, is_fed))
+        days = with_gap(same_day_join(overlay(stored, fed, flag="is_fed"), reports), config)
         near_feed = F.max("is_fed").over(Window.partitionBy("symbol").orderBy("date").rowsBetween(-1, 1))
         labels = (
             days.withColumn("near_feed", near_feed)

@@ -20,22 +20,26 @@ from gapline.session import materialize
 from gapline.sources.store import Transaction
 
 
-def tail_table(history: Table) -> Table:
-    """The layout of the tails of a table of bars.
-
-    ``bars`` has every bar from the date ``since`` on, and up to two earlier ones. ``n_dropped`` counts the rest.
-    """
+def state_table(history: Table, suffix: str, **columns: str) -> Table:
+    """The layout of a stream's state: per symbol some ``bars`` of ``history``, and further ``columns``."""
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in history.columns.items() if name != "symbol")
-    columns = {"symbol": "string", "bars": f"array<struct<{fields}>>", "since": "date", "n_dropped": "bigint"}
     return Table(
-        name=f"{history.name.removesuffix('_bars')}_tails",
+        name=f"{history.name.removesuffix('_bars')}_{suffix}",
         key=("symbol",),
-        columns={**columns, "revision": "bigint"},
+        columns={"symbol": "string", "bars": f"array<struct<{fields}>>", **columns, "revision": "bigint"},
         newest_by=("revision",),
         symbol_buckets=history.symbol_buckets,
     )
 
 
+def tail_table(history: Table) -> Table:
+    """The layout of the tails of a table of bars.
+
+    ``bars`` has every bar from the date ``since`` on, and up to two earlier ones. ``n_dropped`` counts the rest.
+    """
+    return state_table(history, "tails", since="date", n_dropped="bigint")
+
+
 def advance_tails(
     transaction: Transaction, history: Table, batch: DataFrame, close_column: str, revision: int
 ) -> DataFrame:

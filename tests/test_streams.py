@@ -19,9 +19,10 @@ from gapline.plans.predict import PREDICTION_COLUMNS, predict
 from gapline.plans.train import fit_linear_bundle, split_events
 from gapline.queries.sql import statement
 from gapline.schemas import API_RESPONSES, DAILY_PRICES, PRICE_FEED, SCORING_REQUESTS
-from gapline.sources.store import Store
+from gapline.sources.store import Store, Transaction
 from gapline.sources.tables import ParquetFolder
 from gapline.streaming import prices, requests, responses
+from gapline.streaming.surroundings import surroundings_table
 from gapline.streaming.tails import tail_table
 from tests.support import assert_same_rows, bar, connect, day, delivery, report, rows_of, write_records
 
@@ -132,6 +133,34 @@ def test_a_label_is_given_revised_and_withdrawn(spark, folder, store, tmp_path):
         assert rows_of(prices.current_gap_labels(store), "next_open") == next_opens
 
 
+def test_labels_need_a_history_only_for_a_new_report(spark, folder, store, tmp_path, monkeypatch):
+    stored = [bar("A", number, 100.0) for number in range(0, 300, 3)]
+    before = folder(daily_prices=stored, earnings_calendar=[report("A", 150)])
+    after = folder(daily_prices=stored, earnings_calendar=[report("A", 30), report("A", 150)])
+    history, tables_read = prices.bars_behind(prices.GAP_LABELS, FeatureConfig()), set()
+
+    def recording(read):
+        return lambda source, table, *rest: tables_read.add(table.name) or read(source, table, *rest)
+
+    for kind in (ParquetFolder, Transaction):
+        monkeypatch.setattr(kind, "read", recording(kind.read))
+    landing, histories = Landing(spark, tmp_path / "landing", PRICE_FEED), {DAILY_PRICES.name, history.name}
+    steps = [
+        (before, [delivery(1, "A", 152, 110.0), delivery(2, "A", 31, 90.0)], histories, {150: 110.0}),
+        (before, [delivery(3, "A", 151, 120.0), delivery(4, "A", 152, 130.0)], set(), {150: 120.0}),
+        (after, [delivery(5, "A", 400, 140.0)], histories, {30: 90.0, 150: 120.0}),
+    ]
+    for source, versions, needed, next_opens in steps:
+        tables_read.clear()
+        landing.land(versions)
+        prices.start_gap_labels(landing.stream(), source, store).awaitTermination()
+        labels = dict(rows_of(prices.current_gap_labels(store), "report_date", "next_open"))
+        assert labels == {day(number): price for number, price in next_opens.items()}
+        assert tables_read & histories == needed
+    (state,) = store.read(surroundings_table(history)).collect()
+    assert sorted(kept.date for kept in state.bars) == [day(number) for number in (0, 27, 30, 31, 147, 150, 151, 400)]
+
+
 def test_each_request_is_written_once_with_its_batch_prediction(spark, rough, store, deliver_badly, tmp_path):
     model_folder = str(tmp_path / "models")
     fit_linear_bundle(split_events(rough)).save(spark, model_folder)
