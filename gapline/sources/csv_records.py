@@ -21,19 +21,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gapline.operators.joins import broadcast_if_small
-from gapline.session import materialize
+from gapline.session import scratch_folder
 
 # Where a record was found: its number after the header and its first line, both from 1, and its lines.
 RECORD_ORIGIN = {"file": "string", "record_no": "bigint", "first_line": "bigint", "n_lines": "bigint"}
 
 # A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"?)?+[^,]*+,)*+{_QUOTED_TEXT}\z'
+_QUOTED = r'(?:[^"]|"")*'
+_UP_TO_COMMA = r'(?:[^",][^,]*)?,'
+_UP_TO_OPENING = rf'(?:(?:"{_QUOTED}")?{_UP_TO_COMMA})*"'
+
+# The two ways to read a line or a split, by the state in which it begins, and the lines that then end inside quotes.
+_WAYS = {
+    "from_outside": rf"\A{_UP_TO_OPENING}{_QUOTED}\z",
+    "from_inside": rf'\A(?:{_QUOTED}"{_UP_TO_COMMA}{_UP_TO_OPENING})?{_QUOTED}\z',
+}
 
 _BLOCK_BYTES = 2**20
 
-# The two ways to read a line or a split, by the state in which it begins.
-_WAYS = ("from_outside", "from_inside")
+# Writers and readers hold one row group at a time. Only without compression does its size bound their memory.
+_SMALL_ROW_GROUPS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 * _BLOCK_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 # A block read one way. ``edges`` cuts its lines into records, of which the first and last may be only pieces.
 _READING = pa.struct(
@@ -52,16 +65,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     one too. A quote that is never closed makes the rest of its file one record, whose ``line`` is NULL. The
     memory of a task follows the longest record, not the size of a file.
     """
-    value = F.col("value")
-    has_quote = value.contains('"')
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        value,
-        (has_quote & value.rlike(_ENDS_INSIDE_QUOTES)).alias("from_outside"),
-        (~has_quote | F.concat(F.lit('"'), value).rlike(_ENDS_INSIDE_QUOTES)).alias("from_inside"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
     )
-    blocks = materialize(lines.mapInArrow(_read_both_ways, from_arrow_schema(_BLOCK)))
+    blocks = _put_away(lines.mapInArrow(_read_both_ways, from_arrow_schema(_BLOCK)))
     placed = blocks.join(broadcast_if_small(_split_starts(blocks)), ["file", "split"])
     resolved = placed.withColumn("reading", _true_way()).select("*", "reading.*")
 
@@ -80,7 +87,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     records = whole.unionByName(joined).where((F.col("record_no") > 0) | F.col("line").isNull())
     line = F.col("line")
-    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    # Cut as bytes, a text need not have its characters counted.
+    without_return = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return records.withColumn("line", F.when(line.endswith("\r"), without_return).otherwise(line))
+
+
+def ends_inside_quotes(lines: pa.Array) -> list[np.ndarray]:
+    """Whether each line ends inside quotes: first if it begins outside them, then if it begins inside.
+
+    Arrow matches with an automaton, one step per byte. The JVM's matcher is far slower on text full of quotes.
+    """
+    raw = lines.cast(pa.large_binary())
+    return [pc.match_substring_regex(raw, pattern).to_numpy(zero_copy_only=False) for pattern in _WAYS.values()]
+
+
+def _put_away(blocks: DataFrame) -> DataFrame:
+    """``blocks`` in shared storage. A checkpoint's serializer would hold a hundred of them in each task."""
+    folder = scratch_folder(blocks.sparkSession)
+    blocks.write.options(**_SMALL_ROW_GROUPS).parquet(folder)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(folder)
 
 
 def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +114,7 @@ def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for (file, split), own in groupby(blocks, lambda block: (block["file"][0].as_py(), block["split"][0].as_py())):
         n_lines, n_ends, inside = 0, dict.fromkeys(_WAYS, 0), dict(zip(_WAYS, (False, True)))
         for block in own:
-            outcomes, readings = [block[way].to_numpy(zero_copy_only=False) for way in _WAYS], []
+            outcomes, readings = ends_inside_quotes(block["value"]), []
             for way in _WAYS:
                 states = _states_after(inside[way], *outcomes)
                 edges = np.r_[0, np.flatnonzero(~states[:-1]) + 1, len(block)].astype(np.int32)
@@ -135,7 +160,7 @@ def _split_starts(blocks: DataFrame) -> DataFrame:
         n_ends = reading.ends_before + F.size(reading.edges) - 1 - reading.ends_inside.cast("int")
         return F.max_by(F.struct(reading.ends_inside.alias("inside"), n_ends.alias("n_ends")), "lines_before")
 
-    n_lines = F.sum(F.size("lines")).alias("n_lines")
+    n_lines = F.sum(F.element_at("from_outside.edges", -1)).alias("n_lines")
     splits = blocks.groupBy("file", "split").agg(n_lines, *(outcome(way).alias(way) for way in _WAYS))
 
     in_order = Window.partitionBy("file").orderBy("split")
