@@ -31,6 +31,8 @@ _TILE = [*DOC_KEY, "first_word"]
 _WINDOW = [*_TILE, "offset", "n_words"]
 _ROUNDING = 1e-6
 _ITEMS_PER_SHELF = 64
+# The index of more items than this is first thinned to the slots that some window probes. No match is lost by that.
+_FEW_ITEMS = 800
 
 # The scripts that put no spaces between words: Thai to Myanmar, Khmer, kana and the Chinese characters.
 _UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
@@ -214,8 +216,9 @@ def _block_matches(probed: DataFrame, items: DataFrame, counters: Counters, conf
     item_prints = _counted(wanted, ["item", *shelf], counters).select(
         "item", *shelf, counters.fingerprint(table[0], table[n_words]).alias("item_print")
     )
-    keyed = saved(item_prints).withColumn("key", F.explode(blocks.nearby_keys(F.col("item_print"))))
-    index = broadcast_if_small(keyed.select(slot, "item", "item_print"))
+    item_prints = saved(item_prints)
+    keyed = item_prints.withColumn("key", F.explode(blocks.nearby_keys(F.col("item_print"))))
+    index = keyed.select(slot, "item", "item_print")
 
     stretches = probed.withColumn("words", F.slice("words", 1, F.col("n_starts") + n_words - 1))
     windows = (
@@ -224,9 +227,15 @@ def _block_matches(probed: DataFrame, items: DataFrame, counters: Counters, conf
         .withColumn("after", F.explode(F.slice(table, offset + n_words + 1, 1)))
         .select(*_WINDOW, "shelf", counters.fingerprint(F.col("before"), F.col("after")).alias("print"))
     )
-    probes = windows.withColumn("key", F.explode(blocks.keys(F.col("print")))).withColumn("slot", slot)
+
+    def probes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key", F.explode(blocks.keys(F.col("print")))).withColumn("slot", slot)
+
+    if item_prints.count() > _FEW_ITEMS:
+        windows = saved(windows)
+        index = index.where(BloomFilter.of(probes(windows).select("slot")).might_contain("slot"))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    return probes.join(index, "slot").select(*_WINDOW, "item", distance.alias("distance"))
+    return probes(windows).join(broadcast_if_small(index), "slot").select(*_WINDOW, "item", distance.alias("distance"))
 
 
 def _counted(rows: DataFrame, key: list[str], counters: Counters) -> DataFrame:
@@ -242,6 +251,7 @@ def _verified(
 ) -> DataFrame:
     """The candidates that are similar enough, with the document's ``id`` and the ``similarity``."""
     pair = [*_WINDOW, "id", "item", "distance"]
+    bags = bags.join(candidates.select("item").distinct(), "item", "left_semi")
     windows = spread(candidates, *_TILE).join(spread(tiles, *_TILE), _TILE)
     windows = windows.withColumn("words", F.slice("words", F.col("offset") + 1, F.col("n_words")))
     counts = _shingles(windows, pair, config).groupBy(*pair, "shingle").agg(F.count("*").alias("in_window"))
