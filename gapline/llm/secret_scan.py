@@ -82,10 +82,12 @@ class SecretScanner:
         thresholds = failing.groupBy("encoding", "length_class").agg(F.min("level")).collect()
         return cls({(encoding, length_class): level for encoding, length_class, level in thresholds}, min_length)
 
-    def find(self, docs: DataFrame, text_col: str = "text", output: str = "secrets") -> DataFrame:
+    def find(
+        self, docs: DataFrame, text_col: str = "text", output: str = "secrets", whole_matches: bool = False
+    ) -> DataFrame:
         """Add or replace column ``output``: the ``spans`` of each row's whole text, none for a NULL text."""
         result = "array<struct<kind: string, start: bigint, end: bigint>>"
-        spans = per_row(docs.sparkSession, lambda text: self.spans(text.decode(errors="replace")), result)
+        spans = per_row(docs.sparkSession, lambda text: self.spans(text.decode(errors="replace"), whole_matches), result)
         return docs.withColumn(output, spans(utf8(text_col)))
 
     def redact(self, docs: DataFrame, text_col: str = "text", marker: str = "[REDACTED]") -> DataFrame:
@@ -103,13 +105,14 @@ class SecretScanner:
 
         return docs.withColumn(text_col, per_row(docs.sparkSession, redacted, "string")(F.col(text_col).cast("binary")))
 
-    def spans(self, text: str) -> list[Span]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[Span]:
         """The secrets of one text, by start and then in the order of ``PATTERNS``.
 
         Spans of different kinds may overlap, but a random token is not listed if a pattern found all of it.
+        An assignment's span is its value, or with ``whole_matches`` everything from its keyword to the value's end.
         """
         found = [
-            Span(kind, *match.span(pattern.groups))
+            Span(kind, *match.span(0 if whole_matches else pattern.groups))
             for kind, (pattern, min_length) in PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= min_length

@@ -86,13 +86,25 @@ def test_clearing_follows_benjamini_hochberg_within_each_length_class(spark):
 def test_the_query_counts_and_lists_spans(spark, tmp_path):
     rows = [(1, f"é token={'f' * 24} {key('base62', 40, 2)}"), (2, None)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:32,hex:8:32"
+    base = "assign:2:32,hex:8:32"
     assert unordered(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:33:73", 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        "😀 \"API_Key\" :  'abc.de'": (1, 0, 0, "assign:3:22"),
+        "mypassword=secret=abcdef passwd=abcde": (1, 0, 0, "assign:2:24"),
+        f"\ufeff\0apikey:AKIA{'1' * 24}": (1, 1, 1, "assign:2:37,access:9:37,hex:13:37"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(*counts, hashlib.sha256(base.encode()).hexdigest()) for *counts, base in cases.values()]
+    assert [row[1:5] for row in found] == expected
+
+
 def test_redaction_replaces_overlapping_secrets_once_even_at_the_end_of_a_long_text(spark):
     long = prose(1, 50_000)
     docs = documents(spark, [(1, f"{'e' * 30} {long} secret: 'AKIA{'1' * 24}.x'")])
@@ -111,7 +123,7 @@ def test_the_sample_matches_a_plain_scan(sample, sample_texts):
         assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
         rules = [("assign", assigned, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
         found = [
-            [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[1]) >= least]
             for kind, pattern, least in rules
         ]
         listed = ",".join(":".join(map(str, span)) for span in sorted(sum(found, []), key=lambda span: span[1]))
