@@ -30,7 +30,9 @@ def track_arrivals(store: Store, feed: DataFrame, responses: DataFrame, model_fo
     bundle, key = ModelBundle.load(store.spark, model_folder), list(PREDICTION_LOG.key)
     with store.transaction() as transaction:
         changes = stage_arrivals(transaction, feed, responses, bundle.config.features)
-        inserted = changes.where(F.col("action") == "inserted").join(transaction.read(PREDICTION_LOG), key, "left_anti")
+        # An inserted event had no target. Asking that first spares comparing every feature of nearly all the others.
+        is_inserted = F.col("old_target").isNull() & (F.col("action") == "inserted")
+        inserted = changes.where(is_inserted).join(transaction.read(PREDICTION_LOG), key, "left_anti")
         unlogged = materialize(transaction.read(TRAINING_EVENTS).join(inserted, key, "left_semi"))
         if not unlogged.isEmpty():
             transaction.merge(PREDICTION_LOG, bundle.score(unlogged))

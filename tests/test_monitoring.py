@@ -7,11 +7,13 @@ import pytest
 
 from gapline.evaluation.calibration import calibrate_on_validation
 from gapline.evaluation.drift import quarterly_drift
+from gapline.features import events as event_features
 from gapline.ml.bundle import ModelBundle
 from gapline.operators.reshape import small_table
 from gapline.plans.tracking import PREDICTION_LOG, track_arrivals
 from gapline.plans.train import fit_linear_bundle, split_events
 from gapline.plans.training_table import TRAINING_EVENTS
+from gapline.queries.models import track_new_events
 from gapline.schemas import API_RESPONSES, PRICE_FEED, STORED_TABLES
 from tests.support import bar, column_of, day, delivery, report, rounded_rows, rows_of
 
@@ -93,3 +95,15 @@ def test_a_prediction_is_logged_once_and_settles_when_its_gap_is_known(rough, fo
         error = (so_far.expected_ret - so_far.target_gap_1).abs().mean()
         assert (row.status, row.n_settled) == ("settled", len(so_far))
         assert (row.running_acc, row.running_mae) == pytest.approx((so_far.is_hit.mean(), error))
+
+
+def test_fitting_and_tracking_share_the_features_of_the_stored_events(rough, monkeypatch):
+    passes, panel = [], event_features.panel
+
+    def count_passes(source, config):
+        passes.append(type(source).__name__)
+        return panel(source, config)
+
+    monkeypatch.setattr(event_features, "panel", count_passes)
+    track_new_events(rough.spark, rough.root)
+    assert passes == ["ParquetFolder", "SymbolSubset"]
