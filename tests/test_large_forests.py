@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from gapline.config import ModelConfig
@@ -104,3 +105,24 @@ def test_a_saved_bundle_scores_repeated_rows_and_empty_tables(spark, events, tra
     loaded, once = ModelBundle.load(spark, str(tmp_path)), fitted.score(events).toArrow()
     assert_same_rows(loaded.score(events.union(events)).toArrow(), once.take([*range(len(once))] * 2))
     assert loaded.score(events.limit(0)).collect() == []
+
+
+def test_bin_edges_are_exact_quantiles_also_of_repeated_values(train):
+    x = vector_to_array(VECTOR)
+    rows = train.rows.select(array_to_vector(F.array(x[0], F.rint(x[1]), F.lit(7.0))).alias(VECTOR))
+    values = np.array([row[0].toArray() for row in rows.collect()])
+    for cuts, column in zip(large_forests._quantile_cuts(rows, train.size, 32), values.T, strict=True):
+        np.testing.assert_allclose(cuts, np.unique(np.quantile(column, np.arange(1, 32) / 32)), atol=1e-12)
+
+
+def test_two_classes_take_one_pass_over_the_candidates_per_level(monkeypatch):
+    random, passes, bincount = np.random.default_rng(3), [], np.bincount
+    bins, y = random.integers(0, 8, (400, 3), np.uint8), random.integers(0, 2, 400).astype(float)
+
+    def count_passes(slots, *others, **named):
+        passes.append(len(slots))
+        return bincount(slots, *others, **named)
+
+    monkeypatch.setattr(np, "bincount", count_passes)
+    branch = grow_branch(bins, y, 0.5 + y, random, n_candidates=3, min_leaf=10, max_depth=1)
+    assert len(branch) == 3 and passes.count(bins.size) == 1
