@@ -33,7 +33,7 @@ def load_csv_files(store: Store, path: str, name: str, columns: Mapping[str, str
     """
     if reserved := {column.lower() for column in columns} & {*RECORD_ORIGIN, *CHECK_COLUMNS}:
         raise ValueError(f"The loader needs the column names {sorted(reserved)} for itself")
-    table = Table(name, key=("file", "record_no"), columns={**columns, **RECORD_ORIGIN})
+    table = Table(name, key=("file", "record_no"), columns={**columns, **RECORD_ORIGIN}, streamed=True)
     fault = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_ORIGIN, "reason", "column_name"))
     tally = Observation()
     checked = check_records(read_records(store.spark, path), columns).observe(

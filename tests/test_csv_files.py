@@ -9,6 +9,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gapline.plans.csv_files import CsvRefusedError, load_csv_files
 from gapline.session import setting
@@ -100,3 +101,16 @@ def test_times_flags_and_a_single_empty_field(store, tmp_path):
     assert rows_of(load_csv_files(store, str(tmp_path / "one.csv"), "one", {"n": "int"}), "n") == [(None,), (5,)]
     with pytest.raises(ValueError, match="reason"):
         load_csv_files(store, str(tmp_path / "one.csv"), "one", {"Reason": "int"})
+
+
+def test_no_task_holds_its_records_to_sort_them(store, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    write_file(tmp_path / "in" / "notes.csv", [(number, "a\nb", "c") for number in range(5)])
+    assert load_csv_files(store, str(tmp_path / "in"), "notes", COLUMNS).count() == 5
+    assert "CollectMetrics" in plans[-1] and "Sort [" not in plans[-1]
