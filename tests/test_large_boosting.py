@@ -49,3 +49,10 @@ def test_the_loss_trace_grows_one_tree_beyond_its_stop(train, grown):
     losses = trace.holdout_loss.tolist()
     assert [end for end in trace.round_no if boosting.has_stalled(losses[:end], config)] == [len(trace)]
     assert trace.fit_loss.is_monotonic_decreasing and sum(grown) == len(trace) + 1
+
+
+def test_the_gap_model_discards_one_tree_whether_it_stalls_or_runs_out_of_rounds(train, grown):
+    stalling = boosting.fit_boosted_gap(train, ModelConfig(boosting_depth=2, patience=2, min_improvement=1.0))
+    assert sum(grown) == 4 and len(stalling.trees) == 3
+    exhausted = boosting.fit_boosted_gap(train, ModelConfig(gap_rounds=2))
+    assert sum(grown) == 4 + 3 and len(exhausted.trees) == 2
