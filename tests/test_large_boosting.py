@@ -8,6 +8,8 @@ import pytest
 from gapline.config import ModelConfig
 from gapline.features.names import DIRECTION, TARGET
 from gapline.ml import boosting, large_boosting
+from gapline.ml.bundle import ModelBundle
+from tests.support import assert_same_rows
 from tests.test_models import continuous_events, continuous_training_set, predictions
 
 
@@ -56,3 +58,13 @@ def test_the_gap_model_discards_one_tree_whether_it_stalls_or_runs_out_of_rounds
     assert sum(grown) == 4 and len(stalling.trees) == 3
     exhausted = boosting.fit_boosted_gap(train, ModelConfig(gap_rounds=2))
     assert sum(grown) == 4 + 3 and len(exhausted.trees) == 2
+
+
+def test_a_saved_bundle_of_stopped_models_scores_without_growing_a_tree(spark, events, train, grown, tmp_path):
+    config = ModelConfig(boosting_depth=2, patience=2, min_improvement=1.0)
+    fits = boosting.fit_boosted_direction, boosting.fit_boosted_gap
+    fitted = ModelBundle(train.preprocessing, *(fit(train, config) for fit in fits))
+    fitted.save(spark, str(tmp_path))
+    loaded, once = ModelBundle.load(spark, str(tmp_path)), fitted.score(events).toArrow()
+    assert_same_rows(loaded.score(events.union(events)).toArrow(), once.take([*range(len(once))] * 2))
+    assert loaded.score(events.limit(0)).collect() == [] and sum(grown) == 2 * 4
