Stop reshuffling bars that the feature stream has already reduced

Symptom: stream_next_bar_features shuffled 335 MB for a 58 MB price feed.
Evidence: The merge picked the newest version again among bars and tails that had only one, and a new symbol's bars went into the tail window twice, from the batch and from the history just written (2,389,296 rows for 1,194,648 bars).
Fix: Read the history before the batch is merged into it, and let a merge skip picking versions when its rows are already unique.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 575 s, shuffle 3.43 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.59 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1974 -> 1841 s, shuffle 21.67 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.50 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 670 -> 524 s, shuffle 3.22 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.58 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -151,15 +151,17 @@ class Transaction(TableSource):
         kept = _read_parts(self._spark, table, spared).withColumn("action", F.lit("kept"))
         return _read_parts(self._spark, audited, rewritten).unionByName(kept)
 
-    def merge(self, table: Table, versions: DataFrame) -> None:
+    def merge(self, table: Table, versions: DataFrame, unique: bool = False) -> None:
         """Upsert a batch of row versions; the newest by ``table.newest_by`` wins, so a replay is harmless.
 
         The batch becomes a part of its own instead of rewriting the table. Compacting parts of equal
         generation keeps their number, and the rewrites of a row, logarithmic in the number of batches.
+
+        ``unique`` promises that the batch has one version per key, which saves the shuffle that picks the newest.
         """
         if table.yearly or not table.newest_by:
             raise ValueError(f"Merging needs a table with newest_by and without year folders, unlike {table.name}")
-        newest = latest(table.conform(versions), table.key, table.newest_by)
+        newest = versions if unique else latest(table.conform(versions), table.key, table.newest_by)
         parts = self.parts(table) + self._write(table, newest)
         while len(parts) >= COMPACTION_FAN_IN and parts[-COMPACTION_FAN_IN].generation == parts[-1].generation:
             together = _read_parts(self._spark, table, parts[-COMPACTION_FAN_IN:])

@@ -49,7 +49,6 @@ def advance_tails(
     """
     tails = tail_table(history)
     arrived = materialize(latest(history.conform(batch), history.key, history.newest_by))
-    transaction.merge(history, arrived)
 
     touched = broadcast_if_small(arrived.groupBy("symbol").agg(F.min("date").alias("earliest")))
     suffices = (F.col("n_dropped") == 0) | (F.col("earliest") >= F.col("since"))
@@ -59,9 +58,11 @@ def advance_tails(
     late = broadcast_if_small(arrived.select("symbol").distinct().join(on_time, "symbol", "left_anti"))
     if not late.isEmpty():
         recent = recent.unionByName(transaction.read(history, late), allowMissingColumns=True)
+    # Merged only after that read, which would otherwise bring the arrived bars a second time.
+    transaction.merge(history, arrived, unique=True)
 
     advanced = materialize(_cut_to_tails(recent, history, close_column).withColumn("revision", F.lit(revision)))
-    transaction.merge(tails, advanced)
+    transaction.merge(tails, advanced, unique=True)
     return advanced
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gapline.config import FeatureConfig
@@ -24,7 +25,7 @@ from gapline.sources.tables import ParquetFolder
 from gapline.streaming import prices, requests, responses
 from gapline.streaming.surroundings import surroundings_table
 from gapline.streaming.tails import tail_table
-from tests.support import assert_same_rows, bar, connect, day, delivery, report, rows_of, write_records
+from tests.support import assert_same_rows, bar, connect, day, delivery, report, rows_of, shuffled_rows, write_records
 
 
 class Landing:
@@ -68,6 +69,26 @@ def deliver_badly(spark, tmp_path, monkeypatch):
     return deliver
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """For each checkpoint and each write, how many rows its plan shuffles."""
+    counts = []
+
+    def counting(action, frame_of):
+        def counted(target, *arguments, **options):
+            rows = frame_of(target).select("*")
+            rows.collect()
+            counts.append(shuffled_rows(rows))
+            return action(target, *arguments, **options)
+
+        return counted
+
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", counting(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting(DataFrameWriter.parquet, lambda writer: writer._df))
+    return counts
+
+
 def assert_equals_statement(rows, name, source):
     with connect(source.root) as database:
         expected = database.sql(statement(name)).to_arrow_table()
@@ -113,6 +134,25 @@ def test_bounded_tails_give_every_feature_of_the_whole_history(spark, rough, fol
     assert max(len(tail.bars) for tail in tails.collect()) <= FEATURE_REACH + 2
 
 
+def test_a_new_bar_is_shuffled_to_be_chosen_filed_and_cut_to_a_tail(folder, store, shuffles):
+    source = folder(price_feed=[delivery(number, "A", number) for number in range(2000)])
+    prices.start_next_bar_features(source.stream(PRICE_FEED), store).awaitTermination()
+    assert rows_of(store.read(prices.NEXT_BAR_FEATURES), "symbol", "n_bars") == [("A", 2000)]
+    assert 2000 < sum(shuffles) < 3 * 2000 + 2 * FEATURE_REACH
+
+
+def test_features_of_repeated_and_incomplete_deliveries(spark, store, tmp_path):
+    nameless = [delivery(1, None, 1, 5.0), delivery(2, None, 2, 6.0)]
+    first = [*nameless, delivery(3, "A", 1, 7.0), delivery(4, "A", 2, None), delivery(5, "B", 1, date=None)]
+    late = [delivery(6, "A", 0, 8.0), delivery(7, "A", 2, 9.0, loaded_at=None)]
+    landing = Landing(spark, tmp_path / "landing", PRICE_FEED)
+    for batch, n_bars in [(first * 2, 2), ([], 2), ([*late, *first], 3)]:
+        landing.land(batch)
+        prices.start_next_bar_features(landing.stream(), store).awaitTermination()
+        features = rows_of(store.read(prices.NEXT_BAR_FEATURES), "symbol", "n_bars", "last_date", "pre_close")
+        assert features == [(None, 2, day(2), 6.0), ("A", n_bars, day(2), None)]
+
+
 def test_gap_labels_end_at_the_batch_result(rough, store, deliver_badly):
     deliver_badly(rough, PRICE_FEED, lambda feed: prices.start_gap_labels(feed, rough, store))
     assert_equals_statement(prices.current_gap_labels(store), "stream_realized_gaps", rough)
