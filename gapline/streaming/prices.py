Shuffle only what a gap label needs of each bar

Symptom: stream_realized_gaps shuffled 359 MB for 98 MB of input.
Evidence: Every bar carried high, low and volume, which no label reads. The merge picked the newest version again among unique rows (59 + 8 MB), and a new symbol's bars entered the window around the reports twice (156 MB in that shuffle).
Fix: Keep only open and close in the stream's own bars, read the history before the batch is merged into it, and merge unique rows without picking versions. Stores written with whole bars remain usable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 571 s, shuffle 3.66 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 306 -> 440 MB; at 6 GB of input CPU 2514 -> 1833 s, shuffle 22.84 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.27 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 678 -> 579 s, shuffle 3.45 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 306 -> 440 MB.

@@ -111,11 +111,13 @@ def start_gap_labels(
     the prices in ``source`` were reloaded, start the stream in a new store.
     """
     history = bars_behind(GAP_LABELS, config)
+    unkept = {name: F.lit(None).cast(kind) for name, kind in FED_PRICES.columns.items() if name not in history.columns}
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         arrived = materialize(latest(history.conform(batch), history.key, history.newest_by))
         reports = materialize(inputs.reports(SymbolSubset(source, key_set(arrived, "symbol")).read(EARNINGS_CALENDAR)))
         around = advance_surroundings(transaction, history, arrived, reports, source, store.version())
+        around = around.withColumns(unkept)
         is_fed = F.col("feed_id").isNotNull()
         stored, fed = (inputs.bars(around.where(side), config.close_column) for side in (~is_fed, is_fed))
         days = with_gap(same_day_join(overlay(stored, fed, flag="is_fed"), reports), config)
@@ -137,7 +139,8 @@ def current_gap_labels(store: Store) -> DataFrame:
 
 
 def bars_behind(table: Table, config: FeatureConfig) -> Table:
-    """The layout in which the stream that derives ``table`` keeps its bars."""
-    needed = (*FED_PRICES.key, "open", "high", "low", config.close_column, "volume", *DELIVERY_ORDER)
-    columns = {name: FED_PRICES.columns[name] for name in needed}
+    """The layout in which the stream that derives ``table`` keeps its bars. A gap reads only opens and closes."""
+    close = config.close_column
+    values = ("open", close) if table == GAP_LABELS else ("open", "high", "low", close, "volume")
+    columns = {name: FED_PRICES.columns[name] for name in (*FED_PRICES.key, *values, *DELIVERY_ORDER)}
     return replace(FED_PRICES, name=f"{table.name}_bars", columns=columns, symbol_buckets=SYMBOL_BUCKETS)

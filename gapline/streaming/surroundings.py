@@ -29,12 +29,11 @@ def advance_surroundings(
 ) -> DataFrame:
     """Merge the ``arrived`` bars into ``history`` and the state, and return the current bars around ``reports``.
 
-    ``reports`` must hold all reports of the arrived symbols. The fed bars lie on top of those in ``source``, whose
-    delivery columns are NULL. Neither the order of the batches nor a replay changes the outcome.
+    ``arrived`` must hold one version per bar, and ``reports`` all reports of its symbols. The fed bars lie on top of
+    those in ``source``, whose delivery columns are NULL. Neither the order of the batches nor a replay changes the
+    outcome.
     """
     state = surroundings_table(history)
-    transaction.merge(history, arrived)
-
     wanted = materialize(reports.groupBy("symbol").agg(F.collect_set("date").alias("report_dates")))
     earlier = transaction.read(state, key_set(wanted, "symbol")).withColumnRenamed("report_dates", "covered")
     known = materialize(earlier.join(wanted, "symbol").where(F.size(F.array_except("report_dates", "covered")) == 0))
@@ -45,10 +44,12 @@ def advance_surroundings(
         undelivered = dict.fromkeys(history.newest_by, F.lit(None))
         stored = SymbolSubset(source, unknown).read(DAILY_PRICES).withColumns(undelivered)
         versions += [transaction.read(history, unknown), history.conform(stored)]
+    # Merged only after that read, which would otherwise bring the arrived bars a second time.
+    transaction.merge(history, arrived, unique=True)
 
     around = _bars_around(stack(versions), reports, history).join(wanted, "symbol")
     advanced = materialize(around.withColumn("revision", F.lit(revision)))
-    transaction.merge(state, advanced)
+    transaction.merge(state, advanced, unique=True)
     return advanced.select("symbol", F.inline("bars"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -173,6 +174,41 @@ def test_a_label_is_given_revised_and_withdrawn(spark, folder, store, tmp_path):
         assert rows_of(prices.current_gap_labels(store), "next_open") == next_opens
 
 
+def test_labels_shuffle_a_new_bar_three_times_and_keep_only_its_open_and_close(spark, folder, store, shuffles):
+    feed = [delivery(number, "A", number) for number in range(2000)]
+    source = folder(price_feed=feed, earnings_calendar=[report("A", 7)])
+    prices.start_gap_labels(source.stream(PRICE_FEED), source, store).awaitTermination()
+    assert rows_of(prices.current_gap_labels(store), "report_date") == [(day(7),)]
+    assert 2000 < sum(shuffles) < 3 * 2000 + 100
+    (written,) = store.parts(prices.bars_behind(prices.GAP_LABELS, FeatureConfig()))
+    assert not {"high", "low", "volume"} & set(spark.read.parquet(written.path).columns)
+
+
+@pytest.mark.parametrize(("close_column", "pre_close"), [("close", 80.0), ("adj_close", 40.0)])
+def test_labels_of_repeated_and_incomplete_rows(spark, folder, store, tmp_path, close_column, pre_close):
+    stored = [bar(symbol, number, 80.0, adj_close=40.0) for symbol in ("A", "B", None) for number in range(3)]
+    source = folder(daily_prices=stored * 2, earnings_calendar=[report(symbol, 1) for symbol in ("A", "B", None)] * 2)
+    feed = [delivery(1, "A", 2, 90.0), delivery(2, "A", 2, date=None), delivery(3, "B", 2, None), delivery(4, None, 2)]
+    landing, config = Landing(spark, tmp_path / "landing", PRICE_FEED), FeatureConfig(close_column=close_column)
+    for batch in (feed * 2, [], [delivery(5, "A", 2, 70.0, loaded_at=None)]):
+        landing.land(batch)
+        prices.start_gap_labels(landing.stream(), source, store, config=config).awaitTermination()
+        assert rows_of(prices.current_gap_labels(store), "symbol", "pre_close", "next_open") == [("A", pre_close, 90.0)]
+
+
+def test_labels_go_on_in_a_store_that_holds_whole_bars(spark, folder, store, tmp_path, monkeypatch):
+    source = folder(daily_prices=[bar("A", 0), bar("A", 1)], earnings_calendar=[report("A", 1)])
+    landing = Landing(spark, tmp_path / "landing", PRICE_FEED)
+    whole_bars = replace(prices.bars_behind(prices.NEXT_BAR_FEATURES, FeatureConfig()), name="gap_labels_bars")
+    with monkeypatch.context() as patch:
+        patch.setattr(prices, "bars_behind", lambda *_: whole_bars)
+        landing.land([delivery(1, "A", 2, 110.0)])
+        prices.start_gap_labels(landing.stream(), source, store).awaitTermination()
+    landing.land([delivery(2, "A", 0, 105.0)])
+    prices.start_gap_labels(landing.stream(), source, store).awaitTermination()
+    assert rows_of(prices.current_gap_labels(store), "pre_close", "next_open") == [(105.0, 110.0)]
+
+
 def test_labels_need_a_history_only_for_a_new_report(spark, folder, store, tmp_path, monkeypatch):
     stored = [bar("A", number, 100.0) for number in range(0, 300, 3)]
     before = folder(daily_prices=stored, earnings_calendar=[report("A", 150)])
