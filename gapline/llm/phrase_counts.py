@@ -47,6 +47,10 @@ _BROADCAST_OVERHEAD_BYTES = 2**16
 # one word on, for a vote, or this, for the count of the candidate itself.
 _ITSELF = 2**32 - 1
 
+# Words are numbered tier by tier, each tier this many times as common as the last. Most votes then name words with
+# neighbouring numbers, so the shuffle compresses them however large the vocabulary grows.
+_TIER_RATIO = 100.0
+
 
 @dataclass(frozen=True)
 class CountConfig:
@@ -102,7 +106,7 @@ def frequent_phrases(texts: DataFrame, config: CountConfig = CountConfig()) -> D
     limit_batches(texts.sparkSession)
     texts, n_buckets = texts.select("lang", "text"), bucket_count(texts)
     levels = [saved(_shuffled_counts(texts, 1, config))]
-    candidates = levels[0].where(F.col("phrase") != "")
+    candidates = levels[0].where(F.col("phrase") != "").withColumn("tier", F.floor(F.log(_TIER_RATIO, "count")))
     for n_words in range(1, config.max_words + 1):
         tries = saved(_tries(candidates, config))
         size = sum(F.length(name).cast("long") for name in _SHIPPED) + _BROADCAST_OVERHEAD_BYTES
@@ -155,7 +159,7 @@ def _shuffled_counts(texts: DataFrame, n_words: int, config: CountConfig) -> Dat
 
 
 def _tries(candidates: DataFrame, config: CountConfig) -> DataFrame:
-    """One row per trie. Each holds a sorted range of one language's candidates."""
+    """One row per trie. Each holds a range of one language's candidates, sorted by ``tier`` and phrase."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, config.trie_bytes):
@@ -166,13 +170,13 @@ def _tries(candidates: DataFrame, config: CountConfig) -> DataFrame:
                 shipped = dict(zip(_SHIPPED, (b" ".join(codes), *arrays)))
                 yield pa.RecordBatch.from_pylist([{"lang": lang, "phrases": phrases, **shipped}])
 
-    phrases = candidates.select("lang", F.col("phrase").cast("binary"))
-    ordered = phrases.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    phrases = candidates.select("lang", "tier", F.col("phrase").cast("binary"))
+    ordered = phrases.repartitionByRange(*phrases.columns).sortWithinPartitions(*phrases.columns).drop("tier")
     return ordered.mapInArrow(build, _TRIES).withColumn("trie", F.monotonically_increasing_id())
 
 
 def _count_level(texts: DataFrame, tries: DataFrame, level: _Level) -> tuple[DataFrame, DataFrame]:
-    """The counts of the phrases in some measured ``tries``, and the candidates that are one word longer."""
+    """The counts of the phrases of several words in some measured ``tries``, and the candidates one word longer."""
     spark, shipped, first_numbers, n_phrases = texts.sparkSession, defaultdict(list), [], 0
     for row in tries.select("trie", "lang", F.size("phrases").alias("size"), *_SHIPPED).toLocalIterator():
         shipped[row.lang].append(spark.sparkContext.broadcast((n_phrases, *(bytes(row[name]) for name in _SHIPPED))))
@@ -201,15 +205,15 @@ def _count_level(texts: DataFrame, tries: DataFrame, level: _Level) -> tuple[Dat
     named = sums.withColumns(halves).join(numbered, "number")
     endings = numbered.select(F.col("number").alias("next"), F.substring_index("phrase", " ", -1).alias("last_word"))
     votes = named.where(F.col("next") != _ITSELF).join(endings, "next")
-    longer = votes.select("lang", F.concat_ws(" ", "phrase", "last_word").alias("phrase"))
+    longer = votes.select("lang", F.lit(0).alias("tier"), F.concat_ws(" ", "phrase", "last_word").alias("phrase"))
     return named.where(F.col("next") == _ITSELF).select("lang", "phrase", "count"), longer
 
 
 class _Matcher:
     """All tries of one language.
 
-    A text's words are looked up once, in the sorted words of all tries, and its positions are sorted by word. As a
-    trie holds a sorted range of phrases, it starts from just one range of positions, however many tries there are.
+    A text's words are looked up once, in the sorted words of all tries, and its positions are sorted by word. As the
+    tries of a tier hold sorted ranges of phrases, they share out the positions, however many tries there are.
     """
 
     def __init__(self, shipped: Sequence[Broadcast]) -> None:
@@ -234,8 +238,10 @@ class _Matcher:
             found, states = trie.match(lambda positions: codes.take(ids.take(positions)), own_starts, level.n_words)
             codes[alphabet] = UNKNOWN
             at_position[found] = first + trie.phrase_numbers(states)
-            counts = trie.counts(states)
-            yield (first + np.flatnonzero(counts)) << 32 | _ITSELF, counts[counts > 0]
+            # Single words were counted before their tries were built.
+            if level.n_words > 1:
+                counts = trie.counts(states)
+                yield (first + np.flatnonzero(counts)) << 32 | _ITSELF, counts[counts > 0]
         if level.n_words < level.config.max_words:
             here, following = at_position[:-1], at_position[1:]
             overlap = (here != UNKNOWN) & (following != UNKNOWN) & words.continues[:-1]

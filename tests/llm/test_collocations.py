@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapline.llm import phrase_counts, queries
+from gapline.llm.buckets import unpack_pairs
 from gapline.llm.collocations import CollocationConfig, mine_collocations, score_phrases
 from gapline.llm.double_array import DoubleArrayTrie
 from gapline.llm.phrase_counts import CountConfig
@@ -84,6 +85,30 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mine_collocations(texts(spark, [])).collect() == []
 
 
+def test_the_first_pass_sends_only_votes_and_common_words_have_neighbouring_numbers(spark, monkeypatch):
+    sent, per_bucket = [], phrase_counts.per_bucket
+
+    def recording(packed, *rest):
+        sent.append(packed.toArrow())
+        return per_bucket(packed, *rest)
+
+    monkeypatch.setattr(phrase_counts, "per_bucket", recording)
+    words = [f"w{number:03}" for number in range(600)]
+    rows = [("en", ". ".join(words))] * 10 + [("en", " ".join(words[::100]))] * 200
+    mine_collocations(texts(spark, rows), CollocationConfig(CountConfig(max_words=2)))
+    keys, _ = unpack_pairs(sent[0])
+    assert len(set(keys)) == 5
+    assert np.ptp(np.divmod(keys, 2**32)) == 5
+
+
+@pytest.mark.parametrize("max_words", [1, 3])
+def test_phrases_of_common_and_rare_words_among_null_and_repeated_rows(spark, max_words):
+    rows = [(None, "a z m. " * 10_000), (None, None), ("en", ""), ("xx", "alone. " * 10)]
+    rows += [(None, "b a y"), ("und", "z c n d")] * 10 + [(None, "x m e")] * 150
+    config = CollocationConfig(CountConfig(max_words=max_words, trie_bytes=3))
+    assert unordered(mine_collocations(texts(spark, rows), config).collect()) == unordered(brute_force(rows, config))
+
+
 def test_scores_are_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spark):
     big = 10**15
     counts = {"a": big + 1, "b": big, "c": big + 2, "a b": big, "b c": big, "a b c": big // 3}
