@@ -49,7 +49,8 @@ def mine_collocations(
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNDETERMINED_LANG))
     counts = frequent_phrases(docs.select(lang.alias("lang"), utf8(text_col).alias("text")), config.counting)
     place = F.struct((-F.col("score")).alias("weakness"), (-F.col("a")).alias("rarity"), "phrase", "l", "r")
-    placed = score_phrases(counts, config.fragment_percent).select("lang", place.alias("place"))
+    scored = saved(score_phrases(counts, config.fragment_percent))
+    placed = _contenders(scored, config.top).select("lang", place.alias("place"))
     # Ranges of places are ranked in parallel, so no task holds all phrases of a language.
     best = cumulative_counts(placed, ["lang"], "place", ranked=F.count("*")).where(F.col("ranked_below") < config.top)
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
@@ -92,3 +93,14 @@ def score_phrases(counts: DataFrame, fragment_percent: int) -> DataFrame:
     score = F.expr(f"({SCORE_SCALE} * CAST(a AS decimal(38)) * a) div (CAST(l AS decimal(38)) * r)")
     weakest = F.min(F.struct(score.alias("score"), k, "l", "r")).alias("cut")
     return cuts.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+
+
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """The phrases that fewer than ``top`` of their language outscore.
+
+    Only a histogram is shuffled to find them, and ``SCORE_SCALE`` bounds its size per language.
+    """
+    scores = scored.select("lang", (-F.col("score")).alias("weakness"))
+    ranked = cumulative_counts(scores, ["lang"], "weakness", ranked=F.count("*")).where(F.col("ranked_below") < top)
+    cutoffs = ranked.groupBy("lang").agg((-F.max("weakness")).alias("cutoff"))
+    return scored.join(broadcast_if_small(cutoffs), "lang").where(F.col("score") >= F.col("cutoff")).drop("cutoff")

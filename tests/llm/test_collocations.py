@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapline.llm import phrase_counts, queries
+from gapline.llm import collocations, phrase_counts, queries
 from gapline.llm.buckets import unpack_pairs
 from gapline.llm.collocations import CollocationConfig, mine_collocations, score_phrases
 from gapline.llm.double_array import DoubleArrayTrie
@@ -109,6 +109,22 @@ def test_phrases_of_common_and_rare_words_among_null_and_repeated_rows(spark, ma
     assert unordered(mine_collocations(texts(spark, rows), config).collect()) == unordered(brute_force(rows, config))
 
 
+def test_only_phrases_that_reach_the_last_ranked_score_are_put_in_order(spark, monkeypatch):
+    n_rows, cumulative_counts = {}, collocations.cumulative_counts
+
+    def recording(rows, groups, value, **counts):
+        n_rows[value] = rows.count()
+        return cumulative_counts(rows, groups, value, **counts)
+
+    monkeypatch.setattr(collocations, "cumulative_counts", recording)
+    # Three phrases share each score, so the fourth place falls among ties.
+    rows = [(None, f"a{n} b{n}. " * 5 + f"a{n}. " * (n // 3)) for n in range(60)] * 2
+    rows += [("en", "x y. " * 10), ("de", None)]
+    config = CollocationConfig(top=4)
+    assert unordered(mine_collocations(texts(spark, rows), config).collect()) == unordered(brute_force(rows, config))
+    assert n_rows["place"] == 6 + 1
+
+
 def test_scores_are_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spark):
     big = 10**15
     counts = {"a": big + 1, "b": big, "c": big + 2, "a b": big, "b c": big, "a b c": big // 3}
